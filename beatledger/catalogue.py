@@ -1,0 +1,22 @@
+"""All named queries. Each takes a session and the folder of an extract, and returns a DataFrame."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+TOPICS = ("ingest", "bronze", "silver", "gold", "plans", "streaming", "quality", "reports", "maps", "models")
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of every topic's ``queries`` module, by name."""
+    modules = [importlib.import_module(f"beatledger.{topic}.queries") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

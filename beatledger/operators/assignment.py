@@ -1,0 +1,60 @@
+"""Greedy one-to-one assignment by distance."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from beatledger.functions.geo import POINT
+from beatledger.operators.counting import count_by
+from beatledger.operators.proximity import nearest_within
+from beatledger.operators.stacking import stack
+from beatledger.sources.scratch import materialise, materialise_observing
+
+ROWS_PER_QUEUE = 100_000
+
+
+def assign_nearest(
+    claimants: DataFrame, items: DataFrame, radius_m: float, by: Sequence[str], rows_per_queue: int = ROWS_PER_QUEUE
+) -> DataFrame:
+    """Give each claimant at most one item within the radius, and each item to at most one claimant.
+
+    Both sides have the columns ``by``, in which a match must agree, and ``latitude`` and ``longitude``.
+    The unique columns ``claimant`` and ``item`` name the rows. Returns the two with their ``distance_m``.
+
+    In each pass every claimant queues at the nearest point that has items left, nearer and then smaller
+    claimants first, and the point's items are dealt out along the queue. Passes go on until no claimant
+    has a free item in reach. Claimants and items are matched by their place in line, never pair by pair,
+    and a point with more than ``rows_per_queue`` of either runs several queues side by side.
+    """
+    place, links = [*by, *POINT], []
+    while True:
+        stocks = count_by(items, place, "items").select(*place, F.struct(*POINT, "items").alias("label"))
+        nearest = nearest_within(claimants.select(*place).distinct(), stocks, radius_m, by)
+        queued, seen = materialise_observing(
+            claimants.join(nearest, place).select("claimant", *by, "label.*", "distance_m"), any=F.count("*") > 0
+        )
+        if not seen["any"]:
+            return stack(links or [_deal(queued, items, place, rows_per_queue)])
+        dealt = materialise(_deal(queued, items, place, rows_per_queue))
+        links.append(dealt.where(F.col("item").isNotNull()))
+        unserved = dealt.where(F.col("item").isNull())
+        claimants = materialise(claimants.join(unserved, "claimant", "left_semi"))
+        items = materialise(
+            items.join(claimants.select(*by).distinct(), list(by), "left_semi").join(links[-1], "item", "left_anti")
+        )
+
+
+def _deal(queued: DataFrame, items: DataFrame, place: list[str], rows_per_queue: int) -> DataFrame:
+    """Each queued claimant with the item that has its place in line, or with null if they run out before."""
+    queues = F.ceil(F.greatest(F.count("*"), F.max("items")) / rows_per_queue).alias("queues")
+    points = queued.groupBy(*place).agg(queues)
+
+    def in_line(rows: DataFrame, name: str, *first: str) -> DataFrame:
+        split = rows.join(points, place).withColumn("queue", F.pmod(F.xxhash64(name), F.col("queues")))
+        return split.withColumn("turn", F.row_number().over(Window.partitionBy(*place, "queue").orderBy(*first, name)))
+
+    dealt = in_line(queued, "claimant", "distance_m").join(in_line(items, "item"), [*place, "queue", "turn"], "left")
+    return dealt.select("claimant", "item", "distance_m")

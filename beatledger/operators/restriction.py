@@ -1,0 +1,23 @@
+"""A semi-join that reaches the file scan when it can."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from beatledger.functions.text import sql_name, sql_text
+
+MAX_INLINED_VALUES = 10_000
+
+
+def restrict_to(rows: DataFrame, wanted: DataFrame, max_inlined: int = MAX_INLINED_VALUES) -> DataFrame:
+    """Keep the rows whose text in one column occurs in ``wanted``, which has just that column.
+
+    Up to ``max_inlined`` values become a filter, by which Spark skips partition folders and Parquet row
+    groups without reading them. More values than that are joined instead; the result is the same.
+    """
+    (column,) = wanted.columns
+    wanted = wanted.dropna().distinct()
+    values = [sql_text(value) for (value,) in wanted.take(max_inlined + 1)]
+    if len(values) > max_inlined:
+        return rows.join(wanted, column, "left_semi").select(*rows.columns)
+    return rows.where(f"{sql_name(column)} IN ({', '.join(values)})" if values else "false")

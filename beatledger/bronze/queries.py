@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from beatledger.bronze.inferred import describe_fields, load_inferred
 from beatledger.bronze.loading import load_new_folders
 from beatledger.bronze.views import flattened
-from beatledger.datasets import CATEGORIES, CRIMES, DATASETS, FORCES, SEARCHES, Dataset
+from beatledger.datasets import CATEGORIES, CRIMES, DATASETS, FORCES, NUMBER, SEARCHES, TEXT, Dataset, record
 from beatledger.operators.counting import count_by
-from beatledger.operators.stacking import stack
+from beatledger.operators.stacking import no_rows, stack
 from beatledger.session import map_concurrently
 from beatledger.sources.extract import Extract
 from beatledger.sources.lake import Lake
@@ -60,10 +60,8 @@ def bronze_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     def load(data_type: str) -> DataFrame:
         return describe_fields(load_inferred(lake, data_type)).select(F.lit(data_type).alias("data_type"), "*")
 
-    none = spark.createDataFrame(
-        [], "data_type string, column_name string, column_type string, row_count long, filled_rows long"
-    )
-    return stack(map_concurrently(spark, load, lake.raw.data_types()) or [none])
+    columns = record(data_type=TEXT, column_name=TEXT, column_type=TEXT, row_count=NUMBER, filled_rows=NUMBER)
+    return stack([no_rows(spark, columns), *map_concurrently(spark, load, lake.raw.data_types())])
 
 
 def crime_lookup_by_id(spark: SparkSession, data_dir: str, crime_id: int = 125748786) -> DataFrame:

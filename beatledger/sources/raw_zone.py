@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from beatledger.datasets import TEXT, record
 from beatledger.operators.restriction import restrict_to
-from beatledger.operators.stacking import stack
+from beatledger.operators.stacking import no_rows, stack
 from beatledger.session import unless_configured
 from beatledger.sources.storage import StoragePath, file_stream_reader
 
 FOLDER = ("data_type", "file_name")
 LINE = (*FOLDER, "json_text")
 
+_LINE_WITH_ORIGIN = record(data_type=TEXT, file_name=TEXT, json_text=TEXT, source_file=TEXT)
 _FETCH_FILES = {"format": "text", "schema": record(json_text=TEXT, file_name=TEXT), "lineSep": "\n"}
 _BUNDLE_FILES = {"format": "json", "schema": record(file_name=TEXT, json_text=TEXT), "mode": "FAILFAST"}
 # As long as nobody asks for their content, the binary source lists files but opens none.
@@ -55,24 +56,24 @@ class RawZone:
 
     def folders(self, data_type: str) -> DataFrame:
         """The distinct ``file_name`` of a dataset's folders."""
-        names = [self._read(self.fetches, data_type, _FETCH_LISTING), self._read(self.bundles, data_type, _BUNDLE_FILES)]
-        return stack(names).select("file_name").distinct()
+        listed = self._read(self.fetches, data_type, _FETCH_LISTING)
+        bundled = self._read(self.bundles, data_type, _BUNDLE_FILES)
+        return stack([listed, bundled]).select("file_name").distinct()
 
     def lines(self, data_type: str, skip: DataFrame | None = None) -> DataFrame:
         """A dataset's lines with their ``source_file``, but for the folders named in ``skip.file_name``.
 
         The skipped folders of single fetches are listed, but not read.
         """
-        bundled, fetched = self._read(self.bundles, data_type, _BUNDLE_FILES), []
-        if data_type in _dataset_folders(self.fetches):
-            fetched = [self._read(self.fetches, data_type, _FETCH_FILES)]
-        if skip is None:
-            return stack([bundled, *fetched])
-        skip = skip.select("file_name").distinct()
-        if fetched:
-            listed = self._read(self.fetches, data_type, _FETCH_LISTING).select("file_name")
-            fetched = [restrict_to(fetched[0], listed.join(skip, "file_name", "left_anti"))]
-        return stack([bundled.join(skip, "file_name", "left_anti"), *fetched])
+        fetched = self._read(self.fetches, data_type, _FETCH_FILES)
+        bundled = self._read(self.bundles, data_type, _BUNDLE_FILES)
+        if skip is not None:
+            skip = skip.select("file_name").distinct()
+            bundled = bundled.join(skip, "file_name", "left_anti")
+            if data_type in _dataset_folders(self.fetches):
+                listed = self._read(self.fetches, data_type, _FETCH_LISTING).select("file_name")
+                fetched = restrict_to(fetched, listed.join(skip, "file_name", "left_anti"))
+        return fetched.unionByName(bundled)
 
     def without_landed(self, lines: DataFrame, folders: DataFrame) -> DataFrame:
         """The lines that ``land`` has not written yet; ``folders.file_name`` lists where they belong."""
@@ -92,10 +93,12 @@ class RawZone:
         return stack(streams)
 
     def _read(self, form: StoragePath, data_type: str, source: dict) -> DataFrame:
+        folder = _dataset_folders(form).get(data_type)
+        if folder is None:
+            return no_rows(self.spark, _LINE_WITH_ORIGIN)
         # Left to itself, Spark would list every folder in a task of its own.
         with unless_configured(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
-            files = self.spark.read.load(_dataset_folders(form).get(data_type, []), **source)
-        return _with_origin(files, data_type)
+            return _with_origin(self.spark.read.load(folder, **source), data_type)
 
 
 def _dataset_folders(form: StoragePath) -> dict[str, str]:

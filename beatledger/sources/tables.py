@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatledger.functions.periods import PERIOD
-from beatledger.operators.stacking import stack
+from beatledger.operators.stacking import no_rows, stack
 from beatledger.sources.storage import StoragePath, file_stream_reader
 
 # A month of a monthly table, named like its partition folder: ``year=2024/month_num=7``.
@@ -57,7 +57,8 @@ class AppendTable:
 
     def read(self, loads: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given loads."""
-        return self.path.spark.read.schema(self.schema).parquet(*(self.loads() if loads is None else loads))
+        spark, loads = self.path.spark, self.loads() if loads is None else loads
+        return spark.read.schema(self.schema).parquet(*loads) if loads else no_rows(spark, self.schema)
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """All rows, present and future, as a stream."""
@@ -203,6 +204,8 @@ class MonthlyTable(Table):
         """All rows, or those of the given months."""
         snapshot = snapshot or self.current()
         paths = [path for month, path in self.locations(snapshot).items() if months is None or month in months]
+        if not paths:
+            return no_rows(self.path.spark, snapshot.columns)
         return self._reader(snapshot).option("basePath", str(self.path)).load(paths).select(*snapshot.columns.names)
 
     def locations(self, snapshot: Snapshot | None = None) -> dict[Month, str]:

@@ -5,6 +5,7 @@ import pytest
 
 from beatledger.session import build_session
 from beatledger.sources.lake import Lake
+from tests.samples import OddRecords, write_extract
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,13 @@ def data_root() -> Path:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def odd_extract(tmp_path_factory) -> Path:
+    return write_extract(tmp_path_factory.mktemp("odd"), **OddRecords(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_extract(tmp_path_factory) -> Path:
+    return write_extract(tmp_path_factory.mktemp("empty"))

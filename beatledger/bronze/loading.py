@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatledger.bronze.parsing import parse_lines
 from beatledger.datasets import Dataset
-from beatledger.operators.restriction import restrict_to
+from beatledger.operators.joins import look_up, restrict_to
 from beatledger.sources.lake import Lake
 from beatledger.sources.scratch import cached
 from beatledger.sources.tables import AppendTable
@@ -32,18 +32,19 @@ def load_new_folders(lake: Lake, dataset: Dataset, reopen: DataFrame | None = No
     loaded = lake.bronze(dataset).read().select("file_name").distinct()
     if reopen is not None:
         loaded = loaded.subtract(reopen.select("file_name"))
-    return load_lines(lake, dataset, lake.raw.lines(dataset.name, skip=loaded), may_overlap=reopen is not None)
+    lines = parse_lines(lake.raw.lines(dataset.name, skip=loaded), dataset)
+    return load_parsed(lake, dataset, lines, may_overlap=reopen is not None)
 
 
-def load_lines(lake: Lake, dataset: Dataset, lines: DataFrame, may_overlap: bool = True) -> BronzeLoad:
-    """Append the distinct good records of each folder to bronze, and the bad lines to the quarantine.
+def load_parsed(lake: Lake, dataset: Dataset, lines: DataFrame, may_overlap: bool = True) -> BronzeLoad:
+    """Of parsed lines, append each folder's distinct good records to bronze, and the bad ones to the quarantine.
 
     Loading the same lines again adds nothing to either. Unset ``may_overlap`` only if bronze is known to
     hold none of their folders. The quarantine is written first, because a folder that has reached bronze
     is not read again.
     """
     bronze, is_bad = lake.bronze(dataset), F.col("reason").isNotNull()
-    with cached(parse_lines(lines, dataset)) as parsed:
+    with cached(lines) as parsed:
         all_lines, bad_lines = parsed.agg(F.count("*"), F.count("reason")).first()
         if bad_lines:
             _set_aside(lake.quarantine(dataset), parsed.where(is_bad))
@@ -56,7 +57,7 @@ def load_lines(lake: Lake, dataset: Dataset, lines: DataFrame, may_overlap: bool
 def _set_aside(quarantine: AppendTable, bad: DataFrame) -> None:
     if quarantine.loads():
         origin = ["file_name", "source_file"]
-        bad = bad.join(quarantine.read().select(*origin).distinct(), origin, "left_anti")
+        bad = look_up(bad, quarantine.read().select(*origin).distinct(), origin, "left_anti")
         if bad.isEmpty():
             return
     quarantine.append(bad.select(*quarantine.schema.names))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ def map_cell(degrees: Column, cells_per_degree: Column | int) -> Column:
     return (F.signum(degrees) * (below + upwards)).cast("int")
 
 
+def map_block(diagonal_m: float) -> Column:
+    """The block of a row's point, in a grid of near-squares within which no two points are farther apart."""
+    side = math.degrees(max(diagonal_m, 1e-6) / EARTH_RADIUS_M) / math.sqrt(2)
+    band = F.floor(F.col("latitude") / side)
+    widest_latitude = F.least(F.abs(band), F.abs(band + 1)) * side
+    column = F.floor(F.col("longitude") * F.cos(F.radians(widest_latitude)) / side)
+    return F.struct(band.alias("band"), column.alias("column"))
+
+
 def cartesian(latitude: Column, longitude: Column) -> list[Column]:
     """Metres from the centre of the Earth along three axes. This space has no poles and no date line."""
     north, east = F.radians(latitude), F.radians(longitude)
@@ -43,4 +53,11 @@ def chord_m(arc: float) -> float:
 
 def arc_m(chord: Column) -> Column:
     """The great-circle distance between two points that lie ``chord`` metres apart in a straight line."""
-    return F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0))) * (2 * EARTH_RADIUS_M)
+    diameter = 2 * EARTH_RADIUS_M
+    return F.when(chord >= diameter, math.pi / 2).otherwise(F.asin(chord / diameter)) * diameter
+
+
+def distance_m(one: Sequence[str], other: Sequence[str]) -> Column:
+    """The great-circle distance between two points, each given by the names of its two coordinates."""
+    x, y, z = (a - b for a, b in zip(cartesian(*map(F.col, one)), cartesian(*map(F.col, other))))
+    return arc_m(F.hypot(F.hypot(x, y), z))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.periods import month_index, month_index_of, month_text
 from beatledger.ingest.requests import has_period
 from beatledger.operators.counting import count_by
+from beatledger.operators.joins import look_up
 from beatledger.sources.extract import REQUEST
 
 
@@ -33,7 +34,8 @@ def count_by_city(rows: DataFrame, fetch_log: DataFrame, key: Sequence[str], nam
     They are counted per folder before they meet the log, so that even a huge folder brings few rows.
     """
     per_folder = count_by(rows, ["file_name", *key], name)
-    return per_folder.join(folder_cities(fetch_log), "file_name").groupBy("city", *key).agg(F.sum(name).alias(name))
+    with_city = look_up(per_folder, folder_cities(fetch_log), ["file_name"])
+    return with_city.groupBy("city", *key).agg(F.sum(name).alias(name))
 
 
 def coverage_gaps(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.geo import POINT, map_cell
 from beatledger.operators.components import connected_components
 from beatledger.operators.counting import count_by
+from beatledger.operators.joins import look_up
 from beatledger.silver.cleaning import located
 from beatledger.sources.scratch import materialise
 
@@ -71,7 +72,7 @@ def hotspot_regions(cells: DataFrame, min_crimes: int = 10) -> DataFrame:
         F.count("*").alias("region_cells"), F.sum("crimes").alias("region_crimes")
     )
     first_cell = [f"component.{name} AS region_{name}" for name in CELL]
-    return members.join(regions, "component").selectExpr(
+    return look_up(members, regions, ["component"]).selectExpr(
         *CELL, "crimes", *first_cell, "region_cells", "region_crimes"
     )
 

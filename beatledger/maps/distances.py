@@ -10,6 +10,7 @@ from beatledger.functions.periods import PERIOD
 from beatledger.functions.text import to_number
 from beatledger.ingest.fetch_log import count_by_city
 from beatledger.operators.counting import count_by
+from beatledger.operators.joins import look_up
 from beatledger.operators.kmeans import kmeans_per_group
 from beatledger.operators.proximity import count_within, with_nearest
 from beatledger.silver.cleaning import dated, located
@@ -31,7 +32,7 @@ def crimes_near(searches: DataFrame, crimes: DataFrame, radius_m: float = 200) -
     searches = materialise(dated(located(searches)))
     crime_points = count_by(dated(located(crimes)), place, "weight")
     nearby = count_within(searches.select(*place).distinct(), crime_points, radius_m, by=PERIOD)
-    return searches.join(nearby, place, "left").select(
+    return look_up(searches, nearby, place, "left").select(
         *searches.columns, F.zeroifnull("weight").alias("nearby_crimes"), "nearest_m"
     )
 

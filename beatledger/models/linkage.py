@@ -2,8 +2,13 @@
 
 The service publishes no link between the two, and dates a crime only to its month. The match tables
 therefore count pairs, of which one search can have thousands. Here a search gets at most one crime and a
-crime at most one search: the nearest crime of the same month, of a kind that the object of the search
-points to, that no nearer search has claimed. A link is a plausible guess, not a record.
+crime at most one search. The crime must be of the same month, of a kind that the object of the search
+points to, and within walking distance. There are two steps, however crowded a place is:
+
+1. Each search goes to the nearest map point with such crimes, which are dealt out to the nearest searches.
+2. Searches that came away empty are paired with the crimes that are left in their own block of the map.
+
+A link is a plausible guess, not a record.
 """
 
 from __future__ import annotations
@@ -14,10 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.geo import POINT, is_located
+from beatledger.functions.geo import POINT, distance_m, is_located, map_block
 from beatledger.functions.periods import PERIOD
 from beatledger.functions.text import recode
-from beatledger.operators.assignment import assign_nearest
+from beatledger.operators.joins import look_up
+from beatledger.operators.pairing import pair_off
+from beatledger.operators.proximity import nearest_within
 from beatledger.silver.cleaning import NOT_RECORDED, NOT_SPECIFIED, dated, located
 from beatledger.silver.current import SEARCH_KEY
 from beatledger.sources.scratch import materialise
@@ -45,6 +52,7 @@ OFFENCES = {
     "disorder": Offence(["Flares"], ["disorder", "street-nuisance"]),
 }
 
+_MUST_AGREE = (*PERIOD, "offence")
 _NO_ACTION = "A no further action disposal"
 _NO_OUTCOME = ("", NOT_RECORDED, NOT_SPECIFIED)
 
@@ -62,26 +70,20 @@ def link_searches(
     offences: Mapping[str, Offence] = OFFENCES,
     radius_m: float = LINK_RADIUS_M,
 ) -> DataFrame:
-    """One row per successful search, with its crime and their distance, or a ``status`` that says why not."""
+    """One row per successful search, with its crime, if any, and a ``status``: how it was linked, or why not."""
     sought = {text.lower(): name for name, offence in offences.items() for text in offence.objects}
     recorded = {text.lower(): name for name, offence in offences.items() for text in offence.categories}
-    by = [*PERIOD, "offence"]
     successful = materialise(
-        searches.where(is_successful()).withColumns(
-            {"offence": recode(_plain("object_of_search"), sought), "claimant": F.struct(*SEARCH_KEY)}
-        ).select("claimant", "outcome", *by, *POINT)
-    )
-    candidates = dated(located(crimes)).withColumns(
-        {"offence": recode(_plain("category"), recorded), "item": F.struct("id", "persistent_id", "category")}
+        searches.where(is_successful())
+        .withColumn("offence", recode(_plain("object_of_search"), sought))
+        .select(F.struct(*SEARCH_KEY).alias("claimant"), "outcome", *_MUST_AGREE, *POINT)
     )
-    links = assign_nearest(
-        dated(located(successful)).dropna(subset="offence"),
-        materialise(candidates.dropna(subset="offence").select("item", *by, *POINT)),
-        radius_m,
-        by,
+    candidates = crimes.withColumn("offence", recode(_plain("category"), recorded)).select(
+        F.struct("id", "persistent_id", "category", *POINT).alias("item"), *_MUST_AGREE, *POINT
     )
+    links = _assign(_linkable(successful), materialise(_linkable(candidates)), radius_m)
     status = (
-        F.when(F.col("item").isNotNull(), "linked")
+        F.when(F.col("status").isNotNull(), F.col("status"))
         .when(F.col("offence").isNull(), "unknown_object")
         .when(is_located() & F.col("year").isNotNull(), "no_crime_in_reach")
         .otherwise("no_place_or_date")
@@ -93,19 +95,40 @@ def link_searches(
         "item.persistent_id",
         F.col("item.id").alias("crime_id"),
         "item.category",
-        "distance_m",
+        distance_m(POINT, [f"item.{axis}" for axis in POINT]).alias("distance_m"),
     )
 
 
 def effectiveness(searches: DataFrame, links: DataFrame) -> DataFrame:
     """Per object: all searches, the successful ones, those linked to a crime, and the share of the last."""
-    found = links.groupBy("object_of_search").agg(
-        F.count("*").alias("successful"), F.count("crime_id").alias("linked")
-    )
+    found = links.groupBy("object_of_search").agg(F.count("*").alias("successful"), F.count("crime_id").alias("linked"))
     totals = searches.groupBy("object_of_search").agg(F.count("*").alias("searches"))
     both = totals.join(found, "object_of_search", "left").fillna(0)
     return both.withColumn("linked_share", F.col("linked") / F.col("searches"))
 
 
+def _assign(searches: DataFrame, crimes: DataFrame, radius_m: float) -> DataFrame:
+    """The ``item`` and ``status`` of each ``claimant`` that has any fitting crime within the radius."""
+    place = [*_MUST_AGREE, *POINT]
+    crime_points = crimes.select(*place).distinct().withColumn("label", F.struct(*POINT))
+    nearest = nearest_within(searches.select(*place).distinct(), crime_points, radius_m, _MUST_AGREE)
+    in_block = {"block": map_block(radius_m)}
+    queued = look_up(searches.withColumns(in_block), nearest, place).select(
+        "claimant", *_MUST_AGREE, "block", "label.*", F.ceil("distance_m").alias("metres")
+    )
+    first = materialise(pair_off(materialise(queued), crimes, place, priority="metres"))
+
+    served = F.col("item").isNotNull()
+    left_over = crimes.join(first.where(served), "item", "left_anti").withColumns(in_block).drop(*POINT)
+    second = pair_off(first.where(~served).drop("item"), left_over, [*_MUST_AGREE, "block"], priority="metres")
+    links = first.where(served).withColumn("status", F.lit("nearest_point"))
+    others = second.withColumn("status", F.when(served, "same_block").otherwise("crimes_taken"))
+    return links.unionByName(others).select("claimant", "item", "status")
+
+
+def _linkable(rows: DataFrame) -> DataFrame:
+    return dated(located(rows)).dropna(subset="offence")
+
+
 def _plain(column: str) -> Column:
     return F.lower(F.trim(column))

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatledger.datasets import record
 from beatledger.operators.counting import count_by
 from beatledger.session import map_concurrently
 from beatledger.silver.cleaning import on_named_street
 from beatledger.sources.scratch import cached, materialise
 
-# Should there ever be more categories than this, the rarest share the last place of a profile.
-MAX_PROFILE_LENGTH = 1_000
 RESTARTS = 4
 
 _STREETS_PER_TASK = 20_000
@@ -21,7 +21,7 @@ _STREETS_PER_TASK = 20_000
 
 def street_types(crimes: DataFrame, types: int = 4, min_crimes: int = 20) -> DataFrame:
     """Give each named street with enough crimes a ``cluster`` from 1, by k-means on its category shares."""
-    profiles = materialise(street_profiles(crimes, min_crimes)).withColumn("features", array_to_vector("shares"))
+    profiles = materialise(street_profiles(crimes, min_crimes))
     streets = profiles.count()
     if streets == 0:
         return profiles.select("street_name", "crimes", F.lit(1).alias("cluster"))
@@ -39,25 +39,19 @@ def street_types(crimes: DataFrame, types: int = 4, min_crimes: int = 20) -> Dat
 
 
 def street_profiles(crimes: DataFrame, min_crimes: int) -> DataFrame:
-    """Each street's ``crimes`` and the array of its categories' ``shares``, the commonest category first."""
+    """Each street's ``crimes``, and as ``features`` a sparse vector of its categories' shares."""
     counts = materialise(count_by(on_named_street(crimes), ["street_name", "category"], "crimes"))
-    by_size = counts.groupBy("category").agg(F.sum("crimes").alias("total")).orderBy(F.desc("total"), "category")
-    categories = [row.category for row in by_size.take(MAX_PROFILE_LENGTH - 1)]
-    streets = counts.groupBy("street_name").agg(
-        F.sum("crimes").alias("crimes"),
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("category").isin(categories), F.struct("category", "crimes")))
-        ).alias("by_category"),
-    )
-    listed = F.transform(
-        F.lit(categories).cast("array<string>"), lambda name: F.coalesce(F.try_element_at("by_category", name), F.lit(0))
-    )
-    return (
-        streets.where(F.col("crimes") >= min_crimes)
-        .withColumn("listed", listed)
-        .selectExpr(
-            "street_name",
-            "crimes",
-            "transform(array_append(listed, aggregate(listed, crimes, (rest, n) -> rest - n)), n -> n / crimes) AS shares",
-        )
+    indexer = StringIndexer(inputCol="category", outputCol="axis", stringOrderType="alphabetAsc").fit(counts)
+    mix = F.sort_array(F.collect_list(F.struct(F.col("axis").cast("int").alias("axis"), "crimes")))
+    streets = indexer.transform(counts).groupBy("street_name").agg(F.sum("crimes").alias("crimes"), mix.alias("mix"))
+    shares = F.transform("mix.crimes", lambda count: count / F.col("crimes"))
+    return streets.where(F.col("crimes") >= min_crimes).select(
+        "street_name", "crimes", _sparse_vector(len(indexer.labels), F.col("mix.axis"), shares).alias("features")
     )
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from JSON without leaving the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()])
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), record(vector=VectorUDT()))["vector"]

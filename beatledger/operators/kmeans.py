@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.ratios import wide
+from beatledger.operators.joins import look_up
 from beatledger.operators.stacking import stack
 from beatledger.session import full_parallelism
 from beatledger.sources.scratch import materialise, materialise_observing
@@ -84,7 +85,7 @@ def _starting_centres(points: DataFrame, k: int, tolerance: float, max_unsummari
         return F.when(F.col("points") > max_unsummarised, coarse).otherwise(F.col(axis))
 
     summary = (
-        points.join(groups, "group")
+        look_up(points, groups, ["group"])
         .groupBy("group", F.least("points", F.lit(k)).alias("wanted"), cell("x"), cell("y"))
         .agg(_exact_mean("x", tolerance), _exact_mean("y", tolerance), F.sum("weight").alias("weight"))
         .select("group", "wanted", "x", "y", "weight")

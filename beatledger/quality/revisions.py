@@ -11,6 +11,7 @@ from beatledger.functions.periods import PERIOD, minute_of, month_index, parse_p
 from beatledger.functions.text import has_text
 from beatledger.operators.components import connected_components
 from beatledger.operators.counting import count_by
+from beatledger.operators.joins import look_up
 from beatledger.operators.ranking import first_per_key
 from beatledger.operators.sequences import HOT_KEY_ROWS, Ordering, hot_values
 from beatledger.silver.cleaning import NOT_RECORDED, filled
@@ -38,7 +39,7 @@ def refetch_changes(bronze: DataFrame, fetch_log: DataFrame) -> DataFrame:
 
     refetched = pairs.select(F.explode(F.array("old_file", "new_file")).alias("file_name")).distinct()
     content = F.expr(f"struct({', '.join(flat_columns(['category', 'month', 'location', 'outcome_status']))})")
-    keyed = _with_key(bronze.join(refetched, "file_name", "left_semi")).withColumn("content", content)
+    keyed = _with_key(look_up(bronze, refetched, ["file_name"], "left_semi")).withColumn("content", content)
     versions = materialise(
         first_per_key(keyed, [*_KEY, "file_name"], newest_crime_first()).select("file_name", *_KEY, "content")
     )
@@ -116,7 +117,7 @@ def identity_groups(bronze: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.count("*").alias("group_ids"), F.sum("anchored").alias("group_persistent_ids")
     )
-    return members.join(groups, "component").selectExpr(
+    return look_up(members, groups, ["component"]).selectExpr(
         "node AS id", "component AS group_id", "group_ids", "group_persistent_ids"
     )
 

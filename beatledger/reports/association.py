@@ -9,26 +9,29 @@ from beatledger.functions.periods import month_index
 from beatledger.functions.ratios import wide
 from beatledger.gold.matches import count_pairs, street_month_activity
 from beatledger.silver.cleaning import on_named_street
-from beatledger.sources.scratch import materialise, materialise_observing
+from beatledger.sources.scratch import materialise_observing
+
+_CATEGORIES_PER_STRIP = 100
 
 
 def object_category_matrix(crimes: DataFrame, searches: DataFrame) -> DataFrame:
     """The pairs of every object of search with every crime category, with their share and lift.
 
     A lift above 1 means that the two meet in a street-month more often than chance would have it. The
-    matrix is filled in from the list of categories, which is a vocabulary and doesn't grow with the data.
+    empty cells are filled in by strips of categories, so that no task needs to hold them all.
     """
     cell, pairs = ["object_of_search", "category"], F.sum("match_count")
-    cells = materialise(count_pairs(crimes, searches, cell))
+    cells, seen = materialise_observing(count_pairs(crimes, searches, cell), width=F.approx_count_distinct("category"))
+    strips = 1 + seen["width"] // _CATEGORIES_PER_STRIP
     categories = cells.groupBy("category").agg(pairs.alias("category_pairs"))
-    every_category = categories.select(F.collect_list(F.struct(*categories.columns))).scalar()
     matrix = (
         cells.groupBy("object_of_search")
         .agg(pairs.alias("object_pairs"))
-        .select("*", every_category.alias("categories"), cells.select(pairs).scalar().alias("all_pairs"))
-        .select("*", F.inline("categories"))
+        .withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
+        .join(categories.withColumn("strip", F.pmod(F.hash("category"), F.lit(strips))), "strip")
         .join(cells, cell, "left")
         .fillna(0, ["match_count"])
+        .withColumn("all_pairs", cells.select(pairs).scalar())
     )
     share = F.col("match_count") / F.col("object_pairs")
     lift = share / (F.col("category_pairs") / F.col("all_pairs"))

@@ -38,22 +38,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def unless_configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting within the block, unless the owner of the session has chosen a value for it."""
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those settings for which the owner of the session has chosen no value."""
     with _settings_lock:
-        if spark.conf.get(key, None) is not None:
-            yield
-            return
-        spark.conf.set(key, value)
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
             yield
         finally:
-            spark.conf.unset(key)
+            for key in unset:
+                spark.conf.unset(key)
 
 
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that the tail of one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

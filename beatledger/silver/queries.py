@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.datasets import CATEGORIES, CRIMES, FORCES, SEARCHES, Dataset
 from beatledger.functions.periods import PERIOD, instant
 from beatledger.silver import current, store
-from beatledger.silver.cleaning import clean_crimes
+from beatledger.silver.cleaning import clean_crimes, clean_forces, clean_searches
 from beatledger.sources.extract import Extract
 from beatledger.sources.lake import Lake
 
 SECOND_BATCH_FROM = "2024-07-01"
 
 
+def cleaned_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten and clean every fetched version of every crime, to see what silver chooses from."""
+    return clean_crimes(Extract(spark, data_dir).bronze(CRIMES))
+
+
+def cleaned_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten and clean every fetched search, also those that silver merges with another one."""
+    return clean_searches(Extract(spark, data_dir).bronze(SEARCHES)).drop(*PERIOD)
+
+
+def force_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expand every fetched force profile to one cleaned row per contact channel."""
+    return clean_forces(Extract(spark, data_dir).bronze(FORCES))
+
+
 def silver_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current version of every crime, flattened and cleaned."""
     return _rebuilt(spark, data_dir, CRIMES)
@@ -38,7 +53,7 @@ def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_crimes_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one crime per persistent id, all crimes without one collapsing into a single row."""
     table = Lake.scratch(spark).table("silver", "crimes_collapsed")
-    table.replace(current.collapsed_crimes(clean_crimes(Extract(spark, data_dir).bronze(CRIMES))))
+    table.replace(current.collapsed_crimes(cleaned_crimes(spark, data_dir)))
     return table.read()
 
 
@@ -49,7 +64,7 @@ def force_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_crimes(spark: SparkSession, data_dir: str, cutoff: str = SECOND_BATCH_FROM) -> DataFrame:
     """Merge the crimes ingested from ``cutoff`` on into those before it, and show what became of each."""
-    merged = _merged_in_two_batches(Extract(spark, data_dir), CRIMES, current.crime_key(), cutoff)
+    merged = _merged_in_two_batches(Extract(spark, data_dir), CRIMES, cutoff)
     return merged.select(
         "persistent_id", "id", "category", "street_name", "outcome_category", *PERIOD, "ingestion_time", "change"
     )
@@ -57,7 +72,7 @@ def upsert_crimes(spark: SparkSession, data_dir: str, cutoff: str = SECOND_BATCH
 
 def upsert_searches(spark: SparkSession, data_dir: str, cutoff: str = SECOND_BATCH_FROM) -> DataFrame:
     """Merge the searches ingested from ``cutoff`` on into those before it, and show what became of each."""
-    merged = _merged_in_two_batches(Extract(spark, data_dir), SEARCHES, current.search_key(), cutoff)
+    merged = _merged_in_two_batches(Extract(spark, data_dir), SEARCHES, cutoff)
     return merged.select(*current.SEARCH_KEY, "outcome", "ingestion_time", "change")
 
 
@@ -65,11 +80,11 @@ def _rebuilt(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     return store.rebuild(Lake.scratch(spark, Extract(spark, data_dir)), dataset).read()
 
 
-def _merged_in_two_batches(extract: Extract, dataset: Dataset, key: list[Column], cutoff: str) -> DataFrame:
+def _merged_in_two_batches(extract: Extract, dataset: Dataset, cutoff: str) -> DataFrame:
     """Merge the earlier rows, the later ones, and the earlier ones again, as a retried job would."""
     lake, bronze = Lake.scratch(extract.spark), extract.bronze(dataset)
     is_earlier = F.col("ingestion_time") < instant(cutoff)
     before = store.merge(lake, dataset, bronze.where(is_earlier)).read()
     store.merge(lake, dataset, bronze.where(~is_earlier))
     after = store.merge(lake, dataset, bronze.where(is_earlier)).read()
-    return store.label_changes(before, after, key)
+    return store.label_changes(before, after, store.RULES[dataset].key())

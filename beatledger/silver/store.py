@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.datasets import CATEGORIES, CRIMES, FORCES, SEARCHES, Dataset
-from beatledger.functions.periods import PERIOD
 from beatledger.silver import cleaning, current
 from beatledger.sources.lake import Lake
-from beatledger.sources.tables import Month, Table, months_in, require_columns
+from beatledger.sources.tables import MonthlyTable, Snapshot, Table, require_columns, rows_per_month
+
+# The keys of a batch with at most this many rows are broadcast, as hashes of eight bytes each.
+MAX_BROADCAST_KEYS = 2_000_000
+LARGE_MONTH_FILES = 4
 
 
 @dataclass(frozen=True)
@@ -22,21 +25,26 @@ class SilverRules:
     Attributes:
         clean: turns bronze rows into candidate silver rows.
         keep_current: keeps the current one among candidates with the same key.
-        monthly: whether the table is partitioned by month, so that a merge rewrites only some months.
-        moving_key: the key, if a new version of a record can lie in another month than the stored one.
+        key: what identifies a record, if the table is large. Such a table is partitioned by month, so that
+            a merge rewrites only some months.
+        moves: whether a new version of a record can lie in another month than the stored one.
         mergeable: whether the stored rows and a new batch suffice to find the current rows.
     """
 
     clean: Callable[[DataFrame], DataFrame]
     keep_current: Callable[[DataFrame], DataFrame]
-    monthly: bool = False
-    moving_key: Callable[[], list[Column]] | None = None
+    key: Callable[[], list[Column]] | None = None
+    moves: bool = False
     mergeable: bool = True
 
+    @property
+    def monthly(self) -> bool:
+        return self.key is not None
+
 
 RULES = {
-    CRIMES: SilverRules(cleaning.clean_crimes, current.current_crimes, monthly=True, moving_key=current.crime_key),
-    SEARCHES: SilverRules(cleaning.clean_searches, current.current_searches, monthly=True),
+    CRIMES: SilverRules(cleaning.clean_crimes, current.current_crimes, current.crime_key, moves=True),
+    SEARCHES: SilverRules(cleaning.clean_searches, current.current_searches, current.search_key),
     FORCES: SilverRules(cleaning.clean_forces, current.current_forces),
     # A label that lost its slug gets it back when the rival label moves on, so the losers are needed too.
     CATEGORIES: SilverRules(lambda bronze: bronze, current.current_categories, mergeable=False),
@@ -89,11 +97,10 @@ def merge_cleaned(lake: Lake, dataset: Dataset, arriving: DataFrame, inputs: Map
     stored = table.snapshot()
     if stored is None:
         table.replace(rules.keep_current(arriving), inputs)
-    elif not rules.monthly:
+    elif rules.monthly:
+        _merge_months(rules, table, stored, arriving, inputs or stored.inputs)
+    else:
         table.replace(rules.keep_current(table.read(stored).unionByName(arriving)), inputs or stored.inputs)
-    elif months := _touched_months(rules, table, arriving):
-        merged = rules.keep_current(table.read(stored, months).unionByName(arriving))
-        table.replace_months(stored, months, merged, inputs or stored.inputs)
     return table
 
 
@@ -109,11 +116,28 @@ def label_changes(before: DataFrame, after: DataFrame, key: list[Column]) -> Dat
     return matched.select(*after.columns, change.alias("change"))
 
 
-def _touched_months(rules: SilverRules, table: Table, arriving: DataFrame) -> set[Month]:
-    """The months in which an arriving row lies, or the stored version of an arriving record."""
-    periods = arriving.select(*PERIOD)
-    if rules.moving_key:
-        keys = arriving.select(*rules.moving_key()).distinct()
-        superseded = table.read().select(*rules.moving_key(), *PERIOD).join(keys, keys.columns, "left_semi")
-        periods = periods.unionByName(superseded.select(*PERIOD))
-    return months_in(periods)
+def _merge_months(
+    rules: SilverRules, table: MonthlyTable, stored: Snapshot, arriving: DataFrame, inputs: Mapping[str, int]
+) -> None:
+    """Rewrite the months in which an arriving row lies, or the stored version of an arriving record.
+
+    When a small batch meets large months, only the stored rows whose key may be in the batch compete with
+    it, and all others are copied without a shuffle. Otherwise the months are deduplicated whole, which
+    also gathers their small files.
+    """
+    sizes = rows_per_month(arriving)
+    if not sizes:
+        return
+    is_small, key_hash = sum(sizes.values()) <= MAX_BROADCAST_KEYS, F.xxhash64(*rules.key())
+    keys = arriving.select(key_hash.alias("arriving_key")).distinct()
+
+    def by_key(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(keys) if is_small else keys, key_hash == F.col("arriving_key"), how)
+
+    months = set(sizes)
+    if rules.moves and (other_months := stored.folders.keys() - months):
+        months.update(rows_per_month(by_key(table.read(stored, other_months), "left_semi")))
+    rivals, copied = table.read(stored, months), None
+    if is_small and len(rivals.inputFiles()) > LARGE_MONTH_FILES * len(months):
+        rivals, copied = by_key(rivals, "left_semi"), by_key(rivals, "left_anti")
+    table.replace_months(stored, months, rules.keep_current(rivals.unionByName(arriving)), inputs, copied)

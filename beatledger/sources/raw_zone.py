@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.datasets import TEXT, record
-from beatledger.operators.restriction import restrict_to
+from beatledger.operators.joins import look_up, restrict_to
 from beatledger.operators.stacking import no_rows, stack
 from beatledger.session import unless_configured
 from beatledger.sources.storage import StoragePath, file_stream_reader
@@ -69,7 +69,7 @@ class RawZone:
         bundled = self._read(self.bundles, data_type, _BUNDLE_FILES)
         if skip is not None:
             skip = skip.select("file_name").distinct()
-            bundled = bundled.join(skip, "file_name", "left_anti")
+            bundled = look_up(bundled, skip, ["file_name"], "left_anti")
             if data_type in _dataset_folders(self.fetches):
                 listed = self._read(self.fetches, data_type, _FETCH_LISTING).select("file_name")
                 fetched = restrict_to(fetched, listed.join(skip, "file_name", "left_anti"))
@@ -97,10 +97,18 @@ class RawZone:
         if folder is None:
             return no_rows(self.spark, _LINE_WITH_ORIGIN)
         # Left to itself, Spark would list every folder in a task of its own.
-        with unless_configured(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
+        with unless_configured(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
             return _with_origin(self.spark.read.load(folder, **source), data_type)
 
 
+def read_plain_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of files that another tool has laid out as ``<root>/<data_type>/<file_name>/*.json``."""
+    files = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.json")
+    # The path is a URI, in which a plus is not a space.
+    steps = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
+    return files.select(F.element_at(steps, -3), F.element_at(steps, -2), "value").toDF(*LINE)
+
+
 def _dataset_folders(form: StoragePath) -> dict[str, str]:
     prefix = "data_type="
     return {unquote(name.removeprefix(prefix)): str(form / name) for name in form.children(prefix)}

@@ -214,24 +214,33 @@ class MonthlyTable(Table):
         return {month: str(self.path / folder / month) for month, folder in folders.items()}
 
     def replace_months(
-        self, previous: Snapshot, months: Collection[Month], rows: DataFrame, inputs: Mapping[str, int]
+        self,
+        previous: Snapshot,
+        months: Collection[Month],
+        rows: DataFrame,
+        inputs: Mapping[str, int],
+        copied: DataFrame | None = None,
     ) -> Snapshot:
-        """Make ``rows`` the only rows of the given months, and leave the files of all others as they are.
+        """Make ``rows`` and ``copied`` the only rows of some months, and leave the files of all others as they are.
 
+        The ``copied`` rows come from the table itself, so they are arranged by month and need no shuffle.
         A month for which there are no rows disappears.
         """
         require_columns(rows, previous.columns)
-        written = self._write(rows)
+        written = self._write(rows, copied)
         if strays := written.keys() - set(months):
             raise ValueError(f"rows lie outside the months being replaced: {sorted(strays)}")
         kept = {month: folder for month, folder in previous.folders.items() if month not in months}
         return self._publish(previous, previous.columns, kept | written, inputs)
 
-    def _write(self, rows: DataFrame) -> dict[Month, str]:
+    def _write(self, rows: DataFrame, copied: DataFrame | None = None) -> dict[Month, str]:
         name = _new_folder_name()
         folder = self.path / name
         # Rebalancing gathers a small month in one file, and splits a large one over many tasks.
-        rows.hint("rebalance", *PERIOD).write.partitionBy(*PERIOD).parquet(str(folder))
+        arranged = rows.hint("rebalance", *PERIOD)
+        if copied is not None:
+            arranged = arranged.unionByName(copied)
+        arranged.write.partitionBy(*PERIOD).parquet(str(folder))
         years = folder.children("year=")
         return {f"{year}/{month}": name for year in years for month in (folder / year).children("month_num=")}
 
@@ -242,9 +251,9 @@ def month_of_row() -> Column:
     return F.concat_ws("/", *parts)
 
 
-def months_in(rows: DataFrame) -> set[Month]:
-    """The months in which the rows belong. The calendar bounds their number."""
-    return {month for (month,) in rows.select(*PERIOD).distinct().select(month_of_row()).collect()}
+def rows_per_month(rows: DataFrame) -> dict[Month, int]:
+    """How many of the rows belong in each month. The calendar bounds the size of the answer."""
+    return dict(rows.groupBy(*PERIOD).count().select(month_of_row(), "count").collect())
 
 
 def months_changed(before: Snapshot, after: Snapshot) -> set[Month]:

@@ -16,21 +16,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from beatledger.bronze.loading import load_lines
+from beatledger.bronze.loading import load_parsed
+from beatledger.bronze.parsing import parse_lines
 from beatledger.datasets import CRIMES, SEARCHES, Dataset
 from beatledger.gold import store as gold
 from beatledger.gold.matches import total_pairs
-from beatledger.operators.counting import count_by
 from beatledger.operators.stacking import stack
 from beatledger.session import map_concurrently, unless_configured
 from beatledger.silver.cleaning import clean_searches, dated
 from beatledger.silver.current import SEARCH_KEY
 from beatledger.silver.store import RULES, merge_cleaned
 from beatledger.sources.lake import Lake
+from beatledger.sources.scratch import cached
 from beatledger.sources.tables import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -49,8 +53,8 @@ class Pace:
 
 def keep_bronze(lake: Lake, dataset: Dataset, pace: Pace = Pace()) -> StreamingQuery:
     """Load a dataset's files into bronze as they land, even if a folder arrives in parts."""
-    lines = lake.raw.line_stream(dataset.name, pace.files_per_batch)
-    return _start(lake, f"bronze_{dataset.table}", lines, lambda batch: load_lines(lake, dataset, batch), pace)
+    lines = parse_lines(lake.raw.line_stream(dataset.name, pace.files_per_batch), dataset)
+    return _start(lake, f"bronze_{dataset.table}", lines, lambda batch, _: load_parsed(lake, dataset, batch), pace)
 
 
 def keep_silver(lake: Lake, dataset: Dataset, pace: Pace = Pace()) -> StreamingQuery:
@@ -81,17 +85,28 @@ def keep_daily_searches(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the searches per day and object, with their seven-day totals.
 
     A revision can't move a search to another day or object, so this needs no silver table. The stream
-    remembers the keys it has seen, on disk, and a batch costs no more than its own rows.
+    remembers the keys it has seen, on disk, and a batch adds only its new ones to the stored counts.
     """
+    table, day = daily_searches_table(lake), ["date", "object_of_search"]
     searches = dated(clean_searches(lake.bronze(SEARCHES).stream(pace.files_per_batch)))
-    counts = count_by(searches.select(*SEARCH_KEY, "date").dropDuplicates(), ["date", "object_of_search"], "searches")
+    # Unlike dropDuplicates, an aggregation merges the copies of a search before it shuffles them.
+    # Within a stream the current time is that of the batch, and stays the same if the batch is run again.
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    seen = searches.withColumn("batch_time", F.current_timestamp()).groupBy(*SEARCH_KEY, "date").agg(is_new)
     week = Window.partitionBy("object_of_search").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
 
-    def store(all_days: DataFrame) -> None:
-        daily_searches_table(lake).replace(all_days.withColumn("searches_7d", F.sum("searches").over(week)))
+    def add_new(batch: DataFrame, number: int) -> None:
+        stored = table.snapshot()
+        if stored and stored.inputs["batch"] == number:
+            # The counts were stored just before a stop. Only the stream's own state is left to update.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        new = batch.where("is_new").select(*day, F.lit(1).alias("searches"))
+        counts = stack([new, table.read()] if number else [new]).groupBy(*day).agg(F.sum("searches").alias("searches"))
+        table.replace(counts.withColumn("searches_7d", F.sum("searches").over(week)), {"batch": number})
 
-    with unless_configured(lake.spark, _STATE_STORE, _ROCKSDB):
-        return _start(lake, "daily_searches", counts, store, pace, output_mode="complete")
+    with unless_configured(lake.spark, _STATE_ON_DISK):
+        return _start(lake, "daily_searches", seen, add_new, pace, output_mode="update")
 
 
 def daily_searches_table(lake: Lake) -> Table:
@@ -117,11 +132,12 @@ def _keep_silver_then(
         for dataset in datasets
     )
 
-    def merge_all(batch: DataFrame) -> None:
+    def merge_all(batch: DataFrame, _: int) -> None:
         def merge_one(dataset: Dataset) -> None:
             merge_cleaned(lake, dataset, batch.where(F.isnotnull(dataset.table)).select(f"{dataset.table}.*"))
 
-        map_concurrently(lake.spark, merge_one, datasets)
+        with cached(batch):
+            map_concurrently(lake.spark, merge_one, datasets)
         after_merge()
 
     return _start(lake, name, cleaned, merge_all, pace)
@@ -131,13 +147,13 @@ def _start(
     lake: Lake,
     name: str,
     rows: DataFrame,
-    process: Callable[[DataFrame], object],
+    process: Callable[[DataFrame, int], object],
     pace: Pace,
     output_mode: str = "append",
 ) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, _: process(batch))
+        rows.writeStream.foreachBatch(process)
         .outputMode(output_mode)
         .option("checkpointLocation", lake.checkpoint(name))
         .trigger(**trigger)

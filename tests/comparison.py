@@ -1,9 +1,11 @@
 """Compare a DataFrame with what DuckDB makes of a SQL statement over the same extract."""
 
 import math
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from beatledger.sources.extract import SCHEMAS
@@ -19,19 +21,40 @@ SPARK_TYPES = {
 }
 
 
-def run_sql(folder: Path, statement: str) -> duckdb.DuckDBPyRelation:
-    connection = duckdb.connect()
-    connection.sql("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
-    return connection.sql(statement)
+@dataclass(frozen=True)
+class Result:
+    """A table's column names with their Spark types, and its rows."""
 
+    columns: list[tuple[str, str]]
+    rows: list[tuple]
 
-def assert_matches_sql(result: DataFrame, folder: Path, statement: str) -> None:
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Result":
+        return cls(frame.dtypes, frame.collect())
+
+    def to_pandas(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=[name for name, _ in self.columns])
+
+
+def run_sql(folder: Path, statement: str) -> Result:
+    with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
+        for table in SCHEMAS:
+            connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+        answer = connection.sql(statement)
+        return Result(list(zip(answer.columns, [SPARK_TYPES[str(kind)] for kind in answer.types])), answer.fetchall())
+
+
+def assert_matches_sql(result: Result, folder: Path, statement: str) -> None:
     """The columns must agree in name, order and type, and the rows as a multiset."""
     expected = run_sql(folder, statement)
-    assert result.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-    assert_same_rows(result.collect(), expected.fetchall())
+    assert result.columns == expected.columns, f"{result.columns} != {expected.columns}"
+    assert_same_rows(result.rows, expected.rows)
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given or else all columns of a frame as sorted tuples, nulls first."""
+    return sorted(map(tuple, frame.select(*(columns or ["*"])).collect()), key=_order)
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -39,7 +62,7 @@ def assert_same_rows(actual, expected) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _order(row: tuple) -> list:

@@ -1,10 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import inheritable_thread_target
 
+from beatledger.catalogue import named_queries
 from beatledger.session import build_session
 from beatledger.sources.lake import Lake
+from tests.comparison import Result
 from tests.samples import OddRecords, write_extract
 
 
@@ -12,9 +16,14 @@ from tests.samples import OddRecords, write_extract
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Tests run very many short jobs, whose time goes into compiling and loading code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone far from UTC and with summer time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -23,22 +32,55 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample extracts."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
-@pytest.fixture(scope="session")
-def odd_extract(tmp_path_factory) -> Path:
-    return write_extract(tmp_path_factory.mktemp("odd"), **OddRecords(seed=1).tables())
+@pytest.fixture
+def configure(spark):
+    """Sets session settings until the end of the test."""
+    before = {}
+
+    def set_all(settings: dict) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield set_all
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")
-def empty_extract(tmp_path_factory) -> Path:
-    return write_extract(tmp_path_factory.mktemp("empty"))
+def extracts(tmp_path_factory) -> dict[str, Path]:
+    """The folders of a realistic extract, of one full of awkward records, and of one without any."""
+    return {
+        "sample": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01",
+        "odd": write_extract(tmp_path_factory.mktemp("odd"), **OddRecords(seed=1).tables()),
+        "empty": write_extract(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, extracts):
+    """Starts the queries of all selected tests of a module side by side, as one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    wanted = dict.fromkeys((test.callspec.params["name"], test.callspec.params["extract"]) for test in tests)
+    queries = named_queries()
+
+    def run(name: str, extract: str) -> Result:
+        return Result.of(queries[name](spark, str(extracts[extract])))
+
+    pool = ThreadPoolExecutor(os.cpu_count())
+    yield {case: pool.submit(inheritable_thread_target(spark)(run), *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, name, extract) -> Result:
+    """What the query ``name`` returns for ``extract``; the test is parametrised with both."""
+    return running_queries[name, extract].result()

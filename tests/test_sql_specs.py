@@ -6,11 +6,10 @@ from beatledger.catalogue import named_queries
 from beatledger.sql_specs import spec_names, sql_spec
 from tests.comparison import assert_matches_sql
 
-QUERIES = named_queries()
-STATED = [name for name in QUERIES if name in spec_names()]
+STATED = [name for name in named_queries() if name in spec_names()]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_on_the_sample_extract(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), folder, sql_spec(name))
+@pytest.mark.parametrize("extract", ["sample", "odd", "empty"])
+def test_query_matches_its_sql(result, extracts, name, extract):
+    assert_matches_sql(result, extracts[extract], sql_spec(name))

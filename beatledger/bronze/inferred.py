@@ -41,7 +41,7 @@ def load_inferred(lake: Lake, data_type: str) -> AppendTable:
         fields = extend_type(known, infer_fields(lines))
         whole = strict_json.was_object(parsed)
         values = [strict_json.fields_of(parsed)[name].alias(name) for name in fields.names]
-        rows = lines.withColumn("parsed", strict_json.parse_object(text, fields)).select(
+        rows = lines.withColumn("parsed", strict_json.parse_object(text, fields, fractions_as_text=False)).select(
             "file_name",
             F.when(~whole | strict_json.lost_values(parsed), text).alias("unparsed_line"),
             *([F.when(whole, F.struct(*values)).alias("record")] if values else []),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +10,10 @@ from beatledger.datasets import Dataset
 from beatledger.operators.joins import look_up, restrict_to
 from beatledger.sources.lake import Lake
 from beatledger.sources.scratch import cached
-from beatledger.sources.tables import AppendTable
-
-
-@dataclass(frozen=True)
-class BronzeLoad:
-    """What a load did: the rows it appended, as stored, and the number of lines it refused."""
-
-    appended: DataFrame
-    bad_lines: int
 
 
-def load_new_folders(lake: Lake, dataset: Dataset, reopen: DataFrame | None = None) -> BronzeLoad:
-    """Load the raw folders of a dataset of which bronze has no row yet.
+def load_new_folders(lake: Lake, dataset: Dataset, reopen: DataFrame | None = None) -> DataFrame:
+    """Load the raw folders of a dataset of which bronze has no row yet; return the appended rows as stored.
 
     A load is published whole or not at all, so a folder with one row in bronze has them all. The
     exception is a folder that got more lines later; name it in ``reopen.file_name`` to have it read again.
@@ -36,37 +25,23 @@ def load_new_folders(lake: Lake, dataset: Dataset, reopen: DataFrame | None = No
     return load_parsed(lake, dataset, lines, may_overlap=reopen is not None)
 
 
-def load_parsed(lake: Lake, dataset: Dataset, lines: DataFrame, may_overlap: bool = True) -> BronzeLoad:
-    """Of parsed lines, append each folder's distinct good records to bronze, and the bad ones to the quarantine.
+def load_parsed(lake: Lake, dataset: Dataset, lines: DataFrame, may_overlap: bool = True) -> DataFrame:
+    """Append each folder's distinct good records to bronze, and its bad lines to the quarantine.
 
     Loading the same lines again adds nothing to either. Unset ``may_overlap`` only if bronze is known to
     hold none of their folders. The quarantine is written first, because a folder that has reached bronze
-    is not read again.
+    is not read again. Returns the rows appended to bronze.
     """
-    bronze, is_bad = lake.bronze(dataset), F.col("reason").isNotNull()
+    bronze, quarantine = lake.bronze(dataset), lake.quarantine(dataset)
     with cached(lines) as parsed:
-        all_lines, bad_lines = parsed.agg(F.count("*"), F.count("reason")).first()
-        if bad_lines:
-            _set_aside(lake.quarantine(dataset), parsed.where(is_bad))
-        if all_lines == bad_lines:
-            return BronzeLoad(bronze.read(loads=[]), bad_lines)
-        good = parsed.where(~is_bad).select(*bronze.schema.names)
-        return BronzeLoad(_append_unseen(bronze, good, may_overlap), bad_lines)
-
-
-def _set_aside(quarantine: AppendTable, bad: DataFrame) -> None:
-    if quarantine.loads():
-        origin = ["file_name", "source_file"]
-        bad = look_up(bad, quarantine.read().select(*origin).distinct(), origin, "left_anti")
-        if bad.isEmpty():
-            return
-    quarantine.append(bad.select(*quarantine.schema.names))
-
-
-def _append_unseen(bronze: AppendTable, good: DataFrame, may_overlap: bool) -> DataFrame:
-    if may_overlap and bronze.loads():
-        held = restrict_to(bronze.read(), good.select("file_name"))
-        if not held.isEmpty():
-            unseen = good.distinct().subtract(held)
-            return bronze.read(loads=[]) if unseen.isEmpty() else bronze.append(unseen)
-    return bronze.append(good.distinct())
+        bad = parsed.where(F.isnotnull("reason")).select(*quarantine.schema.names)
+        if quarantine.loads():
+            origin = ["file_name", "source_file"]
+            bad = look_up(bad, quarantine.read().select(*origin).distinct(), origin, "left_anti")
+        quarantine.append(bad)
+
+        good = parsed.where(F.isnull("reason")).select(*bronze.schema.names)
+        unseen = good.distinct()
+        if may_overlap and bronze.loads():
+            unseen = unseen.subtract(restrict_to(bronze.read(), good.select("file_name")))
+        return bronze.append(unseen)

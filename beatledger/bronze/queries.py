@@ -1,4 +1,4 @@
-"""The bronze jobs, run over an extract.
+"""The named queries of the bronze layer.
 
 Each puts the extract's landed lines into the raw zone of a scratch lake that continues the extract's
 bronze tables, and loads them from there.
@@ -16,8 +16,7 @@ from beatledger.datasets import CATEGORIES, CRIMES, DATASETS, FORCES, NUMBER, SE
 from beatledger.operators.counting import count_by
 from beatledger.operators.stacking import no_rows, stack
 from beatledger.session import map_concurrently
-from beatledger.sources.extract import Extract
-from beatledger.sources.lake import Lake
+from beatledger.sources.lake import Lake, tables_in
 
 
 def bronze_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def bronze_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four datasets, and list the lines that were set aside with the reason for each."""
-    lake = Lake.restored(Extract(spark, data_dir), DATASETS)
+    lake = Lake.restored(tables_in(spark, data_dir), DATASETS)
 
     def refused(dataset: Dataset) -> DataFrame:
         load_new_folders(lake, dataset)
@@ -55,7 +54,7 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed dataset, declared or not, with the fields it has, and describe the stored columns."""
     lake = Lake.scratch(spark)
-    lake.raw.land_bundled(Extract(spark, data_dir).table("landed_lines"))
+    lake.raw.land_bundled(tables_in(spark, data_dir).landed_lines())
 
     def load(data_type: str) -> DataFrame:
         return describe_fields(load_inferred(lake, data_type)).select(F.lit(data_type).alias("data_type"), "*")
@@ -66,17 +65,19 @@ def bronze_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_lookup_by_id(spark: SparkSession, data_dir: str, crime_id: int = 125748786) -> DataFrame:
     """Find every stored version of one crime. The filter reaches the scan, which skips other row groups."""
-    folder = Extract(spark, data_dir).path(CRIMES.table)
-    name = Lake.scratch(spark).database.register_once("bronze_crimes", folder, CRIMES.bronze_schema)
+    folder = tables_in(spark, data_dir).bronze_path(CRIMES)
+    if folder is None:
+        raise FileNotFoundError(f"no crimes have been loaded under {data_dir}")
+    name = Lake.scratch(spark).database.register_folder("bronze_crimes", folder, CRIMES.bronze_schema)
     return flattened(spark.sql("SELECT * FROM IDENTIFIER(:name) WHERE id = :id", {"name": name, "id": crime_id}))
 
 
 def distinct_search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the bronze searches to their distinct rows, with the number of copies of each."""
-    searches = Extract(spark, data_dir).bronze(SEARCHES)
+    searches = tables_in(spark, data_dir).bronze(SEARCHES)
     return flattened(count_by(searches, searches.columns, "copies"))
 
 
 def _appended(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    lake = Lake.restored(Extract(spark, data_dir), [dataset])
-    return flattened(load_new_folders(lake, dataset).appended)
+    lake = Lake.restored(tables_in(spark, data_dir), [dataset])
+    return flattened(load_new_folders(lake, dataset))

@@ -1,4 +1,4 @@
-"""The gold jobs, run over an extract. Tables are written to a scratch lake and read back from it."""
+"""The named queries of the gold layer. Tables are written to a scratch lake and read back from it."""
 
 from __future__ import annotations
 
@@ -12,8 +12,7 @@ from beatledger.gold.store import GoldTable
 from beatledger.operators.counting import count_by
 from beatledger.silver.store import merge
 from beatledger.silver.views import crimes_of, searches_of
-from beatledger.sources.extract import Extract
-from beatledger.sources.lake import Lake
+from beatledger.sources.lake import Lake, tables_in
 from beatledger.sources.tables import month_of_row
 
 DRUGS = "Controlled drugs"
@@ -69,7 +68,7 @@ def gender_outcome_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the search outcomes, then total them by gender and outcome label in SQL."""
     lake, gold = Lake.scratch(spark), store.SEARCH_OUTCOMES
     store.publish(lake, gold, gold.build(searches_of(spark, data_dir, *searches.PROFILE)))
-    return searches.totals_by_gender(spark, lake.database.table_name(gold.name))
+    return searches.totals_by_gender(spark, lake.database.table_name(gold.catalog_name))
 
 
 def gold_search_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +96,12 @@ def street_month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_month_refresh(spark: SparkSession, data_dir: str, cutoff: str = LATE_ROWS_FROM) -> DataFrame:
     """Store the trend as of ``cutoff``, then take in the later rows and rewrite only the months they touch."""
-    lake, bronze = Lake.scratch(spark), Extract(spark, data_dir).bronze(CRIMES)
+    lake, bronze = Lake.scratch(spark), tables_in(spark, data_dir).bronze(CRIMES)
     is_earlier = F.col("ingestion_time") < instant(cutoff)
     merge(lake, CRIMES, bronze.where(is_earlier))
     trend = store.rebuild(lake, store.TREND)
     merge(lake, CRIMES, bronze.where(~is_earlier))
-    refreshed = store.refresh_months(lake, store.TREND)
+    refreshed = store.refresh(lake, store.TREND)
     return trend.read().withColumn("refreshed", month_of_row().isin(sorted(refreshed)))
 
 
@@ -114,10 +113,10 @@ def gold_schema_change(spark: SparkSession, data_dir: str, merge_schema: bool =
     lake, name = Lake.scratch(spark), "search_counts"
     table, first_key = lake.table("gold", name), ["gender", "object_of_search", "outcome"]
     table.replace(count_by(searches_of(spark, data_dir, *first_key), first_key, "total_searches"))
-    first_layout = spark.table(store.register(lake, name, table))
+    first_layout = spark.table(lake.database.register(name, table))
     counts = first_layout.groupBy(*first_key[1:]).agg(F.sum("total_searches").alias("total_searches"))
     table.replace(searches.with_share_of_object(counts), merge_schema=merge_schema)
-    return spark.table(store.register(lake, name, table))
+    return spark.table(lake.database.register(name, table))
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

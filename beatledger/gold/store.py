@@ -11,7 +11,7 @@ from beatledger.datasets import CRIMES, SEARCHES, Dataset
 from beatledger.gold import crimes, matches, searches
 from beatledger.silver.store import silver_table
 from beatledger.sources.lake import Lake
-from beatledger.sources.tables import CsvTable, Month, Table, months_changed
+from beatledger.sources.tables import CsvTable, Month, MonthlyTable, Snapshot, Table, months_changed
 
 
 @dataclass(frozen=True)
@@ -19,12 +19,13 @@ class GoldTable:
     """One gold table.
 
     Attributes:
-        name: what its folder and catalog entry are called.
+        name: what its folder is called.
         inputs: the datasets whose silver rows ``build`` takes, in order.
         build: computes its rows.
         count: the column that holds its counts.
         monthly: whether it is partitioned by month. Each month must follow from that month of the inputs.
-        registered: whether it has a name in the catalog. Such a table keeps the columns it ever had.
+        by_label: whether its key holds only labels and periods, so that it doesn't grow with the data.
+        registered: whether every write also points its catalog name at it. It keeps the columns it ever had.
     """
 
     name: str
@@ -32,19 +33,24 @@ class GoldTable:
     build: Callable[..., DataFrame]
     count: str
     monthly: bool = False
+    by_label: bool = True
     registered: bool = False
 
+    @property
+    def catalog_name(self) -> str:
+        return f"gold_{self.name}"
+
     def stored_in(self, lake: Lake) -> Table:
-        return lake.table("gold", self.name, self.monthly)
+        """Where a lake stores this table."""
+        path = lake.root / "gold" / self.name
+        return MonthlyTable(path, small_months=self.by_label) if self.monthly else Table(path)
 
 
-HEATMAP = GoldTable("crime_heatmap", (CRIMES,), crimes.heatmap, "crime_density", monthly=True)
+HEATMAP = GoldTable("crime_heatmap", (CRIMES,), crimes.heatmap, "crime_density", monthly=True, by_label=False)
 TREND = GoldTable("crime_trend", (CRIMES,), crimes.trend, "crime_count", monthly=True)
-STREETS = GoldTable("top_streets", (CRIMES,), crimes.street_months, "crime_count", monthly=True)
+STREETS = GoldTable("top_streets", (CRIMES,), crimes.street_months, "crime_count", monthly=True, by_label=False)
 OUTCOMES = GoldTable("outcome_stats", (CRIMES,), crimes.outcome_stats, "outcome_count")
-SEARCH_OUTCOMES = GoldTable(
-    "search_outcomes", (SEARCHES,), searches.search_outcomes, "total_searches", registered=True
-)
+SEARCH_OUTCOMES = GoldTable("search_outcomes", (SEARCHES,), searches.search_outcomes, "total_searches", registered=True)
 EFFECTIVENESS = GoldTable("search_effectiveness", (CRIMES, SEARCHES), matches.count_pairs, "match_count")
 MONTHLY_EFFECTIVENESS = GoldTable(
     "effectiveness_by_period", (CRIMES, SEARCHES), matches.monthly_pairs, "match_count", monthly=True
@@ -61,40 +67,37 @@ def publish(lake: Lake, gold: GoldTable, rows: DataFrame, inputs: dict[str, int]
     table = gold.stored_in(lake)
     table.replace(rows, inputs, merge_schema=gold.registered)
     if gold.registered:
-        register(lake, gold.name, table)
+        lake.database.register(gold.catalog_name, table)
     return table
 
 
-def register(lake: Lake, name: str, table: Table) -> str:
-    """Point a catalog name at a table's current rows; return the name by which SQL reads them."""
-    snapshot = table.current()
-    return lake.database.register(name, table.location(snapshot), snapshot.columns)
-
-
 def rebuild(lake: Lake, gold: GoldTable) -> Table:
     """Replace a gold table with one made from the whole of the stored silver tables."""
-    silver = {dataset: silver_table(lake, dataset) for dataset in gold.inputs}
-    states = {dataset: table.current() for dataset, table in silver.items()}
-    rows = gold.build(*[silver[dataset].read(state) for dataset, state in states.items()])
-    return publish(lake, gold, rows, {dataset.table: state.version for dataset, state in states.items()})
+    states = _silver_states(lake, gold)
+    rows = gold.build(*[silver_table(lake, dataset).read(state) for dataset, state in states.items()])
+    return publish(lake, gold, rows, _versions(states))
 
 
-def refresh_months(lake: Lake, gold: GoldTable) -> set[Month]:
-    """Recompute the months of a monthly gold table whose silver rows have changed; return those months.
+def refresh(lake: Lake, gold: GoldTable) -> set[Month]:
+    """Bring a gold table up to date with silver, and return the months that this replaced.
 
-    The gold table records the silver versions it was made from, so nothing is missed if a run stops
-    between the two layers, and nothing is written if it is up to date.
+    Of a monthly table, only the months whose silver rows have changed are recomputed. The table records
+    the silver versions it was made from, so nothing is missed if a run stops between the two layers, and
+    nothing is written if it is up to date.
     """
-    table = gold.stored_in(lake)
+    table, states = gold.stored_in(lake), _silver_states(lake, gold)
     stored = table.snapshot()
-    if stored is None or not stored.inputs:
-        return set(rebuild(lake, gold).current().folders)
-    silver = {dataset.table: silver_table(lake, dataset) for dataset in gold.inputs}
-    states = {name: source.current() for name, source in silver.items()}
-    months = set().union(*(months_changed(silver[name].snapshot(stored.inputs[name]), states[name]) for name in silver))
-    if months:
-        rows = gold.build(*[silver[name].read(state, months) for name, state in states.items()])
-        table.replace_months(stored, months, rows, {name: state.version for name, state in states.items()})
+    if stored and stored.inputs == _versions(states):
+        if gold.registered:
+            lake.database.register(gold.catalog_name, table)
+        return set()
+    if not (stored and stored.inputs and gold.monthly):
+        return set(rebuild(lake, gold).current().months)
+    months: set[Month] = set()
+    for dataset, state in states.items():
+        months |= months_changed(silver_table(lake, dataset).snapshot(stored.inputs[dataset.table]), state)
+    rows = gold.build(*[silver_table(lake, dataset).read_months(state, months) for dataset, state in states.items()])
+    table.replace_months(stored, months, rows, _versions(states))
     return months
 
 
@@ -103,3 +106,11 @@ def export_csv(lake: Lake, name: str, rows: DataFrame) -> CsvTable:
     export = CsvTable(lake.root / "exports" / name)
     export.replace(rows)
     return export
+
+
+def _silver_states(lake: Lake, gold: GoldTable) -> dict[Dataset, Snapshot]:
+    return {dataset: silver_table(lake, dataset).current() for dataset in gold.inputs}
+
+
+def _versions(states: dict[Dataset, Snapshot]) -> dict[str, int]:
+    return {dataset.table: state.version for dataset, state in states.items()}

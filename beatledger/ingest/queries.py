@@ -1,4 +1,4 @@
-"""The ingest jobs, run over an extract. Nothing here calls the service."""
+"""The named queries on requests, responses and the fetch log. Nothing here calls the service."""
 
 from __future__ import annotations
 
@@ -7,47 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from beatledger.bronze.views import flat_columns
 from beatledger.datasets import CRIMES, SEARCHES
 from beatledger.ingest import fetch_log, requests, responses
-from beatledger.sources.extract import Extract
-from beatledger.sources.lake import Lake
+from beatledger.sources.lake import Lake, tables_in
 
 
 def resolve_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every request, and name the coordinates, force and resource that it stands for."""
-    extract = Extract(spark, data_dir)
-    resolved = requests.resolve(extract.table("fetch_requests"), extract.table("cities"))
+    tables = tables_in(spark, data_dir)
+    resolved = requests.resolve(tables.fetch_requests(), tables.cities())
     return resolved.select("request_id", "status", "latitude", "longitude", "force_id", "resource")
 
 
 def pending_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the valid requests that have not been fetched yet."""
-    extract = Extract(spark, data_dir)
-    return requests.pending(extract.table("fetch_requests"), extract.table("fetch_log"), extract.table("cities"))
+    tables = tables_in(spark, data_dir)
+    return requests.pending(tables.fetch_requests(), tables.fetch_log(), tables.cities()).drop("resource")
 
 
 def latest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the folder of every logged request's latest fetch."""
-    return fetch_log.latest_fetches(Extract(spark, data_dir).table("fetch_log"))
+    return fetch_log.latest_fetches(tables_in(spark, data_dir).fetch_log())
 
 
 def fetch_coverage_gaps(
     spark: SparkSession, data_dir: str, first_month: str = "2022-01", last_month: str = "2024-12"
 ) -> DataFrame:
     """List the runs of months whose crimes or searches were never fetched for a city, to plan a backfill."""
-    extract = Extract(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     return fetch_log.coverage_gaps(
-        extract.table("fetch_log"), extract.table("cities"), [CRIMES.name, SEARCHES.name], first_month, last_month
+        tables.fetch_log(), tables.cities(), [CRIMES.name, SEARCHES.name], first_month, last_month
     )
 
 
 def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and log the service's answers in a scratch lake, and tell what became of each."""
-    extract = Extract(spark, data_dir)
-    verdicts = responses.land(Lake.scratch(spark, extract), extract.table("api_responses"), extract.table("cities"))
+    tables = tables_in(spark, data_dir)
+    verdicts = responses.land(Lake.scratch(spark, tables), tables.responses(), tables.cities())
     return verdicts.select("response_id", "verdict", "records", "file_name")
 
 
 def response_crime_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the answers to requests for crimes into one typed row per crime."""
-    crimes = responses.records(Extract(spark, data_dir).table("api_responses"), CRIMES)
+    crimes = responses.records(tables_in(spark, data_dir).responses(), CRIMES)
     shown = ["id", "persistent_id", "category", "month", "location", "outcome_status"]
     return crimes.selectExpr("response_id", "position", *flat_columns(shown))

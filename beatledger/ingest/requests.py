@@ -33,11 +33,11 @@ def resolve(requests: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def pending(requests: DataFrame, fetch_log: DataFrame, cities: DataFrame) -> DataFrame:
-    """The distinct valid requests that the log lacks, with how often and since when they were asked for."""
+    """The valid requests that the log lacks: how often and since when each was asked for, and its resource."""
     asked = requests.groupBy(*REQUEST).agg(
         F.count("*").alias("requests"), F.min("requested_at").alias("first_requested_at")
     )
-    valid = resolve(asked, cities).where(F.col("status") == "ok").select(*asked.columns)
+    valid = resolve(asked, cities).where(F.col("status") == "ok").select(*asked.columns, "resource")
     return valid.join(fetch_log.select(*REQUEST).distinct(), list(REQUEST), "left_anti")
 
 

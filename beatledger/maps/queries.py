@@ -1,4 +1,4 @@
-"""The map queries, run over an extract."""
+"""The named map queries."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from beatledger.functions.periods import PERIOD
 from beatledger.maps import cells, density, distances
 from beatledger.silver.current import SEARCH_KEY
 from beatledger.silver.views import crimes_of, searches_of
-from beatledger.sources.extract import Extract
+from beatledger.sources.lake import tables_in
 
 
 def heatmap_zoom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +50,10 @@ def crimes_near_searches(spark: SparkSession, data_dir: str, radius_m: float = 2
 
 def nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every crime location to the nearest city centre and that city's force."""
-    return distances.nearest_cities(crimes_of(spark, data_dir), Extract(spark, data_dir).table("cities"))
+    return distances.nearest_cities(crimes_of(spark, data_dir), tables_in(spark, data_dir).cities())
 
 
 def patrol_centres(spark: SparkSession, data_dir: str, per_city: int = 5) -> DataFrame:
     """Place a few centres in each city so that its crimes lie close to one."""
-    fetch_log = Extract(spark, data_dir).table("fetch_log")
+    fetch_log = tables_in(spark, data_dir).fetch_log()
     return distances.patrol_centres(crimes_of(spark, data_dir), fetch_log, per_city)

@@ -1,4 +1,4 @@
-"""The models, run over an extract."""
+"""The named queries that fit or apply a model."""
 
 from __future__ import annotations
 
@@ -11,8 +11,7 @@ from beatledger.models.forecast import forecast_counts
 from beatledger.models.street_types import street_types
 from beatledger.silver.current import SEARCH_KEY
 from beatledger.silver.views import crimes_of, searches_of
-from beatledger.sources.extract import Extract
-from beatledger.sources.lake import Lake
+from beatledger.sources.lake import Lake, tables_in
 from beatledger.sources.scratch import materialise
 
 SCORED_FROM = "2024-01-01"
@@ -33,9 +32,11 @@ def arrest_model_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrests.odds_ratios(searches_of(spark, data_dir, *arrests.ODDS_FEATURES, "outcome"))
 
 
-def crime_count_forecast(spark: SparkSession, data_dir: str, first_month: str = "2024-07", months: int = 6) -> DataFrame:
+def crime_count_forecast(
+    spark: SparkSession, data_dir: str, first_month: str = "2024-07", months: int = 6
+) -> DataFrame:
     """Forecast each city's monthly crimes from the months before, and set the forecast against what happened."""
-    counts = count_by_city(crimes_of(spark, data_dir), Extract(spark, data_dir).table("fetch_log"), PERIOD, "crimes")
+    counts = count_by_city(crimes_of(spark, data_dir), tables_in(spark, data_dir).fetch_log(), PERIOD, "crimes")
     return forecast_counts(materialise(counts), first_month, months)
 
 

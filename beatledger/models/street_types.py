@@ -30,7 +30,8 @@ def street_types(crimes: DataFrame, types: int = 4, min_crimes: int = 20) -> Dat
     with cached(arranged.select("features")) as training:
 
         def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-            model = KMeans(k=types, seed=seed, initSteps=types, maxIter=200, tol=1e-5).fit(training)
+            # The default solver fails if there are fewer different profiles than types.
+            model = KMeans(k=types, seed=seed, initSteps=types, maxIter=200, tol=1e-5, solver="row").fit(training)
             used = sum(size > 0 for size in model.summary.clusterSizes)
             return (-used, round(model.summary.trainingCost / streets, 12)), model
 

@@ -9,36 +9,35 @@ from beatledger.gold.store import EFFECTIVENESS
 from beatledger.operators.stacking import stack
 from beatledger.plans import runs
 from beatledger.session import map_concurrently
-from beatledger.sources.extract import Extract
-from beatledger.sources.lake import Lake
+from beatledger.sources.lake import Lake, tables_in
 
 
 def raw_to_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landed folders of all four datasets through bronze into silver, and count what happened."""
-    lake = Lake.restored(Extract(spark, data_dir), DATASETS)
+    lake = Lake.restored(tables_in(spark, data_dir), DATASETS)
     return stack(map_concurrently(spark, lambda name: runs.raw_to_silver(lake, name), DATASET_NAMES))
 
 
 def gold_crime_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four crime gold tables from stored silver, and return their control totals per month."""
-    lake = Lake.scratch(spark, Extract(spark, data_dir))
+    lake = Lake.scratch(spark, tables_in(spark, data_dir))
     return runs.monthly_totals(lake, runs.silver_to_gold(lake, "crime_heatmap"))
 
 
 def gold_task_run(spark: SparkSession, data_dir: str, task: str = runs.ALL_TASKS) -> DataFrame:
     """Run one gold task or all, and return the control totals of the tables that were published."""
-    lake = Lake.scratch(spark, Extract(spark, data_dir))
+    lake = Lake.scratch(spark, tables_in(spark, data_dir))
     return runs.table_totals(lake, runs.silver_to_gold(lake, task))
 
 
 def raw_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take landed crimes and searches through to all gold tables, and return the search-to-crime matches."""
-    lake = Lake.restored(Extract(spark, data_dir), [CRIMES, SEARCHES])
+    lake = Lake.restored(tables_in(spark, data_dir), [CRIMES, SEARCHES])
     runs.raw_to_gold(lake)
     return EFFECTIVENESS.stored_in(lake).read()
 
 
 def responses_to_trend_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the service's answers through to the crime trend, and return the counts before and after."""
-    extract = Extract(spark, data_dir)
-    return runs.responses_to_trend(Lake.scratch(spark, extract), extract.table("api_responses"), extract.table("cities"))
+    tables = tables_in(spark, data_dir)
+    return runs.responses_to_trend(Lake.scratch(spark, tables), tables.responses(), tables.cities())

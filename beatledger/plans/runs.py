@@ -17,6 +17,7 @@ from beatledger.functions.periods import PERIOD
 from beatledger.gold import store as gold
 from beatledger.gold.store import GoldTable
 from beatledger.ingest.responses import folder_name, land
+from beatledger.operators.joins import look_up
 from beatledger.operators.stacking import stack
 from beatledger.session import map_concurrently
 from beatledger.silver.store import catch_up
@@ -39,7 +40,7 @@ def raw_to_silver(lake: Lake, dataset_name: str) -> DataFrame:
     lake.database.create()
     bronze = lake.bronze(dataset)
     held_before = bronze.read().select("file_name").distinct()
-    load = load_new_folders(lake, dataset)
+    appended = load_new_folders(lake, dataset)
     silver = catch_up(lake, dataset)
 
     def counted(rows: DataFrame, name: str) -> Column:
@@ -48,31 +49,33 @@ def raw_to_silver(lake: Lake, dataset_name: str) -> DataFrame:
     return lake.spark.range(0, 1, numPartitions=1).select(
         F.lit(dataset.name).alias("data_type"),
         counted(lake.raw.folders(dataset.name).join(held_before, "file_name", "left_semi"), "skipped_files"),
-        F.lit(load.bad_lines).cast("long").alias("bad_lines"),
-        counted(load.appended, "appended_rows"),
+        counted(look_up(lake.quarantine(dataset).read(), held_before, ["file_name"], "left_anti"), "bad_lines"),
+        counted(appended, "appended_rows"),
         counted(bronze.read(), "bronze_rows"),
         counted(silver.read(), "silver_rows"),
     )
 
 
-def silver_to_gold(lake: Lake, task: str = ALL_TASKS) -> dict[GoldTable, str]:
+def silver_to_gold(lake: Lake, task: str = ALL_TASKS, changes_only: bool = False) -> dict[GoldTable, str]:
     """Rebuild the gold tables of one task, or of all, from silver; return them with the task of each.
 
-    Only the silver tables that they need are brought up to date first. Other gold tables are left alone.
+    Only the silver tables that they need are brought up to date first. Other gold tables are left alone,
+    and with ``changes_only`` so are the tables and months whose silver rows haven't changed.
     """
     if task != ALL_TASKS and task not in GOLD_TASKS:
         raise ValueError(f"unknown task {task!r}; choose one of {', '.join([ALL_TASKS, *GOLD_TASKS])}")
     chosen = {table: name for name, tables in GOLD_TASKS.items() if task in (name, ALL_TASKS) for table in tables}
     needed = {dataset for table in chosen for dataset in table.inputs}
     map_concurrently(lake.spark, lambda dataset: catch_up(lake, dataset), needed)
-    map_concurrently(lake.spark, lambda table: gold.rebuild(lake, table), chosen)
+    write = gold.refresh if changes_only else gold.rebuild
+    map_concurrently(lake.spark, lambda table: write(lake, table), chosen)
     return chosen
 
 
 def raw_to_gold(lake: Lake) -> dict[GoldTable, str]:
-    """Take newly landed crimes and searches through bronze and silver, and rebuild all gold tasks."""
+    """Take newly landed crimes and searches through bronze and silver, and bring all gold tasks up to date."""
     map_concurrently(lake.spark, lambda dataset: load_new_folders(lake, dataset), [CRIMES, SEARCHES])
-    return silver_to_gold(lake)
+    return silver_to_gold(lake, changes_only=True)
 
 
 def responses_to_trend(lake: Lake, responses: DataFrame, cities: DataFrame) -> DataFrame:
@@ -92,7 +95,7 @@ def responses_to_trend(lake: Lake, responses: DataFrame, cities: DataFrame) -> D
     # Answers received in the same second share a folder, of which an earlier run may have loaded a part.
     load_new_folders(lake, CRIMES, reopen=answers.select(folder_name().alias("file_name")))
     catch_up(lake, CRIMES)
-    gold.refresh_months(lake, gold.TREND)
+    gold.refresh(lake, gold.TREND)
 
     counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("count_before", "crime_count")]
     return stack([before, trend.read()]).groupBy(*PERIOD, "category").agg(*counts)
@@ -101,7 +104,9 @@ def responses_to_trend(lake: Lake, responses: DataFrame, cities: DataFrame) -> D
 def table_totals(lake: Lake, published: dict[GoldTable, str]) -> DataFrame:
     """Control totals from the stored files: each table's rows and the sum of its counts."""
     return stack(
-        table.stored_in(lake).read().select(F.lit(f"gold_{table.name}").alias("table_name"), F.lit(task).alias("task"), *_totals(table))
+        table.stored_in(lake)
+        .read()
+        .select(F.lit(table.catalog_name).alias("table_name"), F.lit(task).alias("task"), *_totals(table))
         for table, task in published.items()
     )
 

@@ -1,4 +1,4 @@
-"""The quality checks, run over an extract."""
+"""The named quality checks."""
 
 from __future__ import annotations
 
@@ -7,25 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from beatledger.datasets import CRIMES, DATASETS, SEARCHES
 from beatledger.functions.periods import PERIOD
 from beatledger.quality import completeness, landing, reconciliation, revisions
-from beatledger.silver.views import crimes_of, searches_of
-from beatledger.sources.extract import Extract
+from beatledger.silver.views import crimes_of, silver_of
+from beatledger.sources.lake import tables_in
 
 
 def landing_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each landed folder whether it is ok, damaged, undecodable, empty or of an unknown dataset."""
-    return landing.gate(Extract(spark, data_dir).table("landed_lines"))
+    return landing.gate(tables_in(spark, data_dir).landed_lines())
 
 
 def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types that landed records really have, and which of them are undeclared."""
-    return landing.schema_drift(Extract(spark, data_dir).table("landed_lines"))
+    return landing.schema_drift(tables_in(spark, data_dir).landed_lines())
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the folders that are lost, waiting, unlogged or loaded twice."""
-    extract = Extract(spark, data_dir)
-    bronze = {dataset: extract.bronze(dataset) for dataset in DATASETS}
-    return reconciliation.reconcile(extract.table("fetch_log"), extract.table("landed_lines"), bronze)
+    tables = tables_in(spark, data_dir)
+    bronze = {dataset: tables.bronze(dataset) for dataset in DATASETS}
+    return reconciliation.reconcile(tables.fetch_log(), tables.landed_lines(), bronze)
 
 
 def crime_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,31 +35,31 @@ def crime_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null or blank values that cleaning leaves in each column of the silver searches."""
-    return completeness.null_profile(searches_of(spark, data_dir).drop(*PERIOD))
+    return completeness.null_profile(silver_of(spark, data_dir, SEARCHES).drop(*PERIOD))
 
 
 def search_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how completely each city fills in each field of its stop-and-search records."""
-    extract = Extract(spark, data_dir)
-    return completeness.completeness_by_city(extract.bronze(SEARCHES), SEARCHES, extract.table("fetch_log"))
+    tables = tables_in(spark, data_dir)
+    return completeness.completeness_by_city(tables.bronze(SEARCHES), SEARCHES, tables.fetch_log())
 
 
 def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the crimes that the service added, withdrew or changed between two fetches of a city-month."""
-    extract = Extract(spark, data_dir)
-    return revisions.refetch_changes(extract.bronze(CRIMES), extract.table("fetch_log"))
+    tables = tables_in(spark, data_dir)
+    return revisions.refetch_changes(tables.bronze(CRIMES), tables.fetch_log())
 
 
 def crime_outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each crime's outcome through the fetches, as intervals without gaps or overlaps."""
-    return revisions.outcome_history(Extract(spark, data_dir).bronze(CRIMES))
+    return revisions.outcome_history(tables_in(spark, data_dir).bronze(CRIMES))
 
 
 def crime_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late each month's crimes first arrive, to judge when its figures are complete."""
-    return revisions.arrival_lag(Extract(spark, data_dir).bronze(CRIMES))
+    return revisions.arrival_lag(tables_in(spark, data_dir).bronze(CRIMES))
 
 
 def crime_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise one crime across fetches in which its id or its persistent id was replaced."""
-    return revisions.identity_groups(Extract(spark, data_dir).bronze(CRIMES))
+    return revisions.identity_groups(tables_in(spark, data_dir).bronze(CRIMES))

@@ -1,4 +1,8 @@
-"""All named queries. Each takes a session and the folder of an extract, and returns a DataFrame."""
+"""All named queries. Each takes a session and a folder, which is a lake or an extract, and returns a DataFrame.
+
+None of them changes the rows in that folder. Those that store tables do so in a scratch lake, which makes
+them a dry run of the job; ``beatledger.plans.runs`` has the entry points that write to a lake for good.
+"""
 
 from __future__ import annotations
 

@@ -23,7 +23,8 @@ def distinct_places(bronze: DataFrame) -> DataFrame:
     visits = dated(bronze.withColumns(parse_period(F.col("month")))).select(
         filled("category", UNKNOWN), "month", F.col("location.street.id").alias("place")
     )
-    monthly = visits.dropna().groupBy("category", "month").agg(F.theta_sketch_agg("place", _SKETCH_BITS).alias("sketch"))
+    sketch = F.theta_sketch_agg("place", _SKETCH_BITS).alias("sketch")
+    monthly = visits.dropna().groupBy("category", "month").agg(sketch)
     periods = F.array("month", F.substring("month", 1, 4), F.lit("all"))
     return (
         monthly.withColumn("period", F.explode(periods))

@@ -30,7 +30,9 @@ def outcome_delays(crimes: DataFrame) -> DataFrame:
     months_taken = month_index(**parse_period(F.col("outcome_date"))) - month_index()
     histogram = count_by(crimes.withColumn("delay", months_taken), [*key, "delay"], "with_delay").where(delay >= 0)
     group = Window.partitionBy(*key)
-    running = histogram.withColumns({"so_far": F.sum(count).over(group.orderBy(delay)), "all": F.sum(count).over(group)})
+    running = histogram.withColumns(
+        {"so_far": F.sum(count).over(group.orderBy(delay)), "all": F.sum(count).over(group)}
+    )
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("so_far") * 100 >= F.col("all") * percent, delay))

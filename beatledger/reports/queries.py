@@ -1,4 +1,4 @@
-"""The reports, run over an extract."""
+"""The named reports."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from beatledger.datasets import CATEGORIES, CRIMES, FORCES
 from beatledger.gold.matches import STREET_MONTH
 from beatledger.reports import association, estimates, outcomes, places, trends
-from beatledger.silver.current import current_categories
-from beatledger.silver.views import crimes_of, searches_of
-from beatledger.sources.extract import Extract
+from beatledger.silver.views import crimes_of, searches_of, silver_of
+from beatledger.sources.lake import tables_in
 
 
 def crime_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +23,7 @@ def street_crime_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each crime category by outcome, under its display label, for a stacked bar chart."""
-    categories = current_categories(Extract(spark, data_dir).bronze(CATEGORIES))
-    return outcomes.labelled_shares(crimes_of(spark, data_dir), categories)
+    return outcomes.labelled_shares(crimes_of(spark, data_dir), silver_of(spark, data_dir, CATEGORIES))
 
 
 def outcome_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +43,18 @@ def search_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten streets with the most crimes in each city and year."""
-    return places.top_streets_per_city(crimes_of(spark, data_dir), Extract(spark, data_dir).table("fetch_log"))
+    return places.top_streets_per_city(crimes_of(spark, data_dir), tables_in(spark, data_dir).fetch_log())
 
 
 def force_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each police force's crimes, searches and arrests per year."""
-    extract = Extract(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     return places.force_scorecard(
         crimes_of(spark, data_dir),
         searches_of(spark, data_dir, "file_name", "year", "outcome"),
-        extract.table("fetch_log"),
-        extract.table("cities"),
-        extract.bronze(FORCES),
+        tables.fetch_log(),
+        tables.cities(),
+        tables.bronze(FORCES),
     )
 
 
@@ -73,9 +71,9 @@ def search_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many street points each crime category touches per month, per year and overall."""
-    return estimates.distinct_places(Extract(spark, data_dir).bronze(CRIMES))
+    return estimates.distinct_places(tables_in(spark, data_dir).bronze(CRIMES))
 
 
 def approx_heavy_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which street names hold at least half a percent of a year's crime records."""
-    return estimates.heavy_streets(Extract(spark, data_dir).bronze(CRIMES))
+    return estimates.heavy_streets(tables_in(spark, data_dir).bronze(CRIMES))

@@ -16,6 +16,7 @@ Result = TypeVar("Result")
 
 # Results depend on none of these; they make jobs quicker and logs comparable.
 RECOMMENDED_SETTINGS = {
+    "spark.app.name": "beatledger",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -32,8 +33,9 @@ _settings_lock = RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings; ``settings`` add to or override them."""
-    builder = SparkSession.builder.appName("beatledger").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
+    """Return the active session, or start one with the recommended settings. ``settings`` override either."""
+    recommended = {} if SparkSession.getActiveSession() else RECOMMENDED_SETTINGS
+    builder = SparkSession.builder.config(map=recommended | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

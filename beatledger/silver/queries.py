@@ -1,4 +1,4 @@
-"""The silver jobs, run over an extract. Tables are written to a scratch lake and read back from it."""
+"""The named queries of the silver layer. Tables are written to a scratch lake and read back from it."""
 
 from __future__ import annotations
 
@@ -10,24 +10,24 @@ from beatledger.functions.periods import PERIOD, instant
 from beatledger.silver import current, store
 from beatledger.silver.cleaning import clean_crimes, clean_forces, clean_searches
 from beatledger.sources.extract import Extract
-from beatledger.sources.lake import Lake
+from beatledger.sources.lake import Lake, tables_in
 
 SECOND_BATCH_FROM = "2024-07-01"
 
 
 def cleaned_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten and clean every fetched version of every crime, to see what silver chooses from."""
-    return clean_crimes(Extract(spark, data_dir).bronze(CRIMES))
+    return clean_crimes(tables_in(spark, data_dir).bronze(CRIMES))
 
 
 def cleaned_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten and clean every fetched search, also those that silver merges with another one."""
-    return clean_searches(Extract(spark, data_dir).bronze(SEARCHES)).drop(*PERIOD)
+    return clean_searches(tables_in(spark, data_dir).bronze(SEARCHES)).drop(*PERIOD)
 
 
 def force_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand every fetched force profile to one cleaned row per contact channel."""
-    return clean_forces(Extract(spark, data_dir).bronze(FORCES))
+    return clean_forces(tables_in(spark, data_dir).bronze(FORCES))
 
 
 def silver_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +59,12 @@ def silver_crimes_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def force_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every contact channel of every force, and the forces that have none."""
-    return current.contact_directory(Extract(spark, data_dir).bronze(FORCES))
+    return current.contact_directory(tables_in(spark, data_dir).bronze(FORCES))
 
 
 def upsert_crimes(spark: SparkSession, data_dir: str, cutoff: str = SECOND_BATCH_FROM) -> DataFrame:
     """Merge the crimes ingested from ``cutoff`` on into those before it, and show what became of each."""
-    merged = _merged_in_two_batches(Extract(spark, data_dir), CRIMES, cutoff)
+    merged = _merged_in_two_batches(tables_in(spark, data_dir), CRIMES, cutoff)
     return merged.select(
         "persistent_id", "id", "category", "street_name", "outcome_category", *PERIOD, "ingestion_time", "change"
     )
@@ -72,19 +72,20 @@ def upsert_crimes(spark: SparkSession, data_dir: str, cutoff: str = SECOND_BATCH
 
 def upsert_searches(spark: SparkSession, data_dir: str, cutoff: str = SECOND_BATCH_FROM) -> DataFrame:
     """Merge the searches ingested from ``cutoff`` on into those before it, and show what became of each."""
-    merged = _merged_in_two_batches(Extract(spark, data_dir), SEARCHES, cutoff)
+    merged = _merged_in_two_batches(tables_in(spark, data_dir), SEARCHES, cutoff)
     return merged.select(*current.SEARCH_KEY, "outcome", "ingestion_time", "change")
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    return store.rebuild(Lake.scratch(spark, Extract(spark, data_dir)), dataset).read()
+    return store.rebuild(Lake.scratch(spark, tables_in(spark, data_dir)), dataset).read()
 
 
-def _merged_in_two_batches(extract: Extract, dataset: Dataset, cutoff: str) -> DataFrame:
+def _merged_in_two_batches(tables: Extract, dataset: Dataset, cutoff: str) -> DataFrame:
     """Merge the earlier rows, the later ones, and the earlier ones again, as a retried job would."""
-    lake, bronze = Lake.scratch(extract.spark), extract.bronze(dataset)
+    lake, bronze = Lake.scratch(tables.spark), tables.bronze(dataset)
     is_earlier = F.col("ingestion_time") < instant(cutoff)
     before = store.merge(lake, dataset, bronze.where(is_earlier)).read()
     store.merge(lake, dataset, bronze.where(~is_earlier))
     after = store.merge(lake, dataset, bronze.where(is_earlier)).read()
-    return store.label_changes(before, after, store.RULES[dataset].key())
+    changed = store.label_changes(before, after.where(~is_earlier), store.RULES[dataset].key())
+    return changed.unionByName(after.where(is_earlier).withColumn("change", F.lit("kept")))

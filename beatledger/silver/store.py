@@ -15,6 +15,7 @@ from beatledger.sources.tables import MonthlyTable, Snapshot, Table, require_col
 
 # The keys of a batch with at most this many rows are broadcast, as hashes of eight bytes each.
 MAX_BROADCAST_KEYS = 2_000_000
+# Months with more files than this, on average, are worth copying without a shuffle.
 LARGE_MONTH_FILES = 4
 
 
@@ -52,7 +53,9 @@ RULES = {
 
 
 def silver_table(lake: Lake, dataset: Dataset) -> Table:
-    return lake.table("silver", dataset.table, RULES[dataset].monthly)
+    """Where a lake stores a dataset's silver rows."""
+    path = lake.root / "silver" / dataset.table
+    return MonthlyTable(path) if RULES[dataset].monthly else Table(path)
 
 
 def rebuild(lake: Lake, dataset: Dataset) -> Table:
@@ -135,9 +138,9 @@ def _merge_months(
         return rows.join(F.broadcast(keys) if is_small else keys, key_hash == F.col("arriving_key"), how)
 
     months = set(sizes)
-    if rules.moves and (other_months := stored.folders.keys() - months):
-        months.update(rows_per_month(by_key(table.read(stored, other_months), "left_semi")))
-    rivals, copied = table.read(stored, months), None
+    if rules.moves and (other_months := stored.months.keys() - months):
+        months.update(rows_per_month(by_key(table.read_months(stored, other_months), "left_semi")))
+    rivals, copied = table.read_months(stored, months), None
     if is_small and len(rivals.inputFiles()) > LARGE_MONTH_FILES * len(months):
         rivals, copied = by_key(rivals, "left_semi"), by_key(rivals, "left_anti")
     table.replace_months(stored, months, rules.keep_current(rivals.unionByName(arriving)), inputs, copied)

@@ -1,20 +1,32 @@
-"""Silver rows computed on the fly from an extract's bronze tables, for work that stores no silver."""
+"""The silver rows of a folder: as stored if it is a lake, or computed from bronze if it is an extract."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.datasets import CRIMES, SEARCHES
-from beatledger.silver.cleaning import clean_crimes, clean_searches
-from beatledger.silver.current import current_crimes, current_searches
-from beatledger.sources.extract import Extract
+from beatledger.datasets import CRIMES, SEARCHES, Dataset
+from beatledger.silver.cleaning import clean_searches
+from beatledger.silver.current import current_searches
+from beatledger.silver.store import RULES, silver_table
+from beatledger.sources.lake import LakeExtract, tables_in
+
+
+def silver_of(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """A dataset's silver rows."""
+    tables, rules = tables_in(spark, data_dir), RULES[dataset]
+    if isinstance(tables, LakeExtract):
+        return silver_table(tables.lake, dataset).read()
+    return rules.keep_current(rules.clean(tables.bronze(dataset)))
 
 
 def crimes_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver crimes. Spark reads and shuffles only the columns that the caller goes on to use."""
-    return current_crimes(clean_crimes(Extract(spark, data_dir).bronze(CRIMES)))
+    return silver_of(spark, data_dir, CRIMES)
 
 
 def searches_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The given columns of the silver searches."""
-    return current_searches(clean_searches(Extract(spark, data_dir).bronze(SEARCHES)), *columns)
+    """The given columns of the silver searches. Naming them spares reading the others just to break ties."""
+    tables = tables_in(spark, data_dir)
+    if isinstance(tables, LakeExtract):
+        return silver_table(tables.lake, SEARCHES).read().select(*columns)
+    return current_searches(clean_searches(tables.bronze(SEARCHES)), *columns)

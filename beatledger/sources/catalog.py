@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from beatledger.functions.periods import PERIOD
 from beatledger.functions.text import sql_name, sql_text
-from beatledger.sources.storage import StoragePath
+from beatledger.sources.storage import NULL_PARTITION, StoragePath
+from beatledger.sources.tables import Month, Table
 
 
 @dataclass(frozen=True)
@@ -20,28 +23,42 @@ class Database:
     location: str
 
     def create(self) -> None:
+        """Create the database if it is missing."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(self.name)} LOCATION {sql_text(self.location)}")
 
-    def table_name(self, table: str) -> str:
+    def table_name(self, name: str) -> str:
         """The qualified, quoted name by which SQL reads a table."""
-        return sql_name(self.name, table)
+        return sql_name(self.name, name)
 
-    def register_once(self, table: str, folder: str, schema: StructType) -> str:
-        """Register a folder and its subfolders as a table, unless the name is taken; return the name."""
+    def register_folder(self, name: str, folder: str, schema: StructType, partitioned_by: Sequence[str] = ()) -> str:
+        """Register a folder and its subfolders as a table, unless the name is taken; return the qualified name."""
         self.create()
-        name, location = self.table_name(table), StoragePath(self.spark, folder).qualified()
+        qualified, location = self.table_name(name), StoragePath(self.spark, folder).qualified()
+        if partitioned_by:
+            layout = f"PARTITIONED BY ({', '.join(map(sql_name, partitioned_by))})"
+        else:
+            layout = "OPTIONS (recursiveFileLookup 'true')"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_text(str(location))}"
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({schema.toNullable().toDDL()}) USING parquet "
+            f"{layout} LOCATION {sql_text(str(location))}"
         )
-        self.spark.catalog.refreshTable(name)
-        return name
-
-    def register(self, table: str, folder: str, schema: StructType) -> str:
-        """Register a folder as a table in place of an earlier registration; return the name."""
-        name = self.table_name(table)
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table, and dropping it would delete its rows")
-            self.spark.sql(f"DROP TABLE {name}")
-        return self.register_once(table, folder, schema)
+        self.spark.catalog.refreshTable(qualified)
+        return qualified
+
+    def register(self, name: str, table: Table) -> str:
+        """Point a name at a table's current rows, in place of an earlier registration; return the qualified name."""
+        qualified, snapshot = self.table_name(name), table.current()
+        if self.spark.catalog.tableExists(qualified):
+            if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+                raise ValueError(f"{qualified} is not an external table, and dropping it would delete its rows")
+            self.spark.sql(f"DROP TABLE {qualified}")
+        months = table.month_locations(snapshot)
+        self.register_folder(name, table.location(snapshot), snapshot.columns, PERIOD if months else ())
+        if months:
+            self.spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(map(_partition, months, months.values()))}")
+        return qualified
+
+
+def _partition(month: Month, location: str) -> str:
+    values = month.replace("/", ", ").replace(NULL_PARTITION, "NULL")
+    return f"PARTITION ({values}) LOCATION {sql_text(location)}"

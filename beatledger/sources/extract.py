@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,21 +28,45 @@ SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
 class Extract:
     """The tables of ``SCHEMAS``, each stored as ``<folder>/<name>.parquet`` (a file or a folder of files)."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def cities(self) -> DataFrame:
+        """The places that can be asked for, each with its centre and its force."""
+        return self._read("cities")
+
+    def fetch_requests(self) -> DataFrame:
+        """What users asked to have fetched."""
+        return self._read("fetch_requests")
+
+    def responses(self) -> DataFrame:
+        """What the service answered."""
+        return self._read("api_responses")
+
+    def fetch_log(self) -> DataFrame:
+        """One row per logged fetch."""
+        return self._read("fetch_log")
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+    def landed_lines(self, datasets: Iterable[Dataset] | None = None) -> DataFrame:
+        """The lines of the raw zone: those of the given datasets, or else all, declared or not."""
+        lines = self._read("landed_lines")
+        if datasets is None:
+            return lines
+        return lines.where(F.col("data_type").isin([dataset.name for dataset in datasets]))
 
     def bronze(self, dataset: Dataset) -> DataFrame:
-        return self.table(dataset.table)
+        """A dataset's bronze rows."""
+        return self._read(dataset.table)
+
+    def bronze_path(self, dataset: Dataset) -> str | None:
+        """Where the Parquet files of a dataset's bronze table lie, if it has any."""
+        return self._path(dataset.table)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
-    def landed_lines(self, datasets: Iterable[Dataset]) -> DataFrame:
-        return self.table("landed_lines").where(F.col("data_type").isin([dataset.name for dataset in datasets]))
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))

@@ -13,7 +13,7 @@ from beatledger.sources.extract import SCHEMAS, Extract
 from beatledger.sources.raw_zone import RawZone
 from beatledger.sources.scratch import scratch_folder
 from beatledger.sources.storage import StoragePath
-from beatledger.sources.tables import AppendTable, MonthlyTable, Table
+from beatledger.sources.tables import AppendTable, Table
 
 QUARANTINE_SCHEMA = record(file_name=TEXT, source_file=TEXT, reason=TEXT, json_text=TEXT)
 
@@ -24,16 +24,18 @@ class Lake:
     Args:
         root: a folder on storage that all executors can reach.
         history: an extract that the lake continues. Its bronze tables and fetch log count as the lake's
-            earliest rows; they are read in place and never written.
+            earliest rows; they are read in place and never written. Give the same one in every run.
         database: the catalog database for registered tables; by default one named after the root, so
             that two lakes never share a name.
+
+    Attributes:
+        inbox: where the service's client puts ``cities``, ``fetch_requests`` and ``api_responses``.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, history: Extract | None = None, database: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, history: Extract | None = None, database: str | None = None):
         self.spark, self.history = spark, history
         self.root = StoragePath(spark, root).qualified()
+        self.inbox = Extract(spark, str(self.root / "inbox"))
         self.raw = RawZone(self.root / "raw")
         name = database or f"lake_{hashlib.sha256(str(self.root).encode()).hexdigest()[:12]}"
         self.database = Database(spark, name, str(self.root / "catalog"))
@@ -51,15 +53,17 @@ class Lake:
         return lake
 
     def bronze(self, dataset: Dataset) -> AppendTable:
-        history = self.history.path(dataset.table) if self.history else None
+        """Every record of a dataset that was ever loaded, in all its versions."""
+        history = self.history.bronze_path(dataset) if self.history else None
         return AppendTable(self.root / "bronze" / dataset.table, dataset.bronze_schema, history)
 
     def quarantine(self, dataset: Dataset) -> AppendTable:
         """The landed lines that bronze refused, whole and with the reason."""
         return AppendTable(self.root / "quarantine" / dataset.table, QUARANTINE_SCHEMA)
 
-    def table(self, layer: str, name: str, monthly: bool = False) -> Table:
-        return (MonthlyTable if monthly else Table)(self.root / layer / name)
+    def table(self, layer: str, name: str) -> Table:
+        """A table that is replaced as a whole."""
+        return Table(self.root / layer / name)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream records which files it has processed."""
@@ -67,13 +71,42 @@ class Lake:
 
     def fetch_log(self) -> DataFrame:
         """One row per logged fetch. The log is a catalog table, created if it is missing."""
-        own = self.spark.table(self._fetch_log_name())
-        return self.history.table("fetch_log").unionByName(own) if self.history else own
+        own = self.spark.table(self.register_fetch_log())
+        return self.history.fetch_log().unionByName(own) if self.history else own
 
     def log_fetches(self, entries: DataFrame) -> None:
-        entries.select(*SCHEMAS["fetch_log"].names).write.insertInto(self._fetch_log_name())
+        """Append rows to the fetch log."""
+        entries.select(*SCHEMAS["fetch_log"].names).write.insertInto(self.register_fetch_log())
 
-    def _fetch_log_name(self) -> str:
+    def register_fetch_log(self) -> str:
+        """Create the fetch log's catalog table if it is missing, and return its qualified name."""
         folder = self.root / "fetch_log"
         folder.make_folder()
-        return self.database.register_once("fetch_log", str(folder), SCHEMAS["fetch_log"])
+        return self.database.register_folder("fetch_log", str(folder), SCHEMAS["fetch_log"])
+
+
+class LakeExtract(Extract):
+    """A lake, read as if it were an extract."""
+
+    def __init__(self, lake: Lake):
+        super().__init__(lake.spark, lake.inbox.folder)
+        self.lake = lake
+
+    def bronze_path(self, dataset: Dataset) -> str | None:
+        path = self.lake.bronze(dataset).path
+        return str(path) if path.exists() else None
+
+    def bronze(self, dataset: Dataset) -> DataFrame:
+        return self.lake.bronze(dataset).read()
+
+    def fetch_log(self) -> DataFrame:
+        return self.lake.fetch_log()
+
+    def landed_lines(self, datasets: Iterable[Dataset] | None = None) -> DataFrame:
+        return self.lake.raw.all_lines(None if datasets is None else [dataset.name for dataset in datasets])
+
+
+def tables_in(spark: SparkSession, folder: str) -> Extract:
+    """The input tables in a folder, which is either an extract or the root of a lake."""
+    is_lake = any((StoragePath(spark, folder) / zone).exists() for zone in ("inbox", "raw", "bronze"))
+    return LakeExtract(Lake(spark, folder)) if is_lake else Extract(spark, folder)

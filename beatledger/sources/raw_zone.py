@@ -10,6 +10,7 @@ It holds lines in two forms, which all readers treat alike:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from beatledger.datasets import TEXT, record
 from beatledger.operators.joins import look_up, restrict_to
 from beatledger.operators.stacking import no_rows, stack
 from beatledger.session import unless_configured
+from beatledger.sources.scratch import materialise
 from beatledger.sources.storage import StoragePath, file_stream_reader
 
 FOLDER = ("data_type", "file_name")
@@ -37,6 +39,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class RawZone:
+    """Writes and reads the landed lines under one folder."""
+
     def __init__(self, path: StoragePath):
         self.spark = path.spark
         self.fetches, self.bundles = path / "fetches", path / "bundles"
@@ -63,18 +67,24 @@ class RawZone:
     def lines(self, data_type: str, skip: DataFrame | None = None) -> DataFrame:
         """A dataset's lines with their ``source_file``, but for the folders named in ``skip.file_name``.
 
-        The skipped folders of single fetches are listed, but not read.
+        The skipped folders of single fetches are listed, but not read. ``skip`` must have no repeats.
         """
         fetched = self._read(self.fetches, data_type, _FETCH_FILES)
         bundled = self._read(self.bundles, data_type, _BUNDLE_FILES)
         if skip is not None:
-            skip = skip.select("file_name").distinct()
+            # Knowing their true size, Spark broadcasts the names if it can, instead of shuffling the lines.
+            skip = materialise(skip)
             bundled = look_up(bundled, skip, ["file_name"], "left_anti")
             if data_type in _dataset_folders(self.fetches):
                 listed = self._read(self.fetches, data_type, _FETCH_LISTING).select("file_name")
                 fetched = restrict_to(fetched, listed.join(skip, "file_name", "left_anti"))
         return fetched.unionByName(bundled)
 
+    def all_lines(self, data_types: Iterable[str] | None = None) -> DataFrame:
+        """The lines of the given datasets, or else of all."""
+        names = self.data_types() if data_types is None else data_types
+        return stack([no_rows(self.spark, _LINE_WITH_ORIGIN), *map(self.lines, names)])
+
     def without_landed(self, lines: DataFrame, folders: DataFrame) -> DataFrame:
         """The lines that ``land`` has not written yet; ``folders.file_name`` lists where they belong."""
         landed = [self._read(self.fetches, name, _FETCH_FILES) for name in _dataset_folders(self.fetches)]
@@ -101,14 +111,6 @@ class RawZone:
             return _with_origin(self.spark.read.load(folder, **source), data_type)
 
 
-def read_plain_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of files that another tool has laid out as ``<root>/<data_type>/<file_name>/*.json``."""
-    files = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.json")
-    # The path is a URI, in which a plus is not a space.
-    steps = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
-    return files.select(F.element_at(steps, -3), F.element_at(steps, -2), "value").toDF(*LINE)
-
-
 def _dataset_folders(form: StoragePath) -> dict[str, str]:
     prefix = "data_type="
     return {unquote(name.removeprefix(prefix)): str(form / name) for name in form.children(prefix)}

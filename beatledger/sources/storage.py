@@ -6,6 +6,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# What Spark calls the partition folder of the rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class StoragePath:
     """A path on any file system that Spark can reach: local, HDFS or an object store."""
@@ -67,6 +70,11 @@ class StoragePath:
         if not file_system.rename(path, target_path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def remove(self) -> None:
+        """Remove this folder. That is only for drafts which the caller has just written and never published."""
+        file_system, path = self.resolve()
+        file_system.delete(path, True)
+
     def resolve(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system and path behind this path."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._path)

@@ -1,4 +1,4 @@
-"""Stored tables whose files are never changed or removed once written.
+"""Writing tables so that a stop never leaves one half written.
 
 Overwriting a Parquet folder deletes it first. A job that reads the table it writes, or that stops half
 way, therefore loses rows, and a plain append that stops half way leaves half a batch. Here Spark always
@@ -21,12 +21,12 @@ from pyspark.sql.types import StructType
 
 from beatledger.functions.periods import PERIOD
 from beatledger.operators.stacking import no_rows, stack
-from beatledger.sources.storage import StoragePath, file_stream_reader
+from beatledger.sources.storage import NULL_PARTITION, StoragePath, file_stream_reader
 
 # A month of a monthly table, named like its partition folder: ``year=2024/month_num=7``.
 Month = str
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITERS_OF_SMALL_MONTHS = 8
 
 
 class SchemaMismatch(ValueError):
@@ -57,8 +57,10 @@ class AppendTable:
 
     def read(self, loads: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given loads."""
-        spark, loads = self.path.spark, self.loads() if loads is None else loads
-        return spark.read.schema(self.schema).parquet(*loads) if loads else no_rows(spark, self.schema)
+        loads = self.loads() if loads is None else loads
+        if not loads:
+            return no_rows(self.path.spark, self.schema)
+        return self.path.spark.read.schema(self.schema).parquet(*loads, recursiveFileLookup=True)
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """All rows, present and future, as a stream."""
@@ -72,13 +74,19 @@ class AppendTable:
         return stack(reader.parquet(folder, recursiveFileLookup=True) for folder in folders)
 
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
-        """Add the rows as one load, and return them as stored. 0 leaves the length of the files to Spark."""
+        """Add the rows, if there are any, as one load, and return them as stored.
+
+        A ``rows_per_file`` of 0 leaves the length of the files to Spark.
+        """
         require_columns(rows, self.schema)
         load = self.path / f"load-{len(self.path.children('load-')) + 1:08d}"
         # Spark's readers, streaming ones included, pass over names that start with an underscore.
-        hidden = self.path / f"_incoming-{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(str(hidden))
-        hidden.rename(load)
+        draft = self.path / "_incoming" / uuid.uuid4().hex
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(str(draft))
+        if self.read([str(draft)]).isEmpty():
+            draft.remove()
+            return self.read([])
+        draft.rename(load)
         return self.read([str(load)])
 
 
@@ -89,14 +97,16 @@ class Snapshot:
     Attributes:
         version: counts the table's writes from 1.
         schema: its columns, as Spark writes a schema in JSON.
-        folders: the folder that holds each month, or under ``""`` the one that holds everything.
         inputs: how far the writer had read each of its input tables, so that the next run can go on there.
+        folder: the folder that holds all rows; none once some months have been replaced.
+        months: the folder that holds each month of a monthly table.
     """
 
     version: int
     schema: dict
-    folders: dict[Month, str]
     inputs: dict[str, int]
+    folder: str | None
+    months: dict[Month, str]
 
     @property
     def columns(self) -> StructType:
@@ -127,48 +137,57 @@ class Table:
         return snapshot
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The rows of the given or else the current state."""
         snapshot = snapshot or self.current()
-        return self._reader(snapshot).load(self.location(snapshot))
+        return self._reader(snapshot).load(self.location(snapshot)).select(*snapshot.columns.names)
 
     def location(self, snapshot: Snapshot | None = None) -> str:
-        """The folder that holds the rows, for the catalog and for other tools."""
-        return str(self.path / (snapshot or self.current()).folders[""])
+        """The folder under which the rows lie, for the catalog and for other tools."""
+        return str(self.path / ((snapshot or self.current()).folder or ""))
+
+    def month_locations(self, snapshot: Snapshot | None = None) -> dict[Month, str]:
+        """The folder that holds each month; none if the table isn't monthly."""
+        months = (snapshot or self.current()).months
+        return {month: str(self.path / folder / month) for month, folder in months.items()}
 
-    def replace(
-        self, rows: DataFrame, inputs: Mapping[str, int] | None = None, merge_schema: bool = False
-    ) -> Snapshot:
+    def replace(self, rows: DataFrame, inputs: Mapping[str, int] | None = None, merge_schema: bool = False) -> None:
         """Make ``rows`` the table's only rows.
 
         Their schema replaces the table's, unless ``merge_schema`` is set: then earlier columns that the
         rows lack stay, filled with nulls, so that the table's readers keep working.
         """
-        previous = self.snapshot()
+        previous, folder = self.snapshot(), _new_folder_name()
         if merge_schema and previous:
-            rows = self.read(previous).limit(0).unionByName(rows, allowMissingColumns=True)
-        return self._publish(previous, rows.schema, self._write(rows), inputs)
+            rows = no_rows(rows.sparkSession, previous.columns).unionByName(rows, allowMissingColumns=True)
+        months = self._write(rows, folder)
+        version = previous.version + 1 if previous else 1
+        self._publish(Snapshot(version, rows.schema.jsonValue(), dict(inputs or {}), folder, months))
 
     def superseded(self) -> list[str]:
-        """The folders that the current state doesn't use. They may be expired while no job is running."""
-        current = set(self.current().folders.values())
-        return [str(self.path / name) for name in self.path.children("write=") if name not in current]
-
-    def _write(self, rows: DataFrame) -> dict[Month, str]:
-        folder = _new_folder_name()
+        """The folders whose rows the current state doesn't use. They may be expired while no job is running."""
+        current, unused = self.current(), []
+        in_use = {current.folder, *current.months.values()}
+        for folder in self.path.children("write="):
+            if folder in in_use:
+                replaced = [month for month in self._months_in(folder) if current.months.get(month) != folder]
+                unused += [f"{folder}/{month}" for month in replaced]
+            else:
+                unused.append(folder)
+        return [str(self.path / name) for name in unused]
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[Month, str]:
+        """Write the rows into a new folder, and return where each month that was written lies."""
         rows.write.save(str(self.path / folder), self.file_format, **self.write_options)
-        return {"": folder}
+        return {}
 
-    def _publish(
-        self,
-        previous: Snapshot | None,
-        schema: StructType,
-        folders: dict[Month, str],
-        inputs: Mapping[str, int] | None,
-    ) -> Snapshot:
-        snapshot = Snapshot(previous.version + 1 if previous else 1, schema.jsonValue(), folders, dict(inputs or {}))
+    def _months_in(self, folder: str) -> list[Month]:
+        years = (self.path / folder).children("year=")
+        return [f"{year}/{month}" for year in years for month in (self.path / folder / year).children("month_num=")]
+
+    def _publish(self, snapshot: Snapshot) -> None:
         draft = self.path / "snapshots" / f"_draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(asdict(snapshot)))
         draft.rename(self.path / "snapshots" / _snapshot_name(snapshot.version))
-        return snapshot
 
     def _reader(self, snapshot: Snapshot) -> DataFrameReader:
         reader = self.path.spark.read.format(self.file_format).options(**self.read_options)
@@ -197,21 +216,24 @@ class CsvTable(Table):
 class MonthlyTable(Table):
     """A table partitioned by ``year`` and ``month_num``, whose months can be replaced one by one.
 
-    Rows without a period form one month of their own.
+    Rows without a period form one month of their own. Set ``small_months`` if a month has one row per
+    combination of labels, and so doesn't grow with the data.
     """
 
-    def read(self, snapshot: Snapshot | None = None, months: Collection[Month] | None = None) -> DataFrame:
-        """All rows, or those of the given months."""
-        snapshot = snapshot or self.current()
-        paths = [path for month, path in self.locations(snapshot).items() if months is None or month in months]
+    def __init__(self, path: StoragePath, small_months: bool = False):
+        super().__init__(path)
+        self.small_months = small_months
+
+    def read_months(self, snapshot: Snapshot, months: Collection[Month]) -> DataFrame:
+        """The rows of some months. The folders of the others are not even listed."""
+        paths = [path for month, path in self.month_locations(snapshot).items() if month in months]
         if not paths:
             return no_rows(self.path.spark, snapshot.columns)
-        return self._reader(snapshot).option("basePath", str(self.path)).load(paths).select(*snapshot.columns.names)
+        return self._reader(snapshot).load(paths, basePath=str(self.path)).select(*snapshot.columns.names)
 
-    def locations(self, snapshot: Snapshot | None = None) -> dict[Month, str]:
-        """The folder that holds each month."""
-        folders = (snapshot or self.current()).folders
-        return {month: str(self.path / folder / month) for month, folder in folders.items()}
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        snapshot = snapshot or self.current()
+        return super().read(snapshot) if snapshot.folder else self.read_months(snapshot, snapshot.months)
 
     def replace_months(
         self,
@@ -220,35 +242,36 @@ class MonthlyTable(Table):
         rows: DataFrame,
         inputs: Mapping[str, int],
         copied: DataFrame | None = None,
-    ) -> Snapshot:
+    ) -> None:
         """Make ``rows`` and ``copied`` the only rows of some months, and leave the files of all others as they are.
 
         The ``copied`` rows come from the table itself, so they are arranged by month and need no shuffle.
         A month for which there are no rows disappears.
         """
         require_columns(rows, previous.columns)
-        written = self._write(rows, copied)
+        written = self._write(rows, _new_folder_name(), copied)
         if strays := written.keys() - set(months):
             raise ValueError(f"rows lie outside the months being replaced: {sorted(strays)}")
-        kept = {month: folder for month, folder in previous.folders.items() if month not in months}
-        return self._publish(previous, previous.columns, kept | written, inputs)
-
-    def _write(self, rows: DataFrame, copied: DataFrame | None = None) -> dict[Month, str]:
-        name = _new_folder_name()
-        folder = self.path / name
-        # Rebalancing gathers a small month in one file, and splits a large one over many tasks.
-        arranged = rows.hint("rebalance", *PERIOD)
+        kept = {month: folder for month, folder in previous.months.items() if month not in months}
+        self._publish(Snapshot(previous.version + 1, previous.schema, dict(inputs), None, kept | written))
+
+    def _write(self, rows: DataFrame, folder: str, copied: DataFrame | None = None) -> dict[Month, str]:
+        if self.small_months:
+            # Going by their size, Spark would have a single task create all the files, one after the other.
+            arranged = rows.repartition(_WRITERS_OF_SMALL_MONTHS, *PERIOD)
+        else:
+            # Rebalancing gathers a small month in one file, and splits a large one over many tasks.
+            arranged = rows.hint("rebalance", *PERIOD)
         if copied is not None:
             arranged = arranged.unionByName(copied)
-        arranged.write.partitionBy(*PERIOD).parquet(str(folder))
-        years = folder.children("year=")
-        return {f"{year}/{month}": name for year in years for month in (folder / year).children("month_num=")}
+        arranged.write.partitionBy(*PERIOD).parquet(str(self.path / folder))
+        return dict.fromkeys(self._months_in(folder), folder)
 
 
 def month_of_row() -> Column:
     """The month of a monthly table in which a row belongs."""
-    parts = [F.concat(F.lit(f"{n}="), F.coalesce(F.col(n).cast("string"), F.lit(_NULL_PARTITION))) for n in PERIOD]
-    return F.concat_ws("/", *parts)
+    values = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in PERIOD]
+    return F.format_string("year=%s/month_num=%s", *values)
 
 
 def rows_per_month(rows: DataFrame) -> dict[Month, int]:
@@ -258,7 +281,7 @@ def rows_per_month(rows: DataFrame) -> dict[Month, int]:
 
 def months_changed(before: Snapshot, after: Snapshot) -> set[Month]:
     """The months of a monthly table that were written or emptied between two of its states."""
-    return {month for month, _ in before.folders.items() ^ after.folders.items()}
+    return {month for month, _ in before.months.items() ^ after.months.items()}
 
 
 def _snapshot_name(version: int) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beatledger.bronze.loading import load_parsed
 from beatledger.bronze.parsing import parse_lines
-from beatledger.datasets import CRIMES, SEARCHES, Dataset
+from beatledger.datasets import CRIMES, DATASETS, FORCES, SEARCHES, Dataset
 from beatledger.gold import store as gold
 from beatledger.gold.matches import total_pairs
 from beatledger.operators.stacking import stack
@@ -64,7 +64,7 @@ def keep_silver(lake: Lake, dataset: Dataset, pace: Pace = Pace()) -> StreamingQ
 
 def keep_crime_trend(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the silver crimes, and after each batch recount the months of the trend that it touched."""
-    return _keep_silver_then(lake, gold.TREND.name, [CRIMES], lambda: gold.refresh_months(lake, gold.TREND), pace)
+    return _keep_silver_then(lake, gold.TREND.name, [CRIMES], lambda: gold.refresh(lake, gold.TREND), pace)
 
 
 def keep_search_effectiveness(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
@@ -75,7 +75,7 @@ def keep_search_effectiveness(lake: Lake, pace: Pace = Pace()) -> StreamingQuery
     """
 
     def recount() -> None:
-        gold.refresh_months(lake, gold.MONTHLY_EFFECTIVENESS)
+        gold.refresh(lake, gold.MONTHLY_EFFECTIVENESS)
         gold.publish(lake, gold.EFFECTIVENESS, total_pairs(gold.MONTHLY_EFFECTIVENESS.stored_in(lake).read()))
 
     return _keep_silver_then(lake, gold.EFFECTIVENESS.name, [CRIMES, SEARCHES], recount, pace)
@@ -102,14 +102,26 @@ def keep_daily_searches(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
             batch.write.format("noop").mode("overwrite").save()
             return
         new = batch.where("is_new").select(*day, F.lit(1).alias("searches"))
-        counts = stack([new, table.read()] if number else [new]).groupBy(*day).agg(F.sum("searches").alias("searches"))
+        counts = stack([new, table.read()] if number > 0 else [new])
+        counts = counts.groupBy(*day).agg(F.sum("searches").alias("searches"))
         table.replace(counts.withColumn("searches_7d", F.sum("searches").over(week)), {"batch": number})
 
     with unless_configured(lake.spark, _STATE_ON_DISK):
         return _start(lake, "daily_searches", seen, add_new, pace, output_mode="update")
 
 
+# What to start for each name on the command line. Silver categories can't be merged, only rebuilt.
+STREAMS: dict[str, Callable[[Lake, Pace], list[StreamingQuery]]] = {
+    "bronze": lambda lake, pace: [keep_bronze(lake, dataset, pace) for dataset in DATASETS],
+    "silver": lambda lake, pace: [keep_silver(lake, dataset, pace) for dataset in (CRIMES, SEARCHES, FORCES)],
+    "crime_trend": lambda lake, pace: [keep_crime_trend(lake, pace)],
+    "search_effectiveness": lambda lake, pace: [keep_search_effectiveness(lake, pace)],
+    "daily_searches": lambda lake, pace: [keep_daily_searches(lake, pace)],
+}
+
+
 def daily_searches_table(lake: Lake) -> Table:
+    """Where ``keep_daily_searches`` stores its counts."""
     return lake.table("gold", "daily_searches")
 
 
@@ -127,10 +139,10 @@ def _keep_silver_then(
     lake: Lake, name: str, datasets: Sequence[Dataset], after_merge: Callable[[], object], pace: Pace
 ) -> StreamingQuery:
     """Run several bronze streams as one query, so that what is built on their silver has a single writer."""
-    cleaned = stack(
-        RULES[dataset].clean(lake.bronze(dataset).stream(pace.files_per_batch)).select(F.struct("*").alias(dataset.table))
-        for dataset in datasets
-    )
+
+    def cleaned_rows(dataset: Dataset) -> DataFrame:
+        arriving = lake.bronze(dataset).stream(pace.files_per_batch)
+        return RULES[dataset].clean(arriving).select(F.struct("*").alias(dataset.table))
 
     def merge_all(batch: DataFrame, _: int) -> None:
         def merge_one(dataset: Dataset) -> None:
@@ -140,7 +152,7 @@ def _keep_silver_then(
             map_concurrently(lake.spark, merge_one, datasets)
         after_merge()
 
-    return _start(lake, name, cleaned, merge_all, pace)
+    return _start(lake, name, stack(map(cleaned_rows, datasets)), merge_all, pace)
 
 
 def _start(

@@ -10,8 +10,7 @@ from beatledger.gold.store import EFFECTIVENESS, TREND
 from beatledger.operators.stacking import stack
 from beatledger.silver.current import SEARCH_KEY
 from beatledger.silver.store import silver_table
-from beatledger.sources.extract import Extract
-from beatledger.sources.lake import Lake
+from beatledger.sources.lake import Lake, tables_in
 from beatledger.sources.raw_zone import FOLDER
 from beatledger.streaming import jobs
 from beatledger.streaming.replay import replay_bronze, replay_landing
@@ -19,8 +18,8 @@ from beatledger.streaming.replay import replay_bronze, replay_landing
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into empty bronze tables, and count each folder's rows and bad lines."""
-    extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
-    streams = [jobs.keep_bronze(lake, dataset, replay_landing(extract, lake, dataset)) for dataset in DATASETS]
+    tables, lake = tables_in(spark, data_dir), Lake.scratch(spark)
+    streams = [jobs.keep_bronze(lake, dataset, replay_landing(tables, lake, dataset)) for dataset in DATASETS]
     jobs.await_all(streams)
     stored = stack(
         table.read().select(F.lit(dataset.name).alias("data_type"), "file_name", F.lit(1).alias(counter))
@@ -44,31 +43,26 @@ def stream_silver_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_crime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly crime counts current while crimes are repeated and reclassified."""
-    lake, pace = _replayed(spark, data_dir, CRIMES)
+    lake, pace = replay_bronze(tables_in(spark, data_dir), [CRIMES])
     jobs.keep_crime_trend(lake, pace).awaitTermination()
     return TREND.stored_in(lake).read()
 
 
 def stream_daily_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily and seven-day search counts per object, by the day on which each search happened."""
-    lake, pace = _replayed(spark, data_dir, SEARCHES)
+    lake, pace = replay_bronze(tables_in(spark, data_dir), [SEARCHES])
     jobs.keep_daily_searches(lake, pace).awaitTermination()
     return jobs.daily_searches_table(lake).read()
 
 
 def stream_search_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the search-to-crime matches current while crimes and searches arrive as two streams."""
-    lake, pace = _replayed(spark, data_dir, CRIMES, SEARCHES)
+    lake, pace = replay_bronze(tables_in(spark, data_dir), [CRIMES, SEARCHES])
     jobs.keep_search_effectiveness(lake, pace).awaitTermination()
     return EFFECTIVENESS.stored_in(lake).read()
 
 
 def _streamed_silver(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    lake, pace = _replayed(spark, data_dir, dataset)
+    lake, pace = replay_bronze(tables_in(spark, data_dir), [dataset])
     jobs.keep_silver(lake, dataset, pace).awaitTermination()
     return silver_table(lake, dataset).read()
-
-
-def _replayed(spark: SparkSession, data_dir: str, *datasets: Dataset) -> tuple[Lake, jobs.Pace]:
-    lake = Lake.scratch(spark)
-    return lake, replay_bronze(Extract(spark, data_dir), lake, datasets)

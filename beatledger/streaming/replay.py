@@ -14,14 +14,22 @@ from beatledger.streaming.jobs import Pace
 BATCHES = 3
 
 
-def replay_bronze(extract: Extract, lake: Lake, datasets: Sequence[Dataset], batches: int = BATCHES) -> Pace:
-    """Append the extract's rows to the lake's bronze tables; return a pace that takes them in ``batches``."""
-
-    def append(dataset: Dataset) -> int:
-        rows = extract.bronze(dataset)
-        return len(lake.bronze(dataset).append(rows, _share(rows.count(), batches)).inputFiles())
-
-    return Pace(_share(max(map_concurrently(lake.spark, append, datasets)), batches))
+def replay_bronze(extract: Extract, datasets: Sequence[Dataset], batches: int = BATCHES) -> tuple[Lake, Pace]:
+    """A scratch lake whose bronze tables hold the extract's rows, and a pace that takes them in ``batches``.
+
+    A stream can't take part of a file, so tables with too few files are copied into more. Others are read in place.
+    """
+    tables = {dataset: extract.bronze(dataset) for dataset in datasets}
+    files = [len(rows.inputFiles()) for rows in tables.values()]
+    sizes = {dataset: rows.count() for dataset, rows in tables.items()} if min(files) < batches else {}
+    if not any(sizes.values()):
+        return Lake.scratch(extract.spark, extract), Pace(_share(max(files), batches))
+    lake = Lake.scratch(extract.spark)
+
+    def copy(dataset: Dataset) -> int:
+        return len(lake.bronze(dataset).append(tables[dataset], _share(sizes[dataset], batches)).inputFiles())
+
+    return lake, Pace(_share(max(map_concurrently(lake.spark, copy, datasets)), batches))
 
 
 def replay_landing(extract: Extract, lake: Lake, dataset: Dataset, batches: int = BATCHES) -> Pace:

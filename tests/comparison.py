@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pandas as pd
@@ -65,6 +66,18 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def metres_between(one: tuple[float, float], other: tuple[float, float]) -> float:
+    """The great-circle distance by the haversine formula."""
+    north, east, other_north, other_east = map(math.radians, [*one, *other])
+    across = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
+    return 2 * 6_371_000 * math.asin(math.sqrt(math.sin((north - other_north) / 2) ** 2 + across))
+
+
+def local_path(location) -> Path:
+    """The local path behind a ``file:`` location."""
+    return Path(urlparse(str(location)).path)
+
+
 def _order(row: tuple) -> list:
     return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 

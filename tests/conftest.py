@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark import inheritable_thread_target
 
-from beatledger.catalogue import named_queries
+from beatledger.queries import named_queries
 from beatledger.session import build_session
 from beatledger.sources.lake import Lake
 from tests.comparison import Result

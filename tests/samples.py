@@ -2,17 +2,21 @@
 
 import json
 import random
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from beatledger.datasets import DATASET_NAMES
 from beatledger.sources.extract import SCHEMAS
 
+EXTRACTS = ("sample", "odd", "empty")
 STAMP = "2025-04-09T11:00:00.363Z"
 
 
@@ -60,6 +64,18 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(table, rows), SCHEMAS[table])
 
 
+def rows_as(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a frame with the given DDL columns. Going through Arrow spares starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def on_every_extract(name: str) -> pytest.MarkDecorator:
+    """Run a test with the ``result`` of a named query for each of the ``extracts``."""
+    return pytest.mark.parametrize("name, extract", [(name, extract) for extract in EXTRACTS])
+
+
 def write_extract(path: Path, **tables: list[dict]) -> Path:
     """Write an extract in which the tables that aren't given are empty."""
     path.mkdir(parents=True, exist_ok=True)
@@ -101,7 +117,8 @@ class OddRecords:
         street = {"id": self.pick(None, 1, 2, 3), "name": self.pick("Quay", self.pick(*self.STREETS))}
         point = {"latitude": self.pick(*self.LATITUDES), "longitude": self.pick(*self.LONGITUDES)}
         busy = {"latitude": self.pick("52.0125", "52.0135"), "longitude": self.pick("0.0005", "0.00151")}
-        return self.pick(None, {**point, "street": None}, {**busy, "street": street}, *[{**point, "street": street}] * 3)
+        usual = {**point, "street": street}
+        return self.pick(None, {**point, "street": None}, {**busy, "street": street}, usual, usual, usual)
 
     def crime(self) -> dict:
         outcome = {"category": self.text("Open", "Closed"), "date": self.pick(*self.MONTHS)}
@@ -168,7 +185,8 @@ class OddRecords:
         rows = folder("blank", ["", " "], data_type) + folder("junk", self.BROKEN, data_type)
         for number, name in enumerate(["f1", "new", "odd/name=%41", "007", ""]):
             stamps = [f"2025-04-0{number + 1}T11:00:00{ending}" for ending in (".5Z", "+02:00")]
-            records = [{**self.damaged(draw()), "ingestion_time": self.pick(*stamps * 4, None, "soon")} for _ in range(14)]
+            times = [*stamps * 4, None, "soon"]
+            records = [{**self.damaged(draw()), "ingestion_time": self.pick(*times)} for _ in range(14)]
             records = self._without_ties(records) if data_type == "Crimes" else records
             nested = {**records[0], "url": {"a": 1}, "category": [], "gender": {}}
             rows += folder(name, [*records, dict(reversed(records[0].items())), nested, *self.BROKEN[:6]], data_type)

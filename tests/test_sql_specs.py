@@ -2,14 +2,15 @@
 
 import pytest
 
-from beatledger.catalogue import named_queries
+from beatledger.queries import named_queries
 from beatledger.sql_specs import spec_names, sql_spec
 from tests.comparison import assert_matches_sql
+from tests.samples import EXTRACTS
 
 STATED = [name for name in named_queries() if name in spec_names()]
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("extract", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("extract", EXTRACTS)
 def test_query_matches_its_sql(result, extracts, name, extract):
     assert_matches_sql(result, extracts[extract], sql_spec(name))

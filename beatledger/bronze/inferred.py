@@ -2,73 +2,84 @@
 
 This is for datasets that nobody has declared yet, and for fields that the declared schemas drop. The
 table's schema only grows: new fields are added, and a field keeps the type it was first stored with.
-A line that doesn't fit, or is no JSON object, is kept whole in ``unparsed_line``, so nothing is lost.
+A line that doesn't fit, or is no JSON object, is kept whole in ``unparsed_line``.
 """
 
 from __future__ import annotations
 
+import re
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, NullType, StructType, VariantType
 
 from beatledger.datasets import TEXT, leaf_fields, record
 from beatledger.functions import strict_json
 from beatledger.functions.text import has_text, sql_name, sql_text
 from beatledger.sources.lake import Lake
-from beatledger.sources.scratch import cached, scratch_folder
 from beatledger.sources.tables import AppendTable
 
 _PROVENANCE = record(file_name=TEXT, unparsed_line=TEXT)
+_QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|OBJECT<")
 
 
 def inferred_table(lake: Lake, data_type: str) -> AppendTable:
     """A dataset's table of ``file_name``, ``unparsed_line`` and the struct ``record`` of all fields seen."""
     table = AppendTable(lake.root / "bronze_inferred" / f"dataset-{quote(data_type, safe='')}", _PROVENANCE)
-    if loads := table.loads():
-        table.schema = lake.spark.read.parquet(loads[-1]).schema
-    return table
+    loads = table.loads()
+    return AppendTable(table.path, lake.spark.read.parquet(loads[-1]).schema) if loads else table
 
 
 def load_inferred(lake: Lake, data_type: str) -> AppendTable:
     """Append every line that isn't blank from the raw folders that the table doesn't hold yet."""
-    table, text, parsed = inferred_table(lake, data_type), F.col("json_text"), F.col("parsed")
-    with cached(lake.raw.lines(data_type, skip=table.read()).where(has_text(text))) as lines:
-        if lines.isEmpty():
-            return table
-        known = table.schema["record"].dataType if "record" in table.schema.names else record()
-        fields = extend_type(known, infer_fields(lines))
-        whole = strict_json.was_object(parsed)
+    text, parsed = F.col("json_text"), F.col("parsed")
+    table = inferred_table(lake, data_type)
+    loaded = table.read().select("file_name").distinct() if table.loads() else None
+    lines = lake.raw.lines(data_type, skip=loaded).where(has_text(text))
+
+    seen = infer_fields(lines)
+    fields = extend_type(table.schema["record"].dataType if "record" in table.schema.names else None, seen)
+    misfit = ~strict_json.was_object(parsed) | strict_json.lost_values(parsed)
+    for name in _left_out(seen, fields):
+        misfit |= text.contains(f'"{name}"')
+
+    columns = [F.col("file_name"), F.when(misfit, text).alias("unparsed_line")]
+    if fields.names:
         values = [strict_json.fields_of(parsed)[name].alias(name) for name in fields.names]
-        rows = lines.withColumn("parsed", strict_json.parse_object(text, fields, fractions_as_text=False)).select(
-            "file_name",
-            F.when(~whole | strict_json.lost_values(parsed), text).alias("unparsed_line"),
-            *([F.when(whole, F.struct(*values)).alias("record")] if values else []),
-        )
-        table.schema = rows.schema
-        table.append(rows)
-    return table
+        columns.append(F.when(strict_json.was_object(parsed), F.struct(*values)).alias("record"))
+    rows = lines.withColumn("parsed", strict_json.parse_object(text, fields, fractions_as_text=False)).select(*columns)
+    grown = AppendTable(table.path, rows.schema)
+    grown.append(rows)
+    return grown
 
 
 def infer_fields(lines: DataFrame) -> StructType:
-    """The fields of all lines that are JSON objects. Where their types conflict, a field is a string."""
-    spark, text = lines.sparkSession, F.col("json_text")
-    # Spark infers from files only, in a distributed pass over all of them.
-    path = str(scratch_folder(spark, "inference") / "lines")
-    lines.where(strict_json.is_object(text)).select(strict_json.with_emptied_strings(text)).distinct().write.text(path)
-    return spark.read.json(path, lineSep="\n").schema
-
-
-def extend_type(known: DataType, seen: DataType) -> DataType:
-    """The known type with the fields added that only the seen one has, at any depth."""
-    if isinstance(known, ArrayType) and isinstance(seen, ArrayType):
-        return ArrayType(extend_type(known.elementType, seen.elementType))
-    if not (isinstance(known, StructType) and isinstance(seen, StructType)):
+    """The fields that have a value in any line. Where their types conflict, a field is a string."""
+    text = F.col("json_text")
+    objects = lines.where(text.rlike(r"\A\s*\{"))
+    (described,) = objects.select(F.schema_of_variant_agg(F.try_parse_json(text))).first()
+    ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda match: match[1] or "STRUCT<", described)
+    return _storable(DataType.fromDDL(ddl)) or record()
+
+
+def extend_type(known: DataType | None, seen: DataType) -> DataType:
+    """The known type, if any, with the fields added that only the seen one has, at any depth.
+
+    Spark can't store names that differ only in case. The known spelling is kept, or else the lower-case one.
+    """
+    if known is not None and type(known) is not type(seen):
         return known
-    seen_types = {field.name: field.dataType for field in seen}
-    kept = [StructField(field.name, extend_type(field.dataType, seen_types.get(field.name))) for field in known]
-    return StructType(kept + [field for field in seen if field.name not in known.names])
+    if isinstance(seen, ArrayType):
+        return ArrayType(extend_type(known.elementType if known else None, seen.elementType))
+    if not isinstance(seen, StructType):
+        return seen
+    fields = {field.name: field.dataType for field in known or []}
+    spellings = {name.lower(): name for name in [*sorted(seen.names), *fields]}
+    for field in seen:
+        if spellings[field.name.lower()] == field.name:
+            fields[field.name] = extend_type(fields.get(field.name), field.dataType)
+    return record(**fields)
 
 
 def describe_fields(table: AppendTable) -> DataFrame:
@@ -79,3 +90,25 @@ def describe_fields(table: AppendTable) -> DataFrame:
         for path, kind in leaf_fields(table.schema)
     ]
     return table.read().selectExpr(f"array({', '.join(columns)}) AS columns").select(F.inline("columns"))
+
+
+def _storable(kind: DataType) -> DataType | None:
+    """The type under which values of an inferred type are stored; none if there never was a value."""
+    if isinstance(kind, StructType):
+        fields = {field.name: stored for field in kind if (stored := _storable(field.dataType))}
+        return record(**fields) if fields else None
+    if isinstance(kind, ArrayType):
+        return ArrayType(_storable(kind.elementType) or TEXT)
+    return {NullType: None, VariantType: TEXT, DecimalType: DoubleType()}.get(type(kind), kind)
+
+
+def _left_out(seen: DataType, stored: DataType) -> set[str]:
+    """The names of the seen fields, at any depth, that had to give way to another spelling."""
+    if isinstance(seen, ArrayType) and isinstance(stored, ArrayType):
+        return _left_out(seen.elementType, stored.elementType)
+    if not (isinstance(seen, StructType) and isinstance(stored, StructType)):
+        return set()
+    names = set(seen.names) - set(stored.names)
+    for name in set(seen.names) - names:
+        names |= _left_out(seen[name].dataType, stored[name].dataType)
+    return names

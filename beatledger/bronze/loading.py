@@ -38,7 +38,8 @@ def load_parsed(lake: Lake, dataset: Dataset, lines: DataFrame, may_overlap: boo
         if quarantine.loads():
             origin = ["file_name", "source_file"]
             bad = look_up(bad, quarantine.read().select(*origin).distinct(), origin, "left_anti")
-        quarantine.append(bad)
+        # Every task holds a few bad lines, which are not worth a file apiece.
+        quarantine.append(bad.hint("rebalance"))
 
         good = parsed.where(F.isnull("reason")).select(*bronze.schema.names)
         unseen = good.distinct()

@@ -25,4 +25,5 @@ def flat_columns(names: Iterable[str]) -> list[str]:
 
 
 def flattened(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with each struct replaced by its leaves, and a list by its length."""
     return bronze.selectExpr(*flat_columns(bronze.columns))

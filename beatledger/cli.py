@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +27,15 @@ Command = Callable[[argparse.Namespace], DataFrame | None]
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or save the table that it returns."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("beatledger").setLevel(logging.INFO)
     result = options.command(options)
     if result is None:
         return
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(options.show, truncate=False)
+        result.show(options.rows, truncate=False)
 
 
 def _pending(options: argparse.Namespace) -> DataFrame:
@@ -91,10 +94,15 @@ def _stream(options: argparse.Namespace) -> None:
     jobs.await_all(jobs.STREAMS[options.name](_lake(options), pace))
 
 
+def _show(options: argparse.Namespace) -> DataFrame:
+    """Show a gold table, latest month and largest count first."""
+    return GOLD_TABLES[options.table].for_reading(_lake(options))
+
+
 def _export(options: argparse.Namespace) -> None:
     """Export a gold table as CSV, and print the folder of the files."""
     lake = _lake(options)
-    print(export_csv(lake, options.table, GOLD_TABLES[options.table].stored_in(lake).read()).location())
+    print(export_csv(lake, options.table, GOLD_TABLES[options.table].for_reading(lake)).location())
 
 
 def _sql(options: argparse.Namespace) -> DataFrame:
@@ -133,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--master", help="the Spark master, unless spark-submit has chosen one")
     shared.add_argument("--conf", action="append", type=_pair, default=[], metavar="KEY=VALUE", help="a Spark setting")
     shared.add_argument("--output", metavar="FOLDER", help="save the whole result in this new folder, as Parquet")
-    shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise show so many of its rows")
+    shared.add_argument("--rows", type=int, default=20, help="otherwise show so many of its rows")
     on_lake = argparse.ArgumentParser(add_help=False, parents=[shared])
     on_lake.add_argument("root", help="the root folder of the lake")
     on_lake.add_argument("--database", help="the catalog database for the lake's tables")
@@ -163,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=jobs.STREAMS)
     stream.add_argument("--interval", help="like '5 minutes'; without it, end when the files are worked off")
     stream.add_argument("--files-per-batch", type=int, default=jobs.Pace.files_per_batch)
+    add("show", _show).add_argument("table", choices=GOLD_TABLES)
     add("export", _export).add_argument("table", choices=GOLD_TABLES)
     add("sql", _sql).add_argument("statement", nargs="?", default="SHOW TABLES")
     add("superseded", _superseded)

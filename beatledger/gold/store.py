@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from beatledger.datasets import CRIMES, SEARCHES, Dataset
+from beatledger.functions.periods import PERIOD
 from beatledger.gold import crimes, matches, searches
 from beatledger.silver.store import silver_table
 from beatledger.sources.lake import Lake
@@ -45,6 +46,11 @@ class GoldTable:
         path = lake.root / "gold" / self.name
         return MonthlyTable(path, small_months=self.by_label) if self.monthly else Table(path)
 
+    def for_reading(self, lake: Lake) -> DataFrame:
+        """The stored rows, latest month and largest count first. Only what people read is worth sorting."""
+        order = [*(PERIOD if self.monthly else ()), self.count]
+        return self.stored_in(lake).read().orderBy(*order, ascending=False)
+
 
 HEATMAP = GoldTable("crime_heatmap", (CRIMES,), crimes.heatmap, "crime_density", monthly=True, by_label=False)
 TREND = GoldTable("crime_trend", (CRIMES,), crimes.trend, "crime_count", monthly=True)

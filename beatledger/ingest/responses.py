@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.datasets import DATASET_NAMES, Dataset
 from beatledger.functions import strict_json
 from beatledger.functions.periods import format_instant
+from beatledger.operators.joins import look_up
 from beatledger.operators.ranking import first_per_key
 from beatledger.session import full_parallelism
 from beatledger.sources.extract import REQUEST
@@ -39,8 +42,8 @@ def judge(responses: DataFrame, fetch_log: DataFrame, cities: DataFrame) -> Data
     )
     earliest = first_per_key(facts.where(length > 0), REQUEST, ["received_at", "response_id"])
     flagged = (
-        facts.join(_flag(cities, ["city"], "known_city"), "city", "left")
-        .join(_flag(fetch_log, REQUEST, "logged").distinct(), list(REQUEST), "left")
+        look_up(facts, _flag(fetch_log, REQUEST, "logged").distinct(), REQUEST, "left")
+        .join(_flag(cities, ["city"], "known_city"), "city", "left")
         .join(_flag(earliest, ["response_id"], "earliest"), "response_id", "left")
     )
     verdict = (
@@ -90,7 +93,8 @@ def land(lake: Lake, responses: DataFrame, cities: DataFrame) -> DataFrame:
 def records(responses: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per element of a dataset's successful answers: ``response_id``, ``position`` and its fields.
 
-    This is for looking at answers, not for loading them: a field of the wrong type is just null.
+    This is for looking at answers, not for loading them. A string field shows whatever it was given, and any
+    other field of the wrong type is just null.
     """
     body = F.col("body")
     usable = responses.where((F.col("data_type") == dataset.name) & (F.col("status_code") == HTTP_OK)).where(
@@ -102,5 +106,5 @@ def records(responses: DataFrame, dataset: Dataset) -> DataFrame:
     return parsed.select("response_id", "position", *[f"record.{name}" for name in dataset.fields.names])
 
 
-def _flag(rows: DataFrame, key: list[str] | tuple[str, ...], name: str) -> DataFrame:
+def _flag(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     return rows.select(*key, F.lit(True).alias(name))

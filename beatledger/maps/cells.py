@@ -67,7 +67,8 @@ def hotspot_regions(cells: DataFrame, min_crimes: int = 10) -> DataFrame:
     neighbours = dense.select("*", _rows_of(_LATER_NEIGHBOURS).alias("north", "east")).selectExpr(
         "node AS neighbour", "lat_cell + north AS lat_cell", "lon_cell + east AS lon_cell"
     )
-    members = connected_components(dense, neighbours.join(dense, list(CELL)).select("node", "neighbour"))
+    linked = connected_components(neighbours.join(dense, list(CELL)).select("node", "neighbour"))
+    members = dense.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     regions = members.groupBy("component").agg(
         F.count("*").alias("region_cells"), F.sum("crimes").alias("region_crimes")
     )

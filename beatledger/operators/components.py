@@ -18,19 +18,20 @@ from beatledger.sources.scratch import materialise, materialise_observing
 _HOPS_PER_JUMP = 3
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to ``nodes`` the column ``component``: the smallest ``node`` that a chain of links reaches.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to another, with its ``component``: the smallest node that it reaches.
 
-    ``links`` has two columns of nodes, which may be of any type that can be ordered.
+    ``links`` has two columns of nodes, which may be of any type that can be ordered. Nodes without a link,
+    usually the great majority, take no part and are not returned.
     """
-    roots = None
     edges, remaining = _distinct_edges(links)
+    roots = edges.toDF("node", "root").limit(0)
     while remaining:
         trees = _flatten(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
-        roots = trees if roots is None else _follow(roots, "root", trees).unionByName(trees)
+        roots = _follow(roots, "root", trees).unionByName(trees)
         edges, remaining = _distinct_edges(_follow(_follow(edges, "high", trees), "low", trees))
-    alone = nodes.withColumn("component", F.col("node"))
-    return alone if roots is None else _follow(alone, "component", roots)
+    members = roots.union(roots.select("root", "root").distinct())
+    return materialise(members.toDF("node", "component"))
 
 
 def _distinct_edges(links: DataFrame) -> tuple[DataFrame, bool]:

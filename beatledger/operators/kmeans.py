@@ -58,7 +58,8 @@ def _lloyd_step(points: DataFrame, groups: DataFrame, tolerance: float) -> DataF
     def with_distance(centre: Column) -> Column:
         return F.struct(F.hypot(x - centre["x"], y - centre["y"]).alias("distance"), centre.alias("centre"))
 
-    assigned = points.join(groups, "group").withColumn("nearest", F.array_min(F.transform("centres", with_distance)))
+    nearest = F.array_min(F.transform("centres", with_distance))
+    assigned = look_up(points, groups, ["group"]).withColumn("nearest", nearest)
     clusters = assigned.groupBy("group", "wanted", F.col("nearest.centre").alias("centre")).agg(
         F.sum("weight").alias("weight"),
         F.struct(_exact_mean("x", tolerance), _exact_mean("y", tolerance)).alias("mean"),

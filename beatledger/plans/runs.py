@@ -19,7 +19,7 @@ from beatledger.gold.store import GoldTable
 from beatledger.ingest.responses import folder_name, land
 from beatledger.operators.joins import look_up
 from beatledger.operators.stacking import stack
-from beatledger.session import map_concurrently
+from beatledger.session import map_concurrently, run_concurrently
 from beatledger.silver.store import catch_up
 from beatledger.sources.lake import Lake
 
@@ -85,13 +85,15 @@ def responses_to_trend(lake: Lake, responses: DataFrame, cities: DataFrame) -> D
     not by this run's verdicts, so it also loads what a stopped run had landed and logged.
     """
     trend = gold.TREND.stored_in(lake)
-    if trend.snapshot() is None:
-        catch_up(lake, CRIMES)
-        gold.rebuild(lake, gold.TREND)
-    before = trend.read().withColumnRenamed("crime_count", "count_before")
-
     answers = responses.where(F.col("data_type") == CRIMES.name)
-    land(lake, answers, cities)
+
+    def trend_before() -> DataFrame:
+        if trend.snapshot() is None:
+            catch_up(lake, CRIMES)
+            gold.rebuild(lake, gold.TREND)
+        return trend.read().withColumnRenamed("crime_count", "count_before")
+
+    before, _ = run_concurrently(lake.spark, trend_before, lambda: land(lake, answers, cities))
     # Answers received in the same second share a folder, of which an earlier run may have loaded a part.
     load_new_folders(lake, CRIMES, reopen=answers.select(folder_name().alias("file_name")))
     catch_up(lake, CRIMES)

@@ -19,50 +19,24 @@ from beatledger.silver.current import newest_crime_first
 from beatledger.sources.scratch import materialise
 
 _KEY = ("known_as", "fallback_id")
+_CITY_MONTH = ("year", "month", "city")
+_FOLDER_PAIR = ("old_file", "new_file")
 
 
 def refetch_changes(bronze: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """For successive fetches of a city-month, the crimes that were added, withdrawn, changed and unchanged."""
-    request = ["year", "month", "city"]
-    fetches = (
-        fetch_log.where(F.col("data_type") == CRIMES.name)
-        .groupBy(*request, "file_name")
-        .agg(F.min("timestamp_fetched").alias("fetched"))
-        .join(bronze.select("file_name").distinct(), "file_name", "left_semi")
-    )
-    in_time = Ordering(request, ["fetched", "file_name"], block=minute_of("fetched"))
-    pairs = materialise(
-        in_time.with_previous(fetches, "file_name", "old_file")
-        .where(F.col("old_file").isNotNull())
-        .selectExpr(*request, "old_file", "file_name AS new_file")
-    )
-
-    refetched = pairs.select(F.explode(F.array("old_file", "new_file")).alias("file_name")).distinct()
-    content = F.expr(f"struct({', '.join(flat_columns(['category', 'month', 'location', 'outcome_status']))})")
-    keyed = _with_key(look_up(bronze, refetched, ["file_name"], "left_semi")).withColumn("content", content)
-    versions = materialise(
-        first_per_key(keyed, [*_KEY, "file_name"], newest_crime_first()).select("file_name", *_KEY, "content")
-    )
-
-    def side(age: str) -> DataFrame:
-        return versions.withColumnsRenamed({"file_name": f"{age}_file", "content": age})
-
-    folders = ["old_file", "new_file"]
-    in_both = (
-        side("new")
-        .join(pairs.select(*folders).distinct(), "new_file")
-        .join(side("old"), ["old_file", *_KEY])
-        .groupBy(*folders)
-        .agg(F.count("*").alias("shared"), F.count_if(F.col("old") != F.col("new")).alias("changed"))
-    )
+    pairs = materialise(_successive_fetches(bronze, fetch_log))
+    compared = pairs.select(F.explode(F.array(*_FOLDER_PAIR)).alias("file_name")).distinct()
+    versions = materialise(_version_per_folder(look_up(bronze, compared, ["file_name"], "left_semi")))
+    sizes = count_by(versions, ["file_name"], "crimes")
+    for age in ("old", "new"):
+        pairs = look_up(pairs, sizes.toDF(f"{age}_file", f"{age}_crimes"), [f"{age}_file"])
     return (
-        pairs.join(count_by(side("old"), ["old_file"], "old_crimes"), "old_file")
-        .join(count_by(side("new"), ["new_file"], "new_crimes"), "new_file")
-        .join(in_both, folders, "left")
+        look_up(pairs, _shared_crimes(pairs, versions), _FOLDER_PAIR, "left")
         .fillna(0, ["shared", "changed"])
         .selectExpr(
-            *request,
-            *folders,
+            *_CITY_MONTH,
+            *_FOLDER_PAIR,
             "new_crimes - shared AS added",
             "old_crimes - shared AS withdrawn",
             "changed",
@@ -105,20 +79,28 @@ def identity_groups(bronze: DataFrame) -> DataFrame:
     Each id is linked only to the smallest one that shares its persistent id, so the links are no more
     than the rows, and only ids with a link enter the search for components.
     """
-    named = bronze.select("id", F.when(has_text("persistent_id"), F.col("persistent_id")).alias("persistent_id"))
-    aliases = named.dropna()
-    anchors = aliases.groupBy("persistent_id").agg(F.min("id").alias("anchor"), F.max("id").alias("last"))
-    anchors = materialise(anchors.selectExpr("anchor", "if(last > anchor, persistent_id, NULL) AS persistent_id"))
-    links = aliases.join(anchors, "persistent_id").select("id", "anchor")
-
-    # Every persistent id is counted once, at its anchor.
-    ids = named.selectExpr("id AS node", "0 AS anchored").union(anchors.selectExpr("anchor", "1"))
-    members = connected_components(ids.groupBy("node").agg(F.sum("anchored").alias("anchored")), links)
-    groups = members.groupBy("component").agg(
-        F.count("*").alias("group_ids"), F.sum("anchored").alias("group_persistent_ids")
+    aliases = bronze.where(has_text("persistent_id")).select("id", "persistent_id")
+    # One row per persistent id. Its text is needed further only if several ids share it.
+    anchors = materialise(
+        aliases.groupBy("persistent_id")
+        .agg(F.min("id").alias("node"), F.max("id").alias("last"))
+        .selectExpr("node", "if(last > node, persistent_id, NULL) AS persistent_id")
+    )
+    members = connected_components(aliases.join(anchors, "persistent_id").select("id", "node"))
+    groups = count_by(members, ["component"], "ids").join(
+        count_by(anchors.join(members, "node"), ["component"], "persistent_ids"), "component"
     )
-    return look_up(members, groups, ["component"]).selectExpr(
-        "node AS id", "component AS group_id", "group_ids", "group_persistent_ids"
+    every_id = bronze.selectExpr("id AS node", "0 AS anchored").union(anchors.selectExpr("node", "1"))
+    return (
+        every_id.groupBy("node")
+        .agg(F.sum("anchored").alias("own_persistent_ids"))
+        .join(look_up(members, groups, ["component"]), "node", "left")
+        .selectExpr(
+            "node AS id",
+            "coalesce(component, node) AS group_id",
+            "coalesce(ids, 1) AS group_ids",
+            "coalesce(persistent_ids, own_persistent_ids) AS group_persistent_ids",
+        )
     )
 
 
@@ -133,6 +115,49 @@ def _with_key(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _successive_fetches(bronze: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Each city-month's loaded folders as ``new_file``, with the one fetched just before as ``old_file``."""
+    fetches = (
+        fetch_log.where(F.col("data_type") == CRIMES.name)
+        .groupBy(*_CITY_MONTH, "file_name")
+        .agg(F.min("timestamp_fetched").alias("fetched"))
+    )
+    loaded = look_up(fetches, bronze.select("file_name").distinct(), ["file_name"], "left_semi")
+    in_time = Ordering(_CITY_MONTH, ["fetched", "file_name"], block=minute_of("fetched"))
+    return (
+        in_time.with_previous(loaded, "file_name", "old_file")
+        .where(F.col("old_file").isNotNull())
+        .selectExpr(*_CITY_MONTH, "old_file", "file_name AS new_file")
+    )
+
+
+def _version_per_folder(bronze: DataFrame) -> DataFrame:
+    """The ``content`` that each crime has in each folder."""
+    content = F.expr(f"struct({', '.join(flat_columns(['category', 'month', 'location', 'outcome_status']))})")
+    keyed = _with_key(bronze).withColumn("content", content)
+    return first_per_key(keyed, [*_KEY, "file_name"], newest_crime_first()).select("file_name", *_KEY, "content")
+
+
+def _shared_crimes(pairs: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each pair of folders, the crimes that they have ``shared``, and how many of those ``changed``.
+
+    The crimes of the smaller folder are sought in the larger. A huge folder that is logged for many
+    requests is therefore not repeated for each of them.
+    """
+    by_size = pairs.selectExpr(
+        *_FOLDER_PAIR,
+        "if(old_crimes < new_crimes, old_file, new_file) AS smaller",
+        "if(old_crimes < new_crimes, new_file, old_file) AS larger",
+    ).distinct()
+    return (
+        versions.toDF("smaller", *_KEY, "one")
+        .join(by_size, "smaller")
+        .join(versions.toDF("larger", *_KEY, "other"), ["larger", *_KEY])
+        .groupBy(*_FOLDER_PAIR)
+        .agg(F.count("*").alias("shared"), F.count_if(F.col("one") != F.col("other")).alias("changed"))
+    )
+
+
 def _outcome_runs(rows: DataFrame, block: Column | None) -> DataFrame:
     in_time = Ordering(["persistent_id"], ["valid_from"], block)
     versions = first_per_key(rows, ["persistent_id", "valid_from"], [F.desc("id")])

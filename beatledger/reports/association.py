@@ -58,27 +58,45 @@ def lag_correlation(crimes: DataFrame, searches: DataFrame, max_lag: int = 3) ->
     def in_span(index: Column) -> Column:
         return index.between(span["first"], span["last"])
 
-    activity, lags = activity.where(in_span(month)), range(-max_lag, max_lag + 1)
-    street = Window.partitionBy("street_name").orderBy(month)
-    lagged_crimes = F.array(*[F.sum("crimes").over(street.rangeBetween(shift, shift)) for shift in lags])
-    per_lag = (
-        activity.withColumn("lagged", lagged_crimes)
-        .select("*", F.posexplode("lagged").alias("index", "later_crimes"))
-        .withColumn("lag_months", F.col("index") - max_lag)
+    lags = range(-max_lag, max_lag + 1)
+    per_month = _monthly_sums(activity.where(in_span(month)), lags)
+    # A month's searches count if the month they lead is in the span, and its crimes if the one they follow is.
+    as_searches, as_crimes = in_span(month + lag), in_span(month - lag)
+    counted_if = {"x": as_searches, "xx": as_searches, "y": as_crimes, "yy": as_crimes, "xy": as_searches}
+    per_lag = per_month.groupBy(lag).agg(
+        F.sum("new_streets").alias("streets"),
+        *[wide(F.sum(F.when(counts, F.col(name)))).alias(name) for name, counts in counted_if.items()],
     )
-    x, y = F.when(in_span(month + lag), F.col("searches")), F.when(in_span(month - lag), F.col("crimes"))
-    terms = {"x": x, "y": y, "xx": wide(x) * x, "yy": wide(y) * y, "xy": wide(x) * F.col("later_crimes")}
-    sums = per_lag.groupBy(lag).agg(*[wide(F.sum(term)).alias(name) for name, term in terms.items()])
-
-    streets = activity.select(F.count_distinct("street_name")).scalar()
     months = F.greatest(span["last"] - span["first"] + 1 - F.abs(lag), F.lit(0))
     every_lag = crimes.sparkSession.range(lags.start, lags.stop, numPartitions=1).selectExpr("int(id) AS lag_months")
     return (
-        every_lag.join(sums, "lag_months", "left")
-        .withColumn("n", streets * months)
+        every_lag.join(per_lag, "lag_months", "left")
+        .withColumn("n", F.zeroifnull("streets") * months)
         .selectExpr(
             "lag_months",
             "n AS observations",
             "try_divide(n * zeroifnull(xy) - x * y, sqrt(n * xx - x * x) * sqrt(n * yy - y * y)) AS correlation",
         )
     )
+
+
+def _monthly_sums(activity: DataFrame, lags: range) -> DataFrame:
+    """Per month and lag, the sums over all streets of searches ``x``, crimes ``y``, and their products.
+
+    ``xy`` takes the crimes of ``lag_months`` later. ``new_streets`` counts each street in its first month.
+    """
+    street, x, y = Window.partitionBy("street_name").orderBy("month"), F.col("searches"), F.col("crimes")
+    later = {f"later_{index}": F.sum(y).over(street.rangeBetween(lag, lag)) for index, lag in enumerate(lags)}
+    sums = (
+        activity.withColumns({**later, "is_first": F.row_number().over(street) == 1})
+        .groupBy("month")
+        .agg(
+            F.count_if("is_first").alias("new_streets"),
+            F.sum(x).alias("x"),
+            F.sum(y).alias("y"),
+            F.sum(wide(x) * x).alias("xx"),
+            F.sum(wide(y) * y).alias("yy"),
+            F.array(*[F.sum(F.when(x > 0, wide(x) * F.col(name))) for name in later]).alias("products"),
+        )
+    )
+    return sums.select("*", F.explode(F.map_from_arrays(F.lit(list(lags)), "products")).alias("lag_months", "xy"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.datasets import CATEGORIES, CRIMES, FORCES
+from beatledger.datasets import CRIMES, FORCES
 from beatledger.gold.matches import STREET_MONTH
 from beatledger.reports import association, estimates, outcomes, places, trends
-from beatledger.silver.views import crimes_of, searches_of, silver_of
+from beatledger.silver.views import categories_of, crimes_of, searches_of
 from beatledger.sources.lake import tables_in
 
 
@@ -23,7 +23,7 @@ def street_crime_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each crime category by outcome, under its display label, for a stacked bar chart."""
-    return outcomes.labelled_shares(crimes_of(spark, data_dir), silver_of(spark, data_dir, CATEGORIES))
+    return outcomes.labelled_shares(crimes_of(spark, data_dir), categories_of(spark, data_dir))
 
 
 def outcome_delay(spark: SparkSession, data_dir: str) -> DataFrame:

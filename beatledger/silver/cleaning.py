@@ -31,6 +31,7 @@ def filled(source: Column | str, default: str | bool, name: str | None = None) -
 
 
 def clean_crimes(bronze: DataFrame) -> DataFrame:
+    """Crimes lose their free-text context. Coordinates and months that can't be read become null."""
     period = parse_period(F.col("month"))
     return bronze.select(
         blank_to(F.col("persistent_id"), MISSING_ID).alias("persistent_id"),

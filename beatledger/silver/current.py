@@ -31,11 +31,17 @@ def search_key() -> list[Column]:
 
 
 def newest_crime_first() -> list[Column]:
+    """The order of a crime's versions. Unless the service errs, those that tie in it are copies."""
     return [F.desc("ingestion_time"), F.desc("id")]
 
 
-def current_crimes(cleaned: DataFrame) -> DataFrame:
-    return first_per_key(cleaned, crime_key(), newest_crime_first())
+def current_crimes(cleaned: DataFrame, ties_are_copies: bool = False) -> DataFrame:
+    """The newest version of every crime.
+
+    The other columns break ties. With ``ties_are_copies`` they don't, so Spark need not read them for that.
+    """
+    tie_breaks = [] if ties_are_copies else cleaned.drop("persistent_id", "ingestion_time", "id").columns
+    return first_per_key(cleaned, crime_key(), [*newest_crime_first(), *tie_breaks])
 
 
 def collapsed_crimes(cleaned: DataFrame) -> DataFrame:

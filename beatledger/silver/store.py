@@ -15,8 +15,8 @@ from beatledger.sources.tables import MonthlyTable, Snapshot, Table, require_col
 
 # The keys of a batch with at most this many rows are broadcast, as hashes of eight bytes each.
 MAX_BROADCAST_KEYS = 2_000_000
-# Months with more files than this, on average, are worth copying without a shuffle.
-LARGE_MONTH_FILES = 4
+# Fewer stored rows than this are not worth sparing a shuffle.
+MIN_COPIED_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -132,15 +132,15 @@ def _merge_months(
     if not sizes:
         return
     is_small, key_hash = sum(sizes.values()) <= MAX_BROADCAST_KEYS, F.xxhash64(*rules.key())
-    keys = arriving.select(key_hash.alias("arriving_key")).distinct()
+    keys = arriving.select(key_hash.alias("arriving_key"))
 
     def by_key(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(keys) if is_small else keys, key_hash == F.col("arriving_key"), how)
+        return rows.join(F.broadcast(keys) if is_small else keys.distinct(), key_hash == F.col("arriving_key"), how)
 
     months = set(sizes)
     if rules.moves and (other_months := stored.months.keys() - months):
         months.update(rows_per_month(by_key(table.read_months(stored, other_months), "left_semi")))
     rivals, copied = table.read_months(stored, months), None
-    if is_small and len(rivals.inputFiles()) > LARGE_MONTH_FILES * len(months):
+    if is_small and rivals.count() >= MIN_COPIED_ROWS:
         rivals, copied = by_key(rivals, "left_semi"), by_key(rivals, "left_anti")
     table.replace_months(stored, months, rules.keep_current(rivals.unionByName(arriving)), inputs, copied)

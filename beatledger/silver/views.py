@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.datasets import CRIMES, SEARCHES, Dataset
-from beatledger.silver.cleaning import clean_searches
-from beatledger.silver.current import current_searches
-from beatledger.silver.store import RULES, silver_table
+from beatledger.datasets import CATEGORIES, CRIMES, SEARCHES, Dataset
+from beatledger.silver.cleaning import clean_crimes, clean_searches
+from beatledger.silver.current import current_categories, current_crimes, current_searches
+from beatledger.silver.store import silver_table
 from beatledger.sources.lake import LakeExtract, tables_in
 
 
-def silver_of(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """A dataset's silver rows."""
-    tables, rules = tables_in(spark, data_dir), RULES[dataset]
-    if isinstance(tables, LakeExtract):
-        return silver_table(tables.lake, dataset).read()
-    return rules.keep_current(rules.clean(tables.bronze(dataset)))
-
-
 def crimes_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver crimes. Spark reads and shuffles only the columns that the caller goes on to use."""
-    return silver_of(spark, data_dir, CRIMES)
+    return _silver(spark, data_dir, CRIMES, lambda bronze: current_crimes(clean_crimes(bronze), ties_are_copies=True))
 
 
 def searches_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The given columns of the silver searches. Naming them spares reading the others just to break ties."""
+    """The given or else all columns of the silver searches. Naming them spares reading the rest to break ties."""
+    searches = _silver(spark, data_dir, SEARCHES, lambda bronze: current_searches(clean_searches(bronze), *columns))
+    return searches.select(*columns) if columns else searches
+
+
+def categories_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver categories."""
+    return _silver(spark, data_dir, CATEGORIES, current_categories)
+
+
+def _silver(
+    spark: SparkSession, data_dir: str, dataset: Dataset, from_bronze: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     tables = tables_in(spark, data_dir)
     if isinstance(tables, LakeExtract):
-        return silver_table(tables.lake, SEARCHES).read().select(*columns)
-    return current_searches(clean_searches(tables.bronze(SEARCHES)), *columns)
+        return silver_table(tables.lake, dataset).read()
+    return from_bronze(tables.bronze(dataset))

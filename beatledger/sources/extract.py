@@ -1,4 +1,7 @@
-"""An extract: a read-only folder with one Parquet table for each part of the lake's intake."""
+"""An extract: a read-only folder with one Parquet table for each part of the lake's intake.
+
+Its bronze crimes that agree in ``id`` and ``ingestion_time`` are taken to be copies of each other.
+"""
 
 from __future__ import annotations
 

@@ -108,5 +108,9 @@ class LakeExtract(Extract):
 
 def tables_in(spark: SparkSession, folder: str) -> Extract:
     """The input tables in a folder, which is either an extract or the root of a lake."""
-    is_lake = any((StoragePath(spark, folder) / zone).exists() for zone in ("inbox", "raw", "bronze"))
-    return LakeExtract(Lake(spark, folder)) if is_lake else Extract(spark, folder)
+    path = StoragePath(spark, folder)
+    if any((path / f"{table}.parquet").exists() for table in SCHEMAS):
+        return Extract(spark, folder)
+    if any((path / zone).exists() for zone in ("inbox", "raw", "bronze")):
+        return LakeExtract(Lake(spark, folder))
+    raise FileNotFoundError(f"{folder} is neither an extract nor a lake")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.datasets import TEXT, record
@@ -35,6 +35,8 @@ _FETCH_LISTING = {
     "schema": "path string, modificationTime timestamp_ltz, length long, content binary, file_name string",
 }
 
+# On a mounted file system Hadoop would add a checksum file to each of these many small folders.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -47,7 +49,8 @@ class RawZone:
 
     def land(self, lines: DataFrame) -> None:
         """Write lines (``data_type``, ``file_name``, ``json_text``) into the folders they name."""
-        lines.select(*LINE).write.mode("append").partitionBy(*FOLDER).text(str(self.fetches))
+        writer = lines.select(*LINE).write.mode("append").options(**_NO_CHECKSUM_FILES)
+        writer.partitionBy(*FOLDER).text(str(self.fetches))
 
     def land_bundled(self, lines: DataFrame, lines_per_file: int = 0) -> None:
         """Write the lines of many folders into a few large files; 0 leaves their length to Spark."""

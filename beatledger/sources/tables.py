@@ -11,6 +11,7 @@ Each table is meant to have one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
@@ -28,6 +29,8 @@ Month = str
 
 _WRITERS_OF_SMALL_MONTHS = 8
 
+log = logging.getLogger(__name__)
+
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table whose columns they don't have."""
@@ -85,8 +88,10 @@ class AppendTable:
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(str(draft))
         if self.read([str(draft)]).isEmpty():
             draft.remove()
+            log.info("Nothing to append to %s", self.path)
             return self.read([])
         draft.rename(load)
+        log.info("Appended %s", load)
         return self.read([str(load)])
 
 
@@ -188,6 +193,7 @@ class Table:
         draft = self.path / "snapshots" / f"_draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(asdict(snapshot)))
         draft.rename(self.path / "snapshots" / _snapshot_name(snapshot.version))
+        log.info("Published version %d of %s", snapshot.version, self.path)
 
     def _reader(self, snapshot: Snapshot) -> DataFrameReader:
         reader = self.path.spark.read.format(self.file_format).options(**self.read_options)
@@ -249,6 +255,7 @@ class MonthlyTable(Table):
         A month for which there are no rows disappears.
         """
         require_columns(rows, previous.columns)
+        log.info("Replacing %d months of %s, which has %d", len(months), self.path, len(previous.months))
         written = self._write(rows, _new_folder_name(), copied)
         if strays := written.keys() - set(months):
             raise ValueError(f"rows lie outside the months being replaced: {sorted(strays)}")

@@ -15,6 +15,7 @@ _USES = re.compile(r"^-- uses: (.*)\n", re.MULTILINE)
 
 
 def spec_names() -> list[str]:
+    """The names of all statements, also of those that only others use."""
     return sorted(_files())
 
 

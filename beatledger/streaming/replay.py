@@ -12,6 +12,8 @@ from beatledger.sources.lake import Lake
 from beatledger.streaming.jobs import Pace
 
 BATCHES = 3
+# A file is read by one task, so a large batch needs many.
+MAX_ROWS_PER_FILE = 100_000
 
 
 def replay_bronze(extract: Extract, datasets: Sequence[Dataset], batches: int = BATCHES) -> tuple[Lake, Pace]:
@@ -27,7 +29,7 @@ def replay_bronze(extract: Extract, datasets: Sequence[Dataset], batches: int =
     lake = Lake.scratch(extract.spark)
 
     def copy(dataset: Dataset) -> int:
-        return len(lake.bronze(dataset).append(tables[dataset], _share(sizes[dataset], batches)).inputFiles())
+        return len(lake.bronze(dataset).append(tables[dataset], _file_rows(sizes[dataset], batches)).inputFiles())
 
     return lake, Pace(_share(max(map_concurrently(lake.spark, copy, datasets)), batches))
 
@@ -35,9 +37,13 @@ def replay_bronze(extract: Extract, datasets: Sequence[Dataset], batches: int =
 def replay_landing(extract: Extract, lake: Lake, dataset: Dataset, batches: int = BATCHES) -> Pace:
     """Put a dataset's landed lines into the lake's raw zone; return a pace that takes them in ``batches``."""
     lines = extract.landed_lines([dataset])
-    lake.raw.land_bundled(lines, _share(lines.count(), batches))
+    lake.raw.land_bundled(lines, _file_rows(lines.count(), batches))
     return Pace(_share(len(lake.raw.lines(dataset.name).inputFiles()), batches))
 
 
+def _file_rows(total: int, batches: int) -> int:
+    return min(_share(total, batches), MAX_ROWS_PER_FILE)
+
+
 def _share(total: int, parts: int) -> int:
     return max(1, math.ceil(total / parts))

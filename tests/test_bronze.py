@@ -76,6 +76,22 @@ def test_an_inferred_schema_grows_and_loses_no_line(spark, lake):
     assert rows_of(stored.select("unparsed_line").dropna()) == [('{"n": "many"}',), ("{cut",)]
 
 
+def test_awkward_names_and_types_do_not_stop_an_inferred_load(spark, lake):
+    recased = '{"Name": "b", "deep": [{"Key": 2}]}'
+    awkward = '{"mixed": {"a": 1}, "OBJECT<`a.b`>": true, "never": null, "hollow": {}}'
+    lines = folder("f", ['{"name": "a", "mixed": 1, "deep": [{"key": 1}]}', recased, awkward, "[1]"])
+    lake.raw.land_bundled(frame(spark, "landed_lines", lines))
+    table = load_inferred(lake, "Crimes")
+
+    assert table.schema["record"].dataType.names == ["OBJECT<`a.b`>", "deep", "mixed", "name"]
+    assert rows_of(table.read(), "unparsed_line", "record.mixed", "record.name") == [
+        (None, "1", "a"),
+        (None, '{"a":1}', None),
+        ("[1]", None, None),
+        (recased, None, None),
+    ]
+
+
 @on_every_extract("bronze_inferred_schema")
 def test_inferred_tables_hold_every_line_that_is_not_blank(result, extracts, name, extract):
     lines = "SELECT data_type, count(*) FROM landed_lines WHERE trim(json_text, ' ') <> '' GROUP BY ALL"

@@ -37,9 +37,9 @@ def scattered(draw: random.Random, count: int) -> list[tuple[float, float]]:
 def test_components_follow_long_chains_and_large_stars(spark, draw):
     ordered, shuffled, star = list(range(300)), draw.sample(range(1000, 1060), 60), list(range(2000, 2500))
     links = [*zip(ordered, ordered[1:]), *zip(shuffled, shuffled[1:]), *((2250, leaf) for leaf in star)]
-    expected = sorted((node, min(group)) for group in (ordered, shuffled, star, [9000]) for node in group)
-    nodes = rows_as(spark, "node long", [(node,) for node, _ in expected])
-    assert rows_of(connected_components(nodes, rows_as(spark, "a long, b long", links + links[:9]))) == expected
+    expected = sorted((node, min(group)) for group in (ordered, shuffled, star) for node in group)
+    with_repeats_and_a_loop = rows_as(spark, "a long, b long", [*links, *links[:9], (9000, 9000)])
+    assert rows_of(connected_components(with_repeats_and_a_loop)) == expected
 
 
 @pytest.mark.parametrize("leaf_size", [16, 10_000])

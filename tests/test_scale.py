@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.datasets import CRIMES
+from beatledger.functions.periods import instant
 from beatledger.gold.matches import count_pairs
 from beatledger.operators.counting import count_by
 from beatledger.operators.joins import look_up
-from beatledger.quality.revisions import outcome_history
+from beatledger.quality.revisions import outcome_history, refetch_changes
 from beatledger.queries import named_queries
 from beatledger.sources.extract import Extract
 from beatledger.sources.tables import MonthlyTable
@@ -79,6 +80,16 @@ def test_a_hot_month_is_written_by_several_tasks(spark, lake, configure):
     assert largest_share(table.read().withColumn("file", F.input_file_name()), "file") < 0.15
 
 
+def test_a_huge_folder_is_not_compared_anew_for_each_request(spark):
+    many = 30_000
+    numbers = spark.range(many).selectExpr("id", "string(id) AS city")
+    numbers = numbers.withColumn("file_name", F.expr("explode(array(city, 'huge'))"))
+    bronze = numbers.withColumn("ingestion_time", instant("2024-01-01")).to(CRIMES.bronze_schema)
+    request = {"year": F.lit("2023"), "month": F.lit("05"), "data_type": F.lit(CRIMES.name)}
+    changes = refetch_changes(bronze, numbers.withColumns({**request, "timestamp_fetched": instant("2024-01-01")}))
+    assert rows_of(count_by(changes, ["added", "withdrawn", "unchanged"], "requests")) == [(many - 1, 0, 1, many)]
+
+
 def test_the_history_of_hot_ids_equals_that_of_ordinary_ones(spark, extracts):
     bronze = Extract(spark, str(extracts["odd"])).bronze(CRIMES)
     assert rows_of(outcome_history(bronze, hot_key_rows=4)) == rows_of(outcome_history(bronze))

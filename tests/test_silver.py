@@ -30,7 +30,7 @@ def test_catching_up_load_by_load_equals_one_rebuild(spark, lake, extracts, data
     assert store.catch_up(lake, dataset).current().version == 2
 
 
-@pytest.mark.parametrize("setting", [{}, {"LARGE_MONTH_FILES": 0}, {"MAX_BROADCAST_KEYS": 0}], ids=str)
+@pytest.mark.parametrize("setting", [{}, {"MIN_COPIED_ROWS": 0}, {"MAX_BROADCAST_KEYS": 0}], ids=str)
 def test_every_way_of_merging_moves_a_crime_between_months(merge, monkeypatch, setting):
     for name, value in setting.items():
         monkeypatch.setattr(store, name, value)
@@ -48,6 +48,12 @@ def test_every_way_of_merging_moves_a_crime_between_months(merge, monkeypatch, s
     assert [month for month, _ in before.items() & table.current().months.items()] == ["year=2022/month_num=12"]
 
 
+def test_rivals_of_one_id_and_time_are_settled_whatever_their_order(merge):
+    merge(crime(1, category="a"), crime(2, category="b"))
+    table = merge(crime(1, category="b"), crime(2, category="a"))
+    assert rows_of(table.read(), "id", "category") == [(1, "a"), (2, "a")]
+
+
 def test_a_batch_with_other_columns_changes_nothing(spark, lake, merge):
     table = merge(crime(1))
     with pytest.raises(SchemaMismatch, match="context"):

@@ -10,13 +10,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatledger.datasets import DATASET_NAMES, dataset_named
-from beatledger.gold.store import GOLD_TABLES, export_csv
+from beatledger.datasets import DATASET_NAMES, SEARCHES, dataset_named
+from beatledger.gold.store import GOLD_TABLES, export_csv, refresh
 from beatledger.ingest import requests, responses
+from beatledger.models.arrests import backtest
 from beatledger.operators.stacking import stack
 from beatledger.plans import runs, upkeep
 from beatledger.queries import named_queries
 from beatledger.session import build_session
+from beatledger.silver.store import silver_table
 from beatledger.sources import imports
 from beatledger.sources.lake import Lake
 from beatledger.streaming import jobs
@@ -75,6 +77,11 @@ def _gold(options: argparse.Namespace) -> DataFrame:
     return runs.table_totals(lake, runs.silver_to_gold(lake, options.task, options.changes_only))
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """Bring one gold table up to date with silver, creating it if it is absent."""
+    refresh(_lake(options), GOLD_TABLES[options.table])
+
+
 def _run(options: argparse.Namespace) -> DataFrame:
     """Take newly landed crimes and searches through to all gold tables."""
     lake = _lake(options)
@@ -94,6 +101,12 @@ def _stream(options: argparse.Namespace) -> None:
     jobs.await_all(jobs.STREAMS[options.name](_lake(options), pace))
 
 
+def _train(options: argparse.Namespace) -> DataFrame:
+    """Train and save the arrest model, store its scores for the later searches, and show their quality."""
+    lake = _lake(options)
+    return backtest(lake, silver_table(lake, SEARCHES).read(), options.scored_from).quality
+
+
 def _show(options: argparse.Namespace) -> DataFrame:
     """Show a gold table, latest month and largest count first."""
     return GOLD_TABLES[options.table].for_reading(_lake(options))
@@ -165,12 +178,14 @@ def _parser() -> argparse.ArgumentParser:
     gold = add("gold", _gold)
     gold.add_argument("--task", choices=[runs.ALL_TASKS, *runs.GOLD_TASKS], default=runs.ALL_TASKS)
     gold.add_argument("--changes-only", action="store_true", help="skip the tables and months that are up to date")
+    add("refresh", _refresh).add_argument("table", choices=GOLD_TABLES)
     add("run", _run)
     add("monthly", _monthly)
     stream = add("stream", _stream)
     stream.add_argument("name", choices=jobs.STREAMS)
     stream.add_argument("--interval", help="like '5 minutes'; without it, end when the files are worked off")
     stream.add_argument("--files-per-batch", type=int, default=jobs.Pace.files_per_batch)
+    add("train", _train).add_argument("scored_from", help="the first day to hold out from training, as yyyy-MM-dd")
     add("show", _show).add_argument("table", choices=GOLD_TABLES)
     add("export", _export).add_argument("table", choices=GOLD_TABLES)
     add("sql", _sql).add_argument("statement", nargs="?", default="SHOW TABLES")

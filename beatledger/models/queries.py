@@ -9,7 +9,6 @@ from beatledger.ingest.fetch_log import count_by_city
 from beatledger.models import arrests, linkage
 from beatledger.models.forecast import forecast_counts
 from beatledger.models.street_types import street_types
-from beatledger.silver.current import SEARCH_KEY
 from beatledger.silver.views import crimes_of, searches_of
 from beatledger.sources.lake import Lake, tables_in
 from beatledger.sources.scratch import materialise
@@ -57,5 +56,4 @@ def linked_search_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _backtest(spark: SparkSession, data_dir: str, scored_from: str) -> arrests.Backtest:
-    columns = dict.fromkeys([*SEARCH_KEY, *arrests.CIRCUMSTANCES, "date", "outcome"])
-    return arrests.backtest(Lake.scratch(spark), searches_of(spark, data_dir, *columns), scored_from)
+    return arrests.backtest(Lake.scratch(spark), searches_of(spark, data_dir, *arrests.SEARCH_COLUMNS), scored_from)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.text import sql_name, sql_text
+from beatledger.sources.scratch import materialise
 
 MAX_INLINED_VALUES = 10_000
 
@@ -33,6 +34,7 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, max_inlined: int = MAX_INLIN
     (column,) = wanted.columns
     wanted = wanted.dropna().distinct()
     values = [sql_text(value) for (value,) in wanted.take(max_inlined + 1)]
-    if len(values) > max_inlined:
-        return look_up(rows, wanted, [column], "left_semi")
-    return rows.where(f"{sql_name(column)} IN ({', '.join(values)})" if values else "false")
+    if len(values) <= max_inlined:
+        return rows.where(f"{sql_name(column)} IN ({', '.join(values)})" if values else "false")
+    # A join skips partition folders too, if Spark knows its other side to be small and sees a filter on it.
+    return rows.join(materialise(wanted).where(F.length(column) >= 0), column, "left_semi")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from beatledger.functions.ratios import wide
 from beatledger.operators.joins import look_up
 from beatledger.operators.stacking import stack
-from beatledger.session import full_parallelism
 from beatledger.sources.scratch import materialise, materialise_observing
 
 MAX_UNSUMMARISED_POINTS = 5_000
@@ -92,8 +91,7 @@ def _starting_centres(points: DataFrame, k: int, tolerance: float, max_unsummari
         .select("group", "wanted", "x", "y", "weight")
     )
     schema = summary.select("group", "wanted", F.array(F.struct("x", "y")).alias("centres")).schema.toNullable()
-    spread = summary.repartition(full_parallelism(points.sparkSession), "group")
-    return spread.groupBy("group").applyInArrow(_summary_solver(), schema)
+    return summary.groupBy("group").applyInArrow(_summary_solver(), schema)
 
 
 def _exact_mean(axis: str, tolerance: float) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.geo import POINT, arc_m, cartesian, chord_m
 from beatledger.operators.stacking import stack
+from beatledger.session import full_parallelism
 from beatledger.sources.scratch import materialise, materialise_observing
 
 LEAF_SIZE = 256
@@ -91,7 +92,8 @@ def with_nearest(probes: DataFrame, targets: DataFrame, usual_m: float, leaf_siz
     point, probes = list(POINT), materialise(probes)
     local = materialise(probes.join(nearest_within(probes, targets, usual_m), point, "left"))
     settled = F.col("distance_m").isNotNull()
-    remote = local.where(~settled).select(*probes.columns)
+    # A remote probe meets many targets, so the work is spread however few bytes the probes take.
+    remote = local.where(~settled).select(*probes.columns).repartition(full_parallelism(probes.sparkSession), *point)
     found = remote.join(nearest_within(remote, targets, math.inf, leaf_size=leaf_size), point, "left")
     return local.where(settled).unionByName(found)
 

@@ -128,19 +128,26 @@ def _merge_months(
     it, and all others are copied without a shuffle. Otherwise the months are deduplicated whole, which
     also gathers their small files.
     """
-    sizes = rows_per_month(arriving)
-    if not sizes:
+    batch_months = rows_per_month(arriving)
+    if not batch_months:
         return
-    is_small, key_hash = sum(sizes.values()) <= MAX_BROADCAST_KEYS, F.xxhash64(*rules.key())
-    keys = arriving.select(key_hash.alias("arriving_key"))
-
-    def by_key(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(keys) if is_small else keys.distinct(), key_hash == F.col("arriving_key"), how)
-
-    months = set(sizes)
-    if rules.moves and (other_months := stored.months.keys() - months):
-        months.update(rows_per_month(by_key(table.read_months(stored, other_months), "left_semi")))
-    rivals, copied = table.read_months(stored, months), None
-    if is_small and rivals.count() >= MIN_COPIED_ROWS:
-        rivals, copied = by_key(rivals, "left_semi"), by_key(rivals, "left_anti")
+    batch_rows = sum(batch_months.values())
+    can_broadcast = batch_rows <= MAX_BROADCAST_KEYS
+    # Two keys with one hash do no harm: a stored row then competes needlessly, and wins its own key.
+    key_hash = F.xxhash64(*rules.key())
+    batch_keys = arriving.select(key_hash.alias("batch_key"))
+    batch_keys = F.broadcast(batch_keys) if can_broadcast else batch_keys.distinct()
+    in_batch = key_hash == F.col("batch_key")
+
+    months = set(batch_months)
+    other_months = stored.months.keys() - months
+    if rules.moves and other_months:
+        moved = table.read_months(stored, other_months).join(batch_keys, in_batch, "left_semi")
+        months.update(rows_per_month(moved))
+
+    rivals = table.read_months(stored, months)
+    copied = None
+    if can_broadcast and rivals.count() > max(batch_rows, MIN_COPIED_ROWS):
+        copied = rivals.join(batch_keys, in_batch, "left_anti")
+        rivals = rivals.join(batch_keys, in_batch, "left_semi")
     table.replace_months(stored, months, rules.keep_current(rivals.unionByName(arriving)), inputs, copied)

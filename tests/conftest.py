@@ -22,8 +22,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tests run very many short jobs, whose time goes into compiling and loading code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         # A zone far from UTC and with summer time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

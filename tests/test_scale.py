@@ -10,12 +10,13 @@ from beatledger.datasets import CRIMES
 from beatledger.functions.periods import instant
 from beatledger.gold.matches import count_pairs
 from beatledger.operators.counting import count_by
-from beatledger.operators.joins import look_up
+from beatledger.operators.joins import look_up, restrict_to
 from beatledger.quality.revisions import outcome_history, refetch_changes
 from beatledger.queries import named_queries
 from beatledger.sources.extract import Extract
 from beatledger.sources.tables import MonthlyTable
 from tests.comparison import rows_of
+from tests.samples import folder, frame, rows_as
 
 # With these, a few thousand rows are treated the way gigabytes are by default.
 TINY_LIMITS = {
@@ -60,6 +61,14 @@ def test_no_join_compares_all_rows(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(name))
 
 
+@pytest.mark.parametrize("max_inlined, pruning", [(100, "IN "), (1, "dynamicpruning")])
+def test_unwanted_raw_folders_are_not_read(spark, lake, capsys, max_inlined, pruning):
+    lake.raw.land(frame(spark, "landed_lines", [line for name in "abc" for line in folder(name, [{"id": 1}])]))
+    wanted = rows_as(spark, "file_name string", [("a",), ("b",)])
+    restrict_to(lake.raw.lines(CRIMES.name), wanted, max_inlined).explain("formatted")
+    assert re.search(f"PartitionFilters: .*{pruning}", capsys.readouterr().out)
+
+
 def test_pairs_are_counted_without_being_formed(spark):
     one_street = spark.range(300_000).selectExpr("'Quay' AS street_name", "2023 AS year", "5 AS month_num")
     crimes, searches = one_street.withColumn("category", F.lit("a")), one_street.withColumn("outcome", F.lit("b"))

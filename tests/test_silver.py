@@ -35,7 +35,7 @@ def test_every_way_of_merging_moves_a_crime_between_months(merge, monkeypatch, s
     for name, value in setting.items():
         monkeypatch.setattr(store, name, value)
     stored = [crime(1, "moves", month="2023-01"), crime(2, "stays", fetched=5), crime(3), crime(4, month="2022-12")]
-    before = merge(*stored).current().months
+    before = merge(*stored, crime(6)).current().months
     table = merge(crime(9, "moves", fetched=1, month="bad"), crime(2, "stays", fetched=1, category="old"), crime(5))
 
     assert rows_of(table.read(), "id", "persistent_id", "month_num", "category") == [
@@ -43,6 +43,7 @@ def test_every_way_of_merging_moves_a_crime_between_months(merge, monkeypatch, s
         (3, "MISSING", 5, "disorder"),
         (4, "MISSING", 12, "disorder"),
         (5, "MISSING", 5, "disorder"),
+        (6, "MISSING", 5, "disorder"),
         (9, "moves", None, "disorder"),
     ]
     assert [month for month, _ in before.items() & table.current().months.items()] == ["year=2022/month_num=12"]

@@ -37,4 +37,4 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, max_inlined: int = MAX_INLIN
     if len(values) <= max_inlined:
         return rows.where(f"{sql_name(column)} IN ({', '.join(values)})" if values else "false")
     # A join skips partition folders too, if Spark knows its other side to be small and sees a filter on it.
-    return rows.join(materialise(wanted).where(F.length(column) >= 0), column, "left_semi")
+    return rows.join(materialise(wanted).where(F.length(column) >= 0), column, "left_semi").select(*rows.columns)

@@ -141,6 +141,7 @@ def _keep_silver_then(
     """Run several bronze streams as one query, so that what is built on their silver has a single writer."""
 
     def cleaned_rows(dataset: Dataset) -> DataFrame:
+        """Each dataset's rows travel in a struct column of their own, which is null in the rows of the others."""
         arriving = lake.bronze(dataset).stream(pace.files_per_batch)
         return RULES[dataset].clean(arriving).select(F.struct("*").alias(dataset.table))
 

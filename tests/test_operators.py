@@ -126,9 +126,9 @@ def test_top_rows_are_exact_for_small_and_large_limits(spark, limit):
 
 @pytest.mark.parametrize("max_inlined", [1, 100])
 def test_restricting_by_filter_and_by_join_agree(spark, max_inlined):
-    rows = rows_as(spark, "name string", zip(["it's", "it's", "a\\b", "", "other", None]))
+    rows = list(enumerate(["it's", "it's", "a\\b", "", "other", None]))
     wanted = rows_as(spark, "name string", zip(["it's", "a\\b", "", "absent", None]))
-    assert rows_of(restrict_to(rows, wanted, max_inlined)) == [("",), ("a\\b",), ("it's",), ("it's",)]
+    assert rows_of(restrict_to(rows_as(spark, "number int, name string", rows), wanted, max_inlined)) == rows[:4]
 
 
 def test_looking_up_matches_null_keys(spark):

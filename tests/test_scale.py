@@ -13,6 +13,7 @@ from beatledger.operators.counting import count_by
 from beatledger.operators.joins import look_up, restrict_to
 from beatledger.quality.revisions import outcome_history, refetch_changes
 from beatledger.queries import named_queries
+from beatledger.reports.association import object_category_matrix
 from beatledger.sources.extract import Extract
 from beatledger.sources.tables import MonthlyTable
 from tests.comparison import rows_of
@@ -75,6 +76,13 @@ def test_pairs_are_counted_without_being_formed(spark):
     assert rows_of(count_pairs(crimes, searches, ["category", "outcome"])) == [("a", "b", 300_000**2)]
 
 
+def test_a_matrix_of_many_categories_has_every_cell(spark):
+    streets = spark.range(250).selectExpr("string(id) AS street_name", "2023 AS year", "5 AS month_num")
+    searches = streets.withColumn("object_of_search", F.right("street_name", F.lit(1)))
+    matrix = object_category_matrix(streets.withColumn("category", F.col("street_name")), searches)
+    assert rows_of(count_by(matrix, ["match_count", F.round("lift")], "cells")) == [(0, 0.0, 2250), (1, 10.0, 250)]
+
+
 def test_a_hot_key_is_looked_up_by_several_tasks(spark, configure):
     configure(TINY_LIMITS)
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")

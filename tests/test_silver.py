@@ -30,6 +30,16 @@ def test_catching_up_load_by_load_equals_one_rebuild(spark, lake, extracts, data
     assert store.catch_up(lake, dataset).current().version == 2
 
 
+@pytest.mark.parametrize("dataset", [CRIMES, SEARCHES], ids=lambda dataset: dataset.table)
+def test_copying_the_rows_that_a_small_batch_leaves_alone_loses_none(spark, lake, extracts, monkeypatch, dataset):
+    monkeypatch.setattr(store, "MIN_COPIED_ROWS", 0)
+    bronze, rules = Extract(spark, str(extracts["odd"])).bronze(dataset), store.RULES[dataset]
+    comes_later = F.pmod(F.hash("*"), 20) == 0
+    store.merge(lake, dataset, bronze.where(~comes_later))
+    table = store.merge(lake, dataset, bronze.where(comes_later))
+    assert rows_of(table.read()) == rows_of(rules.keep_current(rules.clean(bronze)))
+
+
 @pytest.mark.parametrize("setting", [{}, {"MIN_COPIED_ROWS": 0}, {"MAX_BROADCAST_KEYS": 0}], ids=str)
 def test_every_way_of_merging_moves_a_crime_between_months(merge, monkeypatch, setting):
     for name, value in setting.items():

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from beatledger.datasets import CRIMES
 from beatledger.functions.periods import instant
-from beatledger.gold import crimes, matches, searches, store
+from beatledger.gold import crimes, incremental, matches, searches, store
 from beatledger.gold.store import GoldTable
 from beatledger.operators.counting import count_by
-from beatledger.silver.store import merge
 from beatledger.silver.views import crimes_of, searches_of
 from beatledger.sources.lake import Lake, tables_in
 from beatledger.sources.tables import month_of_row
@@ -96,13 +95,12 @@ def street_month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_month_refresh(spark: SparkSession, data_dir: str, cutoff: str = LATE_ROWS_FROM) -> DataFrame:
     """Store the trend as of ``cutoff``, then take in the later rows and rewrite only the months they touch."""
-    lake, bronze = Lake.scratch(spark), tables_in(spark, data_dir).bronze(CRIMES)
+    lake, trend = Lake.scratch(spark), incremental.TREND
+    versions = trend.prepare(CRIMES, tables_in(spark, data_dir).bronze(CRIMES))
     is_earlier = F.col("ingestion_time") < instant(cutoff)
-    merge(lake, CRIMES, bronze.where(is_earlier))
-    trend = store.rebuild(lake, store.TREND)
-    merge(lake, CRIMES, bronze.where(~is_earlier))
-    refreshed = store.refresh(lake, store.TREND)
-    return trend.read().withColumn("refreshed", month_of_row().isin(sorted(refreshed)))
+    trend.absorb(lake, {CRIMES: versions.where(is_earlier)})
+    refreshed = trend.absorb(lake, {CRIMES: versions.where(~is_earlier)})
+    return trend.gold.stored_in(lake).read().withColumn("refreshed", month_of_row().isin(sorted(refreshed)))
 
 
 def gold_schema_change(spark: SparkSession, data_dir: str, merge_schema: bool = True) -> DataFrame:

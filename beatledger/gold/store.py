@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -77,33 +77,38 @@ def publish(lake: Lake, gold: GoldTable, rows: DataFrame, inputs: dict[str, int]
     return table
 
 
-def rebuild(lake: Lake, gold: GoldTable) -> Table:
-    """Replace a gold table with one made from the whole of the stored silver tables."""
-    states = _silver_states(lake, gold)
-    rows = gold.build(*[silver_table(lake, dataset).read(state) for dataset, state in states.items()])
+def rebuild(lake: Lake, gold: GoldTable, sources: Sequence[Table] = ()) -> Table:
+    """Replace a gold table with one made from the whole of its ``sources``, by default the silver tables."""
+    states = _current_states(lake, gold, sources)
+    rows = gold.build(*[source.read(state) for source, state in states.items()])
     return publish(lake, gold, rows, _versions(states))
 
 
-def refresh(lake: Lake, gold: GoldTable) -> set[Month]:
-    """Bring a gold table up to date with silver, and return the months that this replaced.
+def refresh(lake: Lake, gold: GoldTable, sources: Sequence[Table] = ()) -> set[Month]:
+    """Bring a gold table up to date with its ``sources``, by default the silver tables; return the replaced months.
 
-    Of a monthly table, only the months whose silver rows have changed are recomputed. The table records
-    the silver versions it was made from, so nothing is missed if a run stops between the two layers, and
+    Of a monthly table, only the months whose source rows have changed are recomputed. The table records
+    the versions it was made from, so nothing is missed if a run stops between the two layers, and
     nothing is written if it is up to date.
     """
-    table, states = gold.stored_in(lake), _silver_states(lake, gold)
+    table = gold.stored_in(lake)
     stored = table.snapshot()
-    if stored and stored.inputs == _versions(states):
+    made_from = stored.inputs if stored else {}
+    states = _current_states(lake, gold, sources)
+    versions = _versions(states)
+
+    if made_from == versions:
         if gold.registered:
             lake.database.register(gold.catalog_name, table)
         return set()
-    if not (stored and stored.inputs and gold.monthly):
-        return set(rebuild(lake, gold).current().months)
+    if not gold.monthly or made_from.keys() != versions.keys():
+        return set(rebuild(lake, gold, sources).current().months)
+
     months: set[Month] = set()
-    for dataset, state in states.items():
-        months |= months_changed(silver_table(lake, dataset).snapshot(stored.inputs[dataset.table]), state)
-    rows = gold.build(*[silver_table(lake, dataset).read_months(state, months) for dataset, state in states.items()])
-    table.replace_months(stored, months, rows, _versions(states))
+    for source, state in states.items():
+        months |= months_changed(source.snapshot(made_from[source.name]), state)
+    rows = gold.build(*[source.read_months(state, months) for source, state in states.items()])
+    table.replace_months(stored, months, rows, versions)
     return months
 
 
@@ -114,9 +119,10 @@ def export_csv(lake: Lake, name: str, rows: DataFrame) -> CsvTable:
     return export
 
 
-def _silver_states(lake: Lake, gold: GoldTable) -> dict[Dataset, Snapshot]:
-    return {dataset: silver_table(lake, dataset).current() for dataset in gold.inputs}
+def _current_states(lake: Lake, gold: GoldTable, sources: Sequence[Table]) -> dict[Table, Snapshot]:
+    sources = sources or [silver_table(lake, dataset) for dataset in gold.inputs]
+    return {source: source.current() for source in sources}
 
 
-def _versions(states: dict[Dataset, Snapshot]) -> dict[str, int]:
-    return {dataset.table: state.version for dataset, state in states.items()}
+def _versions(states: dict[Table, Snapshot]) -> dict[str, int]:
+    return {source.name: state.version for source, state in states.items()}

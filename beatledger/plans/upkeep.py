@@ -25,7 +25,7 @@ def superseded_folders(lake: Lake) -> list[str]:
 
     The library never removes them, because it can't know who is still reading one.
     """
-    tables = _written_tables(lake, *_PARQUET_LAYERS, "exports").values()
+    tables = _written_tables(lake, *_PARQUET_LAYERS, "state", "exports").values()
     return [folder for table in tables for folder in table.superseded()]
 
 

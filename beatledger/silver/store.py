@@ -89,12 +89,14 @@ def merge(lake: Lake, dataset: Dataset, batch: DataFrame, inputs: Mapping[str, i
     raises ``SchemaMismatch`` before anything is written.
     """
     require_columns(batch, dataset.bronze_schema)
-    return merge_cleaned(lake, dataset, RULES[dataset].clean(batch), inputs)
+    table = silver_table(lake, dataset)
+    merge_cleaned(table, dataset, RULES[dataset].clean(batch), inputs)
+    return table
 
 
-def merge_cleaned(lake: Lake, dataset: Dataset, arriving: DataFrame, inputs: Mapping[str, int] | None = None) -> Table:
-    """Merge rows that have been cleaned already. Of a monthly table, only the months they touch are rewritten."""
-    rules, table = RULES[dataset], silver_table(lake, dataset)
+def merge_cleaned(table: Table, dataset: Dataset, arriving: DataFrame, inputs: Mapping[str, int] | None = None) -> None:
+    """Merge cleaned rows into a table of current versions. Of a monthly one, only the touched months are rewritten."""
+    rules = RULES[dataset]
     if not rules.mergeable:
         raise ValueError(f"silver {dataset.table} can only be rebuilt from all of bronze")
     stored = table.snapshot()
@@ -104,7 +106,6 @@ def merge_cleaned(lake: Lake, dataset: Dataset, arriving: DataFrame, inputs: Map
         _merge_months(rules, table, stored, arriving, inputs or stored.inputs)
     else:
         table.replace(rules.keep_current(table.read(stored).unionByName(arriving)), inputs or stored.inputs)
-    return table
 
 
 def label_changes(before: DataFrame, after: DataFrame, key: list[Column]) -> DataFrame:

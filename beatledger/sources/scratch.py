@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.sources.storage import StoragePath
 
@@ -48,10 +49,12 @@ def materialise_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors within the block. Their lineage stays, so lost parts are recomputed."""
+    # As one struct the rows are stored as they are. Compressing each column takes longer than a few reads save.
+    packed = rows.select(F.struct("*").alias("row")).persist()
     try:
-        yield rows.persist()
+        yield packed.select("row.*")
     finally:
-        rows.unpersist()
+        packed.unpersist()
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -128,6 +128,11 @@ class Table:
     def __init__(self, path: StoragePath):
         self.path = path
 
+    @property
+    def name(self) -> str:
+        """The table's layer and folder, like ``silver/crimes``. It stays the same if the lake is moved."""
+        return "/".join(str(self.path).split("/")[-2:])
+
     def snapshot(self, version: int | None = None) -> Snapshot | None:
         """The given or else the current state; ``None`` if the table has never been written."""
         folder = self.path / "snapshots"

@@ -4,7 +4,7 @@ Records come months late and are revised for years, so no stream has a watermark
 row. After a stop, Spark offers the unfinished batch again; every batch here ends in the same idempotent
 loads and merges that the batch runs use, so each record still takes effect exactly once.
 
-A table must have one writer: of the streams that keep the same silver table, run only one.
+The streams can all run side by side, but not beside a batch run that writes the same table.
 """
 
 from __future__ import annotations
@@ -12,20 +12,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatledger.bronze.loading import load_parsed
 from beatledger.bronze.parsing import parse_lines
 from beatledger.datasets import CRIMES, DATASETS, FORCES, SEARCHES, Dataset
+from beatledger.gold import incremental
 from beatledger.gold import store as gold
 from beatledger.gold.matches import total_pairs
+from beatledger.gold.searches import daily_totals
 from beatledger.operators.stacking import stack
-from beatledger.session import map_concurrently, unless_configured
+from beatledger.session import unless_configured
 from beatledger.silver.cleaning import clean_searches, dated
 from beatledger.silver.current import SEARCH_KEY
-from beatledger.silver.store import RULES, merge_cleaned
+from beatledger.silver.store import RULES, merge_cleaned, silver_table
 from beatledger.sources.lake import Lake
 from beatledger.sources.scratch import cached
 from beatledger.sources.tables import Table
@@ -59,26 +61,46 @@ def keep_bronze(lake: Lake, dataset: Dataset, pace: Pace = Pace()) -> StreamingQ
 
 def keep_silver(lake: Lake, dataset: Dataset, pace: Pace = Pace()) -> StreamingQuery:
     """Merge a dataset's bronze rows into its silver table as they are appended."""
-    return _keep_silver_then(lake, f"silver_{dataset.table}", [dataset], lambda: None, pace)
+    cleaned = RULES[dataset].clean(lake.bronze(dataset).stream(pace.files_per_batch))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        with cached(batch) as rows:
+            merge_cleaned(silver_table(lake, dataset), dataset, rows)
+
+    return _start(lake, f"silver_{dataset.table}", cleaned, merge, pace)
 
 
 def keep_crime_trend(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep the silver crimes, and after each batch recount the months of the trend that it touched."""
-    return _keep_silver_then(lake, gold.TREND.name, [CRIMES], lambda: gold.refresh(lake, gold.TREND), pace)
+    """Keep the crimes per month and category, recounting the months that each batch touches."""
+    crimes = incremental.TREND.prepare(CRIMES, lake.bronze(CRIMES).stream(pace.files_per_batch))
+
+    def recount(batch: DataFrame, _: int) -> None:
+        with cached(batch) as rows:
+            incremental.TREND.absorb(lake, {CRIMES: rows})
+
+    return _start(lake, gold.TREND.name, crimes, recount, pace)
 
 
 def keep_search_effectiveness(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep both silver tables and the search-to-crime matches, whichever of the two sides is ahead.
+    """Keep the search-to-crime matches, whichever of the two sides is ahead.
 
     A stream-stream join would form every pair, and could not take back those of a replaced version.
-    Instead the touched months of the monthly matches are recounted, and the months are added up.
+    Instead the touched months of the monthly matches are recounted, and the months are added up. Both
+    sides run in one query, each in a struct column of its own, so that the matches have a single writer.
     """
+    monthly, sides = incremental.MONTHLY_EFFECTIVENESS, (CRIMES, SEARCHES)
 
-    def recount() -> None:
-        gold.refresh(lake, gold.MONTHLY_EFFECTIVENESS)
-        gold.publish(lake, gold.EFFECTIVENESS, total_pairs(gold.MONTHLY_EFFECTIVENESS.stored_in(lake).read()))
+    def packed(side: Dataset) -> DataFrame:
+        rows = monthly.prepare(side, lake.bronze(side).stream(pace.files_per_batch))
+        return rows.select(F.struct("*").alias(side.table))
 
-    return _keep_silver_then(lake, gold.EFFECTIVENESS.name, [CRIMES, SEARCHES], recount, pace)
+    def recount(batch: DataFrame, _: int) -> None:
+        with cached(batch) as both:
+            unpacked = {side: both.where(F.isnotnull(side.table)).select(f"{side.table}.*") for side in sides}
+            monthly.absorb(lake, unpacked)
+        gold.publish(lake, gold.EFFECTIVENESS, total_pairs(monthly.gold.stored_in(lake).read()))
+
+    return _start(lake, gold.EFFECTIVENESS.name, stack(map(packed, sides)), recount, pace)
 
 
 def keep_daily_searches(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
@@ -87,24 +109,25 @@ def keep_daily_searches(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     A revision can't move a search to another day or object, so this needs no silver table. The stream
     remembers the keys it has seen, on disk, and a batch adds only its new ones to the stored counts.
     """
-    table, day = daily_searches_table(lake), ["date", "object_of_search"]
-    searches = dated(clean_searches(lake.bronze(SEARCHES).stream(pace.files_per_batch)))
+    table = daily_searches_table(lake)
     # Unlike dropDuplicates, an aggregation merges the copies of a search before it shuffles them.
     # Within a stream the current time is that of the batch, and stays the same if the batch is run again.
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    seen = searches.withColumn("batch_time", F.current_timestamp()).groupBy(*SEARCH_KEY, "date").agg(is_new)
-    week = Window.partitionBy("object_of_search").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    seen = (
+        dated(clean_searches(lake.bronze(SEARCHES).stream(pace.files_per_batch)))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*SEARCH_KEY, "date")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
 
     def add_new(batch: DataFrame, number: int) -> None:
-        stored = table.snapshot()
-        if stored and stored.inputs["batch"] == number:
+        if number > 0 and table.current().inputs["batch"] == number:
             # The counts were stored just before a stop. Only the stream's own state is left to update.
             batch.write.format("noop").mode("overwrite").save()
             return
-        new = batch.where("is_new").select(*day, F.lit(1).alias("searches"))
-        counts = stack([new, table.read()] if number > 0 else [new])
-        counts = counts.groupBy(*day).agg(F.sum("searches").alias("searches"))
-        table.replace(counts.withColumn("searches_7d", F.sum("searches").over(week)), {"batch": number})
+        new = batch.where("is_new").select("date", "object_of_search", F.lit(1).alias("searches"))
+        # The first batch starts from nothing, also when the stream has been given a new checkpoint.
+        earlier = [table.read()] if number > 0 else []
+        table.replace(daily_totals(stack([new, *earlier])), {"batch": number})
 
     with unless_configured(lake.spark, _STATE_ON_DISK):
         return _start(lake, "daily_searches", seen, add_new, pace, output_mode="update")
@@ -135,27 +158,6 @@ def await_all(streams: Sequence[StreamingQuery]) -> None:
             stream.stop()
 
 
-def _keep_silver_then(
-    lake: Lake, name: str, datasets: Sequence[Dataset], after_merge: Callable[[], object], pace: Pace
-) -> StreamingQuery:
-    """Run several bronze streams as one query, so that what is built on their silver has a single writer."""
-
-    def cleaned_rows(dataset: Dataset) -> DataFrame:
-        """Each dataset's rows travel in a struct column of their own, which is null in the rows of the others."""
-        arriving = lake.bronze(dataset).stream(pace.files_per_batch)
-        return RULES[dataset].clean(arriving).select(F.struct("*").alias(dataset.table))
-
-    def merge_all(batch: DataFrame, _: int) -> None:
-        def merge_one(dataset: Dataset) -> None:
-            merge_cleaned(lake, dataset, batch.where(F.isnotnull(dataset.table)).select(f"{dataset.table}.*"))
-
-        with cached(batch):
-            map_concurrently(lake.spark, merge_one, datasets)
-        after_merge()
-
-    return _start(lake, name, stack(map(cleaned_rows, datasets)), merge_all, pace)
-
-
 def _start(
     lake: Lake,
     name: str,

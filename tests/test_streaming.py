@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from beatledger.datasets import CRIMES, SEARCHES
-from beatledger.gold.store import EFFECTIVENESS, TREND
-from beatledger.silver.store import silver_table
+from beatledger.gold.store import EFFECTIVENESS, TREND, refresh
+from beatledger.silver.store import catch_up, silver_table
 from beatledger.sources.extract import Extract
 from beatledger.sources.tables import Table
 from beatledger.streaming import jobs
@@ -61,11 +61,26 @@ def test_matches_appear_with_the_later_side_and_go_with_a_replaced_version(lake,
     assert pairs() == [(4,)]
 
 
+def test_streams_run_side_by_side_and_a_batch_run_can_take_over(lake, arrive):
+    arrive(CRIMES, crime(1))
+    jobs.await_all([jobs.keep_silver(lake, CRIMES), jobs.keep_crime_trend(lake), jobs.keep_search_effectiveness(lake)])
+    assert rows_of(TREND.stored_in(lake).read()) == [(2023, 5, "disorder", 1)]
+
+    arrive(CRIMES, crime(1, fetched=1, month="2023-06"))
+    catch_up(lake, CRIMES)
+    refresh(lake, TREND)
+    assert rows_of(TREND.stored_in(lake).read()) == [(2023, 6, "disorder", 1)]
+
+
 def test_a_batch_that_is_run_again_counts_no_search_twice(lake, arrive):
     arrive(SEARCHES, search("2023-05-07T10:00:00Z"), search("2023-05-07T10:00:00Z"), search("2023-05-08T10:00:00Z"))
     with stop_after_calling(Table, "replace"):
         jobs.keep_daily_searches(lake).awaitTermination()
+    jobs.keep_daily_searches(lake).awaitTermination()
     arrive(SEARCHES, search("2023-05-07T10:00:00Z", fetched=1), search("2023-05-01T10:00:00Z"), search("undated"))
+    with stop_after_calling(Table, "replace"):
+        jobs.keep_daily_searches(lake).awaitTermination()
+    arrive(SEARCHES, search("2023-05-01T10:00:00Z", fetched=2))
     jobs.keep_daily_searches(lake).awaitTermination()
 
     assert rows_of(jobs.daily_searches_table(lake).read(), "date", "searches", "searches_7d") == [

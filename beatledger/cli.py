@@ -47,9 +47,10 @@ def _pending(options: argparse.Namespace) -> DataFrame:
 
 
 def _land(options: argparse.Namespace) -> DataFrame:
-    """Land and log the inbox's responses, and tell what became of each."""
+    """Land, log and load the inbox's responses, and tell what became of each."""
     lake = _lake(options)
-    return responses.land(lake, lake.inbox.responses(), lake.inbox.cities())
+    take_in = responses.land if options.raw_only else runs.responses_to_bronze
+    return take_in(lake, lake.inbox.responses(), lake.inbox.cities())
 
 
 def _import_folders(options: argparse.Namespace) -> None:
@@ -168,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("pending", _pending)
-    add("land", _land)
+    add("land", _land).add_argument("--raw-only", action="store_true", help="leave the loading to the bronze stream")
     add("import-folders", _import_folders).add_argument("source")
     table = add("import-table", _import_table)
     table.add_argument("dataset", choices=DATASET_NAMES)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.bronze.loading import load_new_folders
-from beatledger.datasets import CRIMES, SEARCHES, dataset_named
+from beatledger.datasets import CRIMES, DATASETS, SEARCHES, Dataset, dataset_named
 from beatledger.functions.periods import PERIOD
 from beatledger.gold import store as gold
 from beatledger.gold.store import GoldTable
@@ -31,6 +31,13 @@ GOLD_TASKS = {
 }
 
 
+def responses_to_bronze(lake: Lake, responses: DataFrame, cities: DataFrame) -> DataFrame:
+    """Land and log the service's answers for all datasets, and load them into bronze; return their verdicts."""
+    verdicts = land(lake, responses, cities)
+    map_concurrently(lake.spark, lambda dataset: _load_answers(lake, dataset, responses), DATASETS)
+    return verdicts
+
+
 def raw_to_silver(lake: Lake, dataset_name: str) -> DataFrame:
     """Load a dataset's new raw folders into bronze, and bring its silver table up to date.
 
@@ -94,8 +101,7 @@ def responses_to_trend(lake: Lake, responses: DataFrame, cities: DataFrame) -> D
         return trend.read().withColumnRenamed("crime_count", "count_before")
 
     before, _ = run_concurrently(lake.spark, trend_before, lambda: land(lake, answers, cities))
-    # Answers received in the same second share a folder, of which an earlier run may have loaded a part.
-    load_new_folders(lake, CRIMES, reopen=answers.select(folder_name().alias("file_name")))
+    _load_answers(lake, CRIMES, answers)
     catch_up(lake, CRIMES)
     gold.refresh(lake, gold.TREND)
 
@@ -125,5 +131,10 @@ def monthly_totals(lake: Lake, tables: Iterable[GoldTable]) -> DataFrame:
     return totals.select("table_name", *PERIOD, "row_count", "total")
 
 
+def _load_answers(lake: Lake, dataset: Dataset, responses: DataFrame) -> None:
+    # Answers received in the same second share a folder, of which an earlier run may have loaded a part.
+    load_new_folders(lake, dataset, reopen=responses.select(folder_name().alias("file_name")))
+
+
 def _totals(table: GoldTable) -> list[Column]:
     return [F.count("*").alias("row_count"), F.zeroifnull(F.sum(table.count)).alias("total")]

@@ -1,12 +1,13 @@
 """The command line, on a lake that is filled the way a team would fill it."""
 
 import json
+import re
 
 import pytest
 
 from beatledger.cli import main
 from tests.comparison import local_path, rows_of
-from tests.samples import STAMP, at, city, day, response, write_extract
+from tests.samples import STAMP, at, city, crime, day, frame, response, write_extract
 
 REQUEST = {"year": "2025", "city": "Aby", "data_type": "Crimes", "requested_at": day(0)}
 CRIME = {"category": "disorder", "month": "2025-01", "location": at()}
@@ -37,6 +38,7 @@ def test_a_lake_is_run_from_requests_to_reports(table_from, tmp_path, capsys):
 
     assert rows_of(table_from("monthly", root)) == [(2025, 1, "disorder", 0, 2)]
     assert table_from("pending", root).first().resource == "crimes-street/all-crime?lat=52.0&lng=0.1&date=2025-02"
+    assert rows_of(table_from("land", root, "--raw-only"), "verdict") == [("already_fetched",)]
 
     main(["import-folders", str(root), str(tmp_path / "backlog")])
     assert rows_of(table_from("silver", root, "--dataset", "Crimes")) == [("Crimes", 1, 0, 1, 3, 3)]
@@ -58,6 +60,19 @@ def test_a_lake_is_run_from_requests_to_reports(table_from, tmp_path, capsys):
     assert sorted(path.parent.name for path in unused) == ["crime_trend"] * 2 + ["crimes"] * 2
 
 
+def test_an_imported_table_is_shown_latest_month_and_largest_count_first(spark, tmp_path, capsys):
+    root, source = str(tmp_path / "lake"), str(tmp_path / "older")
+    places = [("2023-01", "Lane"), ("2023-01", "Quay"), ("2023-01", "Quay"), ("2023-02", "Pier"), (None, "Ford")]
+    crimes = [crime(number, month=month, location=at(street)) for number, (month, street) in enumerate(places)]
+    frame(spark, "crimes", crimes).write.orc(source)
+
+    main(["import-table", root, "Crimes", source, "--format", "orc"])
+    main(["silver", root, "--dataset", "Crimes"])
+    main(["refresh", root, "top_streets"])
+    main(["show", root, "top_streets"])
+    assert re.findall("Lane|Quay|Pier|Ford", capsys.readouterr().out) == ["Pier", "Quay", "Lane", "Ford"]
+
+
 def test_queries_are_listed_with_their_parameters(capsys):
     main(["list"])
     assert "crimes_near_searches [radius_m=200.0]\n    Count for each search" in capsys.readouterr().out

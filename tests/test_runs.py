@@ -8,7 +8,7 @@ from beatledger.plans import runs
 from beatledger.silver.store import merge, silver_table
 from beatledger.sources.lake import Lake
 from tests.comparison import rows_of
-from tests.samples import at, city, crime, folder, frame, response
+from tests.samples import at, city, crime, day, folder, frame, response
 from tests.stops import stop_after_calling, stop_before_publishing
 
 CRIME = {"category": "disorder", "month": "2023-05", "location": at()}
@@ -72,6 +72,15 @@ def test_a_refresh_rewrites_the_touched_months_and_no_others(spark, lake):
     assert trend.month_locations()["year=2023/month_num=1"] == before["year=2023/month_num=1"]
 
 
+def test_a_folder_that_a_later_delivery_adds_to_is_loaded_whole(spark, lake):
+    cities = frame(spark, "cities", [city("Aby"), city("Bec")])
+    for number, name in enumerate(["Aby", "Bec"]):
+        answer = response(number, [{**SEARCH, "type": name}], city=name, data_type=SEARCHES.name, received_at=day(0))
+        runs.responses_to_bronze(lake, frame(spark, "api_responses", [answer]), cities)
+    shared = "Stop_and_Search_2024-01-01_12-00-00AM"
+    assert rows_of(lake.bronze(SEARCHES).read(), "file_name", "type") == [(shared, "Aby"), (shared, "Bec")]
+
+
 def test_answers_logged_just_before_a_stop_still_reach_the_trend(spark, lake):
     cities, first = frame(spark, "cities", [city("Aby"), city("Bec")]), response(1, [{"id": 1, **CRIME}])
     with stop_after_calling(Lake, "log_fetches"):

@@ -37,6 +37,19 @@ def test_a_folder_that_lands_in_parts_is_loaded_exactly_once(spark, lake):
     assert len(lake.bronze(CRIMES).loads()) == 2
 
 
+def test_running_streams_pass_on_what_lands_in_an_empty_lake(spark, lake):
+    always = jobs.Pace(interval="200 milliseconds")
+    streams = [jobs.keep_bronze(lake, CRIMES, always), jobs.keep_silver(lake, CRIMES, always)]
+    try:
+        lake.raw.land(frame(spark, "landed_lines", folder("007", [{"id": 1}])))
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert rows_of(silver_table(lake, CRIMES).read(), "id", "file_name") == [(1, "007")]
+
+
 def test_the_trend_follows_revisions_across_a_stop(lake, arrive):
     arrive(CRIMES, crime(1, "a", fetched=5), crime(2, "b", fetched=5))
     arrive(CRIMES, crime(1, "a", fetched=9, category="theft", month="2023-06"), crime(2, "b", category="outdated"))

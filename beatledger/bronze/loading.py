@@ -32,7 +32,8 @@ def load_parsed(lake: Lake, dataset: Dataset, lines: DataFrame, may_overlap: boo
     hold none of their folders. The quarantine is written first, because a folder that has reached bronze
     is not read again. Returns the rows appended to bronze.
     """
-    bronze, quarantine = lake.bronze(dataset), lake.quarantine(dataset)
+    bronze = lake.bronze(dataset)
+    quarantine = lake.quarantine(dataset)
     with cached(lines) as parsed:
         bad = parsed.where(F.isnotnull("reason")).select(*quarantine.schema.names)
         if quarantine.loads():

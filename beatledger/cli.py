@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatledger.bronze.inferred import describe_fields, load_inferred
 from beatledger.datasets import DATASET_NAMES, SEARCHES, dataset_named
 from beatledger.gold.store import GOLD_TABLES, export_csv, refresh
 from beatledger.ingest import requests, responses
@@ -66,6 +67,11 @@ def _import_table(options: argparse.Namespace) -> None:
     lake.raw.land_bundled(imports.lines_of_table(rows, dataset_named(options.dataset), file_name=options.source))
 
 
+def _load_inferred(options: argparse.Namespace) -> DataFrame:
+    """Load a landed dataset, declared or not, with the fields that it has, and describe the stored columns."""
+    return describe_fields(load_inferred(_lake(options), options.data_type))
+
+
 def _silver(options: argparse.Namespace) -> DataFrame:
     """Take new raw folders through bronze into silver."""
     lake = _lake(options)
@@ -136,7 +142,8 @@ def _superseded(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> DataFrame:
     """Run a named query on a lake or an extract; neither is changed."""
     query = named_queries()[options.name]
-    defaults, given = _defaults(query), dict(options.parameters)
+    defaults = _defaults(query)
+    given = dict(options.parameters)
     if unknown := given.keys() - defaults.keys():
         raise SystemExit(f"{options.name} has no parameter {', '.join(sorted(unknown))}")
     values = {name: text if isinstance(defaults[name], str) else json.loads(text) for name, text in given.items()}
@@ -175,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("dataset", choices=DATASET_NAMES)
     table.add_argument("source")
     table.add_argument("--format", default="parquet", help="any format that the session can read")
+    add("load-inferred", _load_inferred).add_argument("data_type")
     add("silver", _silver).add_argument("--dataset", action="append", choices=DATASET_NAMES, help="by default all")
     gold = add("gold", _gold)
     gold.add_argument("--task", choices=[runs.ALL_TASKS, *runs.GOLD_TASKS], default=runs.ALL_TASKS)

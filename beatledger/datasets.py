@@ -16,7 +16,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, NUMBER, FLAG = StringType(), LongType(), BooleanType()
+TEXT = StringType()
+NUMBER = LongType()
+FLAG = BooleanType()
 
 
 def record(**fields: DataType) -> StructType:

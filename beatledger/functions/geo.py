@@ -41,7 +41,8 @@ def map_block(diagonal_m: float) -> Column:
 
 def cartesian(latitude: Column, longitude: Column) -> list[Column]:
     """Metres from the centre of the Earth along three axes. This space has no poles and no date line."""
-    north, east = F.radians(latitude), F.radians(longitude)
+    north = F.radians(latitude)
+    east = F.radians(longitude)
     from_axis = F.cos(north) * EARTH_RADIUS_M
     return [from_axis * F.cos(east), from_axis * F.sin(east), F.sin(north) * EARTH_RADIUS_M]
 

@@ -65,7 +65,8 @@ def gold_search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_outcome_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the search outcomes, then total them by gender and outcome label in SQL."""
-    lake, gold = Lake.scratch(spark), store.SEARCH_OUTCOMES
+    lake = Lake.scratch(spark)
+    gold = store.SEARCH_OUTCOMES
     store.publish(lake, gold, gold.build(searches_of(spark, data_dir, *searches.PROFILE)))
     return searches.totals_by_gender(spark, lake.database.table_name(gold.catalog_name))
 
@@ -95,7 +96,8 @@ def street_month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_month_refresh(spark: SparkSession, data_dir: str, cutoff: str = LATE_ROWS_FROM) -> DataFrame:
     """Store the trend as of ``cutoff``, then take in the later rows and rewrite only the months they touch."""
-    lake, trend = Lake.scratch(spark), incremental.TREND
+    lake = Lake.scratch(spark)
+    trend = incremental.TREND
     versions = trend.prepare(CRIMES, tables_in(spark, data_dir).bronze(CRIMES))
     is_earlier = F.col("ingestion_time") < instant(cutoff)
     trend.absorb(lake, {CRIMES: versions.where(is_earlier)})
@@ -108,8 +110,10 @@ def gold_schema_change(spark: SparkSession, data_dir: str, merge_schema: bool =
 
     With ``merge_schema`` the gender column stays, as nulls, for the queries that still name it.
     """
-    lake, name = Lake.scratch(spark), "search_counts"
-    table, first_key = lake.table("gold", name), ["gender", "object_of_search", "outcome"]
+    lake = Lake.scratch(spark)
+    name = "search_counts"
+    table = lake.table("gold", name)
+    first_key = ["gender", "object_of_search", "outcome"]
     table.replace(count_by(searches_of(spark, data_dir, *first_key), first_key, "total_searches"))
     first_layout = spark.table(lake.database.register(name, table))
     counts = first_layout.groupBy(*first_key[1:]).agg(F.sum("total_searches").alias("total_searches"))

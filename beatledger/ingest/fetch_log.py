@@ -46,7 +46,8 @@ def coverage_gaps(
     A gap lies between two covered months. The months just outside the span count as covered, which
     gives the gaps at both ends, and the one of a city that was never fetched at all.
     """
-    first, last = month_index_of(first_month), month_index_of(last_month)
+    first = month_index_of(first_month)
+    last = month_index_of(last_month)
     if first > last:
         raise ValueError(f"the span from {first_month} to {last_month} is empty")
     logged_month = month_index(F.col("year").try_cast("int"), F.col("month").try_cast("int"))
@@ -59,7 +60,8 @@ def coverage_gaps(
     outside = cities.select("city", F.explode(F.lit(list(data_types))).alias("data_type")).withColumn(
         "covered", F.explode(F.lit([first - 1, last + 1]))
     )
-    start, end = F.col("covered") + 1, F.col("next_covered") - 1
+    start = F.col("covered") + 1
+    end = F.col("next_covered") - 1
     in_order = Window.partitionBy("city", "data_type").orderBy("covered")
     return (
         logged.unionByName(outside)

@@ -1,4 +1,4 @@
-"""Judge the service's answers, land the accepted ones in the raw zone, and log them."""
+"""Assess the service's answers, land the accepted ones in the raw zone, and log them."""
 
 from __future__ import annotations
 
@@ -31,12 +31,13 @@ def folder_name() -> Column:
     return F.format_string("%s_%s_%02d-%02d-%02d%s", "data_type", time.cast("date").cast("string"), *clock)
 
 
-def judge(responses: DataFrame, fetch_log: DataFrame, cities: DataFrame) -> DataFrame:
+def assess(responses: DataFrame, fetch_log: DataFrame, cities: DataFrame) -> DataFrame:
     """Give each response a ``verdict``: ``landed`` for the first usable answer to a request not yet logged.
 
     The bodies are parsed where they are read; only their lengths take part in the joins.
     """
-    succeeded, length = F.col("status_code") == HTTP_OK, F.col("length")
+    succeeded = F.col("status_code") == HTTP_OK
+    length = F.col("length")
     facts = materialise(
         responses.withColumn("length", F.when(succeeded, strict_json.object_count(F.col("body")))).drop("body")
     )
@@ -73,7 +74,7 @@ def land(lake: Lake, responses: DataFrame, cities: DataFrame) -> DataFrame:
     The log is written last, so a logged request always has its lines. If a run stops in between, the next
     one accepts the same responses again, writes only the lines that their folders lack, and logs them.
     """
-    verdicts = materialise(judge(responses, lake.fetch_log(), cities))
+    verdicts = materialise(assess(responses, lake.fetch_log(), cities))
     accepted = verdicts.where(F.col("verdict") == "landed")
     if accepted.isEmpty():
         return verdicts

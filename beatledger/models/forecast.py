@@ -22,7 +22,8 @@ def forecast_counts(counts: DataFrame, first_month: str, months: int) -> DataFra
     ``counts`` has ``city``, ``year``, ``month_num`` and ``crimes``. Only months before the first are learnt
     from. Results are rounded, which hides the order in which Spark happened to add up the terms.
     """
-    start, month = month_index_of(first_month), F.col("month")
+    start = month_index_of(first_month)
+    month = F.col("month")
     history = counts.withColumn("month", month_index()).where(month < start)
     seasons = F.broadcast(  # One row for each month of the year.
         history.withColumn("usual", F.avg("crimes").over(Window.partitionBy("city")))

@@ -43,13 +43,15 @@ def _distinct_edges(links: DataFrame) -> tuple[DataFrame, bool]:
 
 def _flatten(parents: DataFrame) -> DataFrame:
     """Point every node of a forest straight at its root."""
-    pointers, moved = materialise(parents), True
+    pointers = materialise(parents)
+    moved = True
     while moved:
         jumped = pointers
         for _ in range(_HOPS_PER_JUMP):
             jumped = _follow(jumped.withColumn("before", F.col("root")), "root", pointers)
         stored, seen = materialise_observing(jumped, moved=F.bool_or(F.col("before") != F.col("root")))
-        pointers, moved = stored.drop("before"), seen["moved"]
+        pointers = stored.drop("before")
+        moved = seen["moved"]
     return pointers
 
 

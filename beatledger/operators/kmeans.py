@@ -41,11 +41,13 @@ def kmeans_per_group(
     """
     points = materialise(points)
     unsettled = _starting_centres(points, k, tolerance, max_unsummarised)
-    settled, remaining = [], True
+    settled = []
+    remaining = True
     while remaining:
         step, seen = materialise_observing(_lloyd_step(points, unsettled, tolerance), moved=F.bool_or("moved"))
         settled.append(step.where("NOT moved"))
-        unsettled, remaining = step.where("moved").select("group", "wanted", "centres"), seen["moved"]
+        unsettled = step.where("moved").select("group", "wanted", "centres")
+        remaining = seen["moved"]
     clusters = stack(settled).select("group", F.posexplode("clusters"))
     return clusters.selectExpr("group", "pos + 1 AS centre", "col.x", "col.y", "col.weight")
 
@@ -66,7 +68,8 @@ def _lloyd_step(points: DataFrame, groups: DataFrame, tolerance: float) -> DataF
     )
     drift = F.hypot(F.col("mean.x") - F.col("centre.x"), F.col("mean.y") - F.col("centre.y"))
     # A centre that has lost all its points moves to the point that is worst off.
-    too_few, means = F.count("*") < F.col("wanted"), F.collect_list("mean")
+    too_few = F.count("*") < F.col("wanted")
+    means = F.collect_list("mean")
     return clusters.groupBy("group", "wanted").agg(
         F.sort_array(F.collect_list(F.struct("centre.x", "centre.y", "weight"))).alias("clusters"),
         F.when(too_few, F.array_append(means, F.max("farthest")["point"])).otherwise(means).alias("centres"),

@@ -71,7 +71,8 @@ def nearest_within(
     micrometre tie, and the smallest label wins.
     """
     index = _Index(targets.withColumn("weight", F.lit(1)), radius_m, by, leaf_size)
-    visits, columns = index.visits(probes), [*index.probe, "label", "gap"]
+    visits = index.visits(probes)
+    columns = [*index.probe, "label", "gap"]
     matches = index.direct_matches(visits).select(*columns)
     if index.levels:
         matches = matches.unionByName(index.nearest_in_trees(visits).select(*columns))
@@ -136,7 +137,8 @@ class _Index:
 
     def weights_in_trees(self, visits: DataFrame) -> list[DataFrame]:
         """Frames of probe and ``weight`` that add up to all targets within reach in crowded cubes."""
-        weights, leaves = [], []
+        weights = []
+        leaves = []
         for boxes in self.levels:
             opened = self._open(visits, boxes)
             covered = self._within_reach(_TO_FAR_SIDE)
@@ -163,7 +165,9 @@ class _Index:
         bounds = [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in "xyz" for bound in (F.min, F.max)]
         is_crowded = (F.col("targets") > leaf_size) & (F.expr(_BOX_WIDTH) > _MIN_BOX_M)
         slices = _each_axis(f"floor(({{a}} - min_{{a}}) / {_BOX_WIDTH} * {_SLICES_PER_AXIS})")
-        columns, unsettled, settled = self.targets.columns, self.targets, []
+        columns = self.targets.columns
+        unsettled = self.targets
+        settled = []
         while True:
             boxes = unsettled.groupBy("cell", "parent").agg(
                 F.count("*").alias("targets"), F.sum("weight").alias("weight"), *bounds

@@ -26,7 +26,8 @@ def completeness_by_city(bronze: DataFrame, dataset: Dataset, fetch_log: DataFra
 
     All fields are counted side by side in one pass, and turned into rows only per city.
     """
-    counters, field_rows = {"row_count": "true"}, []
+    counters = {"row_count": "true"}
+    field_rows = []
     for number, (path, kind) in enumerate(leaf_fields(dataset.fields)):
         counters[f"null_{number}"] = f"{sql_name(*path)} IS NULL"
         counters[f"blank_{number}"] = _is_blank(sql_name(*path), kind)

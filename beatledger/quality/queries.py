@@ -56,7 +56,7 @@ def crime_outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crime_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late each month's crimes first arrive, to judge when its figures are complete."""
+    """Show how late each month's crimes first arrive, to tell when its figures are complete."""
     return revisions.arrival_lag(tables_in(spark, data_dir).bronze(CRIMES))
 
 

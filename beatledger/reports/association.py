@@ -20,7 +20,8 @@ def object_category_matrix(crimes: DataFrame, searches: DataFrame) -> DataFrame:
     A lift above 1 means that the two meet in a street-month more often than chance would have it. The
     empty cells are filled in by strips of categories, so that no task needs to hold them all.
     """
-    cell, pairs = ["object_of_search", "category"], F.sum("match_count")
+    cell = ["object_of_search", "category"]
+    pairs = F.sum("match_count")
     cells, seen = materialise_observing(count_pairs(crimes, searches, cell), width=F.approx_count_distinct("category"))
     strips = 1 + seen["width"] // _CATEGORIES_PER_STRIP
     categories = cells.groupBy("category").agg(pairs.alias("category_pairs"))
@@ -61,7 +62,8 @@ def lag_correlation(crimes: DataFrame, searches: DataFrame, max_lag: int = 3) ->
     lags = range(-max_lag, max_lag + 1)
     per_month = _monthly_sums(activity.where(in_span(month)), lags)
     # A month's searches count if the month they lead is in the span, and its crimes if the one they follow is.
-    as_searches, as_crimes = in_span(month + lag), in_span(month - lag)
+    as_searches = in_span(month + lag)
+    as_crimes = in_span(month - lag)
     counted_if = {"x": as_searches, "xx": as_searches, "y": as_crimes, "yy": as_crimes, "xy": as_searches}
     per_lag = per_month.groupBy(lag).agg(
         F.sum("new_streets").alias("streets"),
@@ -85,7 +87,9 @@ def _monthly_sums(activity: DataFrame, lags: range) -> DataFrame:
 
     ``xy`` takes the crimes of ``lag_months`` later. ``new_streets`` counts each street in its first month.
     """
-    street, x, y = Window.partitionBy("street_name").orderBy("month"), F.col("searches"), F.col("crimes")
+    street = Window.partitionBy("street_name").orderBy("month")
+    x = F.col("searches")
+    y = F.col("crimes")
     later = {f"later_{index}": F.sum(y).over(street.rangeBetween(lag, lag)) for index, lag in enumerate(lags)}
     sums = (
         activity.withColumns({**later, "is_first": F.row_number().over(street) == 1})

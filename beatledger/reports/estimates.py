@@ -42,7 +42,8 @@ def heavy_streets(bronze: DataFrame, share: float = 0.005, error: float = 0.001)
     if not 0 < 2 * error < share:
         raise ValueError("the error must be positive and less than half the share")
     # The sketch's error is at most 3.5 times the rows over the number of counters.
-    counters, candidates = math.ceil(3.5 / error), math.ceil(1 / (share - 2 * error))
+    counters = math.ceil(3.5 / error)
+    candidates = math.ceil(1 / (share - 2 * error))
     years = (
         dated(clean_crimes(bronze))
         .groupBy("year")

@@ -26,7 +26,9 @@ def outcome_delays(crimes: DataFrame) -> DataFrame:
 
     The percentiles are exact, and are read off a histogram with one row per number of months.
     """
-    key, delay, count = ["category", "outcome_category"], F.col("delay"), F.col("with_delay")
+    key = ["category", "outcome_category"]
+    delay = F.col("delay")
+    count = F.col("with_delay")
     months_taken = month_index(**parse_period(F.col("outcome_date"))) - month_index()
     histogram = count_by(crimes.withColumn("delay", months_taken), [*key, "delay"], "with_delay").where(delay >= 0)
     group = Window.partitionBy(*key)
@@ -57,7 +59,8 @@ def arrest_rates(searches: DataFrame, group: str = "officer_ethnicity") -> DataF
 
 def weekly_profile(searches: DataFrame) -> DataFrame:
     """Searches and arrests per object, weekday (1 is Monday) and hour, by the local time as written."""
-    weekday, hour = F.weekday("date") + 1, written_hour(F.col("datetime"))
+    weekday = F.weekday("date") + 1
+    hour = written_hour(F.col("datetime"))
     return _searches_and_arrests(searches, "object_of_search", weekday.alias("weekday"), hour.alias("hour"))
 
 

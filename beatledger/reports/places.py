@@ -27,7 +27,8 @@ def force_scorecard(
     crimes: DataFrame, searches: DataFrame, fetch_log: DataFrame, cities: DataFrame, bronze_forces: DataFrame
 ) -> DataFrame:
     """Yearly crimes, searches and arrests per force, under the latest name that the force gave."""
-    folder_year, counts = ["file_name", "year"], ["crimes", "searches", "arrests"]
+    folder_year = ["file_name", "year"]
+    counts = ["crimes", "searches", "arrests"]
     searched = dated(searches).groupBy(*folder_year).agg(
         F.count("*").alias("searches"), F.count_if(is_arrest()).alias("arrests")
     )

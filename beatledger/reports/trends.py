@@ -29,7 +29,8 @@ def trend_changes(crimes: DataFrame) -> DataFrame:
         .withColumn("month", F.explode(every_month))
         .select("category", "month", F.zeroifnull(F.try_element_at("by_month", "month")).alias("crime_count"))
     )
-    count, in_time = F.col("crime_count"), Window.partitionBy("category").orderBy("month")
+    count = F.col("crime_count")
+    in_time = Window.partitionBy("category").orderBy("month")
     last_year = in_time.rowsBetween(1 - YEAR, 0)
     return series.select(
         "category",

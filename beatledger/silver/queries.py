@@ -82,7 +82,8 @@ def _rebuilt(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
 
 def _merged_in_two_batches(tables: Extract, dataset: Dataset, cutoff: str) -> DataFrame:
     """Merge the earlier rows, the later ones, and the earlier ones again, as a retried job would."""
-    lake, bronze = Lake.scratch(tables.spark), tables.bronze(dataset)
+    lake = Lake.scratch(tables.spark)
+    bronze = tables.bronze(dataset)
     is_earlier = F.col("ingestion_time") < instant(cutoff)
     before = store.merge(lake, dataset, bronze.where(is_earlier)).read()
     store.merge(lake, dataset, bronze.where(~is_earlier))

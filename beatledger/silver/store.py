@@ -18,6 +18,8 @@ MAX_BROADCAST_KEYS = 2_000_000
 # Fewer stored rows than this are not worth sparing a shuffle.
 MIN_COPIED_ROWS = 250_000
 
+_NO_LOAD = -1
+
 
 @dataclass(frozen=True)
 class SilverRules:
@@ -60,25 +62,31 @@ def silver_table(lake: Lake, dataset: Dataset) -> Table:
 
 def rebuild(lake: Lake, dataset: Dataset) -> Table:
     """Replace a silver table with one made from all of bronze."""
-    rules, bronze, table = RULES[dataset], lake.bronze(dataset), silver_table(lake, dataset)
-    loads = bronze.loads()
-    table.replace(rules.keep_current(rules.clean(bronze.read(loads))), inputs={"bronze": len(loads)})
+    rules = RULES[dataset]
+    bronze = lake.bronze(dataset)
+    table = silver_table(lake, dataset)
+    loads = bronze.numbered_loads()
+    rows = rules.keep_current(rules.clean(bronze.read(loads.values())))
+    table.replace(rows, inputs={"bronze": max(loads, default=_NO_LOAD)})
     return table
 
 
 def catch_up(lake: Lake, dataset: Dataset) -> Table:
     """Merge in the bronze loads that a silver table has not seen yet, creating it if it is absent.
 
-    The table records how many loads it holds in the same step that publishes their rows, so a run that
+    The table records the last load it holds in the same step that publishes its rows, so a run that
     stops anywhere can simply be started again.
     """
-    bronze, table = lake.bronze(dataset), silver_table(lake, dataset)
-    loads, stored = bronze.loads(), table.snapshot()
-    unseen = loads[stored.inputs.get("bronze", 0) :] if stored else loads
+    bronze = lake.bronze(dataset)
+    table = silver_table(lake, dataset)
+    loads = bronze.numbered_loads()
+    stored = table.snapshot()
+    last_seen = stored.inputs.get("bronze", _NO_LOAD) if stored else _NO_LOAD
+    unseen = [path for number, path in loads.items() if number > last_seen]
     if stored is None or (unseen and not RULES[dataset].mergeable):
         return rebuild(lake, dataset)
     if unseen:
-        merge(lake, dataset, bronze.read(unseen), inputs={"bronze": len(loads)})
+        merge(lake, dataset, bronze.read(unseen), inputs={"bronze": max(loads)})
     return table
 
 

@@ -33,7 +33,8 @@ class Database:
     def register_folder(self, name: str, folder: str, schema: StructType, partitioned_by: Sequence[str] = ()) -> str:
         """Register a folder and its subfolders as a table, unless the name is taken; return the qualified name."""
         self.create()
-        qualified, location = self.table_name(name), StoragePath(self.spark, folder).qualified()
+        qualified = self.table_name(name)
+        location = StoragePath(self.spark, folder).qualified()
         if partitioned_by:
             layout = f"PARTITIONED BY ({', '.join(map(sql_name, partitioned_by))})"
         else:
@@ -47,7 +48,8 @@ class Database:
 
     def register(self, name: str, table: Table) -> str:
         """Point a name at a table's current rows, in place of an earlier registration; return the qualified name."""
-        qualified, snapshot = self.table_name(name), table.current()
+        qualified = self.table_name(name)
+        snapshot = table.current()
         if self.spark.catalog.tableExists(qualified):
             if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
                 raise ValueError(f"{qualified} is not an external table, and dropping it would delete its rows")

@@ -53,10 +53,14 @@ class AppendTable:
     def __init__(self, path: StoragePath, schema: StructType, history: str | None = None):
         self.path, self.schema, self.history = path, schema, history
 
+    def numbered_loads(self) -> dict[int, str]:
+        """The path of each load by its number, oldest first. The history is number 0."""
+        own = {int(name.removeprefix("load-")): str(self.path / name) for name in self.path.children("load-")}
+        return {0: self.history, **own} if self.history else own
+
     def loads(self) -> list[str]:
         """The paths that hold the table's rows, oldest first."""
-        own = [str(self.path / name) for name in self.path.children("load-")]
-        return [self.history, *own] if self.history else own
+        return list(self.numbered_loads().values())
 
     def read(self, loads: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given loads."""
@@ -82,7 +86,7 @@ class AppendTable:
         A ``rows_per_file`` of 0 leaves the length of the files to Spark.
         """
         require_columns(rows, self.schema)
-        load = self.path / f"load-{len(self.path.children('load-')) + 1:08d}"
+        load = self.path / f"load-{max(self.numbered_loads(), default=0) + 1:08d}"
         # Spark's readers, streaming ones included, pass over names that start with an underscore.
         draft = self.path / "_incoming" / uuid.uuid4().hex
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(str(draft))
@@ -166,7 +170,8 @@ class Table:
         Their schema replaces the table's, unless ``merge_schema`` is set: then earlier columns that the
         rows lack stay, filled with nulls, so that the table's readers keep working.
         """
-        previous, folder = self.snapshot(), _new_folder_name()
+        previous = self.snapshot()
+        folder = _new_folder_name()
         if merge_schema and previous:
             rows = no_rows(rows.sparkSession, previous.columns).unionByName(rows, allowMissingColumns=True)
         months = self._write(rows, folder)
@@ -175,7 +180,8 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders whose rows the current state doesn't use. They may be expired while no job is running."""
-        current, unused = self.current(), []
+        current = self.current()
+        unused = []
         in_use = {current.folder, *current.months.values()}
         for folder in self.path.children("write="):
             if folder in in_use:

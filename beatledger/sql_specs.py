@@ -22,7 +22,8 @@ def spec_names() -> list[str]:
 def sql_spec(name: str, defined: Collection[str] = ()) -> str:
     """The statement for a name, preceded by all that it uses and that is not ``defined`` around it."""
     text = _files()[name].read_text(encoding="utf-8")
-    visible, tables = set(defined), []
+    visible = set(defined)
+    tables = []
     for line in _USES.findall(text):
         for used in line.split(", "):
             alias, _, source = used.partition(" = ")

@@ -88,7 +88,8 @@ def keep_search_effectiveness(lake: Lake, pace: Pace = Pace()) -> StreamingQuery
     Instead the touched months of the monthly matches are recounted, and the months are added up. Both
     sides run in one query, each in a struct column of its own, so that the matches have a single writer.
     """
-    monthly, sides = incremental.MONTHLY_EFFECTIVENESS, (CRIMES, SEARCHES)
+    monthly = incremental.MONTHLY_EFFECTIVENESS
+    sides = (CRIMES, SEARCHES)
 
     def packed(side: Dataset) -> DataFrame:
         rows = monthly.prepare(side, lake.bronze(side).stream(pace.files_per_batch))

@@ -13,7 +13,8 @@ _MESSAGE = "stopped by the test"
 @contextmanager
 def stop_before_publishing(part_of_path: str, after: int = 0):
     """The block must stop when it is about to publish a write under a path, having published ``after`` there."""
-    rename, published = StoragePath.rename, []
+    rename = StoragePath.rename
+    published = []
 
     def rename_or_stop(draft: StoragePath, target: StoragePath) -> None:
         if part_of_path in str(target):

@@ -32,7 +32,8 @@ def test_each_folder_is_loaded_once(lake, land):
 
     land(folder("007/a=b", [{"id": 1, "category": "a"}]))
     load_new_folders(lake, CRIMES)
-    bronze, quarantine = lake.bronze(CRIMES), lake.quarantine(CRIMES)
+    bronze = lake.bronze(CRIMES)
+    quarantine = lake.quarantine(CRIMES)
     assert lake.spark.read.parquet(*bronze.loads()).schema == CRIMES.bronze_schema
     assert rows_of(bronze.read(), "file_name", "id") == [("007/a=b", 1), ("first", 1), ("first", 2)]
     assert rows_of(quarantine.read(), "file_name", "json_text") == [*[("first", "{cut")] * 2, ("junk", "503")]
@@ -65,7 +66,8 @@ def test_a_refused_line_has_its_reason(spark):
 
 
 def test_an_inferred_schema_grows_and_loses_no_line(spark, lake):
-    first, second = [{"n": 1, "place": {"x": 1.5}}, {"n": 2}], [{"place": {"y": "up"}, "tags": ["a"]}, {"n": "many"}]
+    first = [{"n": 1, "place": {"x": 1.5}}, {"n": 2}]
+    second = [{"place": {"y": "up"}, "tags": ["a"]}, {"n": "many"}]
     for name, lines in (("first", [*map(json.dumps, first), "{cut"]), ("second", list(map(json.dumps, second)))):
         lake.raw.land(frame(spark, "landed_lines", folder(name, lines, "Weather / wind")))
         load_inferred(lake, "Weather / wind")

@@ -26,7 +26,8 @@ def table_from(spark, tmp_path_factory):
 
 
 def test_a_lake_is_run_from_requests_to_reports(table_from, tmp_path, capsys):
-    root, backlog = tmp_path / "lake", tmp_path / "backlog" / "Crimes" / "older"
+    root = tmp_path / "lake"
+    backlog = tmp_path / "backlog" / "Crimes" / "older"
     write_extract(
         root / "inbox",
         cities=[city("Aby")],
@@ -49,6 +50,7 @@ def test_a_lake_is_run_from_requests_to_reports(table_from, tmp_path, capsys):
     assert rows_of(table_from("query", "hotspot_regions", root, "min_crimes=3"), "region_crimes") == [(3,)]
     assert rows_of(table_from("query", "load_reconciliation", root), "status") == [("loaded",), ("unlogged",)]
     assert table_from("query", "silver_crimes", root).count() == 3
+    assert ("record.id", "bigint", 3, 3) in rows_of(table_from("load-inferred", root, "Crimes"))
 
     capsys.readouterr()
     main(["export", str(root), "crime_trend"])
@@ -61,7 +63,8 @@ def test_a_lake_is_run_from_requests_to_reports(table_from, tmp_path, capsys):
 
 
 def test_an_imported_table_is_shown_latest_month_and_largest_count_first(spark, tmp_path, capsys):
-    root, source = str(tmp_path / "lake"), str(tmp_path / "older")
+    root = str(tmp_path / "lake")
+    source = str(tmp_path / "older")
     places = [("2023-01", "Lane"), ("2023-01", "Quay"), ("2023-01", "Quay"), ("2023-02", "Pier"), (None, "Ford")]
     crimes = [crime(number, month=month, location=at(street)) for number, (month, street) in enumerate(places)]
     frame(spark, "crimes", crimes).write.orc(source)

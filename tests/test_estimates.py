@@ -45,7 +45,8 @@ def test_distinct_places_hold_beyond_the_size_of_a_sketch(spark):
 def test_heavy_streets_are_all_found_and_light_ones_never(result, extracts, name, extract):
     streets = f"SELECT month[1:4]::INT, coalesce(location.street.name, 'Unnamed street') FROM {DATED_CRIMES}"
     rows = run_sql(extracts[extract], streets).rows
-    exact, per_year = Counter(rows), Counter(year for year, _ in rows)
+    exact = Counter(rows)
+    per_year = Counter(year for year, _ in rows)
     heavy = {(year, street) for (year, street), count in exact.items() if count >= 0.005 * per_year[year]}
 
     assert heavy <= {row[:2] for row in result.rows}
@@ -79,7 +80,8 @@ def test_density_breaks_are_within_half_a_percent_in_rank(result, extracts, name
 def test_a_sample_stands_for_its_category(result, extracts, name, extract):
     columns = "persistent_id, id, category, latitude, longitude, year, street_name"
     located = run_sql(extracts[extract], f"SELECT {columns} FROM ({sql_spec('located_crimes')})").rows
-    weights, sizes = {row[:5]: row.weight for row in result.rows}, Counter(row[2] for row in located)
+    weights = {row[:5]: row.weight for row in result.rows}
+    sizes = Counter(row[2] for row in located)
     drawn = [row for row in located if row[:5] in weights]
 
     assert len(drawn) == len(result.rows)

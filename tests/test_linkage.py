@@ -56,14 +56,16 @@ def test_links_are_one_to_one_near_and_of_the_same_month(result, extracts, name,
         rows = run_sql(extracts[extract], f"SELECT {columns}, latitude, longitude FROM ({sql_spec(table)})").rows
         return {row[:-4]: row[-4:] for row in rows}
 
-    searches, crimes = places(SEARCH_KEY, "silver_searches"), places(("persistent_id", "id"), "silver_crimes")
+    searches = places(SEARCH_KEY, "silver_searches")
+    crimes = places(("persistent_id", "id"), "silver_crimes")
     linked = [row for row in result.rows if row.crime_id is not None]
 
     assert bool(linked) == (extract != "empty")
     assert set(Counter(row[:4] for row in result.rows).values()) <= {1}
     assert set(Counter((row.persistent_id, row.crime_id) for row in linked).values()) <= {1}
     for row in linked:
-        searched, recorded = searches[row[:4]], crimes[row.persistent_id, row.crime_id]
+        searched = searches[row[:4]]
+        recorded = crimes[row.persistent_id, row.crime_id]
         assert searched[:2] == recorded[:2]
         assert row.distance_m == pytest.approx(metres_between(searched[2:], recorded[2:]), abs=1e-3)
         assert row.distance_m <= linkage.LINK_RADIUS_M

@@ -19,7 +19,8 @@ CITY_CRIMES = f"({sql_spec('silver_crimes')}) JOIN ({sql_spec('folder_cities')})
 
 
 def area_under_roc(scores: pd.Series, arrested: pd.Series) -> float:
-    ranks, arrests_made = scores.rank()[arrested == 1], arrested.sum()
+    ranks = scores.rank()[arrested == 1]
+    arrests_made = arrested.sum()
     return (ranks.mean() - (arrests_made + 1) / 2) / (len(arrested) - arrests_made)
 
 
@@ -30,8 +31,10 @@ def labelled_searches(folder) -> pd.DataFrame:
 
 @on_every_extract("arrest_likelihood")
 def test_later_searches_are_ranked_better_than_by_their_object_alone(result, extracts, name, extract):
-    searches, scored = labelled_searches(extracts[extract]).dropna(subset="date"), result.to_pandas()
-    earlier, later = searches[searches.date < date(2024, 1, 1)], searches[searches.date >= date(2024, 1, 1)]
+    searches = labelled_searches(extracts[extract]).dropna(subset="date")
+    scored = result.to_pandas()
+    earlier = searches[searches.date < date(2024, 1, 1)]
+    later = searches[searches.date >= date(2024, 1, 1)]
     columns = [*SEARCH_KEY, "arrested"]
 
     assert sorted(scored[columns].values.tolist()) == sorted(later[columns].values.tolist())
@@ -52,7 +55,8 @@ def test_scores_come_from_earlier_searches_only_and_their_quality_is_reported(sp
         ]
         return arrests.backtest(lake, clean_searches(frame(spark, "stop_searches", rows)), "2024-01-01")
 
-    alike, reversed_ = backtest(["Arrest", "Nothing"]), backtest(["Nothing", "Arrest"])
+    alike = backtest(["Arrest", "Nothing"])
+    reversed_ = backtest(["Nothing", "Arrest"])
     assert rows_of(alike.scores.drop("arrested")) == rows_of(reversed_.scores.drop("arrested"))
     assert rows_of(alike.quality, "searches", "arrested_share", "area_under_roc") == [(40, 0.5, 1.0)]
     assert rows_of(reversed_.quality, "area_under_roc") == [(0.0,)]
@@ -67,13 +71,15 @@ def test_odds_ratios_equal_those_of_newtons_method(result, extracts, name, extra
         return
     values = [(feature, value) for feature in arrests.ODDS_FEATURES for value in sorted(set(searches[feature]))]
     design = np.column_stack([*(searches[feature] == value for feature, value in values), np.ones(len(searches))])
-    weights, ridge = np.zeros(len(values) + 1), np.diag([0.001] * len(values) + [0.0])
+    weights = np.zeros(len(values) + 1)
+    ridge = np.diag([0.001] * len(values) + [0.0])
     for _ in range(20):
         chance = 1 / (1 + np.exp(-design @ weights))
         slope = design.T @ (chance - searches.arrested.to_numpy()) / len(design) + ridge @ weights
         weights -= np.linalg.solve((design.T * chance * (1 - chance)) @ design / len(design) + ridge, slope)
 
-    counts, ratios = design.sum(axis=0), [pytest.approx(ratio, rel=1e-6) for ratio in np.exp(weights)]
+    counts = design.sum(axis=0)
+    ratios = [pytest.approx(ratio, rel=1e-6) for ratio in np.exp(weights)]
     assert sorted(map(tuple, result.rows)) == [(*value, *rest) for value, *rest in zip(values, counts, ratios)]
 
 
@@ -101,7 +107,8 @@ def test_the_forecast_follows_the_season_and_never_sees_its_own_months(spark):
 def test_streets_lie_nearest_to_the_mean_of_their_own_type(result, extracts, name, extract):
     named = f"""SELECT street_name, category FROM ({sql_spec("silver_crimes")})
         WHERE street_name <> 'Unnamed street' QUALIFY count(*) OVER (PARTITION BY street_name) >= 20"""
-    crimes, streets = run_sql(extracts[extract], named).to_pandas(), result.to_pandas().set_index("street_name")
+    crimes = run_sql(extracts[extract], named).to_pandas()
+    streets = result.to_pandas().set_index("street_name")
     assert streets.crimes.to_dict() == crimes.street_name.value_counts().to_dict()
     if streets.empty:
         return
@@ -123,11 +130,14 @@ def test_street_types_do_not_depend_on_how_the_crimes_are_split(spark):
 def test_patrol_centres_are_the_means_of_their_nearest_crimes(result, extracts, name, extract):
     located = f"({sql_spec('located_crimes')}) JOIN ({sql_spec('folder_cities')}) USING (file_name)"
     crimes = run_sql(extracts[extract], f"SELECT city, latitude, longitude FROM {located}").to_pandas()
-    placed, point, scale = result.to_pandas(), ["latitude", "longitude"], np.array([1, 0.6])
+    placed = result.to_pandas()
+    point = ["latitude", "longitude"]
+    scale = np.array([1, 0.6])
     assert set(placed.city) == set(crimes.city)
     for city, own in crimes.groupby("city"):
         centres = placed[placed.city == city].sort_values(point)
-        points, positions = own[point].to_numpy() * scale, centres[point].to_numpy() * scale
+        points = own[point].to_numpy() * scale
+        positions = centres[point].to_numpy() * scale
         distances = ((points[:, None] - positions) ** 2).sum(axis=2)
         nearest = distances.argmin(axis=1)
 

@@ -35,7 +35,9 @@ def scattered(draw: random.Random, count: int) -> list[tuple[float, float]]:
 
 
 def test_components_follow_long_chains_and_large_stars(spark, draw):
-    ordered, shuffled, star = list(range(300)), draw.sample(range(1000, 1060), 60), list(range(2000, 2500))
+    ordered = list(range(300))
+    shuffled = draw.sample(range(1000, 1060), 60)
+    star = list(range(2000, 2500))
     links = [*zip(ordered, ordered[1:]), *zip(shuffled, shuffled[1:]), *((2250, leaf) for leaf in star)]
     expected = sorted((node, min(group)) for group in (ordered, shuffled, star) for node in group)
     with_repeats_and_a_loop = rows_as(spark, "a long, b long", [*links, *links[:9], (9000, 9000)])
@@ -75,7 +77,8 @@ def test_kmeans_centres_are_the_means_of_their_points(spark, draw, max_unsummari
     *centres, first, second = rows_of(kmeans_per_group(frame, 3, 1e-4, max_unsummarised))
 
     assert (first, second) == (("pair", 1, 1.0, 1.0, 2), ("pair", 2, 2.0, 1.0, 5))
-    places, weights = np.array(blobs)[:, :2], np.array(blobs)[:, 2]
+    places = np.array(blobs)[:, :2]
+    weights = np.array(blobs)[:, 2]
     nearest = np.linalg.norm(places[:, None] - [centre[2:4] for centre in centres], axis=2).argmin(axis=1)
     assert np.bincount(nearest).tolist() == [80, 80, 80]
     for index, (_, _, x, y, weight) in enumerate(centres):

@@ -82,7 +82,8 @@ def test_a_folder_that_a_later_delivery_adds_to_is_loaded_whole(spark, lake):
 
 
 def test_answers_logged_just_before_a_stop_still_reach_the_trend(spark, lake):
-    cities, first = frame(spark, "cities", [city("Aby"), city("Bec")]), response(1, [{"id": 1, **CRIME}])
+    cities = frame(spark, "cities", [city("Aby"), city("Bec")])
+    first = response(1, [{"id": 1, **CRIME}])
     with stop_after_calling(Lake, "log_fetches"):
         runs.responses_to_trend(lake, frame(spark, "api_responses", [first]), cities)
     trend = runs.responses_to_trend(lake, frame(spark, "api_responses", [first]), cities)

@@ -25,6 +25,7 @@ TINY_LIMITS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "32",
 }
 
@@ -72,7 +73,8 @@ def test_unwanted_raw_folders_are_not_read(spark, lake, capsys, max_inlined, pru
 
 def test_pairs_are_counted_without_being_formed(spark):
     one_street = spark.range(300_000).selectExpr("'Quay' AS street_name", "2023 AS year", "5 AS month_num")
-    crimes, searches = one_street.withColumn("category", F.lit("a")), one_street.withColumn("outcome", F.lit("b"))
+    crimes = one_street.withColumn("category", F.lit("a"))
+    searches = one_street.withColumn("outcome", F.lit("b"))
     assert rows_of(count_pairs(crimes, searches, ["category", "outcome"])) == [("a", "b", 300_000**2)]
 
 
@@ -92,7 +94,8 @@ def test_a_hot_key_is_looked_up_by_several_tasks(spark, configure):
 
 def test_a_hot_month_is_written_by_several_tasks(spark, lake, configure):
     configure(TINY_LIMITS)
-    table, rows = MonthlyTable(lake.root / "skewed"), spark.range(0, 90_000, numPartitions=8)
+    table = MonthlyTable(lake.root / "skewed")
+    rows = spark.range(0, 90_000, numPartitions=8)
     table.replace(rows.selectExpr("2023 AS year", "int(greatest(id % 15 - 4, 1)) AS month_num", "xxhash64(id) AS load"))
     assert largest_share(table.read().withColumn("file", F.input_file_name()), "file") < 0.15
 

@@ -21,7 +21,8 @@ def merge(spark, lake):
 
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.table)
 def test_catching_up_load_by_load_equals_one_rebuild(spark, lake, extracts, dataset):
-    bronze, rules = Extract(spark, str(extracts["odd"])).bronze(dataset), store.RULES[dataset]
+    bronze = Extract(spark, str(extracts["odd"])).bronze(dataset)
+    rules = store.RULES[dataset]
     for half in (0, 1):
         lake.bronze(dataset).append(bronze.where(F.pmod(F.hash("*"), 2) == half))
         table = store.catch_up(lake, dataset)
@@ -33,7 +34,8 @@ def test_catching_up_load_by_load_equals_one_rebuild(spark, lake, extracts, data
 @pytest.mark.parametrize("dataset", [CRIMES, SEARCHES], ids=lambda dataset: dataset.table)
 def test_copying_the_rows_that_a_small_batch_leaves_alone_loses_none(spark, lake, extracts, monkeypatch, dataset):
     monkeypatch.setattr(store, "MIN_COPIED_ROWS", 0)
-    bronze, rules = Extract(spark, str(extracts["odd"])).bronze(dataset), store.RULES[dataset]
+    bronze = Extract(spark, str(extracts["odd"])).bronze(dataset)
+    rules = store.RULES[dataset]
     comes_later = F.pmod(F.hash("*"), 20) == 0
     store.merge(lake, dataset, bronze.where(~comes_later))
     table = store.merge(lake, dataset, bronze.where(comes_later))

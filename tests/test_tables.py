@@ -13,7 +13,8 @@ from tests.samples import rows_as
 from tests.stops import stop_before_publishing
 
 COUNTS = "year int, month_num int, n int"
-JANUARY, FEBRUARY = "year=2024/month_num=1", "year=2024/month_num=2"
+JANUARY = "year=2024/month_num=1"
+FEBRUARY = "year=2024/month_num=2"
 
 
 @pytest.fixture
@@ -63,7 +64,8 @@ def test_replacing_a_monthly_table_leaves_no_stale_month_or_column(spark, monthl
 
 
 def test_replacing_months_leaves_the_files_of_the_others(spark, monthly):
-    before, files = monthly.month_locations(), set(monthly.read().inputFiles())
+    before = monthly.month_locations()
+    files = set(monthly.read().inputFiles())
     monthly.replace_months(monthly.current(), [JANUARY, FEBRUARY], rows_as(spark, COUNTS, [(2024, 1, 9)]), {})
 
     assert rows_of(monthly.read()) == [(None, None, 4), (2024, 1, 9), (2024, 3, 3)]
@@ -79,7 +81,8 @@ def test_rows_outside_the_replaced_months_are_refused(spark, monthly):
 
 
 def test_the_slower_of_two_writers_is_refused(monthly):
-    seen_by_both, nothing = monthly.current(), monthly.read().limit(0)
+    seen_by_both = monthly.current()
+    nothing = monthly.read().limit(0)
     monthly.replace_months(seen_by_both, [JANUARY], nothing, {})
     with pytest.raises(FileExistsError):
         monthly.replace_months(seen_by_both, [FEBRUARY], nothing, {})
@@ -94,7 +97,8 @@ def test_a_registered_monthly_table_shows_the_current_months(spark, lake, monthl
 
 @pytest.mark.parametrize("merge_schema, kept", [(True, {"old": None}), (False, {})])
 def test_a_new_layout_is_merged_with_the_old_or_replaces_it(spark, lake, merge_schema, kept):
-    table, expected = lake.table("gold", "layouts"), {**kept, "n": 2, "new": 3}
+    table = lake.table("gold", "layouts")
+    expected = {**kept, "n": 2, "new": 3}
     table.replace(spark.sql("SELECT 'a' AS old, 1 AS n"))
     lake.database.register("layouts", table)
     table.replace(spark.sql("SELECT 2 AS n, 3 AS new"), merge_schema=merge_schema)
@@ -111,7 +115,8 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, lake, monthly):
 
 def test_every_text_comes_back_from_csv(spark, lake):
     names = [None, "", " ", " padded ", "NULL", '""', 'a,"b"', "back\\", '\\"', "two\nlines", "cr\r\nlf\r", "#é\t"]
-    rows, export = rows_as(spark, "name string, n int", [(name, None) for name in names]), CsvTable(lake.root / "csv")
+    rows = rows_as(spark, "name string, n int", [(name, None) for name in names])
+    export = CsvTable(lake.root / "csv")
     export.replace(spark.range(5))
     export.replace(rows.coalesce(1))
 
@@ -126,7 +131,8 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
 
 
 def test_the_settings_of_the_sessions_owner_are_respected(spark):
-    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    chosen = "spark.sql.shuffle.partitions"
+    unset = "spark.sql.files.maxRecordsPerFile"
     with unless_configured(spark, {chosen: "999", unset: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
     assert spark.conf.get(unset, None) is None

@@ -202,7 +202,7 @@ class Table:
 
     def _publish(self, snapshot: Snapshot) -> None:
         draft = self.path / "snapshots" / f"_draft-{uuid.uuid4().hex}"
-        draft.write_text(json.dumps(asdict(snapshot)))
+        draft.write_bytes(json.dumps(asdict(snapshot)).encode())
         draft.rename(self.path / "snapshots" / _snapshot_name(snapshot.version))
         log.info("Published version %d of %s", snapshot.version, self.path)
 

@@ -220,7 +220,8 @@ def _differences(sets: Sequence[np.ndarray]) -> np.ndarray:
     lengths = [len(values) for values in sets]
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
-    again = np.concatenate([[False], values[order[1:]] == values[order[:-1]], [False]])
+    again = np.zeros(len(values) + 1, bool)
+    again[1:-1] = np.diff(values[order]) == 0
     shared = again[:-1] | again[1:]
     rows = np.repeat(np.arange(len(sets)), lengths)[order[shared]]
     columns = np.cumsum(~again[:-1][shared]) - 1

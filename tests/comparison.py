@@ -9,8 +9,6 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from beatledger.sources.extract import SCHEMAS
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -40,8 +38,8 @@ class Result:
 def run_sql(folder: Path, statement: str) -> Result:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+        for table in folder.glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         answer = connection.sql(statement)
         return Result(list(zip(answer.columns, [SPARK_TYPES[str(kind)] for kind in answer.types])), answer.fetchall())
 

@@ -12,6 +12,17 @@ from tests.comparison import Result
 from tests.samples import OddRecords, write_extract
 
 
+class _Extracts(dict):
+    """Looks for the ``sample`` only when it is asked for, so that tests on generated data run without it."""
+
+    def __missing__(self, name: str) -> Path:
+        if name != "sample":
+            raise KeyError(name)
+        if "TEST_DATA_DIR" not in os.environ:
+            raise LookupError("set TEST_DATA_DIR to the folder that holds sf0.01")
+        return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -56,11 +67,10 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def extracts(tmp_path_factory) -> dict[str, Path]:
     """The folders of a realistic extract, of one full of awkward records, and of one without any."""
-    return {
-        "sample": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01",
-        "odd": write_extract(tmp_path_factory.mktemp("odd"), **OddRecords(seed=1).tables()),
-        "empty": write_extract(tmp_path_factory.mktemp("empty")),
-    }
+    return _Extracts(
+        odd=write_extract(tmp_path_factory.mktemp("odd"), **OddRecords(seed=1).tables()),
+        empty=write_extract(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="module")

@@ -2,7 +2,7 @@
 
 Each group gets a good start from a summary of bounded size, solved in one task. Lloyd's iteration
 then runs over all points, as joins and aggregations, until every centre is the mean of its points. A
-group that has converged takes no further part; a small one has from the start, as it is its own summary.
+group that has converged takes no further part. The steps are the same for a group of any size.
 
 Nothing is random and all sums are exact, so the result doesn't depend on how the rows are split.
 """
@@ -21,8 +21,6 @@ from beatledger.operators.joins import look_up
 from beatledger.operators.stacking import stack
 from beatledger.sources.scratch import materialise, materialise_observing
 
-MAX_UNSUMMARISED_POINTS = 5_000
-
 # A summary's cells widen with the distance from a point of the group, so that outliers don't coarsen
 # the middle. Points within a million times the finest width fill fewer than 400 cells along each axis.
 _CELLS_PER_E_FOLD = 16
@@ -30,9 +28,7 @@ _FINEST_CELL_TOLERANCES = 10
 _UNITS_PER_TOLERANCE = 10_000
 
 
-def kmeans_per_group(
-    points: DataFrame, k: int, tolerance: float, max_unsummarised: int = MAX_UNSUMMARISED_POINTS
-) -> DataFrame:
+def kmeans_per_group(points: DataFrame, k: int, tolerance: float) -> DataFrame:
     """Place ``k`` centres in each ``group`` of distinct points ``x``, ``y`` with whole ``weight``.
 
     Returns ``group``, ``centre`` (from 1, by x and then y), ``x``, ``y`` and ``weight``: that of the
@@ -40,7 +36,7 @@ def kmeans_per_group(
     A group with fewer than ``k`` points has a centre on each.
     """
     points = materialise(points)
-    unsettled = _starting_centres(points, k, tolerance, max_unsummarised)
+    unsettled = _starting_centres(points, k, tolerance)
     settled = []
     remaining = True
     while remaining:
@@ -77,15 +73,14 @@ def _lloyd_step(points: DataFrame, groups: DataFrame, tolerance: float) -> DataF
     )
 
 
-def _starting_centres(points: DataFrame, k: int, tolerance: float, max_unsummarised: int) -> DataFrame:
+def _starting_centres(points: DataFrame, k: int, tolerance: float) -> DataFrame:
     groups = points.groupBy("group").agg(
         F.count("*").alias("points"), F.min(F.struct(F.xxhash64("x", "y"), "x", "y")).alias("anchor")
     )
     scale = tolerance * _FINEST_CELL_TOLERANCES * _CELLS_PER_E_FOLD
 
     def cell(axis: str) -> Column:
-        coarse = F.rint(F.asinh((F.col(axis) - F.col(f"anchor.{axis}")) / scale) * _CELLS_PER_E_FOLD)
-        return F.when(F.col("points") > max_unsummarised, coarse).otherwise(F.col(axis))
+        return F.rint(F.asinh((F.col(axis) - F.col(f"anchor.{axis}")) / scale) * _CELLS_PER_E_FOLD)
 
     summary = (
         look_up(points, groups, ["group"])
@@ -121,12 +116,12 @@ def _summary_solver() -> Callable[[pa.Table], pa.Table]:
             best = trial_costs.sum(axis=1).argmin()
             centres, costs = np.append(centres, trials[best]), trial_costs[best]
 
-        for _ in range(300):
-            members = (np.abs(places - centres[:, None]).argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
+        # Each step lowers the cost until the centres are settled, so the loop needs no limit.
+        cost = np.inf
+        while (lowered := (gaps := np.abs(places - centres[:, None])).min(axis=0) ** 2 @ weights) < cost:
+            members = (gaps.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
             members = members[members.any(axis=1)]
-            previous, centres = centres, (members * places).sum(axis=1) / members.sum(axis=1)
-            if np.array_equal(previous, centres):
-                break
+            cost, centres = lowered, (members * places).sum(axis=1) / members.sum(axis=1)
         found = pa.array([[{"x": centre.real, "y": centre.imag} for centre in centres]])
         return summary.select(["group", "wanted"]).slice(0, 1).append_column("centres", found)
 

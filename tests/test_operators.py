@@ -69,18 +69,18 @@ def test_the_nearest_target_is_found_however_far(spark, draw):
     assert sorted(found.collect()) == expected
 
 
-@pytest.mark.parametrize("max_unsummarised", [10, 10_000])
-def test_kmeans_centres_are_the_means_of_their_points(spark, draw, max_unsummarised):
-    blobs = [(draw.gauss(x, 0.2), draw.gauss(y, 0.2), draw.randint(1, 9)) for x, y in [(0, 0), (3, 0), (0, 4)] * 80]
+@pytest.mark.parametrize("size", [80, 4_000])
+def test_kmeans_centres_are_the_means_of_their_points(spark, draw, size):
+    blobs = [(draw.gauss(x, 0.2), draw.gauss(y, 0.2), draw.randint(1, 9)) for x, y in [(0, 0), (3, 0), (0, 4)] * size]
     points = [("blobs", *point) for point in blobs] + [("pair", 1.0, 1.0, 2), ("pair", 2.0, 1.0, 5)]
     frame = rows_as(spark, "group string, x double, y double, weight long", points)
-    *centres, first, second = rows_of(kmeans_per_group(frame, 3, 1e-4, max_unsummarised))
+    *centres, first, second = rows_of(kmeans_per_group(frame, 3, 1e-4))
 
     assert (first, second) == (("pair", 1, 1.0, 1.0, 2), ("pair", 2, 2.0, 1.0, 5))
     places = np.array(blobs)[:, :2]
     weights = np.array(blobs)[:, 2]
     nearest = np.linalg.norm(places[:, None] - [centre[2:4] for centre in centres], axis=2).argmin(axis=1)
-    assert np.bincount(nearest).tolist() == [80, 80, 80]
+    assert np.bincount(nearest).tolist() == [size] * 3
     for index, (_, _, x, y, weight) in enumerate(centres):
         own = nearest == index
         assert weight == weights[own].sum()

@@ -30,15 +30,6 @@ def map_cell(degrees: Column, cells_per_degree: Column | int) -> Column:
     return (F.signum(degrees) * (below + upwards)).cast("int")
 
 
-def map_block(diagonal_m: float) -> Column:
-    """The block of a row's point, in a grid of near-squares within which no two points are farther apart."""
-    side = math.degrees(max(diagonal_m, 1e-6) / EARTH_RADIUS_M) / math.sqrt(2)
-    band = F.floor(F.col("latitude") / side)
-    widest_latitude = F.least(F.abs(band), F.abs(band + 1)) * side
-    column = F.floor(F.col("longitude") * F.cos(F.radians(widest_latitude)) / side)
-    return F.struct(band.alias("band"), column.alias("column"))
-
-
 def cartesian(latitude: Column, longitude: Column) -> list[Column]:
     """Metres from the centre of the Earth along three axes. This space has no poles and no date line."""
     north = F.radians(latitude)

@@ -3,28 +3,27 @@
 The service publishes no link between the two, and dates a crime only to its month. The match tables
 therefore count pairs, of which one search can have thousands. Here a search gets at most one crime and a
 crime at most one search. The crime must be of the same month, of a kind that the object of the search
-points to, and within walking distance. There are two steps, however crowded a place is:
+points to, and within walking distance.
 
-1. Each search goes to the nearest map point with such crimes, which are dealt out to the nearest searches.
-2. Searches that came away empty are paired with the crimes that are left in their own block of the map.
+In each pass, every search without a crime goes to the nearest map point that still has fitting ones, and those
+are dealt out to the nearest searches. Passes follow until no such search has a free crime in reach. No pairs
+are formed, however crowded a point is.
 
 A link is a plausible guess, not a record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.geo import POINT, distance_m, is_located, map_block
+from beatledger.functions.geo import POINT, distance_m, is_located
 from beatledger.functions.periods import PERIOD
-from beatledger.functions.text import recode
+from beatledger.operators.counting import count_by
 from beatledger.operators.joins import look_up
 from beatledger.operators.pairing import pair_off
 from beatledger.operators.proximity import nearest_within
+from beatledger.operators.stacking import stack
 from beatledger.silver.cleaning import NOT_RECORDED, NOT_SPECIFIED, dated, located
 from beatledger.silver.current import SEARCH_KEY
 from beatledger.sources.scratch import materialise
@@ -34,25 +33,8 @@ SEARCH_COLUMNS = (*SEARCH_KEY, *PERIOD, *POINT, "outcome", "outcome_linked_to_ob
 # Both records are moved to a nearby map point to protect the people involved, not always the same one.
 LINK_RADIUS_M = 400.0
 
-
-@dataclass(frozen=True)
-class Offence:
-    """A kind of offence: what officers search for when they suspect it, and how it is recorded."""
-
-    objects: Sequence[str]
-    categories: Sequence[str]
-
-
-OFFENCES = {
-    "drugs": Offence(["Controlled drugs"], ["banned-substances"]),
-    "weapons": Offence(["Bladed items", "Guns"], ["arms-carrying"]),
-    "theft": Offence(["Stolen property"], ["store-theft", "petty-theft", "pocket-picking", "cycle-taking", "hold-up"]),
-    "break-in": Offence(["Tools for break-ins"], ["house-breaking", "motor-theft"]),
-    "damage": Offence(["Spray paint"], ["property-damage"]),
-    "disorder": Offence(["Flares"], ["disorder", "street-nuisance"]),
-}
-
-_MUST_AGREE = (*PERIOD, "offence")
+_SEARCH_PLACE = (*PERIOD, "sought", *POINT)
+_CRIME_PLACE = (*PERIOD, "recorded", *POINT)
 _NO_ACTION = "A no further action disposal"
 _NO_OUTCOME = ("", NOT_RECORDED, NOT_SPECIFIED)
 
@@ -64,27 +46,33 @@ def is_successful() -> Column:
     return F.when(unknown, F.col("outcome_linked_to_object_of_search")).otherwise(outcome != _NO_ACTION.lower())
 
 
+def agreed_targets(search_targets: DataFrame) -> DataFrame:
+    """What is ``sought`` and how it is ``recorded``, for the pairs that half of the forces listing the object give."""
+    pairs = search_targets.select("force_id", _plain("object_of_search"), _plain("category"))
+    pairs = pairs.toDF("force_id", "sought", "recorded").where("sought != '' AND recorded != ''").distinct()
+    listing = pairs.groupBy("sought").agg(F.count_distinct("force_id").alias("listing"))
+    votes = count_by(pairs, ["sought", "recorded"], "agreeing").join(listing, "sought")
+    return votes.where("2 * agreeing >= listing").select("sought", "recorded")
+
+
 def link_searches(
-    searches: DataFrame,
-    crimes: DataFrame,
-    offences: Mapping[str, Offence] = OFFENCES,
-    radius_m: float = LINK_RADIUS_M,
+    searches: DataFrame, crimes: DataFrame, search_targets: DataFrame, radius_m: float = LINK_RADIUS_M
 ) -> DataFrame:
     """One row per successful search, with its crime, if any, and a ``status``: how it was linked, or why not."""
-    sought = {text.lower(): name for name, offence in offences.items() for text in offence.objects}
-    recorded = {text.lower(): name for name, offence in offences.items() for text in offence.categories}
+    targets = materialise(agreed_targets(search_targets))
+    objects = targets.select("sought").distinct()
     successful = materialise(
         searches.where(is_successful())
-        .withColumn("offence", recode(_plain("object_of_search"), sought))
-        .select(F.struct(*SEARCH_KEY).alias("claimant"), "outcome", *_MUST_AGREE, *POINT)
-    )
-    candidates = crimes.withColumn("offence", recode(_plain("category"), recorded)).select(
-        F.struct("id", "persistent_id", "category", *POINT).alias("item"), *_MUST_AGREE, *POINT
+        .join(objects, _plain("object_of_search").eqNullSafe(F.col("sought")), "left")
+        .select(F.struct(*SEARCH_KEY).alias("claimant"), "outcome", *_SEARCH_PLACE)
     )
-    links = _assign(_linkable(successful), materialise(_linkable(candidates)), radius_m)
+    candidates = crimes.withColumn("recorded", _plain("category")).join(targets, "recorded", "left_semi")
+    item = F.struct("id", "persistent_id", "category", *POINT).alias("item")
+    free = materialise(dated(located(candidates)).select(item, *_CRIME_PLACE))
+    links = _assign(dated(located(successful)).dropna(subset="sought"), free, targets, radius_m)
     status = (
         F.when(F.col("status").isNotNull(), F.col("status"))
-        .when(F.col("offence").isNull(), "unknown_object")
+        .when(F.col("sought").isNull(), "unknown_object")
         .when(is_located() & F.col("year").isNotNull(), "no_crime_in_reach")
         .otherwise("no_place_or_date")
     )
@@ -107,27 +95,37 @@ def effectiveness(searches: DataFrame, links: DataFrame) -> DataFrame:
     return both.withColumn("linked_share", F.col("linked") / F.col("searches"))
 
 
-def _assign(searches: DataFrame, crimes: DataFrame, radius_m: float) -> DataFrame:
-    """The ``item`` and ``status`` of each ``claimant`` that has any fitting crime within the radius."""
-    place = [*_MUST_AGREE, *POINT]
-    crime_points = crimes.select(*place).distinct().withColumn("label", F.struct(*POINT))
-    nearest = nearest_within(searches.select(*place).distinct(), crime_points, radius_m, _MUST_AGREE)
-    in_block = {"block": map_block(radius_m)}
-    queued = look_up(searches.withColumns(in_block), nearest, place).select(
-        "claimant", *_MUST_AGREE, "block", "label.*", F.ceil("distance_m").alias("metres")
-    )
-    first = materialise(pair_off(materialise(queued), crimes, place, priority="metres"))
+def _assign(waiting: DataFrame, free: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
+    """The ``item`` and ``status`` of each ``claimant`` that has any fitting crime within the radius.
 
+    A search that comes away empty has seen its point emptied, so the passes are at most as many as the points
+    within reach of one search, and each works only on the searches that are left.
+    """
     served = F.col("item").isNotNull()
-    left_over = crimes.join(first.where(served), "item", "left_anti").withColumns(in_block).drop(*POINT)
-    second = pair_off(first.where(~served).drop("item"), left_over, [*_MUST_AGREE, "block"], priority="metres")
-    links = first.where(served).withColumn("status", F.lit("nearest_point"))
-    others = second.withColumn("status", F.when(served, "same_block").otherwise("crimes_taken"))
-    return links.unionByName(others).select("claimant", "item", "status")
-
-
-def _linkable(rows: DataFrame) -> DataFrame:
-    return dated(located(rows)).dropna(subset="offence")
+    passes = [_deal_nearest(waiting, free, targets, radius_m)]
+    while not (losers := passes[-1].where(~served)).isEmpty():
+        waiting = losers.select("claimant", "origin.*")
+        wanted = waiting.join(targets, "sought").select(*PERIOD, "recorded").distinct()
+        free = look_up(free, wanted, wanted.columns, "left_semi")
+        free = materialise(free.join(passes[-1].where(served), "item", "left_anti"))
+        passes.append(_deal_nearest(waiting, free, targets, radius_m))
+
+    later = stack(passes).where(served).select("claimant", F.col("item").alias("found"))
+    status = F.when(served, "nearest_point").when(F.isnotnull("found"), "farther_point").otherwise("crimes_taken")
+    first = passes[0].select("claimant", "item").join(later, "claimant", "left")
+    return first.select("claimant", F.col("found").alias("item"), status.alias("status"))
+
+
+def _deal_nearest(waiting: DataFrame, free: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
+    """The searches that have a free crime in reach, with their ``origin`` and the ``item`` that they got, if any."""
+    stocks = free.select(*_CRIME_PLACE).distinct().join(targets, "recorded")
+    points = stocks.groupBy(*_SEARCH_PLACE).agg(F.min(F.struct(*POINT, "recorded")).alias("label"))
+    nearest = nearest_within(waiting.select(*_SEARCH_PLACE).distinct(), points, radius_m, [*PERIOD, "sought"])
+    queued = look_up(waiting, nearest, _SEARCH_PLACE).select(
+        "claimant", F.struct(*_SEARCH_PLACE).alias("origin"), *PERIOD, "label.*", F.ceil("distance_m").alias("metres")
+    )
+    dealt = pair_off(materialise(queued), free, _CRIME_PLACE, priority="metres")
+    return materialise(dealt.select("claimant", "origin", "item"))
 
 
 def _plain(column: str) -> Column:

@@ -44,9 +44,10 @@ def street_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return street_types(crimes_of(spark, data_dir))
 
 
-def search_crime_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_crime_linkage(spark: SparkSession, data_dir: str, radius_m: float = linkage.LINK_RADIUS_M) -> DataFrame:
     """Link each successful search to the one recorded crime that it most likely uncovered."""
-    return linkage.link_searches(searches_of(spark, data_dir, *linkage.SEARCH_COLUMNS), crimes_of(spark, data_dir))
+    searches, crimes = searches_of(spark, data_dir, *linkage.SEARCH_COLUMNS), crimes_of(spark, data_dir)
+    return linkage.link_searches(searches, crimes, tables_in(spark, data_dir).search_targets(), radius_m)
 
 
 def linked_search_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ SCHEMAS = {
     "fetch_log": record(**_REQUEST_FIELDS, file_name=TEXT, timestamp_fetched=_TIME),
     "fetch_requests": record(request_id=NUMBER, **_REQUEST_FIELDS, requested_at=_TIME),
     "cities": record(city=TEXT, latitude=TEXT, longitude=TEXT, force_id=TEXT),
+    "search_targets": record(force_id=TEXT, object_of_search=TEXT, category=TEXT),
 }
 
 
@@ -41,6 +42,10 @@ class Extract:
         """The places that can be asked for, each with its centre and its force."""
         return self._read("cities")
 
+    def search_targets(self) -> DataFrame:
+        """The crime categories that each object of search points to, as each force lists them."""
+        return self._read("search_targets")
+
     def fetch_requests(self) -> DataFrame:
         """What users asked to have fetched."""
         return self._read("fetch_requests")

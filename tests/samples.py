@@ -50,6 +50,11 @@ def city(name: str, latitude="52.0", longitude="0.1", force_id="north") -> dict:
     return {"city": name, "latitude": latitude, "longitude": longitude, "force_id": force_id}
 
 
+def targets(*pairs: tuple[str | None, str | None], force_id="north") -> list[dict]:
+    """The objects of search and crime categories that a force lists."""
+    return [{"force_id": force_id, "object_of_search": sought, "category": category} for sought, category in pairs]
+
+
 def folder(file_name: str, lines: list, data_type: str = "Crimes") -> list[dict]:
     """The landed lines of a folder. A dict becomes a stamped JSON object, and a text stays as it is."""
     texts = [json.dumps({"ingestion_time": STAMP, **line}) if isinstance(line, dict) else line for line in lines]
@@ -230,6 +235,7 @@ class OddRecords:
                 city("Éze", "60.1", "-179.5", "west"),
                 city("Nowhere", "0", "0"),
             ],
+            "search_targets": targets(*[(sought, "Disorder ") for sought in ("flares", "Controlled drugs", None, "")]),
         }
 
     @staticmethod

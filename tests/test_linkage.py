@@ -1,18 +1,27 @@
 """Links from searches to the crimes that they uncovered."""
 
+import random
 from collections import Counter
 
 import pytest
 
-from beatledger.models import linkage
+from beatledger.models import linkage, queries
 from beatledger.silver.cleaning import clean_crimes, clean_searches
 from beatledger.silver.current import SEARCH_KEY
 from beatledger.sql_specs import sql_spec
-from tests.comparison import metres_between, rows_of, run_sql
-from tests.samples import at, crime, frame, on_every_extract, search
+from tests.comparison import assert_same_rows, metres_between, rows_of, run_sql
+from tests.samples import at, crime, frame, on_every_extract, search, targets
 
+FITTING = [("Flares", "disorder"), ("Guns", "arms-carrying"), ("Spray paint", "property-damage")]
+FITTING += [("Flares", "hold-up"), ("Guns", "hold-up")]
 
-def test_planted_links_are_found_and_decoys_are_not(spark):
+
+@pytest.fixture
+def listed(spark):
+    return frame(spark, "search_targets", targets(*FITTING))
+
+
+def test_planted_links_are_found_and_decoys_are_not(spark, listed):
     def at_minute(minute: int, **fields) -> dict:
         return search(f"2023-05-04T10:{minute:02d}:00Z", **fields)
 
@@ -35,11 +44,11 @@ def test_planted_links_are_found_and_decoys_are_not(spark):
         crime(6, category="property-damage", location=at(latitude="52.01")),
     ]
     cleaned = clean_searches(frame(spark, "stop_searches", searches))
-    links = linkage.link_searches(cleaned, clean_crimes(frame(spark, "crimes", crimes)))
+    links = linkage.link_searches(cleaned, clean_crimes(frame(spark, "crimes", crimes)), listed)
 
     assert [row[1:] for row in rows_of(links, "datetime", "status", "crime_id")] == [
         ("nearest_point", 1),
-        ("same_block", 2),
+        ("farther_point", 2),
         ("crimes_taken", None),
         ("nearest_point", 3),
         ("no_crime_in_reach", None),
@@ -49,6 +58,50 @@ def test_planted_links_are_found_and_decoys_are_not(spark):
     assert ("Flares", 5, 4, 2, 0.4) in rows_of(linkage.effectiveness(cleaned, links))
 
 
+def test_no_free_crime_is_passed_over_or_left_within_reach(spark, listed):
+    draw = random.Random(4)
+    points = [(f"{52 + draw.uniform(0, 0.008):.6f}", f"{draw.uniform(-0.006, 0.006):.6f}") for _ in range(25)]
+    points += points[:1] * 4
+    times = [f"2023-05-04T10:{minute:02d}Z" for minute in range(45)]
+    searched = {time: (draw.choice(["Flares", "Guns"]), draw.choice(points)) for time in times}
+    recorded = {number: (draw.choice(FITTING)[1], draw.choice(points)) for number in range(55)}
+    searches = [search(time, object_of_search=kind, location=at("", *spot)) for time, (kind, spot) in searched.items()]
+    crimes = [crime(number, category=kind, location=at("", *point)) for number, (kind, point) in recorded.items()]
+    cleaned = clean_searches(frame(spark, "stop_searches", searches)), clean_crimes(frame(spark, "crimes", crimes))
+    links = linkage.link_searches(*cleaned, listed).collect()
+
+    taken = Counter(row.crime_id for row in links if row.crime_id is not None)
+    assert set(taken.values()) == {1}
+    assert {row.status for row in links} >= {"nearest_point", "farther_point", "crimes_taken"}
+    for row in links:
+        sought, origin = searched[row.datetime]
+        fitting = {number: point for number, (kind, point) in recorded.items() if (sought, kind) in FITTING}
+        metres = {number: metres_between(map(float, origin), map(float, point)) for number, point in fitting.items()}
+        limit = linkage.LINK_RADIUS_M if row.crime_id is None else metres[row.crime_id]
+        assert all(metres[number] >= limit for number in metres.keys() - taken.keys())
+        assert (row.status == "no_crime_in_reach") == (min(metres.values()) > linkage.LINK_RADIUS_M)
+
+
+def test_a_pair_counts_if_half_the_forces_that_list_its_object_give_it(spark):
+    usual = [("Guns", "arms-carrying"), (" guns", "Arms-Carrying"), ("Guns", None), (None, "sundry")]
+    rows = [*targets(*usual), *targets(*usual, force_id="south")]
+    rows += targets(*[("Guns", "sundry")] * 3, ("Nets", "poaching"), force_id="west")
+    agreed = linkage.agreed_targets(frame(spark, "search_targets", rows))
+    assert rows_of(agreed) == [("guns", "arms-carrying"), ("nets", "poaching")]
+
+
+@on_every_extract("linked_search_effectiveness")
+def test_effectiveness_counts_the_searches_successes_and_links_of_each_object(spark, result, extracts, name, extract):
+    counted = f"""SELECT object_of_search, count(*), count(*) FILTER (
+            if(lower(trim(outcome, ' ')) IN ('', 'not recorded', 'not specified'), outcome_linked_to_object_of_search,
+                lower(trim(outcome, ' ')) <> 'a no further action disposal')
+        ) FROM ({sql_spec("silver_searches")}) GROUP BY ALL"""
+    links = queries.search_crime_linkage(spark, str(extracts[extract])).where("crime_id IS NOT NULL")
+    linked = Counter(row.object_of_search for row in links.collect())
+    rows = run_sql(extracts[extract], counted).rows
+    assert_same_rows(result.rows, [(*row, linked[row[0]], linked[row[0]] / row[1]) for row in rows])
+
+
 @on_every_extract("search_crime_linkage")
 def test_links_are_one_to_one_near_and_of_the_same_month(result, extracts, name, extract):
     def places(key: tuple[str, ...], table: str) -> dict[tuple, tuple]:

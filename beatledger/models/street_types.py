@@ -3,35 +3,40 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.datasets import record
+from beatledger.models.fitting import require_convergence, vocabulary
 from beatledger.operators.counting import count_by
 from beatledger.session import map_concurrently
 from beatledger.silver.cleaning import on_named_street
 from beatledger.sources.scratch import cached, materialise
 
 RESTARTS = 4
+MAX_ITERATIONS = 1_000
 
-_STREETS_PER_TASK = 20_000
 
+def street_types(crimes: DataFrame, types: int = 4, min_crimes: int = 20, partitions: int = 16) -> DataFrame:
+    """Give each named street with enough crimes a ``cluster`` from 1, by k-means on its category shares.
 
-def street_types(crimes: DataFrame, types: int = 4, min_crimes: int = 20) -> DataFrame:
-    """Give each named street with enough crimes a ``cluster`` from 1, by k-means on its category shares."""
+    Spark seeds k-means per partition, so their number is part of the seed and doesn't follow the data or the
+    cluster. One partition for every few million streets is enough.
+    """
     profiles = materialise(street_profiles(crimes, min_crimes))
     streets = profiles.count()
     if streets == 0:
         return profiles.select("street_name", "crimes", F.lit(1).alias("cluster"))
-    # Spark seeds k-means per partition. Fixing the partitions and their order makes the fit repeatable.
-    arranged = profiles.repartition(1 + streets // _STREETS_PER_TASK, "street_name").sortWithinPartitions("street_name")
+    arranged = profiles.repartition(partitions, "street_name").sortWithinPartitions("street_name")
     with cached(arranged.select("features")) as training:
 
         def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
             # The default solver fails if there are fewer different profiles than types.
-            model = KMeans(k=types, seed=seed, initSteps=types, maxIter=200, tol=1e-5, solver="row").fit(training)
+            solver = KMeans(k=types, seed=seed, initSteps=types, maxIter=MAX_ITERATIONS, tol=1e-5, solver="row")
+            model = solver.fit(training)
+            require_convergence(model.summary.numIter, MAX_ITERATIONS)
             used = sum(size > 0 for size in model.summary.clusterSizes)
             return (-used, round(model.summary.trainingCost / streets, 12)), model
 
@@ -42,7 +47,7 @@ def street_types(crimes: DataFrame, types: int = 4, min_crimes: int = 20) -> Dat
 def street_profiles(crimes: DataFrame, min_crimes: int) -> DataFrame:
     """Each street's ``crimes``, and as ``features`` a sparse vector of its categories' shares."""
     counts = materialise(count_by(on_named_street(crimes), ["street_name", "category"], "crimes"))
-    indexer = StringIndexer(inputCol="category", outputCol="axis", stringOrderType="alphabetAsc").fit(counts)
+    indexer = StringIndexerModel.from_labels(vocabulary(counts, "category"), inputCol="category", outputCol="axis")
     mix = F.sort_array(F.collect_list(F.struct(F.col("axis").cast("int").alias("axis"), "crimes")))
     streets = indexer.transform(counts).groupBy("street_name").agg(F.sum("crimes").alias("crimes"), mix.alias("mix"))
     shares = F.transform("mix.crimes", lambda count: count / F.col("crimes"))

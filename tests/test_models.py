@@ -6,13 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from beatledger.models import arrests
+from beatledger.models import arrests, queries
+from beatledger.models.fitting import NotConverged
 from beatledger.models.forecast import forecast_counts
 from beatledger.models.street_types import street_types
 from beatledger.silver.cleaning import clean_searches
 from beatledger.silver.current import SEARCH_KEY
 from beatledger.sql_specs import sql_spec
-from tests.comparison import rows_of, run_sql
+from tests.comparison import Result, rows_of, run_sql
 from tests.samples import frame, on_every_extract, rows_as, search
 
 CITY_CRIMES = f"({sql_spec('silver_crimes')}) JOIN ({sql_spec('folder_cities')}) USING (file_name)"
@@ -63,6 +64,31 @@ def test_scores_come_from_earlier_searches_only_and_their_quality_is_reported(sp
     assert alike.model_path != reversed_.model_path
 
 
+@on_every_extract("arrest_model_quality")
+def test_the_reported_quality_is_that_of_the_scores(spark, result, extracts, name, extract):
+    scored = Result.of(queries.arrest_likelihood(spark, str(extracts[extract]))).to_pandas()
+    if scored.empty:
+        assert result.rows == [(0, None, None, None, None)]
+        return
+    chance, arrested = scored.probability, scored.arrested
+    expected = [arrested.mean(), chance.mean(), area_under_roc(chance, arrested), ((chance - arrested) ** 2).mean()]
+    assert chance.duplicated().any()
+    assert list(result.rows[0]) == pytest.approx([len(scored), *expected], rel=1e-9)
+
+
+def test_tied_scores_count_half_and_close_ones_are_no_ties(spark):
+    scored = rows_as(spark, "probability double, arrested int", [(0.2, 0), (0.2, 1), (0.5, 0), (0.5 + 1e-12, 1)])
+    assert rows_of(arrests.quality(scored), "area_under_roc") == [(2.5 / 4,)]
+
+
+def test_a_fit_that_reaches_its_limit_on_iterations_is_refused(spark, extracts, monkeypatch):
+    monkeypatch.setattr("beatledger.models.arrests.MAX_ITERATIONS", 2)
+    monkeypatch.setattr("beatledger.models.street_types.MAX_ITERATIONS", 1)
+    for query in (queries.arrest_model_drivers, queries.street_profile_clusters):
+        with pytest.raises(NotConverged):
+            query(spark, str(extracts["odd"]))
+
+
 @on_every_extract("arrest_model_drivers")
 def test_odds_ratios_equal_those_of_newtons_method(result, extracts, name, extract):
     searches = labelled_searches(extracts[extract])

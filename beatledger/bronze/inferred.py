@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, NullType, StructType, VariantType
 
+from beatledger.bronze.loading import unfinished_bundles
 from beatledger.datasets import TEXT, leaf_fields, record
 from beatledger.functions import strict_json
 from beatledger.functions.text import has_text, sql_name, sql_text
 from beatledger.sources.lake import Lake
 from beatledger.sources.tables import AppendTable
 
+MAX_SCHEMA_CHARS = 1_000_000
+
 _PROVENANCE = record(file_name=TEXT, unparsed_line=TEXT)
 _QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|OBJECT<")
 
@@ -33,11 +36,14 @@ def inferred_table(lake: Lake, data_type: str) -> AppendTable:
 
 def load_inferred(lake: Lake, data_type: str) -> AppendTable:
     """Append every line that isn't blank from the raw folders that the table doesn't hold yet."""
-    text, parsed = F.col("json_text"), F.col("parsed")
     table = inferred_table(lake, data_type)
     loaded = table.read().select("file_name").distinct() if table.loads() else None
-    lines = lake.raw.lines(data_type, skip=loaded).where(has_text(text))
+    with unfinished_bundles(lake, data_type, table) as bundles:
+        return _append_inferred(table, lake.raw.lines(data_type, loaded, bundles).where(has_text("json_text")))
 
+
+def _append_inferred(table: AppendTable, lines: DataFrame) -> AppendTable:
+    text, parsed = F.col("json_text"), F.col("parsed")
     seen = infer_fields(lines)
     fields = extend_type(table.schema["record"].dataType if "record" in table.schema.names else None, seen)
     misfit = ~strict_json.was_object(parsed) | strict_json.lost_values(parsed)
@@ -58,7 +64,10 @@ def infer_fields(lines: DataFrame) -> StructType:
     """The fields that have a value in any line. Where their types conflict, a field is a string."""
     text = F.col("json_text")
     objects = lines.where(text.rlike(r"\A\s*\{"))
-    (described,) = objects.select(F.schema_of_variant_agg(F.try_parse_json(text))).first()
+    schema = F.schema_of_variant_agg(F.try_parse_json(text))
+    (described,) = objects.select(schema.substr(1, MAX_SCHEMA_CHARS + 1)).first()
+    if len(described) > MAX_SCHEMA_CHARS:
+        raise ValueError("the lines have too many different fields for a table; are values used as field names?")
     ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda match: match[1] or "STRUCT<", described)
     return _storable(DataType.fromDDL(ddl)) or record()
 

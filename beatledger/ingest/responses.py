@@ -6,19 +6,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, TimestampNTZType
 
-from beatledger.datasets import DATASET_NAMES, Dataset
+from beatledger.datasets import DATASET_NAMES, NUMBER, TEXT, Dataset, record
 from beatledger.functions import strict_json
 from beatledger.functions.periods import format_instant
+from beatledger.operators.counting import count_by
 from beatledger.operators.joins import look_up
 from beatledger.operators.ranking import first_per_key
-from beatledger.session import full_parallelism
+from beatledger.session import full_parallelism, run_concurrently
 from beatledger.sources.extract import REQUEST
 from beatledger.sources.lake import Lake
+from beatledger.sources.raw_zone import FOLDER, LINE
 from beatledger.sources.scratch import materialise
+from beatledger.sources.tables import AppendTable
 
 HTTP_OK = 200
 
+_RECEIPT = record(
+    **dict.fromkeys(REQUEST, TEXT), file_name=TEXT, received_at=TimestampNTZType(), digests=ArrayType(NUMBER)
+)
+
 
 def folder_name() -> Column:
     """The folder of a response: its dataset and time on a twelve-hour clock, ``Crimes_2025-05-03_01-07-09PM``.
@@ -72,7 +80,8 @@ def land(lake: Lake, responses: DataFrame, cities: DataFrame) -> DataFrame:
     """Write each accepted response as JSON lines into its folder, then log it; return all verdicts.
 
     The log is written last, so a logged request always has its lines. If a run stops in between, the next
-    one accepts the same responses again, writes only the lines that their folders lack, and logs them.
+    one accepts the same responses again, takes over the lines that it finds written, and logs them.
+    Responses of the same second share a folder and may be equal, so a receipt records whose lines are whose.
     """
     verdicts = materialise(assess(responses, lake.fetch_log(), cities))
     accepted = verdicts.where(F.col("verdict") == "landed")
@@ -82,11 +91,17 @@ def land(lake: Lake, responses: DataFrame, cities: DataFrame) -> DataFrame:
     bodies = responses.join(accepted.select("response_id", "file_name"), "response_id").repartition(
         full_parallelism(lake.spark), "response_id"
     )
-    stamped = strict_json.with_text_field(F.col("element"), "ingestion_time", format_instant(F.col("received_at")))
-    lines = bodies.withColumn("element", F.explode(strict_json.array_elements(F.col("body")))).withColumn(
-        "json_text", stamped
-    )
-    lake.raw.land(lake.raw.without_landed(lines, accepted))
+    stamp = format_instant(F.col("received_at"))
+    elements = strict_json.array_elements(F.col("body"))
+    stamped = F.transform(elements, lambda element: strict_json.with_text_field(element, "ingestion_time", stamp))
+    answers = bodies.withColumn("lines", stamped)
+    lines = answers.select(*FOLDER, F.explode("lines").alias("json_text"))
+    receipts = AppendTable(lake.root / "raw" / "receipts", _RECEIPT)
+    left_over = _unclaimed_lines(lake, receipts, accepted)
+    if not left_over.isEmpty():
+        lines = lines.exceptAll(left_over)
+    digests = answers.withColumn("digests", F.transform("lines", lambda line: F.xxhash64(line)))
+    run_concurrently(lake.spark, lambda: lake.raw.land(lines), lambda: receipts.append(digests.select(*_RECEIPT.names)))
     lake.log_fetches(accepted.withColumnRenamed("received_at", "timestamp_fetched"))
     return verdicts
 
@@ -107,5 +122,15 @@ def records(responses: DataFrame, dataset: Dataset) -> DataFrame:
     return parsed.select("response_id", "position", *[f"record.{name}" for name in dataset.fields.names])
 
 
+def _unclaimed_lines(lake: Lake, receipts: AppendTable, accepted: DataFrame) -> DataFrame:
+    """The lines in the accepted responses' folders that belong to no logged response, each as often as it is spare."""
+    log = lake.fetch_log().withColumnRenamed("timestamp_fetched", "received_at")
+    logged = receipts.read().join(accepted, "file_name", "left_semi").join(log, log.columns, "left_semi").distinct()
+    claimed = count_by(logged.select("file_name", F.explode("digests").alias("digest")), ["file_name", "digest"], "n")
+    landed = count_by(lake.raw.landed_in(accepted), LINE, "copies").withColumn("digest", F.xxhash64("json_text"))
+    spare = F.array_repeat("json_text", (F.col("copies") - F.zeroifnull("n")).cast("int"))
+    return landed.join(claimed, ["file_name", "digest"], "left").select(*FOLDER, F.explode(spare).alias("json_text"))
+
+
 def _flag(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     return rows.select(*key, F.lit(True).alias(name))

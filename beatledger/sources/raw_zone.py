@@ -10,7 +10,7 @@ It holds lines in two forms, which all readers treat alike:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -67,13 +67,20 @@ class RawZone:
         bundled = self._read(self.bundles, data_type, _BUNDLE_FILES)
         return stack([listed, bundled]).select("file_name").distinct()
 
-    def lines(self, data_type: str, skip: DataFrame | None = None) -> DataFrame:
+    def bundle_files(self, data_type: str) -> list[str]:
+        """The names of a dataset's bundles. A bundle never changes once it is written."""
+        folder = _dataset_folders(self.bundles).get(data_type)
+        names = StoragePath(self.spark, folder).children() if folder else []
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def lines(self, data_type: str, skip: DataFrame | None = None, bundles: Sequence[str] | None = None) -> DataFrame:
         """A dataset's lines with their ``source_file``, but for the folders named in ``skip.file_name``.
 
         The skipped folders of single fetches are listed, but not read. ``skip`` must have no repeats.
+        If ``bundles`` names some of the ``bundle_files``, the others are not opened.
         """
         fetched = self._read(self.fetches, data_type, _FETCH_FILES)
-        bundled = self._read(self.bundles, data_type, _BUNDLE_FILES)
+        bundled = self._read(self.bundles, data_type, _BUNDLE_FILES, bundles)
         if skip is not None:
             # Knowing their true size, Spark broadcasts the names if it can, instead of shuffling the lines.
             skip = materialise(skip)
@@ -88,12 +95,12 @@ class RawZone:
         names = self.data_types() if data_types is None else data_types
         return stack([no_rows(self.spark, _LINE_WITH_ORIGIN), *map(self.lines, names)])
 
-    def without_landed(self, lines: DataFrame, folders: DataFrame) -> DataFrame:
-        """The lines that ``land`` has not written yet; ``folders.file_name`` lists where they belong."""
+    def landed_in(self, folders: DataFrame) -> DataFrame:
+        """The lines that ``land`` has written into the folders named in ``folders.file_name``."""
         landed = [self._read(self.fetches, name, _FETCH_FILES) for name in _dataset_folders(self.fetches)]
         if not landed:
-            return lines
-        return lines.join(restrict_to(stack(landed), folders.select("file_name")), list(LINE), "left_anti")
+            return no_rows(self.spark, _LINE_WITH_ORIGIN)
+        return restrict_to(stack(landed), folders.select("file_name"))
 
     def line_stream(self, data_type: str, files_per_batch: int) -> DataFrame:
         """A declared dataset's lines with their ``source_file``, as a stream of the files that land."""
@@ -105,13 +112,14 @@ class RawZone:
             streams.append(_with_origin(files, data_type))
         return stack(streams)
 
-    def _read(self, form: StoragePath, data_type: str, source: dict) -> DataFrame:
+    def _read(self, form: StoragePath, data_type: str, source: dict, files: Sequence[str] | None = None) -> DataFrame:
         folder = _dataset_folders(form).get(data_type)
-        if folder is None:
+        paths = [folder] if files is None else [f"{folder}/{name}" for name in files]
+        if folder is None or not paths:
             return no_rows(self.spark, _LINE_WITH_ORIGIN)
         # Left to itself, Spark would list every folder in a task of its own.
         with unless_configured(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
-            return _with_origin(self.spark.read.load(folder, **source), data_type)
+            return _with_origin(self.spark.read.load(paths, **source), data_type)
 
 
 def _dataset_folders(form: StoragePath) -> dict[str, str]:

@@ -8,10 +8,11 @@ import pytest
 from beatledger.bronze.inferred import load_inferred
 from beatledger.bronze.loading import load_new_folders
 from beatledger.bronze.parsing import parse_lines
-from beatledger.bronze.queries import crime_lookup_by_id
+from beatledger.bronze.queries import bronze_crimes, crime_lookup_by_id
 from beatledger.datasets import CRIMES
+from beatledger.quality.queries import landing_gate
 from beatledger.sources.imports import lines_of_folders, lines_of_table
-from tests.comparison import rows_of, run_sql
+from tests.comparison import local_path, rows_of, run_sql
 from tests.samples import STAMP, crime, day, folder, frame, on_every_extract, write_extract
 from tests.stops import stop_before_publishing
 
@@ -39,6 +40,30 @@ def test_each_folder_is_loaded_once(lake, land):
     assert rows_of(quarantine.read(), "file_name", "json_text") == [*[("first", "{cut")] * 2, ("junk", "503")]
 
 
+def test_a_later_load_opens_no_finished_bundle(spark, lake):
+    lake.raw.land_bundled(frame(spark, "landed_lines", FIRST))
+    load_new_folders(lake, CRIMES)
+    for bundle in local_path(lake.raw.bundles).rglob("part-*"):
+        bundle.write_text("unreadable")
+    lake.raw.land_bundled(frame(spark, "landed_lines", folder("second", [{"id": 3}])))
+    assert rows_of(load_new_folders(lake, CRIMES), "id") == [(3,)]
+    assert load_new_folders(lake, CRIMES).isEmpty()
+
+
+def test_lines_cannot_forge_the_parsers_marks_and_negative_zero_keeps_its_spelling(spark, tmp_path):
+    start = f'{{"ingestion_time":"{STAMP}","id":'
+    forged = [start + '2},{"seal_after_value":true}', start + '2}],"sealed_values":[' + start + "2}"]
+    zeros = start + '-0,"category":"\\":-0","location":{"latitude":-0.0,"longitude": -0,"street":{"id":-0,"name":-0}}}'
+    honest = [{"id": 3, "seal_after_value": "x", "misfit": 1}, zeros, start + '4,"location":-0}']
+    write_extract(tmp_path, landed_lines=folder("forged", forged) + folder("honest", honest))
+
+    shown = ["id", "category", "latitude", "longitude", "street_id", "street_name"]
+    loaded = rows_of(bronze_crimes(spark, str(tmp_path)), *shown)
+    assert loaded == [(0, '":-0', "-0.0", "-0", 0, "-0"), (3, *[None] * 5)]
+    verdicts = rows_of(landing_gate(spark, str(tmp_path)), "file_name", "records", "verdict")
+    assert verdicts == [("forged", 0, "undecodable"), ("honest", 3, "ok")]
+
+
 def test_a_stop_between_quarantine_and_bronze_repeats_nothing(spark, lake):
     lake.raw.land(frame(spark, "landed_lines", FIRST))
     with stop_before_publishing("/bronze/"):

@@ -5,11 +5,13 @@ from datetime import datetime
 
 import pytest
 
+from beatledger.ingest import queries
 from beatledger.ingest.fetch_log import coverage_gaps
 from beatledger.ingest.responses import land
-from beatledger.sources.raw_zone import RawZone
+from beatledger.sources.lake import Lake
+from beatledger.sources.raw_zone import LINE, RawZone
 from tests.comparison import local_path, rows_of
-from tests.samples import city, frame, response
+from tests.samples import city, frame, response, write_extract
 from tests.stops import stop_after_calling
 
 RECEIVED = datetime(2025, 5, 3, 13, 7, 9)
@@ -59,6 +61,37 @@ def test_a_stop_between_landing_and_logging_repeats_nothing(lake, land_all):
     assert_landed_once(lake)
 
 
+def test_equal_answers_of_one_instant_land_alike_in_one_run_or_in_several(spark, tmp_path):
+    names = ["Aby", "Bec", "Cay"]
+    answers = [response(n, [{"id": 1}, {"id": 1}], city=name, received_at=RECEIVED) for n, name in enumerate(names)]
+    at_once, apart = (Lake(spark, str(tmp_path / name)) for name in ("at_once", "apart"))
+
+    def deliver(lake: Lake, delivered: list[dict]) -> None:
+        land(lake, frame(spark, "api_responses", delivered), frame(spark, "cities", list(map(city, names))))
+
+    deliver(at_once, answers)
+    deliver(apart, answers[:1])
+    with stop_after_calling(RawZone, "land"):
+        deliver(apart, answers[:2])
+    deliver(apart, answers)
+    assert rows_of(apart.raw.all_lines(), *LINE) == rows_of(at_once.raw.all_lines(), *LINE)
+    assert (apart.raw.all_lines().count(), apart.fetch_log().count()) == (6, 3)
+
+
+def test_answers_keep_every_value_as_written_whatever_it_looks_like(spark, lake, tmp_path):
+    elements = ['{"id":-0,"category":"verbatim-number:1.50","month":-0}']
+    elements += ['{"id":2,"seal_after_value":"x","month":1.50}']
+    answers = [response(1, f"[{','.join(elements)}]"), response(2, '[{}],[{"seal_after_value":true}]', month="02")]
+    folder = str(write_extract(tmp_path / "extract", api_responses=answers, cities=[city("Aby")]))
+
+    records = rows_of(queries.response_crime_records(spark, folder), "id", "category", "month")
+    assert records == [(0, "verbatim-number:1.50", "-0"), (2, None, "1.50")]
+    assert rows_of(queries.ingest_responses(spark, folder), "verdict", "records") == [("landed", 2), ("undecodable", 0)]
+    land(lake, frame(spark, "api_responses", answers), frame(spark, "cities", [city("Aby")]))
+    lines = rows_of(lake.raw.all_lines(), "json_text")
+    assert [line.split(',"ingestion_time"')[0] + "}" for (line,) in lines] == elements
+
+
 def test_gaps_run_across_the_end_of_a_year(spark):
     logged = [{"year": "2023", "month": month, "city": "Aby", "data_type": "Crimes"} for month in ("10", "10", "1")]
     cities = frame(spark, "cities", [city("Aby"), city("Bec")])

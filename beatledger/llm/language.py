@@ -58,6 +58,7 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _SMOOTHING = 0.01
 # The most that one letter can count against a language that uses its script. Against others it counts twice that.
 _MAX_COST_PER_LETTER = 1.5
+_WORDS_PER_STRETCH = 2_048
 
 
 @dataclass(frozen=True)
@@ -147,26 +148,46 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
 
 
 def viterbi(scores: np.ndarray, offsets: np.ndarray, initial: np.ndarray, penalty: float) -> np.ndarray:
-    """The best label for each row of ``scores``, in sequences that start at ``offsets``. They advance side by side."""
-    lengths = np.diff(offsets)
-    firsts = offsets[np.argsort(-lengths, kind="stable")]
-    running = (len(lengths) - np.cumsum(np.bincount(lengths)))[:-1].tolist()
-    totals = np.empty_like(scores)
-    carried = np.tile(initial, (len(lengths), 1))
-    for step, count in enumerate(running):
-        rows = firsts[:count] + step
-        totals[rows] = best = carried[:count] + scores[rows]
-        carried = np.maximum(best - best.max(axis=1, keepdims=True), -penalty)
-
+    """The best label for each row of ``scores``, in sequences that start at ``offsets``."""
+    totals = _best_totals(scores, offsets, initial, penalty)
     labels = totals.argmax(axis=1)
-    stays = totals >= np.take_along_axis(totals, labels[:, None], axis=1) - penalty
-    for step in range(len(running) - 1, 0, -1):
-        rows = firsts[: running[step]] + (step - 1)
-        following = labels[rows + 1]
-        labels[rows] = np.where(stays[rows, following], following, labels[rows])
+    # Going back, a path keeps its label until that is more than a penalty behind the best.
+    behind = totals < np.take_along_axis(totals, labels[:, None], axis=1) - penalty
+    last_behind = np.maximum.accumulate(np.where(behind, np.arange(len(labels), dtype=np.int32)[:, None], -1))
+    for start, last in zip(offsets, offsets[1:] - 1):
+        while last >= start:
+            before = max(last_behind[last, labels[last]], start - 1)
+            labels[before + 1 : last] = labels[last]
+            last = before
     return labels
 
 
+def _best_totals(scores: np.ndarray, offsets: np.ndarray, initial: np.ndarray, penalty: float) -> np.ndarray:
+    """The total of the best path to each row and label, up to a constant for each row.
+
+    Stretches of the sequences advance side by side, each from a guess at the totals with which it is entered.
+    Those whose guess was wrong are done again until none was. Paths soon forget their past, so twice is usual.
+    """
+
+    def carry(best: np.ndarray) -> np.ndarray:
+        return np.maximum(best - best.max(axis=1, keepdims=True), -penalty)
+
+    firsts = np.union1d(offsets, np.arange(0, len(scores), _WORDS_PER_STRETCH))[:-1]
+    lengths, continues = np.diff(firsts, append=len(scores)), ~np.isin(firsts, offsets)
+    totals, entering = np.empty_like(scores), np.tile(initial, (len(firsts), 1))
+    stale = np.arange(len(firsts))
+    while len(stale):
+        stale = stale[np.argsort(-lengths[stale])]
+        starts, carried = firsts[stale], entering[stale]
+        for step, running in enumerate(len(stale) - np.cumsum(np.bincount(lengths[stale]))[:-1]):
+            rows = starts[:running] + step
+            totals[rows] = best = carried[:running] + scores[rows]
+            carried = carry(best)
+        guessed, entering = entering, np.where(continues[:, None], carry(totals[firsts - 1]), initial)
+        stale = np.flatnonzero((guessed != entering).any(axis=1))
+    return totals
+
+
 def _identify(column: pa.Array, model: LanguageModel, penalty: float) -> Columns:
     texts = [text if model.languages and any(map(str.isalpha, text)) else "" for text in column.to_pylist()]
     if not any(texts):

@@ -26,7 +26,8 @@ INNER_SUBSTITUTIONS = {"!": "i", "@": "a", "|": "l"}
 TYPICAL_WORDS = 300
 
 _INNER_SIGN = re.compile(r"[!@|](?<=\w.)(?=\w)")
-_NUMBER = re.compile(r"[0-9$](?<![\w$].)[0-9$]*+(?!\w)")
+# A plain number, or a run of signs longer than any run of one letter.
+_NO_LETTERS = re.compile(r"[0-9$](?:(?<![\w$].)[0-9$]*+(?!\w)|(?<=\$)\$\$+)")
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def fold(text: str) -> list[str]:
     Accents stay, because they tell words apart. Plain numbers are no words.
     """
     text = _INNER_SIGN.sub(lambda sign: INNER_SUBSTITUTIONS[sign[0]], unicodedata.normalize("NFKC", text))
-    return _NUMBER.sub(" ", text).translate(_FOLDING).split()
+    return _NO_LETTERS.sub(" ", text).translate(_FOLDING).split()
 
 
 class Matcher:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,12 +15,15 @@ from beatledger.llm.lexicon import ENGLISH_ABUSE, Lexicon, Matcher, fold, streng
 from beatledger.llm.staging import staging
 from beatledger.llm.tasks import Columns, add_columns, map_batches, map_rows, tuples
 
+# For each term, the severity that it gives to each wording of each document.
+Evidence = dict[str, dict[tuple[int, str], float]]
+
 THRESHOLD = 0.5
 
 _STEM_LENGTHS = range(4, 9)
 _MAX_TERM_LENGTH = 64
 _MAX_CANDIDATES = 20_000
-_CANDIDATES_PER_DOCUMENT = 64
+_MATCHES_PER_DOCUMENT = 64
 _MIN_DOCUMENTS = 2
 _MIN_PRECISION = 0.8
 # A learned weight is this, times the toxic share of the term's documents and of a few imagined clean ones.
@@ -71,7 +74,7 @@ def fit_lexicon(
         if sample.select("toxic").distinct().count() < 2:
             return base
         weights = _candidate_weights(sample)
-        evidence = _evidence(sample.where("toxic").select("text"), Lexicon(weights, base.exceptions))
+        evidence = _evidence(sample.where("toxic"), Lexicon(weights, base.exceptions))
     return Lexicon({**base.weights, **{term: weights[term] for term in _choose_terms(evidence)}}, base.exceptions)
 
 
@@ -95,37 +98,38 @@ def _candidate_weights(sample: DataFrame) -> dict[str, float]:
     return {term: _FULL_WEIGHT * toxic / (documents + _IMAGINED_CLEAN_DOCUMENTS) for term, documents, toxic in best}
 
 
-def _evidence(toxic_texts: DataFrame, candidates: Lexicon) -> dict[str, dict[int, float]]:
-    """For each candidate, the severity that it gives to each toxic document among whose best candidates it is."""
+def _evidence(toxic_texts: DataFrame, candidates: Lexicon) -> Evidence:
+    """The matches of the candidates in the toxic documents; of each document, those of the best candidates."""
 
     def match(rows: Iterator[tuple]) -> Iterator[tuple]:
         matcher, places = Matcher(candidates), {term: place for place, term in enumerate(candidates.weights)}
-        for (text,) in rows:
-            words, severities = fold(text), Counter()
-            for (term, _), count in matcher.matches(words).items():
-                severities[term] += candidates.weights[term] * strength(count, len(words))
-            best = sorted(severities, key=places.get)[:_CANDIDATES_PER_DOCUMENT]
-            yield best, [severities[term] for term in best]
-
+        for document, text in rows:
+            words = fold(text)
+            matches = sorted(matcher.matches(words).items(), key=lambda found: places[found[0][0]])
+            for (term, wording), count in matches[:_MATCHES_PER_DOCUMENT]:
+                yield term, document, wording, candidates.weights[term] * strength(count, len(words))
+
+    schema = "term string, document long, wording string, severity double"
+    found = map_rows(toxic_texts.select(F.xxhash64("text"), "text"), match, schema)
     evidence = defaultdict(dict)
-    found = map_rows(toxic_texts, match, "terms array<string>, severities array<double>").collect()
-    for document, (terms, severities) in enumerate(sorted(found)):
-        for term, severity in zip(terms, severities):
-            evidence[term][document] = severity
+    for term, document, wording, severity in sorted(found.collect()):
+        evidence[term][document, wording] = severity
     return evidence
 
 
-def _choose_terms(evidence: Mapping[str, Mapping[int, float]]) -> Iterator[str]:
-    """Greedy cover: again and again, the term that adds most to the documents that are not yet explained."""
-    lacking = defaultdict(lambda: _EXPLAINED)
+def _choose_terms(evidence: Evidence) -> Iterator[str]:
+    """Greedy cover: again and again, the term whose new matches add most to the documents not yet explained."""
+    explained, matched = Counter(), set()
 
-    def gains(term: str) -> list[float]:
-        offers = (min(severity, lacking[document]) for document, severity in evidence[term].items())
-        return [gain for gain in offers if gain > 0]
+    def gains(term: str) -> Counter[int]:
+        offers = Counter()
+        for (document, wording), severity in evidence[term].items():
+            offers[document] += 0 if (document, wording) in matched else severity
+        return +Counter({document: min(offer, _EXPLAINED - explained[document]) for document, offer in offers.items()})
 
     def priority(term: str) -> tuple:
         # Among equals, the term that matches the fewest other words is the safest.
-        return -sum(gains(term)), term.endswith("*"), -len(term), term
+        return -gains(term).total(), term.endswith("*"), -len(term), term
 
     queue = sorted(map(priority, evidence))
     while queue:
@@ -133,7 +137,7 @@ def _choose_terms(evidence: Mapping[str, Mapping[int, float]]) -> Iterator[str]:
         current = priority(term := heapq.heappop(queue)[-1])
         if queue and current > queue[0]:
             heapq.heappush(queue, current)
-        elif len(gains(term)) >= _MIN_DOCUMENTS:
-            for document, severity in evidence[term].items():
-                lacking[document] -= severity
+        elif len(gained := gains(term)) >= _MIN_DOCUMENTS:
+            explained.update(gained)
+            matched.update(evidence[term])
             yield term

@@ -28,9 +28,9 @@ _EXTRA_PARTS = 6
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The sorted 64-bit hashes of a text's distinct runs of ``width`` words; fewer words count as one run.
+    """The sorted hashes of a text's distinct runs of ``width`` words; fewer words count as one run.
 
-    Words lie between ASCII white space, and only A to Z are put in lower case.
+    Words lie between ASCII white space, and only A to Z are put in lower case. The hashes are even 64-bit numbers.
     """
     words = text.lower().split()
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
@@ -39,6 +39,7 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     for shift in range(1, min(width, len(words))):
         shingles *= _WORD_FACTOR
         shingles += hashes[shift : shift + count]
+    shingles <<= np.uint64(1)
     shingles.sort()
     return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 

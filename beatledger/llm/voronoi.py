@@ -6,14 +6,16 @@ a window along that cell's border; it is then copied there as a guest. Each cell
 the same way: across tasks while it is large, and then within one.
 
 Every copy records at which levels it was a guest. Two guests of one level have met elsewhere and are not
-compared, so each pair is judged exactly once. A large region that pivots can't shrink is cut into tiles.
+compared, so each pair is judged exactly once. A large region that pivots can't shrink is a crowd of near copies.
+Those within half the reach of its pivot are all linked, again by the triangle inequality, and are not compared.
+The others are compared with the whole crowd, in tiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count, groupby
+from itertools import compress, count, groupby, zip_longest
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -50,8 +52,9 @@ class Member(NamedTuple):
         copies: how many documents have the set.
         size: its number of shingles.
         guest: a bit for each level at which this copy came from a window.
-        shingles: the sorted hashes in which it differs from its cell's pivot; at first, the set itself. That
-            leaves the differences between members as they are, and makes near copies light.
+        shingles: the sorted hashes in which it differs from its cell's pivot; at first, the set itself. The
+            lowest bit marks those that it lacks. This leaves the differences between members as they are, and
+            makes near copies light.
     """
 
     doc: int
@@ -67,12 +70,11 @@ def join_regions(sets: DataFrame, percent: int, store: Store, max_task_sets: int
     Pairs are not returned. For each place where a ``doc`` found links there is one row, with the number of
     documents that it is linked to there (``links``), and a ``root`` that all docs connected there share.
     """
-    members = store(sets.withColumns({"size": F.expr("length(shingles) DIV 8"), "guest": F.lit(0).cast("long")}))
-    members = members.withColumn("parent_load", F.lit(None).cast("long"))
-    leaves = []
+    fresh = {"size": "length(shingles) DIV 8", "guest": "0L", "parent_load": "bigint(NULL)", "central": "false"}
+    members = store(sets.withColumns({name: F.expr(value) for name, value in fresh.items()}))
+    leaves, central_links = [], []
     for level in count():
-        load = F.sum(F.greatest(F.ceil(F.length("shingles") / _SET_BYTES), F.lit(1))).alias("load")
-        large = store(members.groupBy("region").agg(load).where(F.col("load") > max_task_sets))
+        large = store(_summaries(members).where(F.col("load") > max_task_sets))
         large_regions = large.count()
         if not large_regions:
             leaves.append(members)
@@ -80,23 +82,29 @@ def join_regions(sets: DataFrame, percent: int, store: Store, max_task_sets: int
         members = members.join(broadcast_if_few(large, large_regions), "region", "left")
         shrinking = F.coalesce(F.col("load") <= F.col("parent_load") * _USEFUL_SHARE, F.lit(True))
         worth_splitting = shrinking & F.lit(level < _MAX_LEVELS)
-        crowded = members.where("load IS NOT NULL")
-        leaves += [members.where("load IS NULL"), _tiles(crowded.where(~worth_splitting), level, max_task_sets)]
-        members = store(_split_across_tasks(crowded.where(worth_splitting), percent, level, max_task_sets))
+        too_large = members.where("load IS NOT NULL")
+        crowds = too_large.where(~worth_splitting)
+        leaves += [members.where("load IS NULL"), _tiles(crowds, level, max_task_sets)]
+        central_links.append(crowds.where("central").selectExpr("doc", "root", "central_copies - copies AS links"))
+        members = store(_split_across_tasks(too_large.where(worth_splitting), percent, level, max_task_sets))
 
     rows = stack(leaf.select("region", *Member._fields) for leaf in leaves)
     rows = rows.repartition(full_parallelism(sets.sparkSession), "region")
     work = partial(_join_partition, percent=percent, level=level + 2)
-    return map_rows(rows.sortWithinPartitions("region", F.xxhash64("doc")), work, "doc long, root long, links long")
+    compared = map_rows(rows.sortWithinPartitions("region", F.xxhash64("doc")), work, "doc long, root long, links long")
+    return stack([compared, *central_links])
 
 
 def choose_pivots(candidates: Sequence[Member], percent: int) -> list[Member]:
-    """Candidates so far apart that the cell of one doesn't lie within the window of another."""
+    """One pivot for each cluster of candidates that a window would span: the shingles that most of them have."""
     pivots = []
     while candidates:
-        pivots.append(candidates[0])
-        apart = _distances(candidates, pivots[-1:])[:, 0] > min(3 * _reach(percent), 0.9)
-        candidates = [candidate for candidate, far in zip(candidates, apart) if far]
+        apart = _distances(candidates, candidates[:1])[:, 0] > min(3 * _reach(percent), 0.9)
+        cluster = [candidate.shingles for candidate in compress(candidates, ~apart)]
+        shingles, votes = np.unique(np.concatenate(cluster), return_counts=True)
+        agreed, first = shingles[2 * votes > len(cluster)], candidates[0]
+        pivots.append(first._replace(size=first.size - _growth(first.shingles) + _growth(agreed), shingles=agreed))
+        candidates = list(compress(candidates, apart))
     return pivots
 
 
@@ -113,11 +121,10 @@ def split(members: Sequence[Member], pivots: Sequence[Member], percent: int, lev
     windows = np.minimum(nearest + reach, _CELL_RADIUS) + reach
 
     def placed(row: int, cell: int) -> Member:
-        member = members[row]
-        return member._replace(
-            guest=member.guest | int(homes[row] != cell) << level,
-            shingles=np.setxor1d(member.shingles, pivots[cell].shingles, assume_unique=True),
-        )
+        member, pivot = members[row], pivots[cell].shingles
+        differing = np.setxor1d(member.shingles, pivot, assume_unique=True)
+        marked = differing ^ np.isin(differing, pivot, assume_unique=True)
+        return member._replace(guest=member.guest | int(homes[row] != cell) << level, shingles=marked)
 
     inside = (distances <= windows[:, None]) & (np.arange(len(pivots)) <= homes[:, None])
     cells = [[placed(row, cell) for row in np.flatnonzero(inside[:, cell])] for cell in range(len(pivots))]
@@ -134,6 +141,17 @@ def join_members(members: Sequence[Member], percent: int, level: int = 0) -> Ite
         yield from join_members(cell, percent, level + 1) if shrinking else _compare(cell, percent)
 
 
+def _summaries(members: DataFrame) -> DataFrame:
+    """Each region's ``load`` on a task, the part of it that is not central, and the central copies with a ``root``."""
+    load, central = F.greatest(F.ceil(F.length("shingles") / _SET_BYTES), F.lit(1)), F.col("central")
+    return members.groupBy("region").agg(
+        F.sum(load).alias("load"),
+        F.sum(F.when(central, 0).otherwise(load)).alias("outer_load"),
+        F.sum(F.when(central, F.col("copies"))).alias("central_copies"),
+        F.min(F.when(central, F.col("doc"))).alias("root"),
+    )
+
+
 def _split_across_tasks(members: DataFrame, percent: int, level: int, max_task_sets: int) -> DataFrame:
     """Split large regions portion by portion. Every portion gets the same candidates, and so the same pivots."""
 
@@ -142,7 +160,11 @@ def _split_across_tasks(members: DataFrame, percent: int, level: int, max_task_s
         pivots = choose_pivots([_member(row) for row in tuples(ordered)], percent)
         cells = split([_member(row) for row in tuples(portion.select(Member._fields))], pivots, percent, level)
         parent = portion["region"][0].as_py(), portion["load"][0].as_py()
-        return [(*parent, number, *x[:-1], x.shingles.tobytes()) for number, cell in enumerate(cells) for x in cell]
+        return [
+            (*parent, number, _is_central(member, pivot, percent), *member[:-1], member.shingles.tobytes())
+            for number, (cell, pivot) in enumerate(zip_longest(cells, pivots))
+            for member in cell
+        ]
 
     portions = F.ceil(F.col("load") / max_task_sets)
     shuffled = F.xxhash64("doc", "region")
@@ -152,18 +174,22 @@ def _split_across_tasks(members: DataFrame, percent: int, level: int, max_task_s
         candidates.toDF(*candidates.columns).withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1))),
         ["region", "portion"],
         split_portion,
-        "region long, parent_load long, cell int, doc long, copies long, size long, guest long, shingles binary",
+        "region long, parent_load long, cell int, central boolean, "
+        "doc long, copies long, size long, guest long, shingles binary",
     )
     return cells.withColumn("region", F.xxhash64("region", "cell")).drop("cell")
 
 
 def _tiles(members: DataFrame, level: int, max_task_sets: int) -> DataFrame:
-    """Deal each region into strips, and make a region of each strip and of each two, in which both are guests."""
-    strips = F.ceil(2 * F.col("load") / max_task_sets)
-    own, other = F.pmod(F.xxhash64("doc"), strips), F.col("other")
+    """Deal each crowd into outer strips and central ones, and pair each outer strip with itself and all others."""
+    outer, inner = (F.ceil(2 * F.expr(load) / max_task_sets) for load in ("outer_load", "load - outer_load"))
+    central, lot, other = F.col("central"), F.xxhash64("doc", "shingles"), F.col("other")
+    own = F.when(central, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    partners = F.sequence(F.lit(0), F.when(central, outer).otherwise(outer + inner) - 1)
+    copies = members.where("outer_load > 0").withColumn("other", F.explode(partners))
+    # In a tile of two strips, each strip is a guest of its own level.
     side = F.when(own < other, 1 << level).when(own > other, 2 << level).otherwise(0).cast("long")
     tile = F.xxhash64("region", F.least(own, other), F.greatest(own, other))
-    copies = members.withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1)))
     return copies.withColumns({"region": tile, "guest": F.col("guest").bitwiseOR(side)})
 
 
@@ -176,6 +202,19 @@ def _member(row: tuple) -> Member:
     return Member(*row[:-1], np.frombuffer(row[-1], np.uint64))
 
 
+def _is_central(member: Member, pivot: Member | None, percent: int) -> bool:
+    """Whether a member was never a guest, and lies within half the reach of its pivot."""
+    if pivot is None or member.guest:
+        return False
+    differences = len(member.shingles)
+    return 400 * differences <= (100 - percent) * (member.size + pivot.size + differences)
+
+
+def _growth(differences: np.ndarray) -> int:
+    """By how many shingles a set with these differences is larger than its pivot."""
+    return len(differences) - 2 * int(np.count_nonzero(differences % 2))
+
+
 def _reach(percent: int) -> float:
     """The greatest distance between linked sets."""
     return 1 - percent / 100 + _ROUNDING

@@ -21,10 +21,10 @@ def all_time_heatmap(crimes: DataFrame) -> DataFrame:
     return count_by(crimes, [*POINT, "category"], "crime_density")
 
 
-def cluster_heatmap(points: DataFrame, decimals: int = 3) -> DataFrame:
-    """Add up a heat map, monthly or all-time, over coordinates rounded half away from zero."""
+def clustered_heatmap(crimes: DataFrame, decimals: int = 3) -> DataFrame:
+    """Crimes per category at coordinates rounded half away from zero."""
     cell = [F.round("latitude", decimals).alias("lat_round"), F.round("longitude", decimals).alias("lon_round")]
-    return points.groupBy(*cell, "category").agg(F.sum("crime_density").alias("total_crimes"))
+    return count_by(crimes, [*cell, "category"], "total_crimes")
 
 
 def trend(crimes: DataFrame) -> DataFrame:

@@ -1,58 +1,108 @@
-"""Keep a monthly gold table straight from batches of bronze rows.
+"""Keep gold counts by signed differences, so that a batch costs what it changes and not what is stored.
 
-A new version of a record must take the count away from the old one, so the current versions are stored
-too, but only with the columns that this one table needs. That makes a batch cheaper than a merge into
-silver, and lets several such tables, and silver itself, be kept side by side.
+A new version of a record adds one to its own group and takes one from that of the version it replaces. The
+versions are kept in the stream's keyed state, of which a batch touches only its own records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from beatledger.datasets import CRIMES, SEARCHES, Dataset
-from beatledger.functions.periods import PERIOD
-from beatledger.gold import store
-from beatledger.gold.matches import CRIME_LABELS
-from beatledger.session import map_concurrently
-from beatledger.silver.current import SEARCH_KEY
-from beatledger.silver.store import RULES, merge_cleaned
-from beatledger.sources.lake import Lake
-from beatledger.sources.tables import Month, MonthlyTable, Table
+from beatledger.datasets import CRIMES, Dataset
+from beatledger.functions.periods import PERIOD, instant
+from beatledger.gold import matches
+from beatledger.silver.store import RULES
+from beatledger.sources.storage import StoragePath
+from beatledger.sources.tables import rows_per_month
 
+CHANGE = "change"
 
-@dataclass(frozen=True)
-class IncrementalTable:
-    """A monthly gold table, and for each of its inputs the cleaned ``columns`` that it has to remember."""
+_RECORD = "record"
+_RANK = ("age", "id_rank")
 
-    gold: store.GoldTable
-    columns: Mapping[Dataset, Sequence[str]]
 
-    def prepare(self, dataset: Dataset, bronze: DataFrame) -> DataFrame:
-        """Clean a batch or a stream of bronze rows, and keep the columns that are remembered."""
-        return RULES[dataset].clean(bronze).select(*self.columns[dataset])
+def versions(dataset: Dataset, bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cleaned crimes or searches as their ``record``, two ranks and ``columns``. A record's least row is current."""
+    record = F.to_json(F.struct(*RULES[dataset].key()))
+    age = F.timestamp_diff("MICROSECOND", "ingestion_time", instant("1970-01-01"))
+    id_rank = F.bitwise_not("id") if dataset == CRIMES else F.lit(0).cast("long")
+    return RULES[dataset].clean(bronze).select(record, age, id_rank, *columns).toDF(_RECORD, *_RANK, *columns)
 
-    def absorb(self, lake: Lake, batches: Mapping[Dataset, DataFrame]) -> set[Month]:
-        """Take in a prepared batch of each input, recount the months that they touch, and return those months.
 
-        Taking in the same batches again changes no row.
-        """
+def signed_changes(arriving: DataFrame) -> DataFrame:
+    """For a stream of ``versions``, the columns of those that become current (+1) and of those that cease to be (-1).
 
-        def remember(dataset: Dataset) -> Table:
-            versions = MonthlyTable(lake.root / "state" / f"{self.gold.name}_{dataset.table}")
-            merge_cleaned(versions, dataset, batches[dataset])
-            return versions
+    The stream must run in update mode. An aggregation shows only its new value, so the state has the versions
+    of a record with the time of the batch that brought each; that time stays the same if a batch is run again.
+    """
+    columns = [name for name in arriving.columns if name not in (_RECORD, *_RANK)]
+    now = F.current_timestamp()
+    version = F.struct(*_RANK, F.struct(*columns).alias("values"), now.alias("arrived"))
+    known = _least_per_task(arriving).withColumn("version", version).groupBy(_RECORD)
+    states = known.agg(F.collect_set("version").alias("versions")).select(
+        F.array_min(F.filter("versions", lambda seen: seen["arrived"] != now))["values"].alias("before"),
+        F.array_min("versions")["values"].alias("after"),
+    )
 
-        return store.refresh(lake, self.gold, map_concurrently(lake.spark, remember, self.gold.inputs))
+    def signed(state: str, sign: int) -> Column:
+        return F.col(state).withField(CHANGE, F.lit(sign))
 
+    changed = states.where(~F.col("before").eqNullSafe(F.col("after")))
+    return changed.select(F.inline(F.array_compact(F.array(signed("before", -1), signed("after", 1)))))
 
-_CRIME_VERSION = ("persistent_id", "id", "ingestion_time", *PERIOD)
-_SEARCH_VERSION = (*SEARCH_KEY, "ingestion_time", *PERIOD)
 
-TREND = IncrementalTable(store.TREND, {CRIMES: [*_CRIME_VERSION, "category"]})
-MONTHLY_EFFECTIVENESS = IncrementalTable(
-    store.MONTHLY_EFFECTIVENESS,
-    {CRIMES: [*_CRIME_VERSION, "street_name", *CRIME_LABELS], SEARCHES: [*_SEARCH_VERSION, "outcome"]},
-)
+def net(changes: DataFrame, count: str = CHANGE) -> DataFrame:
+    """Add up a signed count over the rows that agree in all else, and drop those in which it cancels out."""
+    return changes.groupBy(*changes.drop(count).columns).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
+
+
+def pair_changes(changes: DataFrame, journal: StoragePath, batch: int) -> DataFrame:
+    """By how much a batch changes each ``match_count``, given the ``net`` changes of both sides by street-month.
+
+    The product of two counts changes by new crimes times all searches, plus earlier crimes times new searches.
+    The earlier counts come from a journal to which each batch only adds its own changes, month by month.
+    """
+    entries = changes.withColumn("batch", F.lit(batch).cast("long"))
+    folders = [journal / month for month in rows_per_month(changes)]
+    earlier = entries.limit(0)
+    if stored := [str(folder) for folder in folders if folder.exists()]:
+        earlier = journal.spark.read.load(stored, "parquet", entries.schema, basePath=str(journal))
+    entries.hint("rebalance", *PERIOD).write.mode("append").partitionBy(*PERIOD).parquet(str(journal))
+
+    touched = changes.select(*matches.STREET_MONTH).distinct()
+    # A batch that was run again has left the same entries again.
+    earlier = earlier.where(F.col("batch") < batch).join(touched, touched.columns, "left_semi").distinct()
+    both = earlier.withColumnRenamed(CHANGE, "before").unionByName(changes, allowMissingColumns=True)
+    counts = both.groupBy(*changes.drop(CHANGE).columns).agg(
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("before", CHANGE)]
+    )
+
+    def side(labels: Sequence[str], name: str) -> DataFrame:
+        own = counts.dropna(subset=list(labels))
+        return own.select(*matches.STREET_MONTH, *labels, F.struct("before", CHANGE).alias(name))
+
+    pairs = side(matches.CRIME_LABELS, "crimes").join(side(matches.SEARCH_LABELS, "searches"), touched.columns)
+    gain = "crimes.change * (searches.before + searches.change) + crimes.before * searches.change"
+    return pairs.select(*matches.MATCH_KEY, F.expr(gain).alias(CHANGE))
+
+
+def _least_per_task(arriving: DataFrame) -> DataFrame:
+    """Keep one version of a record in each task, so that a record with very many doesn't swell its state.
+
+    A stream can neither sort nor rank. The function is nested so that executors need not have this package.
+    """
+
+    def keep_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if read := list(batches):
+            rows = pa.Table.from_batches(read)
+            order = [(name, "ascending") for name in rows.column_names[1:]]
+            rows = rows.sort_by(order, null_placement="at_start")
+            places = pa.table({"record": rows[0], "place": np.arange(len(rows))})
+            yield from rows.take(places.group_by("record").aggregate([("place", "min")])["place_min"]).to_batches()
+
+    return arriving.mapInArrow(keep_least, arriving.schema)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.datasets import CRIMES
-from beatledger.functions.periods import instant
-from beatledger.gold import crimes, incremental, matches, searches, store
+from beatledger.functions.periods import PERIOD, instant
+from beatledger.gold import crimes, matches, searches, store
 from beatledger.gold.store import GoldTable
 from beatledger.operators.counting import count_by
-from beatledger.silver.views import crimes_of, searches_of
+from beatledger.silver.cleaning import clean_crimes
+from beatledger.silver.store import merge_cleaned, silver_table
+from beatledger.silver.views import crimes_of, searches_for, searches_of
 from beatledger.sources.lake import Lake, tables_in
 from beatledger.sources.tables import month_of_row
 
@@ -30,7 +32,7 @@ def heatmap_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heatmap_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the crimes of all time per category at coordinates rounded to three decimals."""
-    return crimes.cluster_heatmap(heatmap_overall(spark, data_dir))
+    return crimes.clustered_heatmap(crimes_of(spark, data_dir))
 
 
 def gold_crime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +85,8 @@ def effectiveness_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_search_effectiveness(spark: SparkSession, data_dir: str, object_of_search: str = DRUGS) -> DataFrame:
     """Count the pairs of a crime and a search for one object, by default controlled drugs."""
-    all_crimes, all_searches = _both_sides(spark, data_dir)
-    return matches.count_pairs(all_crimes, all_searches.where(F.col("object_of_search") == object_of_search))
+    wanted = searches_for(spark, data_dir, object_of_search, *matches.SEARCH_COLUMNS)
+    return matches.count_pairs(crimes_of(spark, data_dir), wanted)
 
 
 def street_month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +99,14 @@ def street_month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_month_refresh(spark: SparkSession, data_dir: str, cutoff: str = LATE_ROWS_FROM) -> DataFrame:
     """Store the trend as of ``cutoff``, then take in the later rows and rewrite only the months they touch."""
     lake = Lake.scratch(spark)
-    trend = incremental.TREND
-    versions = trend.prepare(CRIMES, tables_in(spark, data_dir).bronze(CRIMES))
+    silver = silver_table(lake, CRIMES)
+    versions = clean_crimes(tables_in(spark, data_dir).bronze(CRIMES))
+    versions = versions.select("persistent_id", "id", "ingestion_time", *PERIOD, "category")
     is_earlier = F.col("ingestion_time") < instant(cutoff)
-    trend.absorb(lake, {CRIMES: versions.where(is_earlier)})
-    refreshed = trend.absorb(lake, {CRIMES: versions.where(~is_earlier)})
-    return trend.gold.stored_in(lake).read().withColumn("refreshed", month_of_row().isin(sorted(refreshed)))
+    merge_cleaned(silver, CRIMES, versions.where(is_earlier))
+    trend = store.rebuild(lake, store.TREND)
+    refreshed = store.refresh(lake, store.TREND, also=merge_cleaned(silver, CRIMES, versions.where(~is_earlier)))
+    return trend.read().withColumn("refreshed", month_of_row().isin(sorted(refreshed)))
 
 
 def gold_schema_change(spark: SparkSession, data_dir: str, merge_schema: bool = True) -> DataFrame:
@@ -123,8 +127,9 @@ def gold_schema_change(spark: SparkSession, data_dir: str, merge_schema: bool =
 
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the crimes per month and street as CSV, and read the files back."""
-    rows = store.STREETS.build(crimes_of(spark, data_dir))
-    return store.export_csv(Lake.scratch(spark), store.STREETS.name, rows).read()
+    export = store.csv_export(Lake.scratch(spark), store.STREETS.name)
+    export.replace(store.STREETS.build(crimes_of(spark, data_dir)))
+    return export.read()
 
 
 def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

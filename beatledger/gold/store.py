@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,10 @@ from beatledger.datasets import CRIMES, SEARCHES, Dataset
 from beatledger.functions.periods import PERIOD
 from beatledger.gold import crimes, matches, searches
 from beatledger.silver.store import silver_table
+from beatledger.sources.exports import CsvExport
 from beatledger.sources.lake import Lake
-from beatledger.sources.tables import CsvTable, Month, MonthlyTable, Snapshot, Table, months_changed
+from beatledger.sources.storage import StoragePath
+from beatledger.sources.tables import Month, Snapshot, Table, months_changed
 
 
 @dataclass(frozen=True)
@@ -23,16 +25,16 @@ class GoldTable:
         name: what its folder is called.
         inputs: the datasets whose silver rows ``build`` takes, in order.
         build: computes its rows.
-        count: the column that holds its counts.
+        count: the column that holds its counts, if it has one.
         monthly: whether it is partitioned by month. Each month must follow from that month of the inputs.
         by_label: whether its key holds only labels and periods, so that it doesn't grow with the data.
-        registered: whether every write also points its catalog name at it. It keeps the columns it ever had.
+        registered: whether it gets its catalog name without being asked. It keeps the columns it ever had.
     """
 
     name: str
     inputs: tuple[Dataset, ...]
     build: Callable[..., DataFrame]
-    count: str
+    count: str | None
     monthly: bool = False
     by_label: bool = True
     registered: bool = False
@@ -43,8 +45,7 @@ class GoldTable:
 
     def stored_in(self, lake: Lake) -> Table:
         """Where a lake stores this table."""
-        path = lake.root / "gold" / self.name
-        return MonthlyTable(path, small_months=self.by_label) if self.monthly else Table(path)
+        return lake.monthly_table("gold", self.name, self.by_label) if self.monthly else lake.table("gold", self.name)
 
     def for_reading(self, lake: Lake) -> DataFrame:
         """The stored rows, latest month and largest count first. Only what people read is worth sorting."""
@@ -69,7 +70,7 @@ GOLD_TABLES = {
 
 
 def publish(lake: Lake, gold: GoldTable, rows: DataFrame, inputs: dict[str, int] | None = None) -> Table:
-    """Replace a gold table's rows, and point its catalog name, if it has one, at them."""
+    """Replace a gold table's rows."""
     table = gold.stored_in(lake)
     table.replace(rows, inputs, merge_schema=gold.registered)
     if gold.registered:
@@ -77,50 +78,49 @@ def publish(lake: Lake, gold: GoldTable, rows: DataFrame, inputs: dict[str, int]
     return table
 
 
-def rebuild(lake: Lake, gold: GoldTable, sources: Sequence[Table] = ()) -> Table:
-    """Replace a gold table with one made from the whole of its ``sources``, by default the silver tables."""
-    states = _current_states(lake, gold, sources)
+def rebuild(lake: Lake, gold: GoldTable) -> Table:
+    """Replace a gold table with one made from the whole of its silver tables."""
+    states = _current_states(lake, gold)
     rows = gold.build(*[source.read(state) for source, state in states.items()])
     return publish(lake, gold, rows, _versions(states))
 
 
-def refresh(lake: Lake, gold: GoldTable, sources: Sequence[Table] = ()) -> set[Month]:
-    """Bring a gold table up to date with its ``sources``, by default the silver tables; return the replaced months.
+def refresh(lake: Lake, gold: GoldTable, also: Collection[Month] = ()) -> set[Month]:
+    """Bring a gold table up to date with its silver tables; return the replaced months.
 
-    Of a monthly table, only the months whose source rows have changed are recomputed. The table records
-    the versions it was made from, so nothing is missed if a run stops between the two layers, and
-    nothing is written if it is up to date.
+    Of a monthly table, only the months whose silver rows have changed are recomputed, and those in ``also``.
+    The table records the versions it was made from, so nothing is missed if a run stops between the two
+    layers, and no data is written if no silver row has changed.
     """
     table = gold.stored_in(lake)
     stored = table.snapshot()
-    made_from = stored.inputs if stored else {}
-    states = _current_states(lake, gold, sources)
+    states = _current_states(lake, gold)
     versions = _versions(states)
+    if stored is None or stored.inputs.keys() != versions.keys():
+        return set(rebuild(lake, gold).current().months)
 
-    if made_from == versions:
-        if gold.registered:
-            lake.database.register(gold.catalog_name, table)
-        return set()
-    if not gold.monthly or made_from.keys() != versions.keys():
-        return set(rebuild(lake, gold, sources).current().months)
-
-    months: set[Month] = set()
+    months = set(also)
     for source, state in states.items():
-        months |= months_changed(source.snapshot(made_from[source.name]), state)
-    rows = gold.build(*[source.read_months(state, months) for source, state in states.items()])
-    table.replace_months(stored, months, rows, versions)
+        months |= months_changed(source.snapshot(stored.inputs[source.name]), state)
+    if not months:
+        table.record_inputs(stored, versions)
+    elif gold.monthly:
+        rows = gold.build(*[source.read_months(state, months) for source, state in states.items()])
+        table.replace_months(stored, months, rows, versions)
+    else:
+        return set(rebuild(lake, gold).current().months)
+    if gold.registered:
+        lake.database.register(gold.catalog_name, table)
     return months
 
 
-def export_csv(lake: Lake, name: str, rows: DataFrame) -> CsvTable:
-    """Export rows for reporting tools, in place of the earlier export of that name."""
-    export = CsvTable(lake.root / "exports" / name)
-    export.replace(rows)
-    return export
+def csv_export(lake: Lake, name: str, folder: str | None = None) -> CsvExport:
+    """The export of that name for reporting tools, in the given folder or else in the lake's own."""
+    return CsvExport(StoragePath(lake.spark, folder).qualified() if folder else lake.root / "exports", name)
 
 
-def _current_states(lake: Lake, gold: GoldTable, sources: Sequence[Table]) -> dict[Table, Snapshot]:
-    sources = sources or [silver_table(lake, dataset) for dataset in gold.inputs]
+def _current_states(lake: Lake, gold: GoldTable) -> dict[Table, Snapshot]:
+    sources = [silver_table(lake, dataset) for dataset in gold.inputs]
     return {source: source.current() for source in sources}
 
 

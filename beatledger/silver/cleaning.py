@@ -87,18 +87,15 @@ def clean_forces(bronze: DataFrame, keep_unlisted: bool = False) -> DataFrame:
     """
     expand = F.explode_outer if keep_unlisted else F.explode
     listed = (F.size("engagement_methods") > 0).eqNullSafe(True).alias("listed")
-    return bronze.withColumn("channel", expand("engagement_methods")).select(
-        "id",
-        filled("name", UNKNOWN),
-        filled("description", NOT_AVAILABLE),
-        filled("url", NO_ADDRESS),
-        filled("telephone", NO_ADDRESS),
-        filled("channel.url", NO_ADDRESS, "engagement_url"),
-        filled("channel.title", UNKNOWN, "engagement_title"),
-        filled("channel.description", NOT_PROVIDED, "engagement_desc"),
-        "ingestion_time",
-        *([listed] if keep_unlisted else []),
-    )
+    channels = bronze.withColumn("channel", expand("engagement_methods"))
+    return channels.select(*_profile(), *_channel(F.col("channel")), "ingestion_time", *[listed] * keep_unlisted)
+
+
+def first_channels(bronze: DataFrame) -> DataFrame:
+    """Of each profile's rows in ``clean_forces``, the first by address. Its long texts are not copied for the rest."""
+    first = F.array_min(F.transform("engagement_methods", lambda channel: F.struct(*_channel(channel))))
+    listing = bronze.where(F.size("engagement_methods") > 0).withColumn("channel", first)
+    return listing.select(*_profile(), "channel.*", "ingestion_time")
 
 
 def dated(silver: DataFrame) -> DataFrame:
@@ -116,5 +113,18 @@ def located(silver: DataFrame) -> DataFrame:
     return silver.where(is_located())
 
 
+def _profile() -> list[Column]:
+    defaults = {"name": UNKNOWN, "description": NOT_AVAILABLE, "url": NO_ADDRESS, "telephone": NO_ADDRESS}
+    return [F.col("id"), *[filled(name, default) for name, default in defaults.items()]]
+
+
+def _channel(channel: Column) -> list[Column]:
+    return [
+        filled(channel["url"], NO_ADDRESS, "engagement_url"),
+        filled(channel["title"], UNKNOWN, "engagement_title"),
+        filled(channel["description"], NOT_PROVIDED, "engagement_desc"),
+    ]
+
+
 def _coordinate(name: str) -> Column:
     return to_number(F.col(f"location.{name}")).alias(name)

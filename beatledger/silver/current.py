@@ -35,13 +35,23 @@ def newest_crime_first() -> list[Column]:
     return [F.desc("ingestion_time"), F.desc("id")]
 
 
+def crime_order(cleaned: DataFrame) -> list[Column | str]:
+    """The order of a crime's versions, in which the other columns break ties."""
+    return [*newest_crime_first(), *cleaned.drop("persistent_id", "ingestion_time", "id").columns]
+
+
+def search_order(cleaned: DataFrame) -> list[Column | str]:
+    """The order of a search's versions: ties go to the smallest outcome and ethnicities, then to the rest by name."""
+    others = set(cleaned.columns) - {*_FIRST_SEARCH_TIE_BREAKS, *_SAME_IN_TIED_SEARCHES}
+    return [F.desc("ingestion_time"), *_FIRST_SEARCH_TIE_BREAKS, *sorted(others)]
+
+
 def current_crimes(cleaned: DataFrame, ties_are_copies: bool = False) -> DataFrame:
     """The newest version of every crime.
 
     The other columns break ties. With ``ties_are_copies`` they don't, so Spark need not read them for that.
     """
-    tie_breaks = [] if ties_are_copies else cleaned.drop("persistent_id", "ingestion_time", "id").columns
-    return first_per_key(cleaned, crime_key(), [*newest_crime_first(), *tie_breaks])
+    return first_per_key(cleaned, crime_key(), newest_crime_first() if ties_are_copies else crime_order(cleaned))
 
 
 def collapsed_crimes(cleaned: DataFrame) -> DataFrame:
@@ -58,16 +68,14 @@ def collapsed_crimes(cleaned: DataFrame) -> DataFrame:
 def current_searches(cleaned: DataFrame, *columns: str) -> DataFrame:
     """The current searches, with the given columns or else all.
 
-    Ties go to the smallest outcome and ethnicities, then to the other columns in alphabetical order.
     Tie-breaks after the last requested column can't change the result, so they are neither read nor
     shuffled: name the columns that you need.
     """
     columns = columns or tuple(cleaned.columns)
-    others = set(cleaned.columns) - {*_FIRST_SEARCH_TIE_BREAKS, *_SAME_IN_TIED_SEARCHES}
-    tie_breaks = [*_FIRST_SEARCH_TIE_BREAKS, *sorted(others)]
+    newest, *tie_breaks = search_order(cleaned)
     while tie_breaks and tie_breaks[-1] not in columns:
         tie_breaks.pop()
-    return first_per_key(cleaned, SEARCH_KEY, [F.desc("ingestion_time"), *tie_breaks]).select(*columns)
+    return first_per_key(cleaned, SEARCH_KEY, [newest, *tie_breaks]).select(*columns)
 
 
 def current_forces(cleaned: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.datasets import CATEGORIES, CRIMES, FORCES, SEARCHES, Dataset
+from beatledger.operators.ranking import top_per_key
 from beatledger.silver import cleaning, current
 from beatledger.sources.lake import Lake
-from beatledger.sources.tables import MonthlyTable, Snapshot, Table, require_columns, rows_per_month
+from beatledger.sources.scratch import cached
+from beatledger.sources.tables import Month, MonthlyTable, Snapshot, Table, require_columns, rows_per_month
 
 # The keys of a batch with at most this many rows are broadcast, as hashes of eight bytes each.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -30,6 +32,7 @@ class SilverRules:
         keep_current: keeps the current one among candidates with the same key.
         key: what identifies a record, if the table is large. Such a table is partitioned by month, so that
             a merge rewrites only some months.
+        order: the order of such a record's versions, the current one first.
         moves: whether a new version of a record can lie in another month than the stored one.
         mergeable: whether the stored rows and a new batch suffice to find the current rows.
     """
@@ -37,6 +40,7 @@ class SilverRules:
     clean: Callable[[DataFrame], DataFrame]
     keep_current: Callable[[DataFrame], DataFrame]
     key: Callable[[], list[Column]] | None = None
+    order: Callable[[DataFrame], list[Column | str]] | None = None
     moves: bool = False
     mergeable: bool = True
 
@@ -46,9 +50,11 @@ class SilverRules:
 
 
 RULES = {
-    CRIMES: SilverRules(cleaning.clean_crimes, current.current_crimes, current.crime_key, moves=True),
-    SEARCHES: SilverRules(cleaning.clean_searches, current.current_searches, current.search_key),
-    FORCES: SilverRules(cleaning.clean_forces, current.current_forces),
+    CRIMES: SilverRules(
+        cleaning.clean_crimes, current.current_crimes, current.crime_key, current.crime_order, moves=True
+    ),
+    SEARCHES: SilverRules(cleaning.clean_searches, current.current_searches, current.search_key, current.search_order),
+    FORCES: SilverRules(cleaning.first_channels, current.current_forces),
     # A label that lost its slug gets it back when the rival label moves on, so the losers are needed too.
     CATEGORIES: SilverRules(lambda bronze: bronze, current.current_categories, mergeable=False),
 }
@@ -56,8 +62,7 @@ RULES = {
 
 def silver_table(lake: Lake, dataset: Dataset) -> Table:
     """Where a lake stores a dataset's silver rows."""
-    path = lake.root / "silver" / dataset.table
-    return MonthlyTable(path) if RULES[dataset].monthly else Table(path)
+    return (lake.monthly_table if RULES[dataset].monthly else lake.table)("silver", dataset.table)
 
 
 def rebuild(lake: Lake, dataset: Dataset) -> Table:
@@ -87,6 +92,8 @@ def catch_up(lake: Lake, dataset: Dataset) -> Table:
         return rebuild(lake, dataset)
     if unseen:
         merge(lake, dataset, bronze.read(unseen), inputs={"bronze": max(loads)})
+    else:
+        table.announce()
     return table
 
 
@@ -102,18 +109,31 @@ def merge(lake: Lake, dataset: Dataset, batch: DataFrame, inputs: Mapping[str, i
     return table
 
 
-def merge_cleaned(table: Table, dataset: Dataset, arriving: DataFrame, inputs: Mapping[str, int] | None = None) -> None:
-    """Merge cleaned rows into a table of current versions. Of a monthly one, only the touched months are rewritten."""
+def merge_cleaned(
+    table: Table, dataset: Dataset, arriving: DataFrame, inputs: Mapping[str, int] | None = None
+) -> set[Month]:
+    """Merge cleaned rows into a table of current versions. No data is written unless some row wins its key.
+
+    Of a monthly table, only the months in which a row changes are rewritten. The result is the months that the
+    batch touched, changed or not: those of its rows, and those of the stored versions of its records.
+    """
     rules = RULES[dataset]
     if not rules.mergeable:
         raise ValueError(f"silver {dataset.table} can only be rebuilt from all of bronze")
     stored = table.snapshot()
     if stored is None:
         table.replace(rules.keep_current(arriving), inputs)
-    elif rules.monthly:
-        _merge_months(rules, table, stored, arriving, inputs or stored.inputs)
+        return set(table.current().months)
+    inputs = inputs or stored.inputs
+    if rules.monthly:
+        with cached(rules.keep_current(arriving)) as batch:
+            return _merge_months(rules, table, stored, batch, inputs)
+    merged = rules.keep_current(table.read(stored).unionByName(arriving))
+    if merged.subtract(table.read(stored)).isEmpty():
+        table.record_inputs(stored, inputs)
     else:
-        table.replace(rules.keep_current(table.read(stored).unionByName(arriving)), inputs or stored.inputs)
+        table.replace(merged, inputs)
+    return set()
 
 
 def label_changes(before: DataFrame, after: DataFrame, key: list[Column]) -> DataFrame:
@@ -129,34 +149,58 @@ def label_changes(before: DataFrame, after: DataFrame, key: list[Column]) -> Dat
 
 
 def _merge_months(
-    rules: SilverRules, table: MonthlyTable, stored: Snapshot, arriving: DataFrame, inputs: Mapping[str, int]
+    rules: SilverRules, table: MonthlyTable, stored: Snapshot, batch: DataFrame, inputs: Mapping[str, int]
+) -> set[Month]:
+    """Let a batch with one row per record compete with the stored versions, and write only what it changes."""
+    batch_months = rows_per_month(batch)
+    in_batch = _KeyFilter(rules, batch, sum(batch_months.values()))
+    touched = set(batch_months)
+    if rules.moves and touched and (other_months := stored.months.keys() - touched):
+        touched.update(rows_per_month(in_batch.matching(table.read_months(stored, other_months))))
+
+    rivals = in_batch.matching(table.read_months(stored, touched))
+    both = rivals.withColumn("arriving", F.lit(False)).unionByName(batch.withColumn("arriving", F.lit(True)))
+    # A tie goes to the stored row. The changes are the arriving rows that come first, and the stored ones that don't.
+    ranked = top_per_key(both, rules.key(), [*rules.order(batch), "arriving"], limit=2)
+    with cached(ranked.where("arriving = (position = 1)")) as changes:
+        if changed := rows_per_month(changes):
+            _rewrite(rules, table, stored, changes.where("arriving").select(*batch.columns), changed, inputs)
+        else:
+            table.record_inputs(stored, inputs)
+    return touched
+
+
+def _rewrite(
+    rules: SilverRules,
+    table: MonthlyTable,
+    stored: Snapshot,
+    winners: DataFrame,
+    changed: Mapping[Month, int],
+    inputs: Mapping[str, int],
 ) -> None:
-    """Rewrite the months in which an arriving row lies, or the stored version of an arriving record.
+    """Rewrite the changed months.
 
-    When a small batch meets large months, only the stored rows whose key may be in the batch compete with
-    it, and all others are copied without a shuffle. Otherwise the months are deduplicated whole, which
-    also gathers their small files.
+    When few winners meet large months, only the stored rows that they may replace are shuffled, and all others
+    are copied. Otherwise the months are deduplicated whole, which also gathers their small files.
     """
-    batch_months = rows_per_month(arriving)
-    if not batch_months:
-        return
-    batch_rows = sum(batch_months.values())
-    can_broadcast = batch_rows <= MAX_BROADCAST_KEYS
-    # Two keys with one hash do no harm: a stored row then competes needlessly, and wins its own key.
-    key_hash = F.xxhash64(*rules.key())
-    batch_keys = arriving.select(key_hash.alias("batch_key"))
-    batch_keys = F.broadcast(batch_keys) if can_broadcast else batch_keys.distinct()
-    in_batch = key_hash == F.col("batch_key")
-
-    months = set(batch_months)
-    other_months = stored.months.keys() - months
-    if rules.moves and other_months:
-        moved = table.read_months(stored, other_months).join(batch_keys, in_batch, "left_semi")
-        months.update(rows_per_month(moved))
-
-    rivals = table.read_months(stored, months)
-    copied = None
-    if can_broadcast and rivals.count() > max(batch_rows, MIN_COPIED_ROWS):
-        copied = rivals.join(batch_keys, in_batch, "left_anti")
-        rivals = rivals.join(batch_keys, in_batch, "left_semi")
-    table.replace_months(stored, months, rules.keep_current(rivals.unionByName(arriving)), inputs, copied)
+    changes = sum(changed.values())
+    rivals, copied = table.read_months(stored, changed), None
+    if changes <= MAX_BROADCAST_KEYS and rivals.count() > max(changes, MIN_COPIED_ROWS):
+        won = _KeyFilter(rules, winners, changes)
+        rivals, copied = won.matching(rivals), won.matching(rivals, "left_anti")
+    table.replace_months(stored, changed, rules.keep_current(rivals.unionByName(winners)), inputs, copied)
+
+
+class _KeyFilter:
+    """Finds the rows that may have the key of one of at most ``size`` others.
+
+    It goes by hashes. Two keys with one hash do no harm: a stored row then competes needlessly, and wins its own key.
+    """
+
+    def __init__(self, rules: SilverRules, others: DataFrame, size: int):
+        self._hash = F.xxhash64(*rules.key())
+        hashes = others.select(self._hash.alias("other_key"))
+        self._hashes = F.broadcast(hashes) if size <= MAX_BROADCAST_KEYS else hashes
+
+    def matching(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(self._hashes, self._hash == F.col("other_key"), how)

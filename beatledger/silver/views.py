@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.datasets import CATEGORIES, CRIMES, SEARCHES, Dataset
-from beatledger.silver.cleaning import clean_crimes, clean_searches
+from beatledger.silver.cleaning import NOT_SPECIFIED, clean_crimes, clean_searches
 from beatledger.silver.current import current_categories, current_crimes, current_searches
 from beatledger.silver.store import silver_table
 from beatledger.sources.lake import LakeExtract, tables_in
@@ -24,6 +25,17 @@ def searches_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return searches.select(*columns) if columns else searches
 
 
+def searches_for(spark: SparkSession, data_dir: str, object_of_search: str, *columns: str) -> DataFrame:
+    """Some columns, the object among them, of the silver searches for one object. The filter reaches the scan."""
+    sought = F.col("object_of_search") == object_of_search
+    as_fetched = sought | F.col("object_of_search").isNull() if object_of_search == NOT_SPECIFIED else sought
+
+    def from_bronze(bronze: DataFrame) -> DataFrame:
+        return current_searches(clean_searches(bronze.where(as_fetched)), *columns)
+
+    return _silver(spark, data_dir, SEARCHES, from_bronze).where(sought).select(*columns)
+
+
 def categories_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver categories."""
     return _silver(spark, data_dir, CATEGORIES, current_categories)

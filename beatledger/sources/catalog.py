@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructType
 from beatledger.functions.periods import PERIOD
 from beatledger.functions.text import sql_name, sql_text
 from beatledger.sources.storage import NULL_PARTITION, StoragePath
-from beatledger.sources.tables import Month, Table
+from beatledger.sources.tables import Month, MonthlyTable, Snapshot, Table
 
 
 @dataclass(frozen=True)
@@ -47,18 +49,47 @@ class Database:
         return qualified
 
     def register(self, name: str, table: Table) -> str:
-        """Point a name at a table's current rows, in place of an earlier registration; return the qualified name."""
-        qualified = self.table_name(name)
-        snapshot = table.current()
-        if self.spark.catalog.tableExists(qualified):
-            if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-                raise ValueError(f"{qualified} is not an external table, and dropping it would delete its rows")
-            self.spark.sql(f"DROP TABLE {qualified}")
+        """Point a name at a table's current rows, in place of an earlier registration; return the qualified name.
+
+        A reader finds the old rows or the new ones at any time. The exception is a plain table whose columns
+        have changed, which is dropped and created again.
+        """
+        qualified, snapshot = self.table_name(name), table.current()
+        kind = self.spark.catalog.getTable(qualified).tableType if self.spark.catalog.tableExists(qualified) else None
+        if kind not in (None, "EXTERNAL", "VIEW"):
+            raise ValueError(f"{qualified} is not an external table, and dropping it would delete its rows")
+        if isinstance(table, MonthlyTable):
+            self._register_months(name, kind, table, snapshot)
+        elif kind and self.spark.table(qualified).schema.simpleString() == snapshot.columns.simpleString():
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {sql_text(table.location(snapshot))}")
+        else:
+            if kind:
+                self.spark.sql(f"DROP TABLE {qualified}")
+            self.register_folder(name, table.location(snapshot), snapshot.columns)
+        return qualified
+
+    def follow(self, name: str, table: Table) -> None:
+        """Point a name at a table's current rows, if the name has been registered."""
+        if self.spark.catalog.tableExists(self.table_name(name)):
+            self.register(name, table)
+
+    def _register_months(self, name: str, kind: str | None, table: MonthlyTable, snapshot: Snapshot) -> None:
+        """Partitions can only be moved one by one. So each state is registered by itself, and the name is a view."""
         months = table.month_locations(snapshot)
-        self.register_folder(name, table.location(snapshot), snapshot.columns, PERIOD if months else ())
+        state = f"{name}__{hashlib.sha256(repr([snapshot.schema, sorted(months.values())]).encode()).hexdigest()[:12]}"
+        known = self.spark.sql(f"SHOW TABLES IN {sql_name(self.name)}").collect() if kind else []
+        states = {row.tableName for row in known if re.fullmatch(f"{re.escape(name)}__[0-9a-f]{{12}}", row.tableName)}
+        if kind == "VIEW" and states == {state}:
+            return
+        rows = self.register_folder(state, str(table.path), snapshot.columns, PERIOD)
         if months:
-            self.spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(map(_partition, months, months.values()))}")
-        return qualified
+            self.spark.sql(f"ALTER TABLE {rows} ADD IF NOT EXISTS {' '.join(map(_partition, months, months.values()))}")
+        if kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.table_name(name)}")
+        query = f"SELECT {', '.join(map(sql_name, snapshot.columns.names))} FROM {rows}"
+        self.spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {self.table_name(name)} AS {query}")
+        for earlier in states - {state}:
+            self.spark.sql(f"DROP TABLE {self.table_name(earlier)}")
 
 
 def _partition(month: Month, location: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from beatledger.sources.extract import SCHEMAS, Extract
 from beatledger.sources.raw_zone import RawZone
 from beatledger.sources.scratch import scratch_folder
 from beatledger.sources.storage import StoragePath
-from beatledger.sources.tables import AppendTable, Table
+from beatledger.sources.tables import AppendTable, MonthlyTable, Table
 
 QUARANTINE_SCHEMA = record(file_name=TEXT, source_file=TEXT, reason=TEXT, json_text=TEXT)
 
@@ -29,7 +30,8 @@ class Lake:
             that two lakes never share a name.
 
     Attributes:
-        inbox: where the service's client puts ``cities``, ``fetch_requests`` and ``api_responses``.
+        inbox: where the service's client puts ``cities``, ``fetch_requests`` and ``api_responses``,
+            and ``search_targets`` if searches are to be linked to crimes.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: Extract | None = None, database: str | None = None):
@@ -62,8 +64,12 @@ class Lake:
         return AppendTable(self.root / "quarantine" / dataset.table, QUARANTINE_SCHEMA)
 
     def table(self, layer: str, name: str) -> Table:
-        """A table that is replaced as a whole."""
-        return Table(self.root / layer / name)
+        """A table that is replaced as a whole. Once registered, the name ``<layer>_<name>`` follows it."""
+        return Table(self.root / layer / name, partial(self.database.follow, f"{layer}_{name}"))
+
+    def monthly_table(self, layer: str, name: str, small_months: bool = False) -> MonthlyTable:
+        """A table that is replaced month by month, and whose name follows it likewise."""
+        return MonthlyTable(self.root / layer / name, partial(self.database.follow, f"{layer}_{name}"), small_months)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream records which files it has processed."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -40,6 +43,13 @@ class StoragePath:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def count_numbered(self, name: Callable[[int], str]) -> int:
+        """How many children are named after the numbers from 1, without gaps. It looks at a few, and lists none."""
+        beyond = 1
+        while (self / name(beyond)).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not (self / name(number)).exists())
+
     def make_folder(self) -> None:
         file_system, path = self.resolve()
         file_system.mkdirs(path)
@@ -71,7 +81,7 @@ class StoragePath:
             raise OSError(f"could not rename {self} to {target}")
 
     def remove(self) -> None:
-        """Remove this folder. That is only for drafts which the caller has just written and never published."""
+        """Remove this folder. That is only for what the caller has just written and never published."""
         file_system, path = self.resolve()
         file_system.delete(path, True)
 

@@ -13,8 +13,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -55,7 +55,8 @@ class AppendTable:
 
     def numbered_loads(self) -> dict[int, str]:
         """The path of each load by its number, oldest first. The history is number 0."""
-        own = {int(name.removeprefix("load-")): str(self.path / name) for name in self.path.children("load-")}
+        numbers = range(1, self.path.count_numbered(_load_name) + 1)
+        own = {number: str(self.path / _load_name(number)) for number in numbers}
         return {0: self.history, **own} if self.history else own
 
     def loads(self) -> list[str]:
@@ -86,7 +87,7 @@ class AppendTable:
         A ``rows_per_file`` of 0 leaves the length of the files to Spark.
         """
         require_columns(rows, self.schema)
-        load = self.path / f"load-{max(self.numbered_loads(), default=0) + 1:08d}"
+        load = self.path / _load_name(self.path.count_numbered(_load_name) + 1)
         # Spark's readers, streaming ones included, pass over names that start with an underscore.
         draft = self.path / "_incoming" / uuid.uuid4().hex
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(str(draft))
@@ -123,14 +124,13 @@ class Snapshot:
 
 
 class Table:
-    """A table that is replaced as a whole. A small numbered file names the folder with its current rows."""
+    """A table that is replaced as a whole. A small numbered file names the folder with its current rows.
 
-    file_format = "parquet"
-    write_options: Mapping[str, str] = {}
-    read_options: Mapping[str, str] = {}
+    ``on_publish`` is called with the table whenever it has a new state.
+    """
 
-    def __init__(self, path: StoragePath):
-        self.path = path
+    def __init__(self, path: StoragePath, on_publish: Callable[[Table], None] | None = None):
+        self.path, self._on_publish = path, on_publish
 
     @property
     def name(self) -> str:
@@ -140,8 +140,8 @@ class Table:
     def snapshot(self, version: int | None = None) -> Snapshot | None:
         """The given or else the current state; ``None`` if the table has never been written."""
         folder = self.path / "snapshots"
-        names = folder.children("v") if version is None else [_snapshot_name(version)]
-        return Snapshot(**json.loads((folder / names[-1]).read_text())) if names else None
+        version = version or folder.count_numbered(_snapshot_name)
+        return Snapshot(**json.loads((folder / _snapshot_name(version)).read_text())) if version else None
 
     def current(self) -> Snapshot:
         """The current state of a table that must exist."""
@@ -178,6 +178,18 @@ class Table:
         version = previous.version + 1 if previous else 1
         self._publish(Snapshot(version, rows.schema.jsonValue(), dict(inputs or {}), folder, months))
 
+    def record_inputs(self, previous: Snapshot, inputs: Mapping[str, int]) -> None:
+        """Note that the rows are, as they stand, also those that later ``inputs`` give. No data is written."""
+        if previous.inputs == inputs:
+            self.announce()
+        else:
+            self._publish(replace(previous, version=previous.version + 1, inputs=dict(inputs)))
+
+    def announce(self) -> None:
+        """Call ``on_publish``. A run with nothing to write does so too, as the last may have stopped just before."""
+        if self._on_publish:
+            self._on_publish(self)
+
     def superseded(self) -> list[str]:
         """The folders whose rows the current state doesn't use. They may be expired while no job is running."""
         current = self.current()
@@ -193,7 +205,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str) -> dict[Month, str]:
         """Write the rows into a new folder, and return where each month that was written lies."""
-        rows.write.save(str(self.path / folder), self.file_format, **self.write_options)
+        rows.write.parquet(str(self.path / folder))
         return {}
 
     def _months_in(self, folder: str) -> list[Month]:
@@ -205,29 +217,10 @@ class Table:
         draft.write_bytes(json.dumps(asdict(snapshot)).encode())
         draft.rename(self.path / "snapshots" / _snapshot_name(snapshot.version))
         log.info("Published version %d of %s", snapshot.version, self.path)
+        self.announce()
 
     def _reader(self, snapshot: Snapshot) -> DataFrameReader:
-        reader = self.path.spark.read.format(self.file_format).options(**self.read_options)
-        return reader.schema(snapshot.columns)
-
-
-class CsvTable(Table):
-    """UTF-8 CSV files with a header line, quoted as RFC 4180 has it, from which every text comes back as is.
-
-    Null is an empty field, and the empty text a pair of quotes.
-    """
-
-    file_format = "csv"
-    write_options = {
-        "header": "true",
-        "encoding": "UTF-8",
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-    # Unless its word for null is one that no file holds, the reader takes a pair of quotes for null too.
-    read_options = {**write_options, "multiLine": "true", "nullValue": uuid.uuid4().hex}
+        return self.path.spark.read.format("parquet").schema(snapshot.columns)
 
 
 class MonthlyTable(Table):
@@ -237,8 +230,10 @@ class MonthlyTable(Table):
     combination of labels, and so doesn't grow with the data.
     """
 
-    def __init__(self, path: StoragePath, small_months: bool = False):
-        super().__init__(path)
+    def __init__(
+        self, path: StoragePath, on_publish: Callable[[Table], None] | None = None, small_months: bool = False
+    ):
+        super().__init__(path, on_publish)
         self.small_months = small_months
 
     def read_months(self, snapshot: Snapshot, months: Collection[Month]) -> DataFrame:
@@ -302,6 +297,10 @@ def months_changed(before: Snapshot, after: Snapshot) -> set[Month]:
     return {month for month, _ in before.months.items() ^ after.months.items()}
 
 
+def _load_name(number: int) -> str:
+    return f"load-{number:08d}"
+
+
 def _snapshot_name(version: int) -> str:
     return f"v{version:08d}.json"
 

@@ -1,8 +1,8 @@
 """Streams over a lake. Each function starts one and returns its ``StreamingQuery``.
 
 Records come months late and are revised for years, so no stream has a watermark and none drops a late
-row. After a stop, Spark offers the unfinished batch again; every batch here ends in the same idempotent
-loads and merges that the batch runs use, so each record still takes effect exactly once.
+row. After a stop, Spark offers the unfinished batch again; loads and merges are idempotent, and counts
+record the last batch that they hold, so each record still takes effect exactly once.
 
 The streams can all run side by side, but not beside a batch run that writes the same table.
 """
@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from beatledger.bronze.loading import load_parsed
 from beatledger.bronze.parsing import parse_lines
 from beatledger.datasets import CRIMES, DATASETS, FORCES, SEARCHES, Dataset
-from beatledger.gold import incremental
+from beatledger.functions.periods import PERIOD
+from beatledger.gold import incremental, matches
 from beatledger.gold import store as gold
-from beatledger.gold.matches import total_pairs
 from beatledger.gold.searches import daily_totals
 from beatledger.operators.stacking import stack
 from beatledger.session import unless_configured
@@ -30,6 +30,7 @@ from beatledger.silver.current import SEARCH_KEY
 from beatledger.silver.store import RULES, merge_cleaned, silver_table
 from beatledger.sources.lake import Lake
 from beatledger.sources.scratch import cached
+from beatledger.sources.storage import StoragePath
 from beatledger.sources.tables import Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,37 +72,35 @@ def keep_silver(lake: Lake, dataset: Dataset, pace: Pace = Pace()) -> StreamingQ
 
 
 def keep_crime_trend(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep the crimes per month and category, recounting the months that each batch touches."""
-    crimes = incremental.TREND.prepare(CRIMES, lake.bronze(CRIMES).stream(pace.files_per_batch))
+    """Keep the crimes per month and category, by adding to the stored counts what each batch changes."""
+    crimes = incremental.versions(CRIMES, lake.bronze(CRIMES).stream(pace.files_per_batch), [*PERIOD, "category"])
 
-    def recount(batch: DataFrame, _: int) -> None:
-        with cached(batch) as rows:
-            incremental.TREND.absorb(lake, {CRIMES: rows})
+    def add(changes: DataFrame, number: int) -> None:
+        _add_to_gold(lake, gold.TREND, changes, number)
 
-    return _start(lake, gold.TREND.name, crimes, recount, pace)
+    return _start_stateful(lake, gold.TREND.name, incremental.signed_changes(crimes), add, pace)
 
 
 def keep_search_effectiveness(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the search-to-crime matches, whichever of the two sides is ahead.
 
-    A stream-stream join would form every pair, and could not take back those of a replaced version.
-    Instead the touched months of the monthly matches are recounted, and the months are added up. Both
-    sides run in one query, each in a struct column of its own, so that the matches have a single writer.
+    A stream-stream join would form every pair, and could not take back those of a replaced version. Instead
+    each batch's changes are counted by street and month, and multiplied by the other side's counts there.
+    Both sides run in one query, so that the matches have a single writer.
     """
-    monthly = incremental.MONTHLY_EFFECTIVENESS
-    sides = (CRIMES, SEARCHES)
-
-    def packed(side: Dataset) -> DataFrame:
-        rows = monthly.prepare(side, lake.bronze(side).stream(pace.files_per_batch))
-        return rows.select(F.struct("*").alias(side.table))
+    name = gold.EFFECTIVENESS.name
+    # Kept with the checkpoint, so that a stream that starts afresh also starts a new journal.
+    journal = StoragePath(lake.spark, lake.checkpoint(name)) / "street_months"
+    sides = stack(
+        incremental.versions(side, lake.bronze(side).stream(pace.files_per_batch), [*matches.STREET_MONTH, *labels])
+        for side, labels in ((CRIMES, matches.CRIME_LABELS), (SEARCHES, matches.SEARCH_LABELS))
+    )
 
-    def recount(batch: DataFrame, _: int) -> None:
-        with cached(batch) as both:
-            unpacked = {side: both.where(F.isnotnull(side.table)).select(f"{side.table}.*") for side in sides}
-            monthly.absorb(lake, unpacked)
-        gold.publish(lake, gold.EFFECTIVENESS, total_pairs(monthly.gold.stored_in(lake).read()))
+    def add(changes: DataFrame, number: int) -> None:
+        with cached(incremental.net(dated(changes))) as counted:
+            _add_to_gold(lake, gold.EFFECTIVENESS, incremental.pair_changes(counted, journal, number), number)
 
-    return _start(lake, gold.EFFECTIVENESS.name, stack(map(packed, sides)), recount, pace)
+    return _start_stateful(lake, name, incremental.signed_changes(sides), add, pace)
 
 
 def keep_daily_searches(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
@@ -121,17 +120,10 @@ def keep_daily_searches(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     )
 
     def add_new(batch: DataFrame, number: int) -> None:
-        if number > 0 and table.current().inputs["batch"] == number:
-            # The counts were stored just before a stop. Only the stream's own state is left to update.
-            batch.write.format("noop").mode("overwrite").save()
-            return
         new = batch.where("is_new").select("date", "object_of_search", F.lit(1).alias("searches"))
-        # The first batch starts from nothing, also when the stream has been given a new checkpoint.
-        earlier = [table.read()] if number > 0 else []
-        table.replace(daily_totals(stack([new, *earlier])), {"batch": number})
+        _add_once(table, new, number, daily_totals)
 
-    with unless_configured(lake.spark, _STATE_ON_DISK):
-        return _start(lake, "daily_searches", seen, add_new, pace, output_mode="update")
+    return _start_stateful(lake, "daily_searches", seen, add_new, pace)
 
 
 # What to start for each name on the command line. Silver categories can't be merged, only rebuilt.
@@ -159,6 +151,31 @@ def await_all(streams: Sequence[StreamingQuery]) -> None:
             stream.stop()
 
 
+def _add_to_gold(lake: Lake, table: gold.GoldTable, changes: DataFrame, number: int) -> None:
+    """The stream adds up counts of its own and publishes those, as a batch run may write gold while it pauses."""
+    counts = lake.table("state", table.name)
+    signed = changes.withColumnRenamed(incremental.CHANGE, table.count)
+    _add_once(counts, signed, number, lambda rows: incremental.net(rows, table.count))
+    gold.publish(lake, table, counts.read())
+
+
+def _add_once(table: Table, rows: DataFrame, number: int, add_up: Callable[[DataFrame], DataFrame]) -> None:
+    if number > 0 and table.current().inputs["batch"] == number:
+        # The counts were stored just before a stop. Only the stream's own state is left to update.
+        rows.write.format("noop").mode("overwrite").save()
+        return
+    # The first batch starts from nothing, also when the stream has been given a new checkpoint.
+    earlier = [table.read()] if number > 0 else []
+    table.replace(add_up(stack([rows, *earlier])), {"batch": number})
+
+
+def _start_stateful(
+    lake: Lake, name: str, rows: DataFrame, process: Callable[[DataFrame, int], object], pace: Pace
+) -> StreamingQuery:
+    with unless_configured(lake.spark, _STATE_ON_DISK):
+        return _start(lake, name, rows, process, pace, output_mode="update")
+
+
 def _start(
     lake: Lake,
     name: str,

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from beatledger.sources.storage import StoragePath
 
@@ -38,3 +39,17 @@ def stop_after_calling(owner: type, method: str):
 
     with mock.patch.object(owner, method, work_and_stop), pytest.raises(Exception, match=_MESSAGE):
         yield
+
+
+@contextmanager
+def stop_before_statement(start: str):
+    """The block must stop when it is about to run a SQL statement that starts so."""
+    sql = SparkSession.sql
+
+    def run_or_stop(spark: SparkSession, statement: str, *arguments, **options):
+        if statement.startswith(start):
+            raise RuntimeError(_MESSAGE)
+        return sql(spark, statement, *arguments, **options)
+
+    with mock.patch.object(SparkSession, "sql", run_or_stop), pytest.raises(Exception, match=_MESSAGE):
+        yield

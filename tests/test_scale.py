@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.datasets import CRIMES
+from beatledger.datasets import CRIMES, FORCES
 from beatledger.functions.periods import instant
 from beatledger.gold.matches import count_pairs
 from beatledger.operators.counting import count_by
@@ -14,6 +14,9 @@ from beatledger.operators.joins import look_up, restrict_to
 from beatledger.quality.revisions import outcome_history, refetch_changes
 from beatledger.queries import named_queries
 from beatledger.reports.association import object_category_matrix
+from beatledger.silver.cleaning import NOT_SPECIFIED
+from beatledger.silver.store import RULES
+from beatledger.silver.views import searches_for, searches_of
 from beatledger.sources.extract import Extract
 from beatledger.sources.tables import MonthlyTable
 from tests.comparison import rows_of
@@ -58,6 +61,27 @@ def test_a_lookup_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(id,125748786\)", plan_of("crime_lookup_by_id"))
 
 
+def test_the_object_of_a_search_reaches_the_scan(plan_of):
+    pushed = r"PushedFilters: .*EqualTo\(object_of_search,Controlled drugs\)"
+    assert re.search(pushed, plan_of("drug_search_effectiveness"))
+
+
+def test_asking_for_the_default_object_finds_the_searches_without_one(spark, extracts):
+    folder, columns = str(extracts["odd"]), ["object_of_search", "datetime", "outcome"]
+    expected = rows_of(searches_of(spark, folder, *columns).where(F.col("object_of_search") == NOT_SPECIFIED))
+    assert expected and rows_of(searches_for(spark, folder, NOT_SPECIFIED, *columns)) == expected
+
+
+def test_the_clustered_heat_map_shuffles_only_versions_and_cells(plan_of):
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of("heatmap_clustered"), re.MULTILINE)) == 2
+
+
+def test_a_force_profile_is_not_copied_for_each_channel(spark, extracts, capsys):
+    rules = RULES[FORCES]
+    rules.keep_current(rules.clean(Extract(spark, str(extracts["odd"])).bronze(FORCES))).explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", ["force_contacts", "effectiveness_matrix", "crimes_near_searches", "nearest_city"])
 def test_no_join_compares_all_rows(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(name))

@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from beatledger.datasets import CATEGORIES, CRIMES, DATASETS, SEARCHES
+from beatledger.datasets import CATEGORIES, CRIMES, DATASETS, FORCES, SEARCHES
+from beatledger.gold import store as gold
 from beatledger.silver import store
 from beatledger.silver.cleaning import clean_searches
 from beatledger.silver.current import current_searches
 from beatledger.sources.extract import Extract
-from beatledger.sources.tables import SchemaMismatch
-from tests.comparison import rows_of
+from beatledger.sources.tables import SchemaMismatch, months_changed
+from tests.comparison import local_path, rows_of
 from tests.samples import crime, frame
 from tests.stops import stop_before_publishing
 
@@ -61,6 +62,33 @@ def test_every_way_of_merging_moves_a_crime_between_months(merge, monkeypatch, s
     assert [month for month, _ in before.items() & table.current().months.items()] == ["year=2022/month_num=12"]
 
 
+@pytest.mark.parametrize("dataset", [CRIMES, SEARCHES, FORCES], ids=lambda dataset: dataset.table)
+def test_a_replayed_batch_writes_no_data_in_silver_or_gold(spark, lake, extracts, dataset):
+    def data_files() -> set:
+        return {file for layer in ("silver", "gold") for file in local_path(lake.root / layer).rglob("*.parquet")}
+
+    bronze = Extract(spark, str(extracts["odd"])).bronze(dataset)
+    tables = [table for table in (gold.TREND, gold.OUTCOMES, gold.SEARCH_OUTCOMES) if dataset in table.inputs]
+    store.merge(lake, dataset, bronze)
+    for table in tables:
+        gold.refresh(lake, table)
+    before = data_files()
+    lake.bronze(dataset).append(bronze.where(F.pmod(F.hash("*"), 2) == 0))
+
+    assert store.catch_up(lake, dataset).current().inputs == {"bronze": 1}
+    assert not any(gold.refresh(lake, table) for table in tables)
+    assert data_files() == before
+
+
+def test_one_winner_among_losers_rewrites_only_its_old_and_its_new_month(merge):
+    stored = [crime(month, fetched=5, month=f"2023-{month:02d}") for month in range(1, 6)]
+    before = merge(*stored).current()
+    table = merge(*stored, crime(3, fetched=1, month="2023-04"), crime(1, fetched=6, month="2023-02"))
+
+    assert months_changed(before, table.current()) == {"year=2023/month_num=1", "year=2023/month_num=2"}
+    assert rows_of(table.read(), "id", "month_num") == [(1, 2), (2, 2), (3, 3), (4, 4), (5, 5)]
+
+
 def test_rivals_of_one_id_and_time_are_settled_whatever_their_order(merge):
     merge(crime(1, category="a"), crime(2, category="b"))
     table = merge(crime(1, category="b"), crime(2, category="a"))

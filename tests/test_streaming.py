@@ -83,6 +83,24 @@ def test_streams_run_side_by_side_and_a_batch_run_can_take_over(lake, arrive):
     catch_up(lake, CRIMES)
     refresh(lake, TREND)
     assert rows_of(TREND.stored_in(lake).read()) == [(2023, 6, "disorder", 1)]
+    jobs.keep_crime_trend(lake).awaitTermination()
+    assert rows_of(TREND.stored_in(lake).read()) == [(2023, 6, "disorder", 1)]
+
+
+def test_a_batch_of_matches_touches_only_its_own_records_and_counts_once_if_run_again(spark, lake, arrive):
+    arrive(CRIMES, *[crime(number, location=at(f"Street {number % 50}")) for number in range(200)])
+    arrive(SEARCHES, search(location=at("Street 1")), search(location=at("Street 2")))
+    jobs.keep_search_effectiveness(lake).awaitTermination()
+    arrive(CRIMES, crime(3, fetched=1, location=at("Street 1")), crime(4, fetched=1, location=at("Street 4")))
+    with stop_before_publishing("/state/"):
+        jobs.keep_search_effectiveness(lake).awaitTermination()
+    arrive(SEARCHES, search(location=at("Street 1"), gender="Female"), search(location=at("Street 3")))
+    (stream := jobs.keep_search_effectiveness(lake)).awaitTermination()
+
+    assert rows_of(EFFECTIVENESS.stored_in(lake).read(), "match_count") == [(2 * 5 + 4 + 3,)]
+    assert [batch["stateOperators"][0]["numRowsUpdated"] for batch in stream.recentProgress] == [2, 2]
+    journal = spark.read.parquet(f"{lake.checkpoint(EFFECTIVENESS.name)}/street_months").where("batch = 1")
+    assert set(rows_of(journal, "street_name", "change")) == {("Street 1", 1), ("Street 3", -1)}
 
 
 def test_a_batch_that_is_run_again_counts_no_search_twice(lake, arrive):

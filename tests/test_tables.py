@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatledger.session import map_concurrently, unless_configured
+from beatledger.sources.exports import CsvExport
 from beatledger.sources.scratch import CHECKPOINT_SETTING, materialise
-from beatledger.sources.tables import AppendTable, CsvTable, MonthlyTable, SchemaMismatch, rows_per_month
+from beatledger.sources.storage import StoragePath
+from beatledger.sources.tables import AppendTable, MonthlyTable, SchemaMismatch, rows_per_month
 from tests.comparison import local_path, rows_of
 from tests.samples import rows_as
-from tests.stops import stop_before_publishing
+from tests.stops import stop_before_publishing, stop_before_statement
 
 COUNTS = "year int, month_num int, n int"
 JANUARY = "year=2024/month_num=1"
@@ -116,15 +118,37 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, lake, monthly):
 def test_every_text_comes_back_from_csv(spark, lake):
     names = [None, "", " ", " padded ", "NULL", '""', 'a,"b"', "back\\", '\\"', "two\nlines", "cr\r\nlf\r", "#é\t"]
     rows = rows_as(spark, "name string, n int", [(name, None) for name in names])
-    export = CsvTable(lake.root / "csv")
+    export = CsvExport(lake.root, "csv")
     export.replace(spark.range(5))
     export.replace(rows.coalesce(1))
 
     assert rows_of(export.read()) == rows_of(rows)
-    (file,) = local_path(export.location()).glob("*.csv")
+    (file,) = local_path(export.path).glob("*.csv")
     assert file.read_text(encoding="utf-8").startswith("name,n\n")
 
 
+def test_an_export_does_not_take_the_place_of_another_folder(spark, lake):
+    (lake.root / "notes").make_folder()
+    with pytest.raises(FileExistsError, match="not an export"):
+        CsvExport(lake.root, "notes").replace(spark.range(1))
+
+
+def test_the_current_state_is_found_without_listing_the_earlier_ones(monthly, monkeypatch):
+    monkeypatch.delattr(StoragePath, "children")
+    for version in range(2, 20):
+        monthly.record_inputs(monthly.current(), {"bronze": version})
+        assert monthly.current().version == version
+
+
+def test_a_stop_at_any_statement_leaves_a_name_with_its_old_or_its_new_rows(spark, lake, monthly):
+    name, old = lake.database.register("counts", monthly), rows_of(monthly.read())
+    monthly.replace_months(monthly.current(), [JANUARY, FEBRUARY], rows_as(spark, COUNTS, [(2024, 1, 9)]), {})
+    for statement in ("CREATE TABLE", "ALTER TABLE", "ALTER VIEW", "DROP TABLE"):
+        with stop_before_statement(statement):
+            lake.database.register("counts", monthly)
+        assert rows_of(spark.table(name)) == (rows_of(monthly.read()) if statement == "DROP TABLE" else old)
+
+
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     files = materialise(spark.range(10)).inputFiles()
     assert files and all(local_path(file).is_relative_to(Path(spark.conf.get(CHECKPOINT_SETTING))) for file in files)

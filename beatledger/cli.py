@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.bronze.inferred import describe_fields, load_inferred
 from beatledger.datasets import DATASET_NAMES, SEARCHES, dataset_named
-from beatledger.gold.store import GOLD_TABLES, export_csv, refresh
-from beatledger.ingest import requests, responses
+from beatledger.gold import star
+from beatledger.gold.store import GOLD_TABLES, csv_export, refresh
+from beatledger.ingest import requests, responses, serving
 from beatledger.models.arrests import backtest
 from beatledger.operators.stacking import stack
-from beatledger.plans import runs, upkeep
+from beatledger.plans import reporting, runs, upkeep
 from beatledger.queries import named_queries
 from beatledger.session import build_session
 from beatledger.silver.store import silver_table
@@ -54,6 +55,14 @@ def _land(options: argparse.Namespace) -> DataFrame:
     return take_in(lake, lake.inbox.responses(), lake.inbox.cities())
 
 
+def _serve(options: argparse.Namespace) -> DataFrame:
+    """Serve the inbox's requests from the log or its responses, load their folders, and tell how each stands."""
+    lake = _lake(options)
+    statuses = serving.serve_requests(lake)
+    runs.served_to_bronze(lake)
+    return statuses
+
+
 def _import_folders(options: argparse.Namespace) -> None:
     """Copy JSON lines from SOURCE/<dataset>/<folder>/*.json into the raw zone."""
     lake = _lake(options)
@@ -102,6 +111,21 @@ def _monthly(options: argparse.Namespace) -> DataFrame:
     return trend.where("crime_count != count_before")
 
 
+def _withdraw(options: argparse.Namespace) -> DataFrame:
+    """Remove the crimes that a later fetch no longer has from silver and gold, and show where they were."""
+    return runs.withdraw_crimes(_lake(options)).where("withdrawn > 0")
+
+
+def _reports(options: argparse.Namespace) -> DataFrame:
+    """Bring silver, gold, their catalog names and the CSV exports up to date, and show what readers find."""
+    return reporting.publish_reports(_lake(options), options.to)
+
+
+def _star(options: argparse.Namespace) -> None:
+    """Bring the fact and dimension tables for BI tools up to date with silver."""
+    star.load_star(_lake(options))
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Keep tables current as files arrive."""
     pace = jobs.Pace(options.files_per_batch, options.interval)
@@ -120,9 +144,11 @@ def _show(options: argparse.Namespace) -> DataFrame:
 
 
 def _export(options: argparse.Namespace) -> None:
-    """Export a gold table as CSV, and print the folder of the files."""
+    """Export a gold table as CSV, always to the same folder, and print that."""
     lake = _lake(options)
-    print(export_csv(lake, options.table, GOLD_TABLES[options.table].for_reading(lake)).location())
+    export = csv_export(lake, options.table, options.to)
+    export.replace(GOLD_TABLES[options.table].for_reading(lake))
+    print(export.path)
 
 
 def _sql(options: argparse.Namespace) -> DataFrame:
@@ -177,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("pending", _pending)
     add("land", _land).add_argument("--raw-only", action="store_true", help="leave the loading to the bronze stream")
+    add("serve", _serve)
     add("import-folders", _import_folders).add_argument("source")
     table = add("import-table", _import_table)
     table.add_argument("dataset", choices=DATASET_NAMES)
@@ -190,13 +217,18 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh).add_argument("table", choices=GOLD_TABLES)
     add("run", _run)
     add("monthly", _monthly)
+    add("withdraw", _withdraw)
+    add("star", _star)
     stream = add("stream", _stream)
     stream.add_argument("name", choices=jobs.STREAMS)
     stream.add_argument("--interval", help="like '5 minutes'; without it, end when the files are worked off")
     stream.add_argument("--files-per-batch", type=int, default=jobs.Pace.files_per_batch)
     add("train", _train).add_argument("scored_from", help="the first day to hold out from training, as yyyy-MM-dd")
     add("show", _show).add_argument("table", choices=GOLD_TABLES)
-    add("export", _export).add_argument("table", choices=GOLD_TABLES)
+    export = add("export", _export)
+    export.add_argument("table", choices=GOLD_TABLES)
+    for exporting in (export, add("reports", _reports)):
+        exporting.add_argument("--to", metavar="FOLDER", help="where the CSV folders go; by default into the lake")
     add("sql", _sql).add_argument("statement", nargs="?", default="SHOW TABLES")
     add("superseded", _superseded)
     query = add("query", _query, shared)

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatledger.datasets import CRIMES, DATASET_NAMES, DATASETS, SEARCHES
+from beatledger.functions.periods import instant
+from beatledger.gold import star
 from beatledger.gold.store import EFFECTIVENESS
+from beatledger.ingest.serving import serve_requests
 from beatledger.operators.stacking import stack
 from beatledger.plans import runs
+from beatledger.plans.reporting import publish_reports
 from beatledger.session import map_concurrently
+from beatledger.silver.queries import SECOND_BATCH_FROM
+from beatledger.silver.store import merge
+from beatledger.sources.extract import Extract
 from beatledger.sources.lake import Lake, tables_in
 
 
@@ -41,3 +51,40 @@ def responses_to_trend_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the service's answers through to the crime trend, and return the counts before and after."""
     tables = tables_in(spark, data_dir)
     return runs.responses_to_trend(Lake.scratch(spark, tables), tables.responses(), tables.cities())
+
+
+def fetch_request_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve every request with a logged or newly landed folder, and show which are still open."""
+    tables = tables_in(spark, data_dir)
+    return serve_requests(Lake.scratch(spark, tables), tables)
+
+
+def withdrawn_crimes_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the crimes that the service has taken back from stored silver and gold, and show the effect."""
+    lake = Lake.scratch(spark, tables_in(spark, data_dir))
+    runs.silver_to_gold(lake, "crime_heatmap")
+    return runs.withdraw_crimes(lake)
+
+
+def reporting_refresh_run(spark: SparkSession, data_dir: str, cutoff: str = SECOND_BATCH_FROM) -> DataFrame:
+    """Publish the reports as of ``cutoff`` and again in full, and show what readers find by name and as CSV."""
+    lake = Lake.scratch(spark)
+    stages = _merge_in_two_stages(lake, tables_in(spark, data_dir), cutoff)
+    return stack(publish_reports(lake).select(F.lit(stage).alias("stage"), "*") for stage in stages)
+
+
+def star_schema_run(spark: SparkSession, data_dir: str, cutoff: str = SECOND_BATCH_FROM) -> DataFrame:
+    """Load the star schema as of ``cutoff`` and again in full, and count the facts of each member."""
+    lake = Lake.scratch(spark)
+    for _ in _merge_in_two_stages(lake, tables_in(spark, data_dir), cutoff):
+        star.load_star(lake)
+    return star.member_counts(lake)
+
+
+def _merge_in_two_stages(lake: Lake, tables: Extract, cutoff: str) -> Iterator[int]:
+    """Merge the crimes and searches from before the cutoff into silver, and then the rest. Yields after each stage."""
+    is_earlier = F.col("ingestion_time") < instant(cutoff)
+    for stage, arrives in enumerate([is_earlier, ~is_earlier], start=1):
+        batches = [(dataset, tables.bronze(dataset).where(arrives)) for dataset in (CRIMES, SEARCHES)]
+        map_concurrently(lake.spark, lambda batch: merge(lake, *batch), batches)
+        yield stage

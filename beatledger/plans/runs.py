@@ -17,10 +17,12 @@ from beatledger.functions.periods import PERIOD
 from beatledger.gold import store as gold
 from beatledger.gold.store import GoldTable
 from beatledger.ingest.responses import folder_name, land
+from beatledger.ingest.serving import served_table
 from beatledger.operators.joins import look_up
 from beatledger.operators.stacking import stack
 from beatledger.session import map_concurrently, run_concurrently
 from beatledger.silver.store import catch_up
+from beatledger.silver.withdrawals import remove_withdrawn
 from beatledger.sources.lake import Lake
 
 ALL_TASKS = "all"
@@ -38,6 +40,12 @@ def responses_to_bronze(lake: Lake, responses: DataFrame, cities: DataFrame) ->
     return verdicts
 
 
+def served_to_bronze(lake: Lake) -> None:
+    """Load the folders with which ``serve_requests`` last served the users, and any other new ones."""
+    served = served_table(lake).read()
+    map_concurrently(lake.spark, lambda dataset: load_new_folders(lake, dataset, reopen=served), DATASETS)
+
+
 def raw_to_silver(lake: Lake, dataset_name: str) -> DataFrame:
     """Load a dataset's new raw folders into bronze, and bring its silver table up to date.
 
@@ -104,9 +112,18 @@ def responses_to_trend(lake: Lake, responses: DataFrame, cities: DataFrame) -> D
     _load_answers(lake, CRIMES, answers)
     catch_up(lake, CRIMES)
     gold.refresh(lake, gold.TREND)
+    return _beside_trend(lake, before, "count_before")
+
+
+def withdraw_crimes(lake: Lake) -> DataFrame:
+    """Remove from silver the crimes that a later fetch no longer has, and correct the four crime gold tables.
 
-    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("count_before", "crime_count")]
-    return stack([before, trend.read()]).groupBy(*PERIOD, "category").agg(*counts)
+    Returns for each month and category the crimes that this run has ``withdrawn``, and the ``crime_count`` left.
+    """
+    catch_up(lake, CRIMES)
+    withdrawn = gold.TREND.build(remove_withdrawn(lake)).withColumnRenamed("crime_count", "withdrawn")
+    silver_to_gold(lake, "crime_heatmap", changes_only=True)
+    return _beside_trend(lake, withdrawn, "withdrawn")
 
 
 def table_totals(lake: Lake, published: dict[GoldTable, str]) -> DataFrame:
@@ -131,6 +148,11 @@ def monthly_totals(lake: Lake, tables: Iterable[GoldTable]) -> DataFrame:
     return totals.select("table_name", *PERIOD, "row_count", "total")
 
 
+def _beside_trend(lake: Lake, other: DataFrame, count: str) -> DataFrame:
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in (count, "crime_count")]
+    return stack([other, gold.TREND.stored_in(lake).read()]).groupBy(*PERIOD, "category").agg(*counts)
+
+
 def _load_answers(lake: Lake, dataset: Dataset, responses: DataFrame) -> None:
     # Answers received in the same second share a folder, of which an earlier run may have loaded a part.
     load_new_folders(lake, dataset, reopen=responses.select(folder_name().alias("file_name")))

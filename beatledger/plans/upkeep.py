@@ -3,32 +3,48 @@
 from __future__ import annotations
 
 from beatledger.datasets import DATASETS
+from beatledger.gold.star import FACTS
+from beatledger.gold.store import GOLD_TABLES
+from beatledger.silver.store import RULES
+from beatledger.sources.exports import unused_exports
 from beatledger.sources.lake import Lake
 from beatledger.sources.tables import Table
 
-_PARQUET_LAYERS = ("silver", "gold", "models")
+_NAMED_LAYERS = ("ingest", "silver", "gold", "models")
+_MONTHLY = {
+    *[("silver", dataset.table) for dataset, rules in RULES.items() if rules.monthly],
+    *[("gold", gold.name) for gold in GOLD_TABLES.values() if gold.monthly],
+    *[("gold", f"fact_{name}") for name in FACTS.values()],
+}
 
 
 def register_all(lake: Lake) -> None:
-    """Give every stored table a catalog name like ``silver_crimes``, pointing at its current rows."""
+    """Give every stored table a catalog name like ``silver_crimes``. From then on it follows every write."""
     lake.register_fetch_log()
     for dataset in DATASETS:
         for layer, table in (("bronze", lake.bronze(dataset)), ("quarantine", lake.quarantine(dataset))):
             if table.path.exists():
                 lake.database.register_folder(f"{layer}_{dataset.table}", str(table.path), table.schema)
-    for name, table in _written_tables(lake, *_PARQUET_LAYERS).items():
+    for name, table in _written_tables(lake, *_NAMED_LAYERS).items():
         lake.database.register(name, table)
 
 
 def superseded_folders(lake: Lake) -> list[str]:
-    """The folders of earlier states and of stopped writes.
+    """The folders of earlier states and of stopped writes. None of the lake's catalog names points at one.
 
     The library never removes them, because it can't know who is still reading one.
     """
-    tables = _written_tables(lake, *_PARQUET_LAYERS, "state", "exports").values()
-    return [folder for table in tables for folder in table.superseded()]
+    tables = _written_tables(lake, *_NAMED_LAYERS, "state").values()
+    for table in tables:
+        table.announce()
+    return [folder for table in tables for folder in table.superseded()] + unused_exports(lake.root / "exports")
 
 
 def _written_tables(lake: Lake, *layers: str) -> dict[str, Table]:
-    found = {f"{layer}_{name}": lake.table(layer, name) for layer in layers for name in (lake.root / layer).children()}
-    return {name: table for name, table in found.items() if table.snapshot()}
+    found = {}
+    for layer in layers:
+        for name in (lake.root / layer).children():
+            if lake.table(layer, name).snapshot():
+                table = lake.monthly_table if (layer, name) in _MONTHLY else lake.table
+                found[f"{layer}_{name}"] = table(layer, name)
+    return found

@@ -4,12 +4,14 @@ import pytest
 
 from beatledger.datasets import CRIMES, SEARCHES
 from beatledger.gold import store as gold
-from beatledger.plans import runs
+from beatledger.ingest.serving import serve_requests, served_table
+from beatledger.plans import runs, upkeep
 from beatledger.silver.store import merge, silver_table
 from beatledger.sources.lake import Lake
-from tests.comparison import rows_of
-from tests.samples import at, city, crime, day, folder, frame, response
-from tests.stops import stop_after_calling, stop_before_publishing
+from beatledger.sources.raw_zone import RawZone
+from tests.comparison import local_path, rows_of
+from tests.samples import at, city, crime, day, folder, frame, response, write_extract
+from tests.stops import stop_after_calling, stop_before_publishing, stop_before_statement
 
 CRIME = {"category": "disorder", "month": "2023-05", "location": at()}
 SEARCH = {"datetime": "2023-05-04T10:00:00Z", "object_of_search": "Flares", "outcome": "Arrest", "location": at()}
@@ -93,3 +95,63 @@ def test_answers_logged_just_before_a_stop_still_reach_the_trend(spark, lake):
     trend = runs.responses_to_trend(lake, frame(spark, "api_responses", [same_folder]), cities)
     assert rows_of(trend) == [(2023, 5, "disorder", 1, 2)]
     assert lake.bronze(CRIMES).read().count() == 2
+
+
+def test_names_that_were_registered_once_follow_every_write(spark, lake):
+    def arrive(*crimes: dict) -> None:
+        lake.bronze(CRIMES).append(frame(spark, "crimes", list(crimes)))
+        runs.silver_to_gold(lake, "crime_heatmap", changes_only=True)
+
+    def by_name() -> list:
+        counts = {"silver_crimes": "1", "gold_crime_trend": "crime_count", "gold_outcome_stats": "outcome_count"}
+        return [spark.sql(f"SELECT sum({counts[name]}) FROM {lake.database.table_name(name)}") for name in counts]
+
+    arrive(crime(1), crime(2, month="2023-06"))
+    upkeep.register_all(lake)
+    assert [total.first()[0] for total in by_name()] == [2] * 3
+    arrive(crime(3))
+    assert [total.first()[0] for total in by_name()] == [3] * 3
+
+    with stop_before_statement("ALTER VIEW"):
+        arrive(crime(4))
+    expirable = [local_path(folder) for folder in upkeep.superseded_folders(lake)]
+    files = spark.sql(f"SELECT DISTINCT input_file_name() FROM {lake.database.table_name('silver_crimes')}").collect()
+    assert expirable and not any(local_path(file).is_relative_to(folder) for (file,) in files for folder in expirable)
+
+
+def test_withdrawn_crimes_leave_silver_and_gold_once_and_bronze_never(spark, lake):
+    first = [crime(1), crime(2, month="2023-04"), crime(3, category="arson"), crime(4, file_name="unlogged")]
+    lake.bronze(CRIMES).append(frame(spark, "crimes", [*first, crime(1, fetched=1)]))
+    request = {"year": "2023", "month": "05", "city": "Aby", "data_type": CRIMES.name}
+    lake.log_fetches(frame(spark, "fetch_log", [{**request, "file_name": f"fetch-{number}"} for number in range(3)]))
+    runs.silver_to_gold(lake, "crime_heatmap")
+    with stop_before_publishing("/silver/"):
+        runs.withdraw_crimes(lake)
+    assert silver_table(lake, CRIMES).read().count() == 4
+
+    effect = [(2023, 4, "disorder", 1, 0), (2023, 5, "arson", 1, 0), (2023, 5, "disorder", 0, 2)]
+    assert rows_of(runs.withdraw_crimes(lake)) == effect
+    assert rows_of(gold.STREETS.stored_in(lake).read()) == [(2023, 5, "High Street", 2)]
+    assert list(gold.HEATMAP.stored_in(lake).current().months) == ["year=2023/month_num=5"]
+    written = versions(lake)
+    assert rows_of(runs.withdraw_crimes(lake)) == effect[2:]
+    assert versions(lake) == written and lake.bronze(CRIMES).read().count() == 5
+
+
+def test_requests_are_served_once_across_a_stop_and_reused_afterwards(lake):
+    request = {"year": "2025", "month": "01", "city": "Aby", "data_type": CRIMES.name}
+    write_extract(
+        local_path(lake.inbox.folder),
+        cities=[city("Aby")],
+        fetch_requests=[{"request_id": 1, **request}, {"request_id": 2, **request}],
+        api_responses=[response(1, [{"id": 1}], received_at=day(0)), response(2, [{"id": 2}], month="02")],
+    )
+    served = "Crimes_2024-01-01_12-00-00AM"
+    with stop_after_calling(RawZone, "land"):
+        serve_requests(lake)
+
+    assert rows_of(serve_requests(lake)) == [(1, "fetched", served, 1), (2, "fetched", served, 1)]
+    assert rows_of(serve_requests(lake)) == [(1, "reused", served, 0), (2, "reused", served, 0)]
+    assert rows_of(lake.fetch_log(), "file_name") == rows_of(served_table(lake).read(), "file_name") == [(served,)]
+    runs.served_to_bronze(lake)
+    assert (lake.raw.all_lines().count(), rows_of(lake.bronze(CRIMES).read(), "id")) == (1, [(1,)])

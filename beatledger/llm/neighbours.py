@@ -106,7 +106,7 @@ def top_inner_products(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
     sphere = choose_sphere(queries, data)
-    queries = _assign_queries(queries, sphere)
+    queries = assign_queries(queries, sphere)
     bounds, query_counts, reachable = summarise(queries, data, sphere, k)
     block_rows = max(block_components // sphere.pivots.shape[1], 1)
     bundles = _bundle_cells(sphere.pivots, query_counts, block_rows)
@@ -146,6 +146,17 @@ def choose_sphere(queries: DataFrame, data: DataFrame) -> Sphere:
     return Sphere(max(longest, 1.0), np.unique(_directions(pivots), axis=0))
 
 
+def assign_queries(queries: DataFrame, sphere: Sphere) -> DataFrame:
+    """Add each query's ``cell``, which is the number of its nearest pivot, and its ``distance`` from that."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            distances = sphere.query_distances(sphere.matrix(batch["embedding"]))
+            yield *batch.columns, distances.argmin(axis=1), distances.min(axis=1)
+
+    return materialise(map_batches(queries, assign, "vec_id long, embedding array<long>, cell long, distance double"))
+
+
 def summarise(queries: DataFrame, data: DataFrame, sphere: Sphere, k: int) -> tuple[Bounds, np.ndarray, np.ndarray]:
     """The bounds, the number of queries in each cell, and how many rows of each data cell each cell may need."""
     cells = len(sphere.pivots)
@@ -195,15 +206,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return materialise(first_per_key(whole, ["vec_id"], ["embedding"]))
 
 
-def _assign_queries(queries: DataFrame, sphere: Sphere) -> DataFrame:
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            distances = sphere.query_distances(sphere.matrix(batch["embedding"]))
-            yield *batch.columns, distances.argmin(axis=1), distances.min(axis=1)
-
-    return materialise(map_batches(queries, assign, "vec_id long, embedding array<long>, cell long, distance double"))
-
-
 def _bundle_cells(pivots: np.ndarray, query_counts: np.ndarray, block_rows: int) -> list[np.ndarray]:
     """Gather neighbouring cells into bundles of at most a block of queries. A larger cell is a bundle by itself."""
     gaps = _distances(pivots, pivots)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -11,13 +11,13 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from beatledger.llm.corpus import with_fields
-from beatledger.sources.scratch import scratch_folder
 
 # One sequence of values for each field of a schema, in its order.
 Columns = Iterable[pa.Array | np.ndarray | list | tuple]
@@ -149,11 +149,10 @@ def _supply_package(spark: SparkSession) -> None:
     with _supply_lock:
         if spark.sparkContext in _supplied_contexts:
             return
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as files:
+        # Spark keeps the files that it hands out in this folder, for as long as the application runs.
+        path = Path(SparkFiles.getRootDirectory(), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
+        with zipfile.ZipFile(path, "x", strict_timestamps=False) as archive:
             for source in _PACKAGE.rglob("*.py"):
-                files.write(source, source.relative_to(_PACKAGE.parent))
-        path = (scratch_folder(spark, "source") / f"{_PACKAGE.name}-source.zip").qualified()
-        path.write_bytes(archive.getvalue())
+                archive.write(source, source.relative_to(_PACKAGE.parent))
         spark.sparkContext.addPyFile(str(path))
         _supplied_contexts.add(spark.sparkContext)

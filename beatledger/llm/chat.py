@@ -112,7 +112,8 @@ def format_trees(turns: DataFrame, max_tokens: int = 8_192, tokenizer: str = BYT
 
     A tree has at most ``max_tokens``, except that a longer conversation gets one of its own and stays whole.
     Null roles and texts are empty. Rows are ordered by ``turn`` (null last), then by role and text, and repeated
-    rows all stay. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    rows all stay. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table
+    gives no tree. Being one training example, a conversation must fit into a task's memory.
     """
     definition = read_tokenizer(tokenizer)
 

@@ -58,8 +58,9 @@ def compare_versions(rows: DataFrame, text: str, versions: dict[str, str], width
     the sorted digests ``removed`` and ``added``, the ``table_width`` that sufficed, and ``likeness``, the shared
     paragraphs as a part of all (1 if neither text has any). The texts are read again only for a larger table.
 
-    A null text is empty and has no paragraphs, and a repeated paragraph counts once. Every row is treated by
-    itself. Other columns pass through, unless they have one of the new names.
+    A null text is empty and has no paragraphs, a long one counts whole, and a repeated paragraph counts once.
+    Every row is treated by itself, so repeated rows stay and an empty table stays empty. Other columns pass
+    through, unless they have one of the new names.
     """
     texts = {f"text{number}": text_of(column) for number, column in enumerate([text, *versions.values()])}
     work = rows.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in texts.items()])

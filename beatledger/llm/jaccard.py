@@ -29,8 +29,8 @@ def jaccard_join(
     """Link the documents whose sets of ``words``-word shingles share at least ``percent`` % of their union.
 
     Adds ``n_shingles``, ``n_links`` (the other documents linked to this one) and ``component_id`` (the smallest
-    ``doc_id`` that links lead to, its own included). A text with fewer words is one shingle. A text that is null
-    or has no word is linked to nothing.
+    ``doc_id`` that links lead to, its own included). A text with fewer words is one shingle, and a long one counts
+    whole. A text that is null or has no word is linked to nothing. An empty table stays empty.
 
     Rows with the same ``doc_id`` are one document, with the links of all its texts. A row without one takes no
     part, and its component is null. Other columns pass through, unless they have one of the new names.

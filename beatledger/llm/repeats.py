@@ -71,9 +71,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int, max_copies: int = MAX_C
     next. Adds ``n_bytes``, ``removed`` (the maximal runs, each a ``start`` and an exclusive ``end``), ``kept``
     (the other bytes) and ``kept_text`` (the same, without the remains of characters that a cut went through).
 
-    A null text is empty. Every row is a document, whether its ``doc_id`` is null or repeated, so repeated rows
-    remove each other. Other columns pass through, unless they have one of the new names. ``max_copies`` bounds
-    the work of a task and has no effect on the result.
+    A null text is empty, a long one is searched whole, and an empty table stays empty. Every row is a document,
+    whether its ``doc_id`` is null or repeated, so repeated rows remove each other. Other columns pass through,
+    unless they have one of the new names. ``max_copies`` bounds the work of a task and has no effect on the result.
     """
     if not 1 <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW_BYTES}")

@@ -65,7 +65,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 1_000, da
     Of pages with the same payload of ``min_revisit_bytes`` or more, the one with the largest id is a response,
     and the others are revisits that refer to it. Rows that tie for the largest id are all responses, and a null
     id is the smallest. A null ``html`` is an empty payload, and a null id or URL leaves its header out. Spaces,
-    control characters and non-ASCII characters in URLs are percent-encoded. Other columns are ignored.
+    control characters and non-ASCII characters in URLs are percent-encoded. Other columns are ignored, a
+    long payload is never cut, and no rows give no file.
 
     A file appears by a rename once it is whole, and a task that runs again replaces its own file.
     """

@@ -1,9 +1,13 @@
 """The stages from documents to sequences. The planted documents and insults are made up for the tests."""
 
+import pytest
+
 import corpus_pipeline
 from beatledger.llm.corpus import read_table
 from beatledger.sources.scratch import materialise
-from tests.llm.corpora import edited, prose, with_clashes, write_corpus
+from tests.comparison import rows_of
+from tests.llm.corpora import TABLES, edited, prose, with_clashes, write_corpus
+from tests.samples import rows_as
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, draw):
@@ -27,6 +31,23 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert sorted(row.doc_id for row in pack(spark, docs, folder).where("piece = 0").collect()) == sorted(left)
 
 
+@pytest.mark.parametrize(
+    "name, left",
+    [
+        ("language_id", [None, 3, 3]),
+        ("toxicity", [None, 1, 2, 3, 3]),
+        ("near_duplicates", [None, 1, 2, 3]),
+        ("repeated_passages", [None, 1, 2]),
+        ("packing", [None, 1, 2, 3, 3]),
+    ],
+)
+def test_a_stage_by_itself_has_a_rule_for_nulls_and_repeated_rows(spark, built_corpora, draw, name, left):
+    rows = [(None, "no id"), (1, None), (2, ""), *[(3, prose(draw, 60))] * 2]
+    docs = with_clashes(rows_as(spark, TABLES["documents"], rows), "a.b", "length", "result", "removed")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(built_corpora["odd"]))
+    assert rows_of(kept, "doc_id") == list(zip(left))
+
+
 def test_a_whole_run_ends_in_sequences_that_are_not_overfull(spark, corpus, built_corpora):
     loads = corpus_pipeline.run(spark, str(corpus)).groupBy("sequence_id").sum("length").collect()
     assert bool(loads) == (corpus != built_corpora["empty"])

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder, from which the two
-filters learn. All but the last return the documents' own columns. Null and empty texts go in the first stage, and
-repeated rows in the third; a stage that is run alone treats them as its operator does. An empty table stays empty.
+filters learn. All but the last return the documents' own columns, whatever they are called. Only ``doc_id`` and
+``text`` are looked at, a text of any length is treated whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,26 +22,38 @@ MIN_REPEAT_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or that no language of the corpus accounts for."""
+    """Drop the documents that have no letters, or that no language of the corpus accounts for.
+
+    Null and empty texts go. Each row is judged by its text alone, so null ids and repeated rows stay.
+    """
     model = language.fit_languages(read_table(spark, sf_dir, "documents"))
     labelled = language.identify_languages(_set_aside(docs), model)
     return labelled.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon, extended from the corpus's labels, finds toxic."""
+    """Drop the documents that a lexicon, extended from the corpus's labels, finds toxic.
+
+    Each row is judged by its text alone, so null and empty texts, null ids and repeated rows stay.
+    """
     lexicon = toxicity.fit_lexicon(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     scored = toxicity.score_toxicity(_set_aside(docs), lexicon)
     return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of its five-word shingles."""
+    """Keep one document of each group that is linked by sharing 80% of its five-word shingles.
+
+    The smallest id stays, and of its rows one. Rows without an id stay, and so do texts without a word.
+    """
     return jaccard.drop_near_duplicates(docs, words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur more than once, and drop the documents of which that leaves nothing."""
+    """Cut out the passages that occur more than once, and drop the documents of which that leaves nothing.
+
+    Null and short texts stay as they are. Ids don't matter, so repeated rows remove each other.
+    """
     cut = repeats.remove_repeats(_set_aside(docs), MIN_REPEAT_BYTES)
     changed = F.col("document").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
@@ -52,7 +64,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece, with its ids and their checksum, a place in a sequence."""
+    """Tokenise the documents, and give each piece, with its ids and their checksum, a place in a sequence.
+
+    A null or empty text is just the end token. Repeated rows and rows without an id are packed like any other.
+    """
     pieces = packing.cut_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
     packed = packing.pack(pieces, SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")

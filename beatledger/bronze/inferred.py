@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, NullType, StructType, VariantType
 
-from beatledger.bronze.loading import unfinished_bundles
+from beatledger.bronze.progress import loaded_folders, unfinished_bundles
 from beatledger.datasets import TEXT, leaf_fields, record
 from beatledger.functions import strict_json
 from beatledger.functions.text import has_text, sql_name, sql_text
@@ -37,8 +37,8 @@ def inferred_table(lake: Lake, data_type: str) -> AppendTable:
 def load_inferred(lake: Lake, data_type: str) -> AppendTable:
     """Append every line that isn't blank from the raw folders that the table doesn't hold yet."""
     table = inferred_table(lake, data_type)
-    loaded = table.read().select("file_name").distinct() if table.loads() else None
-    with unfinished_bundles(lake, data_type, table) as bundles:
+    loaded = loaded_folders(table) if table.loads() else None
+    with unfinished_bundles(lake.raw, data_type, table) as bundles:
         return _append_inferred(table, lake.raw.lines(data_type, loaded, bundles).where(has_text("json_text")))
 
 

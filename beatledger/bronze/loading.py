@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.bronze.parsing import parse_lines
+from beatledger.bronze.progress import loaded_folders, unfinished_bundles
 from beatledger.datasets import Dataset
 from beatledger.operators.joins import look_up, restrict_to
 from beatledger.sources.lake import Lake
-from beatledger.sources.scratch import cached
-from beatledger.sources.tables import AppendTable
+from beatledger.sources.scratch import cached, materialise
 
 
 def load_new_folders(lake: Lake, dataset: Dataset, reopen: DataFrame | None = None) -> DataFrame:
@@ -23,25 +19,15 @@ def load_new_folders(lake: Lake, dataset: Dataset, reopen: DataFrame | None = No
     A load is published whole or not at all, so a folder with one row in bronze has them all. The
     exception is a folder that got more lines later; name it in ``reopen.file_name`` to have it read again.
     """
-    loaded = lake.bronze(dataset).read().select("file_name").distinct()
+    bronze = lake.bronze(dataset)
+    loaded = loaded_folders(bronze)
     if reopen is not None:
-        loaded = loaded.subtract(reopen.select("file_name"))
-    with unfinished_bundles(lake, dataset.name, lake.bronze(dataset)) as bundles:
+        loaded = materialise(loaded.subtract(reopen.select("file_name")))
+    with unfinished_bundles(lake.raw, dataset.name, bronze) as bundles:
         lines = parse_lines(lake.raw.lines(dataset.name, loaded, bundles), dataset)
         return load_parsed(lake, dataset, lines, may_overlap=reopen is not None)
 
 
-@contextmanager
-def unfinished_bundles(lake: Lake, data_type: str, table: AppendTable) -> Iterator[list[str]]:
-    """The bundles that no load of a table has finished. If the block ends well, they are recorded as finished."""
-    records = table.path / "_finished_bundles"
-    finished = {name for record in records.children() for name in (records / record).read_text().splitlines()}
-    bundles = [name for name in lake.raw.bundle_files(data_type) if name not in finished]
-    yield bundles
-    if bundles:
-        (records / uuid.uuid4().hex).write_bytes("\n".join(bundles).encode())
-
-
 def load_parsed(lake: Lake, dataset: Dataset, lines: DataFrame, may_overlap: bool = True) -> DataFrame:
     """Append each folder's distinct good records to bronze, and its bad lines to the quarantine.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.bronze.loading import load_new_folders
+from beatledger.bronze.progress import loaded_folders
 from beatledger.datasets import CRIMES, DATASETS, SEARCHES, Dataset, dataset_named
 from beatledger.functions.periods import PERIOD
 from beatledger.gold import store as gold
@@ -54,7 +55,7 @@ def raw_to_silver(lake: Lake, dataset_name: str) -> DataFrame:
     dataset = dataset_named(dataset_name)
     lake.database.create()
     bronze = lake.bronze(dataset)
-    held_before = bronze.read().select("file_name").distinct()
+    held_before = loaded_folders(bronze)
     appended = load_new_folders(lake, dataset)
     silver = catch_up(lake, dataset)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from beatledger.bronze.progress import folder_list
 from beatledger.datasets import DATASETS
 from beatledger.gold.star import FACTS
 from beatledger.gold.store import GOLD_TABLES
@@ -34,7 +35,8 @@ def superseded_folders(lake: Lake) -> list[str]:
 
     The library never removes them, because it can't know who is still reading one.
     """
-    tables = _written_tables(lake, *_NAMED_LAYERS, "state").values()
+    lists = (folder_list(lake.bronze(dataset)) for dataset in DATASETS)
+    tables = [*_written_tables(lake, *_NAMED_LAYERS, "state").values(), *filter(Table.snapshot, lists)]
     for table in tables:
         table.announce()
     return [folder for table in tables for folder in table.superseded()] + unused_exports(lake.root / "exports")

@@ -20,7 +20,6 @@ from beatledger.datasets import TEXT, record
 from beatledger.operators.joins import look_up, restrict_to
 from beatledger.operators.stacking import no_rows, stack
 from beatledger.session import unless_configured
-from beatledger.sources.scratch import materialise
 from beatledger.sources.storage import StoragePath, file_stream_reader
 
 FOLDER = ("data_type", "file_name")
@@ -76,14 +75,13 @@ class RawZone:
     def lines(self, data_type: str, skip: DataFrame | None = None, bundles: Sequence[str] | None = None) -> DataFrame:
         """A dataset's lines with their ``source_file``, but for the folders named in ``skip.file_name``.
 
-        The skipped folders of single fetches are listed, but not read. ``skip`` must have no repeats.
-        If ``bundles`` names some of the ``bundle_files``, the others are not opened.
+        The skipped folders of single fetches are listed, but not read. ``skip`` must have no repeats, and should
+        be stored: knowing its size, Spark can broadcast it instead of shuffling the lines. If ``bundles`` names some
+        of the ``bundle_files``, the others are not opened.
         """
         fetched = self._read(self.fetches, data_type, _FETCH_FILES)
         bundled = self._read(self.bundles, data_type, _BUNDLE_FILES, bundles)
         if skip is not None:
-            # Knowing their true size, Spark broadcasts the names if it can, instead of shuffling the lines.
-            skip = materialise(skip)
             bundled = look_up(bundled, skip, ["file_name"], "left_anti")
             if data_type in _dataset_folders(self.fetches):
                 listed = self._read(self.fetches, data_type, _FETCH_LISTING).select("file_name")

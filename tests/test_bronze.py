@@ -40,14 +40,20 @@ def test_each_folder_is_loaded_once(lake, land):
     assert rows_of(quarantine.read(), "file_name", "json_text") == [*[("first", "{cut")] * 2, ("junk", "503")]
 
 
-def test_a_later_load_opens_no_finished_bundle(spark, lake):
-    lake.raw.land_bundled(frame(spark, "landed_lines", FIRST))
-    load_new_folders(lake, CRIMES)
-    for bundle in local_path(lake.raw.bundles).rglob("part-*"):
-        bundle.write_text("unreadable")
-    lake.raw.land_bundled(frame(spark, "landed_lines", folder("second", [{"id": 3}])))
-    assert rows_of(load_new_folders(lake, CRIMES), "id") == [(3,)]
-    assert load_new_folders(lake, CRIMES).isEmpty()
+def test_a_later_load_opens_no_finished_bundle_and_no_earlier_rows(spark, lake):
+    def load(lines: list[dict]) -> list[tuple]:
+        lake.raw.land_bundled(frame(spark, "landed_lines", lines))
+        return rows_of(load_new_folders(lake, CRIMES), "id")
+
+    def spoil(location) -> None:
+        for file in local_path(location).rglob("part-*"):
+            file.write_text("unreadable")
+
+    load(FIRST)
+    spoil(lake.raw.bundles)
+    assert load(folder("second", [{"id": 3}])) == [(3,)]
+    spoil(lake.bronze(CRIMES).loads()[0])
+    assert load(FIRST + folder("third", [{"id": 4}])) == [(4,)]
 
 
 def test_lines_cannot_forge_the_parsers_marks_and_negative_zero_keeps_its_spelling(spark, tmp_path):

@@ -58,7 +58,7 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _SMOOTHING = 0.01
 # The most that one letter can count against a language that uses its script. Against others it counts twice that.
 _MAX_COST_PER_LETTER = 1.5
-_WORDS_PER_STRETCH = 2_048
+_WORDS_PER_STRETCH = 512
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     """
     schema = "lang_pred string, lang_score double, lang_spans array<struct<start: int, end: int, lang: string>>"
     # Every word has a score for every language, so more languages need smaller slices.
-    slice_bytes = SLICE_BYTES * 4 // max(len(model.languages), 4)
+    slice_bytes = SLICE_BYTES // max(len(model.languages), 4)
     work = partial(_identify, model=model, penalty=switch_penalty)
     return add_columns(documents, text_of(), lambda: work, schema, slice_bytes)
 

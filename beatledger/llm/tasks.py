@@ -1,4 +1,7 @@
-"""Running this package's Python inside Spark tasks, on Arrow batches of bounded size."""
+"""Running this package's Python inside Spark tasks, on Arrow batches of bounded size.
+
+A Python process outlives its task and serves other operators next, so each task hands back Arrow's memory.
+"""
 
 from __future__ import annotations
 
@@ -24,6 +27,7 @@ Columns = Iterable[pa.Array | np.ndarray | list | tuple]
 
 SLICE_BYTES = 8 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_BATCH = 2_000
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
@@ -48,6 +52,8 @@ def add_columns(
         for batch in batches:
             for values in slices(batch, slice_bytes):
                 yield _record_batch(work(values), fields).to_struct_array()
+        del work
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimiser from running the function once for a filter and again for the result.
     return with_fields(rows, F.arrow_udf(compute, schema).asNondeterministic()(source))
@@ -62,6 +68,7 @@ def map_batches(
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(part for batch in batches for part in slices(batch)):
             yield _record_batch(columns, fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(compute, schema)
 
@@ -141,6 +148,9 @@ def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     _supply_package(spark)
+    # Spark's own limit lets a batch of documents take 64 MB, outside the heap and again in Python.
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 3 // 4)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

@@ -10,6 +10,7 @@ therefore among the first few of either. Documents that share none of those part
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +22,12 @@ from beatledger.llm.staging import Store
 from beatledger.llm.tasks import map_rows
 from beatledger.operators.components import connected_components
 from beatledger.operators.joins import look_up
+from beatledger.operators.stacking import stack
 
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 _EXTRA_PARTS = 6
+_PERCENT_PER_SHARE = 10
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -65,16 +68,21 @@ def part_signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[np.nda
 
 def separate(texts: DataFrame, width: int, percent: int, store: Store) -> DataFrame:
     """A ``region`` for each ``doc`` whose ``text`` may be linked to another's. No link leaves a region."""
+    # A lower threshold needs more parts. They are counted a share at a time, so that a shuffle doesn't grow with it.
+    shares = max(math.ceil((100 - percent) / _PERCENT_PER_SHARE), 1)
 
-    def sign(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, text in rows:
-            for signatures, spare in part_signatures(shingle_set(text, width), percent):
-                yield doc, spare, signatures
+    def shared_parts(share: int) -> DataFrame:
+        def sign(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for doc, text in rows:
+                for signatures, spare in part_signatures(shingle_set(text, width), percent):
+                    yield doc, spare, signatures[(signatures >> 32) % shares == share]
 
-    # The parts are computed twice, as they would take more room than the texts.
-    signed = map_rows(texts, sign, "doc long, spare int, parts array<long>", rows_per_batch=500)
-    parts = signed.select("doc", "spare", F.explode("parts").alias("part"))
-    shared = look_up(parts, parts.groupBy("part").count().where("count > 1"), ["part"])
+        # The parts are computed twice, as they would take more room than the texts.
+        signed = map_rows(texts, sign, "doc long, spare int, parts array<long>", rows_per_batch=500)
+        parts = signed.select("doc", "spare", F.explode("parts").alias("part"))
+        return store(look_up(parts, parts.groupBy("part").count().where("count > 1"), ["part"]))
+
+    shared = stack(map(shared_parts, range(shares)))
     # The parts that only one document has come first in the order, and link nothing.
     rare_first = shared.groupBy("doc", "spare").agg(F.sort_array(F.collect_set(F.struct("count", "part"))).alias("all"))
     rarest = store(rare_first.selectExpr("doc", "explode(slice(all.part, 1, greatest(size(all) - spare, 0))) AS part"))

@@ -24,20 +24,17 @@ from tokenizers import Regex, pre_tokenizers
 
 from beatledger.llm.corpus import WORD_TOKENIZER, read_tokenizer, text_of
 from beatledger.llm.tasks import Columns, add_columns
-from beatledger.llm.tokens import ChunkEncoder, load_tokenizer
-
-# How a byte-level pre-tokenizer splits words, unless its file gives a pattern.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# Vocabularies spell a printable byte as itself, and the other bytes, in order, as the characters from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
-BYTE_SPELLINGS = [chr(byte if byte in _PRINTABLE else 0x100 + _UNPRINTABLE.index(byte)) for byte in range(256)]
+from beatledger.llm.tokens import (
+    BYTE_LEVEL_PATTERN,
+    BYTE_SPELLINGS,
+    END_OF_LATIN,
+    ChunkEncoder,
+    load_tokenizer,
+    spelled_bytes,
+)
 
 _NO_MERGE = sys.maxsize
 _IDS_PER_FEED = 4_096
-# Below this character, all versions of Unicode and all regular expression engines agree on what a letter is.
-_END_OF_LATIN = "ɐ"
 
 
 def encode(documents: DataFrame, tokenizer: str = WORD_TOKENIZER) -> DataFrame:
@@ -50,9 +47,7 @@ def encode(documents: DataFrame, tokenizer: str = WORD_TOKENIZER) -> DataFrame:
     load_vocabulary(definition)
 
     def start():
-        vocabulary = load_vocabulary(definition)
-        transducer = Transducer(vocabulary)
-        encoder = ChunkEncoder(lambda chunks: [transducer.encode(chunk) for chunk in chunks])
+        encoder = ChunkEncoder(Transducer(load_vocabulary(definition)).encode)
         return lambda texts: [encoder(texts)]
 
     return add_columns(documents, text_of(), start, "token_ids array<int>")
@@ -123,7 +118,7 @@ class Vocabulary:
     def words(self, text: str) -> list[str]:
         """The normalised words of a text without special tokens."""
         text = self._normalise(text)
-        if text.isascii() or max(text) < _END_OF_LATIN:
+        if text.isascii() or max(text) < END_OF_LATIN:
             return self._pattern.findall(text)
         return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
@@ -228,12 +223,11 @@ class Decoder:
 @lru_cache(maxsize=2)
 def _token_bytes(vocabulary: Vocabulary, readable: bool) -> tuple[np.ndarray, bool]:
     """The bytes of each id, between two empty entries for unknown ones, and whether spaces were put after words."""
-    byte_of = {ord(spelling): byte for byte, spelling in enumerate(BYTE_SPELLINGS)}
     spaced = bool(vocabulary.word_end) or not readable
     pieces = {number: text.encode() + b" " * spaced for text, number in vocabulary.special_ids.items()}
     for spelling, number in vocabulary.ids.items():
         stem = spelling.removesuffix(vocabulary.word_end)
-        word = stem.translate(byte_of).encode("latin-1", "replace") + b" " * (stem != spelling)
+        word = spelled_bytes(stem) + b" " * (stem != spelling)
         pieces.setdefault(number, word if readable else spelling.encode() + b" ")
     return np.array([pieces.get(number, b"") for number in range(-1, max(pieces) + 2)], object), spaced
 

@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from beatledger.llm.tasks import cut_bytes, joined_bytes
+from beatledger.llm.tasks import cut_bytes, joined_bytes, slices
 
+# How a byte-level pre-tokenizer splits words, unless its file gives a pattern.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Below this character, all versions of Unicode and all regular expression engines agree on what a letter is.
+END_OF_LATIN = chr(0x250)
+
+# Vocabularies spell a printable byte as itself, and the other bytes, in order, as the characters from U+0100.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_SPELLINGS = [chr(byte if byte in _PRINTABLE else 0x100 + _UNPRINTABLE.index(byte)) for byte in range(256)]
+
+_BYTE_OF_SPELLING = {ord(spelling): byte for byte, spelling in enumerate(BYTE_SPELLINGS)}
+_PLAIN_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_MAX_QUICK_CHARS = 200
 _IDS = pa.list_(pa.int32())
 _MAX_REMEMBERED_BYTES = 64 << 20
-_CHUNKS_PER_CALL = 2_000
+# Working on a slice takes about twenty times its size.
+_SLICE_BYTES = 2 << 20
 
 
 class ChunkEncoder:
@@ -24,13 +41,16 @@ class ChunkEncoder:
     character to white space that follows it, so a text's ids are those of its chunks, one after the other.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[list[int]]]):
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode_chunk: Callable[[str], list[int]]):
+        self._encode_chunk = encode_chunk
         self._chunks = pa.array([], pa.large_binary())
         self._ids = pa.array([], _IDS)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
+        return pa.concat_arrays([self._encode(part) for part in slices(texts, _SLICE_BYTES)])
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = joined_bytes(texts)
         cuts = _cuts(data, text_offsets)
         chunks = cut_bytes(data, cuts).dictionary_encode()
@@ -47,10 +67,8 @@ class ChunkEncoder:
         new = chunks.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(new))
 
-        texts = new.cast(pa.large_string())
-        calls = (texts[first : first + _CHUNKS_PER_CALL] for first in range(0, len(new), _CHUNKS_PER_CALL))
-        encoded = [pa.array(self._encode_chunks(call.to_pylist()), _IDS) for call in calls]
-        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._ids, *encoded])
+        encoded = pa.array(map(self._encode_chunk, new.cast(pa.large_string()).to_numpy(zero_copy_only=False)), _IDS)
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._ids, encoded])
         return self._ids.take(places)
 
 
@@ -64,9 +82,44 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 def library_encoder(definition: str) -> ChunkEncoder:
-    """An encoder that gives the ids of the ``tokenizers`` library, without added special tokens."""
-    tokenizer = load_tokenizer(definition)
-    return ChunkEncoder(lambda chunks: [x.ids for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    """An encoder that gives the ids of the ``tokenizers`` library, without added special tokens.
+
+    ``tiktoken`` takes a fifth of the time for a word, so it gets the chunks on which the two are sure to agree.
+    """
+    tokenizer, quick = load_tokenizer(definition), _quick_encoding(definition)
+    special = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    is_unusual = re.compile("|".join([f"[{END_OF_LATIN}-\U0010ffff]", *special])).search
+
+    def encode(chunk: str) -> list[int]:
+        if quick is None or len(chunk) > _MAX_QUICK_CHARS or is_unusual(chunk):
+            return tokenizer.encode(chunk, add_special_tokens=False).ids
+        return quick.encode_ordinary(chunk)
+
+    return ChunkEncoder(encode)
+
+
+def spelled_bytes(spelling: str) -> bytes:
+    """The bytes that a vocabulary's spelling stands for."""
+    return spelling.translate(_BYTE_OF_SPELLING).encode("latin-1", "replace")
+
+
+@lru_cache(maxsize=2)
+def _quick_encoding(definition: str) -> tiktoken.Encoding | None:
+    """A plain byte-level tokenizer for ``tiktoken``; none if it is of another kind.
+
+    ``tiktoken`` merges the two neighbours that make the token with the lowest id. That is what the merge list
+    does, provided that the ids follow its order and that it makes every token from that token's own bytes.
+    """
+    spec, model = json.loads(definition), load_tokenizer(definition).model
+    is_plain = _PLAIN_SPLIT.items() <= (spec["pre_tokenizer"] or {}).items()
+    if not is_plain or spec["normalizer"] or spec["model"]["type"] != "BPE":
+        return None
+    ids = spec["model"]["vocab"]
+    made = [ids["".join(merge).replace(" ", "")] for merge in spec["model"]["merges"]]
+    if made != sorted(set(made)) or any([token.id for token in model.tokenize(text)] != [ids[text]] for text in ids):
+        return None
+    ranks = {spelled_bytes(spelling): number for spelling, number in ids.items()}
+    return tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import repeat
 
@@ -43,11 +44,10 @@ def encode(documents: DataFrame, tokenizer: str = WORD_TOKENIZER) -> DataFrame:
     A null or empty text has none. Every row is encoded by itself, so repeated rows stay and an empty table
     stays empty. Other columns pass through, except that one named ``token_ids`` is replaced.
     """
-    definition = read_tokenizer(tokenizer)
-    load_vocabulary(definition)
+    definition = _checked_definition(tokenizer)
 
-    def start():
-        encoder = ChunkEncoder(Transducer(load_vocabulary(definition)).encode)
+    def start() -> Callable[[pa.Array], Columns]:
+        encoder = _encoder(definition)
         return lambda texts: [encoder(texts)]
 
     return add_columns(documents, text_of(), start, "token_ids array<int>")
@@ -60,18 +60,24 @@ def decode(encoded: DataFrame, tokenizer: str = WORD_TOKENIZER, readable: bool =
     to get the words that they stand for. Null lists, null ids and unknown ids give no text, and bytes that are
     no UTF-8 give U+FFFD. Other columns pass through, except that one named ``decoded`` is replaced.
     """
-    definition = read_tokenizer(tokenizer)
+    definition = _checked_definition(tokenizer)
 
-    def start():
+    def start() -> Callable[[pa.Array], Columns]:
         decoder = Decoder(load_vocabulary(definition), readable)
+        return lambda lists: [decoder.decode_all(lists)]
 
-        def work(lists: pa.ListArray) -> Columns:
-            ids, offsets = lists.flatten().fill_null(-1).to_numpy(), lists.offsets.to_numpy()
-            return [[decoder.decode(row) for row in np.split(ids, offsets[1:-1] - offsets[0])]]
+    return add_columns(encoded, F.coalesce(F.col("token_ids").cast("array<int>"), F.array()), start, "decoded string")
 
-        return work
 
-    return add_columns(encoded, F.coalesce(F.col("token_ids").cast("array<int>"), F.array()), start, "decoded string")
+def round_trip(documents: DataFrame, tokenizer: str = WORD_TOKENIZER, readable: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python process for each task instead of two."""
+    definition = _checked_definition(tokenizer)
+
+    def start() -> Callable[[pa.Array], Columns]:
+        encoder, decoder = _encoder(definition), Decoder(load_vocabulary(definition), readable)
+        return lambda texts: [ids := encoder(texts), decoder.decode_all(ids)]
+
+    return add_columns(documents, text_of(), start, "token_ids array<int>, decoded string")
 
 
 def sufficient_lookahead(merges: Sequence[Sequence[str]], word_end: str = "") -> int:
@@ -106,7 +112,7 @@ class Vocabulary:
         self.has_decoder = spec["decoder"] is not None
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
-        self.special_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.lookahead = sufficient_lookahead(merges, self.word_end)
@@ -203,6 +209,11 @@ class Decoder:
         self._characters = codecs.getincrementaldecoder("utf-8")("replace")
         self._held = b""
 
+    def decode_all(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of ids."""
+        ids, offsets = lists.flatten().fill_null(-1).to_numpy(), lists.offsets.to_numpy()
+        return [self.decode(row) for row in np.split(ids, offsets[1:-1] - offsets[0])]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a whole list of ids."""
         parts = [self.feed(ids[first : first + _IDS_PER_FEED]) for first in range(0, len(ids), _IDS_PER_FEED)]
@@ -220,6 +231,17 @@ class Decoder:
         return self._characters.decode(b"", final=True)
 
 
+def _checked_definition(tokenizer: str) -> str:
+    """A tokenizer's JSON. A kind that isn't supported is refused before any task starts."""
+    definition = read_tokenizer(tokenizer)
+    load_vocabulary(definition)
+    return definition
+
+
+def _encoder(definition: str) -> ChunkEncoder:
+    return ChunkEncoder(Transducer(load_vocabulary(definition)).encode)
+
+
 @lru_cache(maxsize=2)
 def _token_bytes(vocabulary: Vocabulary, readable: bool) -> tuple[np.ndarray, bool]:
     """The bytes of each id, between two empty entries for unknown ones, and whether spaces were put after words."""

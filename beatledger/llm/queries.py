@@ -79,8 +79,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens, and the text that they decode to."""
-    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents")).select("doc_id", "token_ids"))
-    return decoded.selectExpr(
+    return bpe.round_trip(read_table(spark, folder, "documents")).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ' '), 256) AS ids_sha256",

@@ -32,6 +32,7 @@ from beatledger.llm.tokens import (
     ChunkEncoder,
     load_tokenizer,
     spelled_bytes,
+    works_by_chunks,
 )
 
 _NO_MERGE = sys.maxsize
@@ -235,6 +236,8 @@ def _checked_definition(tokenizer: str) -> str:
     """A tokenizer's JSON. A kind that isn't supported is refused before any task starts."""
     definition = read_tokenizer(tokenizer)
     load_vocabulary(definition)
+    if not works_by_chunks(definition):
+        raise ValueError("the tokenizer joins white space to what precedes it")
     return definition
 
 

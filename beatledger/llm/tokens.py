@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ _SLICE_BYTES = 2 << 20
 class ChunkEncoder:
     """Encodes texts chunk by chunk, and remembers the ids of a bounded number of chunks.
 
-    A chunk is a word with the white space before it. The pre-tokenizers of byte-level BPE never join a
-    character to white space that follows it, so a text's ids are those of its chunks, one after the other.
+    A chunk is a word with the white space before it. If a tokenizer ``works_by_chunks``, a text's ids are those
+    of its chunks, one after the other.
     """
 
     def __init__(self, encode_chunk: Callable[[str], list[int]]):
@@ -81,21 +82,35 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def library_encoder(definition: str) -> ChunkEncoder:
-    """An encoder that gives the ids of the ``tokenizers`` library, without added special tokens.
+def library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function that gives texts the ids of the ``tokenizers`` library, without added special tokens.
 
-    ``tiktoken`` takes a fifth of the time for a word, so it gets the chunks on which the two are sure to agree.
+    With plain byte-level BPE it works by chunks. ``tiktoken`` is several times as quick for a word, so it gets the
+    chunks on which the two are sure to agree. Any other kind of tokenizer is given the whole texts.
     """
     tokenizer, quick = load_tokenizer(definition), _quick_encoding(definition)
     special = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
     is_unusual = re.compile("|".join([f"[{END_OF_LATIN}-\U0010ffff]", *special])).search
 
-    def encode(chunk: str) -> list[int]:
-        if quick is None or len(chunk) > _MAX_QUICK_CHARS or is_unusual(chunk):
-            return tokenizer.encode(chunk, add_special_tokens=False).ids
-        return quick.encode_ordinary(chunk)
+    def encode(text: str) -> list[int]:
+        if quick is None or len(text) > _MAX_QUICK_CHARS or is_unusual(text):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return quick.encode_ordinary(text)
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(encode) if quick else lambda texts: pa.array(map(encode, texts.to_pylist()), _IDS)
+
+
+def works_by_chunks(definition: str) -> bool:
+    """Whether a tokenizer keeps white space apart from what precedes it, for each kind of character and token."""
+    tokenizer = load_tokenizer(definition)
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    borders = product([*"aA1.'é", *special], [" a", " .", "  a", "\na", "\n\n", " "])
+    unspaced = all(len(token.split()) == 1 for token in special)
+    return unspaced and all(ids(before + after) == ids(before) + ids(after) for before, after in borders)
 
 
 def spelled_bytes(spelling: str) -> bytes:
@@ -112,7 +127,7 @@ def _quick_encoding(definition: str) -> tiktoken.Encoding | None:
     """
     spec, model = json.loads(definition), load_tokenizer(definition).model
     is_plain = _PLAIN_SPLIT.items() <= (spec["pre_tokenizer"] or {}).items()
-    if not is_plain or spec["normalizer"] or spec["model"]["type"] != "BPE":
+    if not is_plain or spec["normalizer"] or spec["model"]["type"] != "BPE" or not works_by_chunks(definition):
         return None
     ids = spec["model"]["vocab"]
     made = [ids["".join(merge).replace(" ", "")] for merge in spec["model"]["merges"]]

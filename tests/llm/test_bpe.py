@@ -58,6 +58,14 @@ def test_encoding_by_chunks_equals_the_library_also_when_chunks_are_forgotten(de
         assert encoder(pa.array(["skipped", *part])[1:]).to_pylist() == [library_ids(definition, text) for text in part]
 
 
+def test_a_tokenizer_that_cannot_work_by_chunks_gets_whole_texts(texts):
+    spec = json.loads(read_tokenizer(BYTE_TOKENIZER))
+    spec["pre_tokenizer"]["add_prefix_space"] = True
+    spaced = json.dumps(spec)
+    assert tokens.works_by_chunks(read_tokenizer(BYTE_TOKENIZER)) and not tokens.works_by_chunks(spaced)
+    assert tokens.library_encoder(spaced)(pa.array(texts)).to_pylist() == [library_ids(spaced, text) for text in texts]
+
+
 def test_the_lookahead_covers_a_chain_of_merges_that_the_last_byte_decides():
     definition = with_merges([("e", "f"), ("d", "e"), ("c", "d"), ("b", "c"), ("a", "b")])
     transducer = bpe.Transducer(vocabulary := bpe.Vocabulary(definition))

@@ -7,6 +7,9 @@ string and every text can be restored. Roles are percent-encoded.
 Sorting the conversations by their turns puts them in the depth-first order of their common prefix tree. Tasks
 take ranges of that order and cut them into trees of bounded size. A first turn that a third of all conversations
 share is therefore spread over many tasks, and repeated once per tree.
+
+Only conversations that share their first turn need that sort, and hashes of the turns tell which they are. The
+others are branches of their own wherever they lie, so their texts are shuffled just once, to gather their turns.
 """
 
 from __future__ import annotations
@@ -19,14 +22,17 @@ from urllib.parse import unquote_plus
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.llm.bpe import Decoder, load_vocabulary
 from beatledger.llm.corpus import BYTE_TOKENIZER, read_tokenizer, text_of
+from beatledger.llm.staging import broadcast_if_few
 from beatledger.llm.tasks import Columns, map_batches, offsets_of
 from beatledger.llm.tokens import library_encoder, load_tokenizer
+from beatledger.operators.joins import look_up
 from beatledger.session import full_parallelism
+from beatledger.sources.scratch import materialise
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -127,12 +133,7 @@ def format_trees(turns: DataFrame, max_tokens: int = 8_192, tokenizer: str = BYT
         if tree.nodes:
             yield zip(tree.row())
 
-    row = F.struct(F.col("turn").isNull(), "turn", text_of("role").alias("role"), text_of().alias("text"))
-    conv_id = F.col("conv_id").cast("long").alias("conv_id")
-    ordered = turns.groupBy(conv_id).agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    order = [F.transform("rows", lambda turn: F.xxhash64(turn["role"], turn["text"])), "conv_id"]
-    ranges = ordered.repartitionByRange(full_parallelism(turns.sparkSession), *order).sortWithinPartitions(*order)
-    escaped = ranges.select(
+    escaped = _in_tree_order(turns).select(
         "conv_id",
         F.transform("rows.role", lambda role: F.url_encode(role)).alias("roles"),
         F.transform("rows.text", lambda text: F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")).alias("texts"),
@@ -174,6 +175,35 @@ def read_trees(trees: DataFrame, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
     return map_batches(trees.select("token_ids", "loss_mask", "turns", "conversations"), restore, schema)
 
 
+def _in_tree_order(turns: DataFrame) -> DataFrame:
+    """Each ``conv_id`` with its sorted ``rows``, such that conversations which start alike follow each other."""
+    tasks = full_parallelism(turns.sparkSession)
+    conv_id = F.col("conv_id").cast("long")
+    row = F.struct(F.col("turn").isNull(), "turn", text_of("role").alias("role"), text_of().alias("text"))
+    # The id's hash is never null, so the optimiser adds no filter to either branch and both read one shuffle.
+    rows = turns.select(F.xxhash64(conv_id), conv_id, row).toDF("key", "conv_id", "row")
+    sharing = materialise(_sharing_a_first_turn(rows).withColumn("shares", F.lit(True)))
+    marked = rows.repartition(tasks, "key").join(broadcast_if_few(sharing, sharing.count()), "key", "left")
+    alone, together = (
+        marked.where(condition).groupBy("key", "conv_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        for condition in ("shares IS NULL", "shares")
+    )
+    order = [F.transform("rows", _turn_hash), "conv_id"]
+    return alone.union(together.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
+
+
+def _sharing_a_first_turn(rows: DataFrame) -> DataFrame:
+    """The ``key`` of each conversation whose first row, or one that ties for first, has an equal among such rows."""
+    hashed = rows.select("key", "row.turn", _turn_hash(F.col("row")).alias("hash"))
+    place = F.rank().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("turn")))
+    firsts = materialise(hashed.withColumn("place", place).where("place = 1").select("key", "hash"))
+    return look_up(firsts, firsts.groupBy("hash").count().where("count > 1"), ["hash"]).select("key").distinct()
+
+
+def _turn_hash(row: Column) -> Column:
+    return F.xxhash64(row["role"], row["text"])
+
+
 def _tokenise(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[int | None, list[_Turn]]]:
     """The turns of each conversation. Texts are encoded by themselves, so that no token straddles the loss mask."""
     encoder = library_encoder(definition)

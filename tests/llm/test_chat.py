@@ -1,8 +1,10 @@
 """Prefix trees of conversations. All chat turns are made up for the tests."""
 
+import re
+
 import pytest
 
-from beatledger.llm import chat
+from beatledger.llm import chat, staging
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashes
 from tests.samples import rows_as
@@ -65,9 +67,26 @@ def test_a_conversation_sees_in_a_tree_just_what_it_would_see_alone(spark, branc
         assert len(set(prefixes)) == len(prefixes)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, staging.MAX_BROADCAST_ROWS])
+def test_only_conversations_that_share_a_first_turn_are_shuffled_again(
+    spark, draw, branching, configure, monkeypatch, capsys, broadcast_rows
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", broadcast_rows)
+    loners = [[("user", prose(draw, 5)), ("assistant", "the same answer")] for _ in range(100)]
+    formatted = chat.format_trees(as_rows(spark, loners + branching))
+    trees = [[conv_id for conv_id, _ in tree.conversations] for tree in formatted.collect()]
+    formatted.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+
+    assert sorted(sum(trees, [])) == list(range(len(loners) + len(branching)))
+    assert all(max(tree) < len(loners) or min(tree) >= len(loners) for tree in trees)
+    assert re.search(r"ReusedExchange \[key#\d+L, conv_id#\d+L, row#", plan)
+
+
 def test_tied_repeated_and_unnumbered_turns_have_their_order(spark):
     rows = [(None, None, "a", "last"), (None, 1, "b", "x"), *[(None, 1, "a", "y")] * 2, (None, -1, "z", "")]
-    trees = chat.format_trees(with_clashes(rows_as(spark, TURNS, rows), "rows", "texts"))
+    trees = chat.format_trees(with_clashes(rows_as(spark, TURNS, rows), "rows", "texts", "key", "shares"))
     (restored,) = chat.read_trees(trees).collect()
     assert list(map(tuple, restored.turns)) == [("z", ""), ("a", "y"), ("a", "y"), ("b", "x"), ("a", "last")]
     assert restored.formatted.startswith("<|im_start|>z\n<|im_end|>\n<|im_start|>a\ny<|im_end|>\n")

@@ -6,6 +6,9 @@ Subtracting two tables cancels the shared paragraphs, however many there are. A
 digest gives it away, and peeling that digest off its other cells frees more. If peeling gets stuck, both tables
 are built again, four times as large.
 
+A paragraph is a line. A long line is broken into paragraphs at ends of sentences, so that a text which has lost
+its line breaks still has many, and an edit changes only those near it.
+
 All of this is Spark SQL expressions within one row, so there is neither Python nor a shuffle. A table is the
 sorted array of its cells that aren't empty, so the work follows the number of paragraphs and not its size.
 """
@@ -21,7 +24,11 @@ from beatledger.llm.corpus import text_of, unwrap
 
 # The cells for each of the hash functions. With 8, a fingerprint usually resolves up to a dozen differences.
 WIDTH = 8
+# After so many characters, the next end of a sentence also ends the paragraph.
+PARAGRAPH_CHARS = 300
+SENTENCE_ENDS = ".!?。"
 
+_PARAGRAPH = rf"[^ \r\n][^\r\n]{{0,{PARAGRAPH_CHARS - 1}}}+[^{SENTENCE_ENDS}\r\n]*[{SENTENCE_ENDS}]?"
 _HASHES = 3
 _GROWTH = 4
 # The last table has far more cells than a text can have paragraphs.
@@ -31,19 +38,14 @@ _CELL = "struct<cell: long, count: int, digests: long, checks: long>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct 63-bit digests of a text's paragraphs: its lines, without spaces around them, that aren't blank."""
-    lines = F.transform(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), lambda line: F.trim(line))
-    digests = F.transform(F.array_remove(lines, ""), lambda line: F.shiftrightunsigned(F.xxhash64(line), 1))
-    return F.array_distinct(digests)
+    """The distinct 63-bit digests of a text's paragraphs, without the spaces around them. Blank lines have none."""
+    paragraphs = F.regexp_extract_all(text, F.lit(_PARAGRAPH), 0)
+    return F.array_distinct(F.transform(paragraphs, lambda found: F.shiftrightunsigned(F.xxhash64(F.rtrim(found)), 1)))
 
 
 def fingerprint(text: Column, width: int = WIDTH) -> Column:
     """A text's table as a string of bounded length. It is the same for texts with the same set of paragraphs."""
-    cells = F.transform(
-        _table(paragraph_digests(F.coalesce(text, F.lit(""))), F.lit(width).cast("long")),
-        lambda cell: F.concat_ws(":", cell["cell"], cell["count"], F.hex(cell["digests"]), F.hex(cell["checks"])),
-    )
-    return F.concat_ws(",", F.lit(f"{_HASHES}x{width}"), cells)
+    return _spell(paragraph_digests(F.coalesce(text, F.lit(""))), width)
 
 
 def subtract_fingerprints(old: Column, new: Column, width: int = WIDTH) -> Column:
@@ -56,40 +58,40 @@ def compare_versions(rows: DataFrame, text: str, versions: dict[str, str], width
 
     ``versions`` maps a name to a column of texts. Each adds ``<name>_fingerprint`` and the struct ``<name>_changes``:
     the sorted digests ``removed`` and ``added``, the ``table_width`` that sufficed, and ``likeness``, the shared
-    paragraphs as a part of all (1 if neither text has any). The texts are read again only for a larger table.
+    paragraphs as a part of all (1 if neither text has any). Each text is read once, whatever the retries.
 
     A null text is empty and has no paragraphs, a long one counts whole, and a repeated paragraph counts once.
     Every row is treated by itself, so repeated rows stay and an empty table stays empty. Other columns pass
     through, unless they have one of the new names.
     """
-    texts = {f"text{number}": text_of(column) for number, column in enumerate([text, *versions.values()])}
-    work = rows.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in texts.items()])
-    work = work.withColumns({f"{name}_print": fingerprint(F.col(name), width) for name in texts})
-    old, *others = texts
+    columns = [text, *versions.values()]
+    digests = {f"text{number}": paragraph_digests(text_of(column)) for number, column in enumerate(columns)}
+    work = rows.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in digests.items()])
+    work = work.withColumns({f"{name}_print": _spell(F.col(name), width) for name in digests})
+    old, *others = digests
     results = {"fingerprint": F.col(f"{old}_print")}
     for name, new in zip(versions, others):
         found = f"{new}_found"
         work = work.withColumn(found, subtract_fingerprints(F.col(f"{old}_print"), F.col(f"{new}_print"), width))
         work = work.withColumn(found, _retry_larger(F.col(found), F.col(old), F.col(new)))
         results[f"{name}_fingerprint"] = F.col(f"{new}_print")
-        results[f"{name}_changes"] = _describe(F.col(found), F.col(f"{old}_print"))
+        results[f"{name}_changes"] = _describe(F.col(found), F.size(old))
     return unwrap(work, "row", results)
 
 
-def _retry_larger(found: Column, old_text: Column, new_text: Column) -> Column:
-    """Until the result is complete, peel a larger table to which one text is added and from which one is taken."""
+def _retry_larger(found: Column, old: Column, new: Column) -> Column:
+    """Until the result is complete, peel a larger table that has the old digests added and the new ones taken out."""
 
     def attempt(last: Column, _: Column) -> Column:
         width = last["table_width"] * _GROWTH
-        entries = [_entries(paragraph_digests(text), width, sign) for text, sign in ((old_text, 1), (new_text, -1))]
-        return F.when(last["complete"], last).otherwise(_peel(_add_up(F.concat(*entries)), width))
+        difference = _add_up(F.concat(_entries(old, width, 1), _entries(new, width, -1)))
+        return F.when(last["complete"], last).otherwise(_peel(difference, width))
 
     return F.aggregate(F.array_repeat(F.lit(0), _RETRIES), found, attempt)
 
 
-def _describe(found: Column, old: Column) -> Column:
-    paragraphs = F.aggregate(_parse(old), F.lit(0), lambda total, cell: total + cell["count"]) / _HASHES
-    likeness = _let(paragraphs, lambda had: F.try_divide(had - F.size(found["removed"]), had + F.size(found["added"])))
+def _describe(found: Column, old_paragraphs: Column) -> Column:
+    likeness = F.try_divide(old_paragraphs - F.size(found["removed"]), old_paragraphs + F.size(found["added"]))
     fields = [found[name].alias(name) for name in ("removed", "added", "table_width")]
     changes = F.struct(*fields, F.coalesce(likeness, F.lit(1.0)).alias("likeness"))
     return F.when(found["complete"], changes).otherwise(F.raise_error("no table was large enough to be peeled"))
@@ -179,6 +181,15 @@ def _peel(difference: Column, width: Column) -> Column:
     return F.aggregate(rounds, state(difference, nothing, nothing, False), peel_round, outcome)
 
 
+def _spell(digests: Column, width: int) -> Column:
+    """The fingerprint of a set of digests."""
+    cells = F.transform(
+        _table(digests, F.lit(width).cast("long")),
+        lambda cell: F.concat_ws(":", cell["cell"], cell["count"], F.hex(cell["digests"]), F.hex(cell["checks"])),
+    )
+    return F.concat_ws(",", F.lit(f"{_HASHES}x{width}"), cells)
+
+
 def _parse(text: Column) -> Column:
     """The table that a fingerprint spells."""
 

@@ -41,6 +41,17 @@ def edited(draw: random.Random, text: str, changes: int) -> str:
     return " ".join(words)
 
 
+def paragraphs_of(text: str) -> set[str]:
+    """A text's lines, each broken at the first end of a sentence after 300 characters, again and again."""
+    paragraphs = [[]]
+    for character in text:
+        if character not in "\r\n" and (character != " " or paragraphs[-1]):
+            paragraphs[-1].append(character)
+        if character in "\r\n" or character in ".!?。" and len(paragraphs[-1]) > 300:
+            paragraphs.append([])
+    return {"".join(characters).rstrip(" ") for characters in paragraphs if characters}
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Texts with the ids from 0."""
     return rows_as(spark, "doc_id long, text string", enumerate(texts))

@@ -8,15 +8,14 @@ from xxhash import xxh64_intdigest
 
 from beatledger.llm import fingerprints
 from tests.comparison import rows_of
-from tests.llm.corpora import ODD_TEXTS, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, edited, paragraphs_of, prose, with_clashes
 from tests.samples import rows_as
 
 VERSIONS = "old string, new string"
 
 
 def digests(text: str | None) -> set[int]:
-    lines = {line.strip(" ") for line in re.split("[\r\n]", text or "")} - {""}
-    return {xxh64_intdigest(line.encode(), seed=42) >> 1 for line in lines}
+    return {xxh64_intdigest(paragraph.encode(), seed=42) >> 1 for paragraph in paragraphs_of(text or "")}
 
 
 @pytest.fixture
@@ -42,6 +41,21 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark, draw, paragr
     assert {row.new_changes.table_width for row in compared} >= {8, 32, 2_048}
 
 
+def test_a_long_line_is_broken_at_the_ends_of_sentences(spark, paragraphs):
+    texts = [f"  {letter * size}{end} b{end}{end} c " for letter in "a🙂" for size in range(297, 303) for end in ".。,"]
+    texts += ["é🙂" * 100_000, "." * 1_000, "? ".join(paragraphs)]
+    rows = rows_as(spark, "text string", zip(texts))
+    for text, found in rows.select("text", fingerprints.paragraph_digests(F.col("text"))).collect():
+        assert set(found) == digests(text)
+
+
+def test_an_edit_to_a_text_without_line_breaks_stays_local(spark, draw, paragraphs):
+    line = ". ".join(paragraphs)
+    rows = rows_as(spark, VERSIONS, [(line, edited(draw, line, 1)) for _ in range(21)])
+    compared = fingerprints.compare_versions(rows, "old", {"new": "new"})
+    assert compared.agg(F.median("new_changes.likeness")).first()[0] > 0.95
+
+
 def test_stored_fingerprints_alone_resolve_few_changes_to_a_long_text_and_admit_many(spark, paragraphs):
     whole = "\n".join(paragraphs)
     rows = rows_as(spark, VERSIONS, [(whole, "\n".join([*paragraphs[cut:], "added"])) for cut in (2, 200)])

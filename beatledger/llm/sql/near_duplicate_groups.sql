@@ -1,31 +1,35 @@
 WITH RECURSIVE worded AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
-    ) AS words
+    SELECT doc_id,
+        regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+        ) AS words
     FROM documents
-), placed AS (
-    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
 ), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward) AS shingle
-    FROM placed
-    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
-    QUALIFY place <= greatest(total - 2, 1)
+    SELECT DISTINCT doc_id,
+        unnest(list_transform(range(greatest(len(words) - 2, 1)), lambda n: array_to_string(words[n + 1:n + 3], ' ')))
+            AS shingle
+    FROM worded
+    WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
-), shared AS (
-    SELECT one.doc_id AS doc_id, other.doc_id AS partner, count(*) AS shingles
-    FROM shingles AS one JOIN shingles AS other ON one.shingle = other.shingle AND one.doc_id <> other.doc_id
+    SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id
+), intersections AS (
+    SELECT one.doc_id, other.doc_id AS partner, count(*) AS shared
+    FROM shingles AS one
+    JOIN shingles AS other ON one.shingle = other.shingle AND one.doc_id <> other.doc_id
     GROUP BY ALL
-), links AS (
-    SELECT shared.doc_id, partner
-    FROM shared JOIN sizes AS one ON one.doc_id = shared.doc_id JOIN sizes AS other ON other.doc_id = partner
-    WHERE 100 * shingles >= 90 * (one.size + other.size - shingles)
-), reached (doc_id, other) AS (
-    SELECT doc_id, doc_id FROM documents
+), links AS MATERIALIZED (
+    SELECT intersections.doc_id, partner
+    FROM intersections
+    JOIN sizes AS one ON one.doc_id = intersections.doc_id
+    JOIN sizes AS other ON other.doc_id = partner
+    WHERE 100 * shared >= 90 * (one.n_shingles + other.n_shingles - shared)
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM documents
     UNION
-    SELECT links.partner, reached.other FROM reached JOIN links USING (doc_id) WHERE reached.other < links.partner
+    SELECT reachable.doc_id, partner FROM reachable JOIN links ON links.doc_id = reached
 )
-SELECT doc_id, size AS n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, coalesce(n_shingles, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
+FROM documents
+LEFT JOIN sizes USING (doc_id)
+LEFT JOIN (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY doc_id) USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)

@@ -1,0 +1,12 @@
+"""The corpus queries whose result SQL can state return just that."""
+
+import pytest
+
+from beatledger.llm import queries
+from beatledger.sql_specs import sql_spec
+from tests.comparison import Result, assert_matches_sql
+
+
+@pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.archived_pages, queries.near_duplicate_groups])
+def test_query_matches_its_sql(spark, corpus, query):
+    assert_matches_sql(Result.of(query(spark, str(corpus))), corpus, sql_spec(query.__name__))

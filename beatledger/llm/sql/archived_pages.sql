@@ -1,11 +1,9 @@
 WITH payloads AS (
-    SELECT page_id, coalesce(html, '') AS payload FROM pages
-), records AS (
-    SELECT page_id, payload,
-        CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END
-            AS refers_to
-    FROM payloads
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages
+), judged AS (
+    SELECT *, strlen(payload) >= 1000 AND page_id < original AS revisits FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
-FROM records
+    if(revisits, 'revisit', 'response') AS record_type, if(revisits, original, NULL) AS refers_to
+FROM judged

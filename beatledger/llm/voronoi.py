@@ -6,9 +6,9 @@ a window along that cell's border; it is then copied there as a guest. Each cell
 the same way: across tasks while it is large, and then within one.
 
 Every copy records at which levels it was a guest. Two guests of one level have met elsewhere and are not
-compared, so each pair is judged exactly once. A large region that pivots can't shrink is a crowd of near copies.
-Those within half the reach of its pivot are all linked, again by the triangle inequality, and are not compared.
-The others are compared with the whole crowd, in tiles.
+compared, so each pair is judged exactly once. A large region that pivots can't shrink, or only by copying its sets
+into many windows, is a crowd of near copies. Those within half the reach of its pivot are all linked, again by the
+triangle inequality, and are not compared. The others are compared with the whole crowd, in tiles.
 """
 
 from __future__ import annotations
@@ -35,10 +35,14 @@ MAX_TASK_SETS = 2_048
 # A set of more bytes than this counts as several towards a task's limit.
 _SET_BYTES = 8_192
 _PIVOT_CANDIDATES = 32
+# On so many sets the pivots of a large region are tried, before it is split.
+_TRIAL_SETS = 128
 _CELL_RADIUS = 0.5
 _ROUNDING = 1e-9
 # A cell that keeps more than this share of its region is not split again.
 _USEFUL_SHARE = 0.9
+# A split must reduce the sum of the regions' sizes to this power, which bounds the copies on all levels together.
+_WORK_POWER = 1.5
 _COMPARED_DIRECTLY = 16
 _MAX_LEVELS = 60
 _MATRIX_CELLS = 1 << 22
@@ -96,20 +100,42 @@ def join_regions(sets: DataFrame, percent: int, store: Store, max_task_sets: int
 
 
 def choose_pivots(candidates: Sequence[Member], percent: int) -> list[Member]:
-    """One pivot for each cluster of candidates that a window would span: the shingles that most of them have."""
-    pivots = []
+    """One pivot for each cluster of candidates that a window would span.
+
+    Sets are copied only into earlier cells, so the largest cluster comes first.
+    """
+    clusters = []
     while candidates:
         apart = _distances(candidates, candidates[:1])[:, 0] > min(3 * _reach(percent), 0.9)
-        cluster = [candidate.shingles for candidate in compress(candidates, ~apart)]
-        shingles, votes = np.unique(np.concatenate(cluster), return_counts=True)
-        agreed, first = shingles[2 * votes > len(cluster)], candidates[0]
-        pivots.append(first._replace(size=first.size - _growth(first.shingles) + _growth(agreed), shingles=agreed))
+        clusters.append(list(compress(candidates, ~apart)))
         candidates = list(compress(candidates, apart))
-    return pivots
+    return [_consensus(cluster) for cluster in sorted(clusters, key=len, reverse=True)]
 
 
 def split(members: Sequence[Member], pivots: Sequence[Member], percent: int, level: int) -> list[list[Member]]:
-    """The members and guests of each pivot's cell, and last those that are near no pivot.
+    """The members and guests of each pivot's cell, and last those that are near no pivot."""
+    homes, inside = _placement(members, pivots, percent)
+
+    def placed(row: int, cell: int) -> Member:
+        member = _relative_to(members[row], pivots[cell])
+        return member._replace(guest=member.guest | int(homes[row] != cell) << level)
+
+    cells = [[placed(row, cell) for row in np.flatnonzero(inside[:, cell])] for cell in range(len(pivots))]
+    return [*cells, [members[row] for row in np.flatnonzero(homes == len(pivots))]]
+
+
+def join_members(members: Sequence[Member], percent: int, level: int = 0) -> Iterator[tuple[int, int, int]]:
+    """Join a region that fits into memory, and yield rows as ``join_regions`` has them."""
+    pivots = choose_pivots(members[:_PIVOT_CANDIDATES], percent) if len(members) > _COMPARED_DIRECTLY else []
+    if not pivots or not _saves_work(members, pivots, percent):
+        yield from _compare(members, percent)
+        return
+    for cell in split(members, pivots, percent, level):
+        yield from join_members(cell, percent, level + 1)
+
+
+def _placement(members: Sequence[Member], pivots: Sequence[Member], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell in which each member is at home, and whether it lies in each pivot's cell or window.
 
     If x is linked to y, and y's pivot is p, then d(x, p) <= d(y, p) + reach. And d(y, p) is at most the cells'
     radius, and at most d(y, q) <= d(x, q) + reach for the pivot q that is nearest to x.
@@ -119,26 +145,26 @@ def split(members: Sequence[Member], pivots: Sequence[Member], percent: int, lev
     nearest = distances.min(axis=1)
     homes = np.where(nearest <= _CELL_RADIUS, distances.argmin(axis=1), len(pivots))
     windows = np.minimum(nearest + reach, _CELL_RADIUS) + reach
+    return homes, (distances <= windows[:, None]) & (np.arange(len(pivots)) <= homes[:, None])
 
-    def placed(row: int, cell: int) -> Member:
-        member, pivot = members[row], pivots[cell].shingles
-        differing = np.setxor1d(member.shingles, pivot, assume_unique=True)
-        marked = differing ^ np.isin(differing, pivot, assume_unique=True)
-        return member._replace(guest=member.guest | int(homes[row] != cell) << level, shingles=marked)
 
-    inside = (distances <= windows[:, None]) & (np.arange(len(pivots)) <= homes[:, None])
-    cells = [[placed(row, cell) for row in np.flatnonzero(inside[:, cell])] for cell in range(len(pivots))]
-    return [*cells, [members[row] for row in np.flatnonzero(homes == len(pivots))]]
+def _saves_work(members: Sequence[Member], pivots: Sequence[Member], percent: int) -> bool:
+    """Whether the pivots' cells, taken together and with their guests, are less work than the region itself."""
+    homes, inside = _placement(members, pivots, percent)
+    shares = np.append(inside.sum(axis=0), np.count_nonzero(homes == len(pivots))) / len(members)
+    return (shares**_WORK_POWER).sum() <= _USEFUL_SHARE**_WORK_POWER
 
 
-def join_members(members: Sequence[Member], percent: int, level: int = 0) -> Iterator[tuple[int, int, int]]:
-    """Join a region that fits into memory, and yield rows as ``join_regions`` has them."""
-    if len(members) <= _COMPARED_DIRECTLY:
-        yield from _compare(members, percent)
-        return
-    for cell in split(members, choose_pivots(members[:_PIVOT_CANDIDATES], percent), percent, level):
-        shrinking = len(cell) <= len(members) * _USEFUL_SHARE
-        yield from join_members(cell, percent, level + 1) if shrinking else _compare(cell, percent)
+def _consensus(cluster: Sequence[Member]) -> Member:
+    """A pivot made of the shingles that most of the members have."""
+    shingles, votes = np.unique(np.concatenate([member.shingles for member in cluster]), return_counts=True)
+    agreed, first = shingles[2 * votes > len(cluster)], cluster[0]
+    return first._replace(size=first.size - _growth(first.shingles) + _growth(agreed), shingles=agreed)
+
+
+def _relative_to(member: Member, pivot: Member) -> Member:
+    differing = np.setxor1d(member.shingles, pivot.shingles, assume_unique=True)
+    return member._replace(shingles=differing ^ np.isin(differing, pivot.shingles, assume_unique=True))
 
 
 def _summaries(members: DataFrame) -> DataFrame:
@@ -157,8 +183,13 @@ def _split_across_tasks(members: DataFrame, percent: int, level: int, max_task_s
 
     def split_portion(portion: pa.Table, candidates: pa.Table) -> list[tuple]:
         ordered = candidates.sort_by("position").select(Member._fields)
-        pivots = choose_pivots([_member(row) for row in tuples(ordered)], percent)
-        cells = split([_member(row) for row in tuples(portion.select(Member._fields))], pivots, percent, level)
+        trial, own = ([_member(row) for row in tuples(rows)] for rows in (ordered, portion.select(Member._fields)))
+        pivots = choose_pivots(trial[:_PIVOT_CANDIDATES], percent)
+        if _saves_work(trial, pivots, percent):
+            cells = split(own, pivots, percent, level)
+        else:
+            pivots = [_consensus(trial)]
+            cells = [[_relative_to(member, pivots[0]) for member in own]]
         parent = portion["region"][0].as_py(), portion["load"][0].as_py()
         return [
             (*parent, number, _is_central(member, pivot, percent), *member[:-1], member.shingles.tobytes())
@@ -168,7 +199,7 @@ def _split_across_tasks(members: DataFrame, percent: int, level: int, max_task_s
 
     portions = F.ceil(F.col("load") / max_task_sets)
     shuffled = F.xxhash64("doc", "region")
-    candidates = top_per_key(members, ["region"], [shuffled, "shingles"], _PIVOT_CANDIDATES)
+    candidates = top_per_key(members, ["region"], [shuffled, "shingles"], _TRIAL_SETS)
     cells = map_pairs(
         members.withColumn("portion", F.pmod(shuffled, portions)),
         candidates.toDF(*candidates.columns).withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1))),

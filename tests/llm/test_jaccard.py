@@ -1,5 +1,6 @@
 """The Jaccard join against comparing every pair."""
 
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from beatledger.llm import queries, voronoi
 from beatledger.llm.jaccard import drop_near_duplicates, jaccard_join
 from beatledger.llm.shingles import part_signatures, shingle_set
+from beatledger.sources.scratch import materialise
 from beatledger.sql_specs import sql_spec
 from tests.comparison import Result, assert_matches_sql, rows_of
 from tests.llm.corpora import documents, edited, prose, with_clashes
@@ -40,6 +42,14 @@ def texts(draw) -> list[str]:
     return draw.sample(chain + crowd + short, k=551)
 
 
+@pytest.fixture
+def scattered(draw) -> list[str]:
+    """Heavily edited copies of one text, which lie in the windows of each other's cells. Some have a near twin."""
+    original = prose(draw, 200)
+    copies = [edited(draw, original, 18) for _ in range(150)]
+    return copies + [edited(draw, copy, 2) for copy in copies[:30]]
+
+
 def test_the_query_matches_its_sql(spark, corpus):
     found = Result.of(queries.near_duplicate_groups(spark, str(corpus)))
     assert_matches_sql(found, corpus, sql_spec("near_duplicate_groups"))
@@ -70,6 +80,33 @@ def test_regions_that_are_split_and_tiled_across_tasks_lose_no_link(spark, texts
     assert rows_of(joined, "doc_id", "component_id", "n_links") == expected
 
 
+def test_a_task_does_not_copy_a_scattered_crowd_from_window_to_window(scattered, monkeypatch):
+    compare, compared = voronoi._compare, []
+
+    def counting(members, percent):
+        compared.append(len(members))
+        assert sum(compared) <= 2 * len(scattered)
+        return compare(members, percent)
+
+    monkeypatch.setattr(voronoi, "_compare", counting)
+    sets = [shingle_set(text.encode(), 3) for text in scattered]
+    members = [voronoi.Member(doc, 1, len(shingles), 0, shingles) for doc, shingles in enumerate(sets)]
+    assert sum(links for _, _, links in voronoi.join_members(members, 90)) == 2 * len(linked_pairs(scattered, 3, 90))
+
+
+def test_a_scattered_crowd_too_large_for_a_task_is_tiled_without_swelling(spark, scattered):
+    def store(rows):
+        stored = materialise(rows)
+        assert stored.count() <= 2 * len(scattered)
+        return stored
+
+    sets = [(doc, 0, 1, shingle_set(text.encode(), 3).tobytes()) for doc, text in enumerate(scattered)]
+    region = rows_as(spark, "doc long, region long, copies long, shingles binary", sets)
+    found = voronoi.join_regions(region, 90, store, max_task_sets=40)
+    expected = Counter(doc for pair in linked_pairs(scattered, 3, 90) for doc in pair)
+    assert expected and dict(rows_of(found.groupBy("doc").sum("links"))) == expected
+
+
 def test_a_third_of_all_rows_as_near_copies_of_one_text_are_linked_without_comparing_them(spark, draw):
     own_words = "array_join(transform(sequence(1, 9), n -> hex(xxhash64(id, n))), ' ')"
     text = f"if(id % 3 = 0, concat('{prose(draw, 50)} ', id), {own_words}) AS text"

@@ -22,7 +22,7 @@ from beatledger.functions.periods import PERIOD
 from beatledger.operators.counting import count_by
 from beatledger.operators.joins import look_up
 from beatledger.operators.pairing import pair_off
-from beatledger.operators.proximity import nearest_within
+from beatledger.operators.proximity import maybe_within, nearest_within
 from beatledger.operators.stacking import stack
 from beatledger.silver.cleaning import NOT_RECORDED, NOT_SPECIFIED, dated, located
 from beatledger.silver.current import SEARCH_KEY
@@ -68,7 +68,7 @@ def link_searches(
     )
     candidates = crimes.withColumn("recorded", _plain("category")).join(targets, "recorded", "left_semi")
     item = F.struct("id", "persistent_id", "category", *POINT).alias("item")
-    free = materialise(dated(located(candidates)).select(item, *_CRIME_PLACE))
+    free = dated(located(candidates)).select(item, *_CRIME_PLACE)
     links = _assign(dated(located(successful)).dropna(subset="sought"), free, targets, radius_m)
     status = (
         F.when(F.col("status").isNotNull(), F.col("status"))
@@ -99,15 +99,19 @@ def _assign(waiting: DataFrame, free: DataFrame, targets: DataFrame, radius_m: f
     """The ``item`` and ``status`` of each ``claimant`` that has any fitting crime within the radius.
 
     A search that comes away empty has seen its point emptied, so the passes are at most as many as the points
-    within reach of one search, and each works only on the searches that are left.
+    within reach of one search, and each works only on the searches that are left and the crimes around them.
     """
+
+    def around(searches: DataFrame, crimes: DataFrame) -> DataFrame:
+        wanted = searches.join(targets, "sought").to(crimes.select(*_CRIME_PLACE).schema.toNullable())
+        return maybe_within(wanted, crimes, radius_m, [*PERIOD, "recorded"])
+
     served = F.col("item").isNotNull()
+    free = materialise(around(waiting, free))
     passes = [_deal_nearest(waiting, free, targets, radius_m)]
     while not (losers := passes[-1].where(~served)).isEmpty():
         waiting = losers.select("claimant", "origin.*")
-        wanted = waiting.join(targets, "sought").select(*PERIOD, "recorded").distinct()
-        free = look_up(free, wanted, wanted.columns, "left_semi")
-        free = materialise(free.join(passes[-1].where(served), "item", "left_anti"))
+        free = materialise(around(waiting, free).join(passes[-1].where(served), "item", "left_anti"))
         passes.append(_deal_nearest(waiting, free, targets, radius_m))
 
     later = stack(passes).where(served).select("claimant", F.col("item").alias("found"))

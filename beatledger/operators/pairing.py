@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.operators.joins import look_up
+from beatledger.operators.joins import KeyFilter, look_up
 from beatledger.operators.sequences import Ordering
 
 # The leading ten bits of a row's lot cut a group into 1,024 blocks, which are numbered side by side.
@@ -26,6 +26,8 @@ def pair_off(claimants: DataFrame, items: DataFrame, group: Sequence[str], prior
         line = Ordering(group, [*first, "_lot", name], block=F.struct(*first, F.shiftright("_lot", _BLOCK_SHIFT)))
         return line.with_position(rows.withColumn("_lot", F.xxhash64(name)), "_turn").drop("_lot")
 
-    claimed = look_up(items, claimants.select(*group).distinct(), group, "left_semi")
+    typed_as_items = {name: F.col(name).try_cast(items.schema[name].dataType) for name in group}
+    wanted = KeyFilter.of(claimants.withColumns(typed_as_items), group)
+    claimed = look_up(wanted.matching(items), claimants.select(*group).distinct(), group, "left_semi")
     dealt = in_line(claimants, "claimant", priority).join(in_line(claimed, "item"), [*group, "_turn"], "left")
     return dealt.drop("_turn")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.geo import POINT, arc_m, cartesian, chord_m
+from beatledger.operators.joins import KeyFilter
 from beatledger.operators.stacking import stack
 from beatledger.session import full_parallelism
 from beatledger.sources.scratch import materialise, materialise_observing
@@ -25,6 +26,7 @@ from beatledger.sources.scratch import materialise, materialise_observing
 LEAF_SIZE = 256
 
 _CUBE_RADII = 4
+_FILTER_CUBE_RADII = 2
 _SLICES_PER_AXIS = 4
 # Boxes narrower than this hold different spellings of one place, like the poles, and can't be split.
 _MIN_BOX_M = 1e-4
@@ -99,6 +101,34 @@ def with_nearest(probes: DataFrame, targets: DataFrame, usual_m: float, leaf_siz
     return local.where(settled).unionByName(found)
 
 
+def maybe_within(probes: DataFrame, targets: DataFrame, radius_m: float, by: Sequence[str] = ()) -> DataFrame:
+    """All targets that have a probe within the radius, and some farther ones. No target is shuffled.
+
+    Only rows that agree in ``by`` meet; those columns must have the same types on both sides.
+    """
+    reach = _reach(radius_m)
+    side = max(_FILTER_CUBE_RADII * reach, 1.0)
+    cube = F.xxhash64(*by, *[F.floor(axis / side) for axis in cartesian(*map(F.col, POINT))])
+    return KeyFilter(cube, _reached_cubes(probes, by, reach, side).select("cell")).matching(targets)
+
+
+def _reach(radius_m: float) -> float:
+    if radius_m < 0:
+        raise ValueError(f"the radius must not be negative, but is {radius_m}")
+    # The margin keeps a target at exactly the radius, or at the antipode, from being lost to rounding.
+    return chord_m(radius_m) + 1e-8
+
+
+def _reached_cubes(probes: DataFrame, by: Sequence[str], reach: float, side: float) -> DataFrame:
+    visits = probes.select(*by, *POINT).withColumns(
+        {f"p{axis}": value for axis, value in zip("xyz", cartesian(*map(F.col, POINT)))}
+    )
+    for axis in "xyz":
+        ends = [F.floor((F.col(f"p{axis}") + shift) / side) for shift in (-reach, reach)]
+        visits = visits.withColumn(axis, F.explode(F.sequence(*ends)))
+    return visits.withColumn("cell", F.xxhash64(*by, *"xyz"))
+
+
 class _Index:
     """Targets by cube, and for the crowded cubes the levels of their trees.
 
@@ -108,11 +138,8 @@ class _Index:
     """
 
     def __init__(self, targets: DataFrame, radius_m: float, by: Sequence[str], leaf_size: int):
-        if radius_m < 0:
-            raise ValueError(f"the radius must not be negative, but is {radius_m}")
         self.by, self.probe = by, [*by, *POINT]
-        # The margin keeps a target at exactly the radius, or at the antipode, from being lost to rounding.
-        self.reach = chord_m(radius_m) + 1e-8
+        self.reach = _reach(radius_m)
         self.side = max(_CUBE_RADII * self.reach, 1.0)
         cube = F.xxhash64(*by, *[F.floor(F.col(axis) / self.side) for axis in "xyz"])
         placed = targets.withColumns(dict(zip("xyz", cartesian(*map(F.col, POINT)))))
@@ -122,13 +149,7 @@ class _Index:
 
     def visits(self, probes: DataFrame) -> DataFrame:
         """One row per probe and ``cell`` of a cube that it reaches."""
-        visits = probes.select(*self.probe).withColumns(
-            {f"p{axis}": value for axis, value in zip("xyz", cartesian(*map(F.col, POINT)))}
-        )
-        for axis in "xyz":
-            ends = [F.floor((F.col(f"p{axis}") + shift) / self.side) for shift in (-self.reach, self.reach)]
-            visits = visits.withColumn(axis, F.explode(F.sequence(*ends)))
-        return self._as_visits(visits.withColumn("cell", F.xxhash64(*self.by, *"xyz")))
+        return self._as_visits(_reached_cubes(probes, self.by, self.reach, self.side))
 
     def direct_matches(self, visits: DataFrame) -> DataFrame:
         """The targets within reach in the visited cells, with their squared distance ``gap``."""

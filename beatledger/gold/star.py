@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -23,9 +23,10 @@ from beatledger.session import map_concurrently
 from beatledger.silver.cleaning import UNKNOWN
 from beatledger.silver.store import silver_table
 from beatledger.sources.lake import Lake
-from beatledger.sources.tables import Snapshot, Table, months_changed
+from beatledger.sources.tables import MonthShards, Snapshot, Table, months_changed, rows_per_month
 
 FACTS = {CRIMES: "crimes", SEARCHES: "searches"}
+MAX_BROADCAST_MEMBERS = 1_000_000
 
 _MEMBERS = record(member=TEXT, member_key=NUMBER, first_load=IntegerType())
 # The leading ten bits of a hash cut the new members into 1,024 blocks, which are numbered side by side.
@@ -118,12 +119,27 @@ def _extend(lake: Lake, dimension: Dimension, silver: dict[Dataset, Snapshot], l
 
 def _facts(lake: Lake, dataset: Dataset) -> GoldTable:
     name, build = f"fact_{FACTS[dataset]}", partial(_with_keys, lake, dataset)
-    return GoldTable(name, (dataset,), build, count=None, monthly=True, by_label=False, registered=True)
+    return GoldTable(name, (dataset,), build, count=None, monthly=True, by_label=False, registered=True, arranged=True)
 
 
 def _with_keys(lake: Lake, dataset: Dataset, rows: DataFrame) -> DataFrame:
     dimensions = [dimension for dimension in DIMENSIONS if dataset in dimension.datasets]
     for dimension in dimensions:
         members = dimension.stored_in(lake).read().select("member", F.col("member_key").alias(dimension.key))
-        rows = rows.join(members, dimension.member() == F.col("member")).drop("member")
+        rows = _with_key(rows.withColumn("member", dimension.member()), members, dimension.key).drop("member")
     return rows.drop(*[dimension.column for dimension in dimensions if dimension.column])
+
+
+def _with_key(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Add the ``key`` of each fact's ``member``, and keep the facts arranged by month, as silver has them.
+
+    A join with a dimension too large to broadcast would scatter the months. Each shard of a month is therefore
+    sent the members that it needs.
+    """
+    if members.count() <= MAX_BROADCAST_MEMBERS:
+        return facts.join(F.broadcast(members), "member")
+    shards = MonthShards(rows_per_month(facts))
+    labelled, place = shards.label(facts, facts.columns), [*shards.COLUMNS, "member"]
+    needed = labelled.select(*place).distinct().join(members, "member")
+    dealt = shards.deal(stack([labelled, needed])).withColumn("found", F.max(key).over(Window.partitionBy(*place)))
+    return dealt.where(F.isnull(key) & F.isnotnull("found")).select(*facts.columns, F.col("found").alias(key))

@@ -29,6 +29,7 @@ class GoldTable:
         monthly: whether it is partitioned by month. Each month must follow from that month of the inputs.
         by_label: whether its key holds only labels and periods, so that it doesn't grow with the data.
         registered: whether it gets its catalog name without being asked. It keeps the columns it ever had.
+        arranged: whether ``build`` leaves the rows arranged by month, so that they need no shuffle to be written.
     """
 
     name: str
@@ -38,6 +39,7 @@ class GoldTable:
     monthly: bool = False
     by_label: bool = True
     registered: bool = False
+    arranged: bool = False
 
     @property
     def catalog_name(self) -> str:
@@ -72,7 +74,7 @@ GOLD_TABLES = {
 def publish(lake: Lake, gold: GoldTable, rows: DataFrame, inputs: dict[str, int] | None = None) -> Table:
     """Replace a gold table's rows."""
     table = gold.stored_in(lake)
-    table.replace(rows, inputs, merge_schema=gold.registered)
+    table.replace(rows, inputs, merge_schema=gold.registered, arranged=gold.arranged)
     if gold.registered:
         lake.database.register(gold.catalog_name, table)
     return table
@@ -106,7 +108,7 @@ def refresh(lake: Lake, gold: GoldTable, also: Collection[Month] = ()) -> set[Mo
         table.record_inputs(stored, versions)
     elif gold.monthly:
         rows = gold.build(*[source.read_months(state, months) for source, state in states.items()])
-        table.replace_months(stored, months, rows, versions)
+        table.replace_months(stored, months, rows, versions, gold.arranged)
     else:
         return set(rebuild(lake, gold).current().months)
     if gold.registered:

@@ -21,6 +21,8 @@ from beatledger.sources.storage import StoragePath
 from beatledger.sources.tables import rows_per_month
 
 CHANGE = "change"
+# Python gathers about this much of a task's rows at a time.
+PORTION_BYTES = 16 << 20
 
 _RECORD = "record"
 _RANK = ("age", "id_rank")
@@ -43,7 +45,7 @@ def signed_changes(arriving: DataFrame) -> DataFrame:
     columns = [name for name in arriving.columns if name not in (_RECORD, *_RANK)]
     now = F.current_timestamp()
     version = F.struct(*_RANK, F.struct(*columns).alias("values"), now.alias("arrived"))
-    known = _least_per_task(arriving).withColumn("version", version).groupBy(_RECORD)
+    known = _least_per_portion(arriving).withColumn("version", version).groupBy(_RECORD)
     states = known.agg(F.collect_set("version").alias("versions")).select(
         F.array_min(F.filter("versions", lambda seen: seen["arrived"] != now))["values"].alias("before"),
         F.array_min("versions")["values"].alias("after"),
@@ -91,18 +93,30 @@ def pair_changes(changes: DataFrame, journal: StoragePath, batch: int) -> DataFr
     return pairs.select(*matches.MATCH_KEY, F.expr(gain).alias(CHANGE))
 
 
-def _least_per_task(arriving: DataFrame) -> DataFrame:
-    """Keep one version of a record in each task, so that a record with very many doesn't swell its state.
+def _least_per_portion(arriving: DataFrame) -> DataFrame:
+    """Keep one version of a record in each portion of a task, so that a record with very many doesn't swell its state.
 
-    A stream can neither sort nor rank. The function is nested so that executors need not have this package.
+    A stream can neither sort nor rank. The functions are nested so that executors need not have this package.
     """
 
+    def least(portion: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(portion)
+        order = [(name, "ascending") for name in rows.column_names[1:]]
+        rows = rows.sort_by(order, null_placement="at_start")
+        places = pa.table({"record": rows[0], "place": np.arange(len(rows))})
+        firsts = places.group_by("record", use_threads=False).aggregate([("place", "min")])
+        return rows.take(firsts["place_min"]).to_batches()
+
     def keep_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if read := list(batches):
-            rows = pa.Table.from_batches(read)
-            order = [(name, "ascending") for name in rows.column_names[1:]]
-            rows = rows.sort_by(order, null_placement="at_start")
-            places = pa.table({"record": rows[0], "place": np.arange(len(rows))})
-            yield from rows.take(places.group_by("record").aggregate([("place", "min")])["place_min"]).to_batches()
+        portion, size = [], 0
+        for batch in batches:
+            portion.append(batch)
+            size += batch.nbytes
+            if size >= PORTION_BYTES:
+                yield from least(portion)
+                portion, size = [], 0
+        if portion:
+            yield from least(portion)
+        pa.default_memory_pool().release_unused()
 
     return arriving.mapInArrow(keep_least, arriving.schema)

@@ -66,7 +66,7 @@ def link_searches(
         .join(objects, _plain("object_of_search").eqNullSafe(F.col("sought")), "left")
         .select(F.struct(*SEARCH_KEY).alias("claimant"), "outcome", *_SEARCH_PLACE)
     )
-    candidates = crimes.withColumn("recorded", _plain("category")).join(targets, "recorded", "left_semi")
+    candidates = crimes.withColumn("recorded", _plain("category"))
     item = F.struct("id", "persistent_id", "category", *POINT).alias("item")
     free = dated(located(candidates)).select(item, *_CRIME_PLACE)
     links = _assign(dated(located(successful)).dropna(subset="sought"), free, targets, radius_m)
@@ -107,7 +107,7 @@ def _assign(waiting: DataFrame, free: DataFrame, targets: DataFrame, radius_m: f
         return maybe_within(wanted, crimes, radius_m, [*PERIOD, "recorded"])
 
     served = F.col("item").isNotNull()
-    free = materialise(around(waiting, free))
+    free = materialise(around(waiting, free).join(targets, "recorded", "left_semi").select(*free.columns))
     passes = [_deal_nearest(waiting, free, targets, radius_m)]
     while not (losers := passes[-1].where(~served)).isEmpty():
         waiting = losers.select("claimant", "origin.*")

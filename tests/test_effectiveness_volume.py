@@ -6,7 +6,8 @@ from tests.samples import at, crime, search, targets, write_extract
 from tests.volumes import bulky_crimes, shuffling_at_most
 
 
-def test_crimes_out_of_reach_are_shuffled_once(spark, tmp_path):
+def test_crimes_out_of_reach_are_shuffled_once(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     crimes = [crime(0), *bulky_crimes(spark, location=at(latitude="53.0")).toArrow().to_pylist()]
     write_extract(tmp_path, crimes=crimes, stop_searches=[search()], search_targets=targets(("Flares", "disorder")))
     with shuffling_at_most(spark, times=1.3):

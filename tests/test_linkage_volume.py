@@ -20,7 +20,8 @@ def test_a_key_filter_loses_no_wanted_row_however_full_it_is(spark, max_words, m
     assert all(number % 10 for number, _ in others) and len(matching) <= most_matching
 
 
-def test_crimes_far_from_every_search_are_not_shuffled(spark):
+def test_crimes_far_from_every_search_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     crimes = clean_crimes(bulky_crimes(spark, location=at(latitude="53.0")).union(frame(spark, "crimes", [crime(0)])))
     searches = clean_searches(frame(spark, "stop_searches", [search(), search(gender="Female")]))
     with shuffling_at_most(spark, times=0.2):

@@ -107,11 +107,11 @@ def _assign(waiting: DataFrame, free: DataFrame, targets: DataFrame, radius_m: f
         return maybe_within(wanted, crimes, radius_m, [*PERIOD, "recorded"])
 
     served = F.col("item").isNotNull()
-    free = materialise(around(waiting, free).join(targets, "recorded", "left_semi").select(*free.columns))
+    free = _keep(around(waiting, free).join(targets, "recorded", "left_semi").select(*free.columns))
     passes = [_deal_nearest(waiting, free, targets, radius_m)]
     while not (losers := passes[-1].where(~served)).isEmpty():
         waiting = losers.select("claimant", "origin.*")
-        free = materialise(around(waiting, free).join(passes[-1].where(served), "item", "left_anti"))
+        free = _keep(around(waiting, free).join(passes[-1].where(served), "item", "left_anti"))
         passes.append(_deal_nearest(waiting, free, targets, radius_m))
 
     later = stack(passes).where(served).select("claimant", F.col("item").alias("found"))
@@ -129,7 +129,12 @@ def _deal_nearest(waiting: DataFrame, free: DataFrame, targets: DataFrame, radiu
         "claimant", F.struct(*_SEARCH_PLACE).alias("origin"), *PERIOD, "label.*", F.ceil("distance_m").alias("metres")
     )
     dealt = pair_off(materialise(queued), free, _CRIME_PLACE, priority="metres")
-    return materialise(dealt.select("claimant", "origin", "item"))
+    return _keep(dealt.select("claimant", "origin", "item"))
+
+
+def _keep(crimes: DataFrame) -> DataFrame:
+    # Ids are most of the bytes, and Spark's usual codec can't shrink a text that has no repeats.
+    return materialise(crimes, compression="zstd")
 
 
 def _plain(column: str) -> Column:

@@ -46,13 +46,14 @@ def street_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_crime_linkage(spark: SparkSession, data_dir: str, radius_m: float = linkage.LINK_RADIUS_M) -> DataFrame:
     """Link each successful search to the one recorded crime that it most likely uncovered."""
-    searches, crimes = searches_of(spark, data_dir, *linkage.SEARCH_COLUMNS), crimes_of(spark, data_dir)
+    searches = searches_of(spark, data_dir, *linkage.SEARCH_COLUMNS, sift=True)
+    crimes = crimes_of(spark, data_dir, sift=True)
     return linkage.link_searches(searches, crimes, tables_in(spark, data_dir).search_targets(), radius_m)
 
 
 def linked_search_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the searches for each object by the crimes they uncovered, counting events instead of pairs."""
-    searches = searches_of(spark, data_dir, "object_of_search")
+    searches = searches_of(spark, data_dir, "object_of_search", sift=True)
     return linkage.effectiveness(searches, search_crime_linkage(spark, data_dir))
 
 

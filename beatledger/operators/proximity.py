@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.geo import POINT, arc_m, cartesian, chord_m
+from beatledger.functions.geo import EARTH_RADIUS_M, POINT, arc_m, cartesian, chord_m
 from beatledger.operators.joins import KeyFilter
 from beatledger.operators.stacking import stack
 from beatledger.session import full_parallelism
@@ -31,6 +31,8 @@ _SLICES_PER_AXIS = 4
 # Boxes narrower than this hold different spellings of one place, like the poles, and can't be split.
 _MIN_BOX_M = 1e-4
 _TIE_DECIMALS = 6
+# Far more than rounding can move a point or the face of a cube.
+_CUBE_MARGIN_M = 1e-3
 
 
 def _each_axis(template: str, separator: str = ", ") -> str:
@@ -120,13 +122,20 @@ def _reach(radius_m: float) -> float:
 
 
 def _reached_cubes(probes: DataFrame, by: Sequence[str], reach: float, side: float) -> DataFrame:
+    """A row per probe and cube that may hold a target of it: the cube is in reach, and the globe's surface cuts it."""
     visits = probes.select(*by, *POINT).withColumns(
         {f"p{axis}": value for axis, value in zip("xyz", cartesian(*map(F.col, POINT)))}
     )
     for axis in "xyz":
         ends = [F.floor((F.col(f"p{axis}") + shift) / side) for shift in (-reach, reach)]
         visits = visits.withColumn(axis, F.explode(F.sequence(*ends)))
-    return visits.withColumn("cell", F.xxhash64(*by, *"xyz"))
+    centre, half = f"({{a}} + 0.5d) * {side!r}d", f"{side / 2 + _CUBE_MARGIN_M!r}d"
+    gap, lowest, highest = (
+        F.expr(_each_axis(f"pow(greatest({length}, 0d), 2)", " + "))
+        for length in (f"abs({centre} - p{{a}}) - {half}", f"abs({centre}) - {half}", f"abs({centre}) + {half}")
+    )
+    possible = visits.where((gap <= reach**2) & F.lit(EARTH_RADIUS_M**2).between(lowest, highest))
+    return possible.withColumn("cell", F.xxhash64(*by, *"xyz"))
 
 
 class _Index:

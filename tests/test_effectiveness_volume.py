@@ -12,3 +12,15 @@ def test_crimes_out_of_reach_are_shuffled_once(spark, tmp_path, configure):
     write_extract(tmp_path, crimes=crimes, stop_searches=[search()], search_targets=targets(("Flares", "disorder")))
     with shuffling_at_most(spark, times=1.3):
         assert rows_of(linked_search_effectiveness(spark, str(tmp_path))) == [("Flares", 1, 1, 1, 1.0)]
+
+
+def test_distant_crimes_with_one_version_are_not_shuffled_and_outdated_ones_not_linked(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    far = at(latitude="53.0")
+    moved_here = [crime(0, location=far), crime(0, fetched=1), crime(0, fetched=1)]
+    moved_away = [crime(1_000), crime(1_000, fetched=1, location=far)]
+    crimes = [*moved_here, *moved_away, *bulky_crimes(spark, location=far).toArrow().to_pylist()]
+    searches = [search(), search(), search(gender="Female")]
+    write_extract(tmp_path, crimes=crimes, stop_searches=searches, search_targets=targets(("Flares", "disorder")))
+    with shuffling_at_most(spark, times=0.2):
+        assert rows_of(linked_search_effectiveness(spark, str(tmp_path))) == [("Flares", 2, 2, 1, 0.5)]

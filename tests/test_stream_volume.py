@@ -1,7 +1,10 @@
 """The silver stream shuffles what arrives, and not what is stored."""
 
 from beatledger.datasets import CRIMES
+from beatledger.operators.stacking import stack
 from beatledger.silver import store
+from beatledger.silver.cleaning import clean_crimes
+from beatledger.silver.current import current_crimes
 from beatledger.streaming import jobs
 from tests.comparison import rows_of
 from tests.volumes import bulky_crimes, shuffling_at_most
@@ -14,3 +17,18 @@ def test_each_streamed_crime_is_shuffled_once(spark, lake, monkeypatch):
     with shuffling_at_most(spark, times=1.3):
         jobs.keep_silver(lake, CRIMES, jobs.Pace(files_per_batch=1)).awaitTermination()
     assert rows_of(store.silver_table(lake, CRIMES).read(), "id") == rows_of(bulky_crimes(spark), "id")
+
+
+def test_only_streamed_crimes_with_rival_versions_are_shuffled(spark, lake, monkeypatch):
+    monkeypatch.setattr(store, "MIN_COPIED_ROWS", 0)
+    crimes = bulky_crimes(spark)
+    revised = bulky_crimes(spark, fetched=1, category="theft").where("id <= 10")
+    moved = bulky_crimes(spark, fetched=1, month="2022-02").where("id BETWEEN 11 AND 14")
+    outdated = bulky_crimes(spark, fetched=-1, category="theft").where("id BETWEEN 15 AND 20")
+    for batch in (crimes.where("id % 2 = 0"), stack([crimes.where("id % 2 = 1"), revised, moved, outdated])):
+        lake.bronze(CRIMES).append(batch.coalesce(1))
+    with shuffling_at_most(spark, times=0.3):
+        jobs.keep_silver(lake, CRIMES, jobs.Pace(files_per_batch=1)).awaitTermination()
+
+    expected = current_crimes(clean_crimes(lake.bronze(CRIMES).read()))
+    assert rows_of(store.silver_table(lake, CRIMES).read()) == rows_of(expected)

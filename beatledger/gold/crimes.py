@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from beatledger.functions.periods import PERIOD
 from beatledger.operators.counting import count_by
 from beatledger.operators.ranking import rank_by_count
 
+HEATMAP_CELL = (*POINT, "category")
+
 
-def heatmap(crimes: DataFrame) -> DataFrame:
-    """Crimes per month, map point and category."""
-    return count_by(crimes, [*PERIOD, *POINT, "category"], "crime_density")
+def heatmap(crimes: DataFrame, within: Sequence[str] = PERIOD) -> DataFrame:
+    """Crimes per month, map point and category. ``within`` may name the columns of a part of a month instead."""
+    return count_by(crimes, [*within, *HEATMAP_CELL], "crime_density")
 
 
 def all_time_heatmap(crimes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.datasets import CRIMES, SEARCHES, Dataset
 from beatledger.functions.periods import PERIOD
@@ -14,7 +15,10 @@ from beatledger.silver.store import silver_table
 from beatledger.sources.exports import CsvExport
 from beatledger.sources.lake import Lake
 from beatledger.sources.storage import StoragePath
-from beatledger.sources.tables import Month, Snapshot, Table, months_changed
+from beatledger.sources.tables import Month, MonthShards, Snapshot, Table, month_of_row, months_changed
+
+# With more rows than this per key, counting in every task first saves more than the second shuffle costs.
+MAX_ROWS_PER_SPARSE_KEY = 2
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,8 @@ class GoldTable:
         by_label: whether its key holds only labels and periods, so that it doesn't grow with the data.
         registered: whether it gets its catalog name without being asked. It keeps the columns it ever had.
         arranged: whether ``build`` leaves the rows arranged by month, so that they need no shuffle to be written.
+        sparse_key: its key within a month, if few rows of its one input tend to share it. ``build`` then also takes
+            the columns to count within.
     """
 
     name: str
@@ -40,6 +46,7 @@ class GoldTable:
     by_label: bool = True
     registered: bool = False
     arranged: bool = False
+    sparse_key: tuple[str, ...] = ()
 
     @property
     def catalog_name(self) -> str:
@@ -55,7 +62,15 @@ class GoldTable:
         return self.stored_in(lake).read().orderBy(*order, ascending=False)
 
 
-HEATMAP = GoldTable("crime_heatmap", (CRIMES,), crimes.heatmap, "crime_density", monthly=True, by_label=False)
+HEATMAP = GoldTable(
+    "crime_heatmap",
+    (CRIMES,),
+    crimes.heatmap,
+    "crime_density",
+    monthly=True,
+    by_label=False,
+    sparse_key=crimes.HEATMAP_CELL,
+)
 TREND = GoldTable("crime_trend", (CRIMES,), crimes.trend, "crime_count", monthly=True)
 STREETS = GoldTable("top_streets", (CRIMES,), crimes.street_months, "crime_count", monthly=True, by_label=False)
 OUTCOMES = GoldTable("outcome_stats", (CRIMES,), crimes.outcome_stats, "outcome_count")
@@ -71,10 +86,12 @@ GOLD_TABLES = {
 }
 
 
-def publish(lake: Lake, gold: GoldTable, rows: DataFrame, inputs: dict[str, int] | None = None) -> Table:
-    """Replace a gold table's rows."""
+def publish(
+    lake: Lake, gold: GoldTable, rows: DataFrame, inputs: dict[str, int] | None = None, arranged: bool = False
+) -> Table:
+    """Replace a gold table's rows. Rows that are ``arranged`` by month already need no shuffle."""
     table = gold.stored_in(lake)
-    table.replace(rows, inputs, merge_schema=gold.registered, arranged=gold.arranged)
+    table.replace(rows, inputs, merge_schema=gold.registered, arranged=arranged or gold.arranged)
     if gold.registered:
         lake.database.register(gold.catalog_name, table)
     return table
@@ -83,8 +100,8 @@ def publish(lake: Lake, gold: GoldTable, rows: DataFrame, inputs: dict[str, int]
 def rebuild(lake: Lake, gold: GoldTable) -> Table:
     """Replace a gold table with one made from the whole of its silver tables."""
     states = _current_states(lake, gold)
-    rows = gold.build(*[source.read(state) for source, state in states.items()])
-    return publish(lake, gold, rows, _versions(states))
+    rows, arranged = _build(gold, [source.read(state) for source, state in states.items()])
+    return publish(lake, gold, rows, _versions(states), arranged)
 
 
 def refresh(lake: Lake, gold: GoldTable, also: Collection[Month] = ()) -> set[Month]:
@@ -107,8 +124,8 @@ def refresh(lake: Lake, gold: GoldTable, also: Collection[Month] = ()) -> set[Mo
     if not months:
         table.record_inputs(stored, versions)
     elif gold.monthly:
-        rows = gold.build(*[source.read_months(state, months) for source, state in states.items()])
-        table.replace_months(stored, months, rows, versions, gold.arranged)
+        rows, arranged = _build(gold, [source.read_months(state, months) for source, state in states.items()])
+        table.replace_months(stored, months, rows, versions, arranged)
     else:
         return set(rebuild(lake, gold).current().months)
     if gold.registered:
@@ -121,6 +138,24 @@ def csv_export(lake: Lake, name: str, folder: str | None = None) -> CsvExport:
     return CsvExport(StoragePath(lake.spark, folder).qualified() if folder else lake.root / "exports", name)
 
 
+def _build(gold: GoldTable, sources: list[DataFrame]) -> tuple[DataFrame, bool]:
+    """A gold table's rows from stored silver rows, and whether they are arranged by month.
+
+    Counting by a sparse key hardly shrinks the rows, and arranging the counts would shuffle as many again. They are
+    counted within shards of their month instead, so that one shuffle does both.
+    """
+    if gold.sparse_key:
+        (rows,) = sources
+        figures = [F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64(*gold.sparse_key)).alias("keys")]
+        months = rows.groupBy(*PERIOD).agg(*figures).select(month_of_row(), "rows", "keys").collect()
+        sizes = {month: size for month, size, _ in months}
+        if sum(sizes.values()) < MAX_ROWS_PER_SPARSE_KEY * sum(keys for _, _, keys in months):
+            shards = MonthShards(sizes)
+            counts = gold.build(shards.deal(shards.label(rows, gold.sparse_key)), shards.COLUMNS)
+            return counts.drop(shards.SHARD), True
+    return gold.build(*sources), gold.arranged
+
+
 def _current_states(lake: Lake, gold: GoldTable) -> dict[Table, Snapshot]:
     sources = [silver_table(lake, dataset) for dataset in gold.inputs]
     return {source: source.current() for source in sources}

@@ -1,7 +1,13 @@
 """Refreshing the reports shuffles whole crimes only on their way into silver."""
 
+from pyspark.sql import functions as F
+
+from beatledger.datasets import CRIMES
+from beatledger.gold.crimes import heatmap
+from beatledger.gold.store import HEATMAP, refresh
 from beatledger.plans.queries import reporting_refresh_run
 from beatledger.silver import store
+from beatledger.sources import tables
 from tests.comparison import rows_of
 from tests.samples import search, write_extract
 from tests.volumes import BULKY_ROWS, bulky_crimes, shuffling_at_most
@@ -14,3 +20,22 @@ def test_both_stages_together_shuffle_each_crime_once(spark, tmp_path, monkeypat
     with shuffling_at_most(spark, times=1.3):
         totals = reporting_refresh_run(spark, str(tmp_path)).where("table_name = 'gold_crime_trend' AND via = 'csv'")
         assert rows_of(totals, "stage", "total") == [(1, BULKY_ROWS // 2), (2, BULKY_ROWS)]
+
+
+def test_crimes_with_one_version_reach_the_reports_without_being_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MIN_COPIED_ROWS", 0)
+    crimes = bulky_crimes(spark).where("id % 2 = 0").union(bulky_crimes(spark, fetched=2_000).where("id % 2 = 1"))
+    write_extract(tmp_path, crimes=crimes.toArrow().to_pylist(), stop_searches=[search()])
+    with shuffling_at_most(spark, times=0.2):
+        totals = reporting_refresh_run(spark, str(tmp_path)).where("table_name = 'gold_crime_heatmap' AND via = 'csv'")
+        assert rows_of(totals, "stage", "total") == [(1, BULKY_ROWS // 2), (2, BULKY_ROWS)]
+
+
+def test_a_sparse_heatmap_is_built_and_refreshed_with_one_shuffle(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_SHARD", 100)
+    crimes = bulky_crimes(spark).withColumn("category", F.expr("if(id <= 20, category, persistent_id)"))
+    for half, share_stored in (("id % 2 = 0", 0.5), ("id % 2 = 1", 1)):
+        silver = store.merge(lake, CRIMES, crimes.where(half))
+        with shuffling_at_most(spark, times=share_stored + 0.15):
+            refresh(lake, HEATMAP)
+        assert rows_of(HEATMAP.stored_in(lake).read()) == rows_of(heatmap(silver.read()))

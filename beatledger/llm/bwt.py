@@ -3,7 +3,8 @@
 Each shard's suffixes are sorted once, by themselves. The merge then only decides how the shards' rows
 interleave (Holt and McMillan, 2014). It starts from the order by first symbol and refines it pass by pass, and
 the pass in which two neighbours part tells their common prefix (Egidi and Manzini, 2017). Those papers gain one
-symbol a pass. Here a pass composes the step from row to row with itself, and so doubles the depth.
+symbol a pass. Here a pass composes the step from row to row with itself, and so doubles the depth. Passes
+whose keys fit into one number share a sort.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ from beatledger.llm.tasks import offsets_of
 
 _END_OF_SHARD, _END_OF_STRING, _FIRST_BYTE = range(3)
 _SYMBOL_BITS = 9
-# Two ranks and a position are sorted as one 63-bit number.
+# At least two ranks and a position are sorted as one 63-bit number.
 _POSITION_BITS = 21
-_FIRST_DEPTH = 4
 
 
 class Shard(NamedTuple):
@@ -42,6 +42,27 @@ class Merged(NamedTuple):
     common: np.ndarray
 
 
+class _Prefixes(NamedTuple):
+    """For each row, a key of so many ``bits`` that sorts like its first ``depth`` symbols, and the row after them."""
+
+    depth: int
+    keys: np.ndarray
+    bits: int
+    leap: np.ndarray
+
+    def followed_by(self, other: _Prefixes) -> _Prefixes:
+        keys = other.keys.take(self.leap)
+        keys |= self.keys << other.bits
+        return _Prefixes(self.depth + other.depth, keys, self.bits + other.bits, other.leap.take(self.leap))
+
+    def ranked(self, order: np.ndarray, differences: np.ndarray) -> _Prefixes:
+        """The same with the shortest keys, given their order and where neighbours in it differ."""
+        ranks = np.cumsum((differences != 0).astype(np.uint64))
+        keys = np.zeros_like(self.keys)
+        keys[order[1:]] = ranks
+        return self._replace(keys=keys, bits=int(ranks.max(initial=1)).bit_length())
+
+
 def build_shard(strings: Sequence[bytes]) -> Shard:
     """The transform of one or more strings, each followed by an end mark that takes one position."""
     symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.uint16) + _FIRST_BYTE
@@ -58,29 +79,32 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     bases = offsets_of([len(transform) for transform in transforms])
     # The inverse of the last-to-first mapping: it leads from a row to that of its suffix without the first symbol.
     step = np.concatenate([np.argsort(transform, kind="stable") + base for transform, base in zip(transforms, bases)])
-    size = len(step)
-    first = np.concatenate(transforms)[step]
-    blocks = np.empty(size, np.int64)
-    common = np.zeros(size, np.int32)
-
-    def refine(keys: np.ndarray, reached: int) -> np.ndarray:
+    first = np.concatenate(transforms).take(step).astype(np.uint64)
+    # Each end mark becomes a symbol of its own, before all bytes.
+    ends = np.flatnonzero(first < _FIRST_BYTE)
+    first += len(ends)
+    first[ends] = np.arange(len(ends))
+    symbols = _Prefixes(1, first, int(first.max()).bit_length(), step)
+    common = np.zeros(len(step), np.int32)
+
+    def refine(prefixes: _Prefixes, passes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         # The keys ascend within each shard, so the stable sort finds one run for each and merely merges them.
-        interleave = np.argsort(keys, kind="stable")
-        ordered = keys[interleave]
-        parted = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-        blocks[interleave] = np.cumsum(parted)
-        np.maximum(common, ~parted * np.int32(reached), out=common)
-        return interleave
-
-    reached, leap = 1, step
-    interleave = refine(np.where(first < _FIRST_BYTE, np.arange(-size, 0), first), reached)
+        interleave = np.argsort(prefixes.keys, kind="stable")
+        ordered = prefixes.keys.take(interleave)
+        differences = ordered[1:] ^ ordered[:-1]
+        for reached, bits in passes.items():
+            np.maximum(common[1:], (differences < 1 << (prefixes.bits - bits)) * np.int32(reached), out=common[1:])
+        return interleave, differences
+
+    # For the depth of each pass since the last sort, how many leading bits of a key stand for it.
+    prefixes, passes = symbols, {1: symbols.bits}
     for digit in f"{depth:b}"[1:]:
-        reached *= 2
-        interleave, leap = refine(blocks << 32 | blocks[leap], reached), leap[leap]
-        if digit == "1":
-            reached += 1
-            interleave, leap = refine(blocks << 32 | blocks[step], reached), leap[step]
-    return Merged(interleave, common)
+        for doubling in (True, False) if digit == "1" else (True,):
+            if prefixes.bits + (prefixes if doubling else symbols).bits > 64:
+                prefixes, passes = prefixes.ranked(*refine(prefixes, passes)), {}
+            prefixes = prefixes.followed_by(prefixes if doubling else symbols)
+            passes[prefixes.depth] = prefixes.bits
+    return Merged(refine(prefixes, passes)[0], common)
 
 
 def repeated_intervals(common: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,24 +114,28 @@ def repeated_intervals(common: np.ndarray, depth: int) -> tuple[np.ndarray, np.n
 
 
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """Prefix doubling, in which only the suffixes that are still tied are sorted again."""
+    """Prefix doubling, or more where more ranks fit a key. Only the suffixes that are still tied are sorted again."""
     size = len(symbols)
-    padded = np.concatenate([symbols, np.zeros(_FIRST_DEPTH, np.int64)])
+    bits = max(size - 1, 1 << _SYMBOL_BITS).bit_length()
+    depth, factor = (63 - bits) // _SYMBOL_BITS, (63 - bits) // bits
+    padded = np.concatenate([symbols, np.zeros(depth, np.int64)])
     keys = np.zeros(size, np.int64)
-    for shift in range(_FIRST_DEPTH):
+    for shift in range(depth):
         keys = keys << _SYMBOL_BITS | padded[shift : shift + size]
 
     order, ranks = np.empty(size, np.int64), np.empty(size, np.int64)
     places = positions = np.arange(size)
-    depth = _FIRST_DEPTH
     while len(places):
-        packed = np.sort(keys << _POSITION_BITS | positions)
-        keys, positions = packed >> _POSITION_BITS, packed & ((1 << _POSITION_BITS) - 1)
+        packed = np.sort(keys << bits | positions)
+        keys, positions = packed >> bits, packed & ((1 << bits) - 1)
         parted = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         heads = np.maximum.accumulate(places * parted[:-1])
-        order[places], ranks[positions] = positions, heads
+        ranks[positions] = heads
         tied = np.flatnonzero(~(parted[:-1] & parted[1:]))
-        places, positions = places[tied], positions[tied]
-        keys = heads[tied] << _POSITION_BITS | ranks[positions + depth]
-        depth *= 2
+        places, positions, keys = places.take(tied), positions.take(tied), heads.take(tied)
+        for shift in range(depth, depth * factor, depth):
+            # Past the end any rank will do, as the one with the end mark has decided.
+            keys = keys << bits | ranks.take(positions + shift, mode="clip")
+        depth *= factor
+    order[ranks] = np.arange(size)
     return order

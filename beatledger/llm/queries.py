@@ -42,14 +42,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when every string of 400 bytes that occurs twice is removed."""
-    cut = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), min_bytes=400)
+    """What each document loses when every string of 400 bytes that occurs twice is removed.
+
+    ``n_repeated`` counts its bytes in repeats of 200 bytes or more, whether these were long enough to go or not.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeats.remove_repeats(documents, min_bytes=400, mark_shorter=True)
     return cut.selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(repeated, 0L, (total, span) -> total + span.end - span.start) AS n_repeated",
     )
 
 

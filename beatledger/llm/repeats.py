@@ -11,13 +11,16 @@ corpus, so the windows are first dealt into groups such that equal ones always m
 
 An anchor with very many occurrences is split over several groups. Each of those passes on one copy of every
 different window, and the steps are repeated on these with longer anchors, at last the windows themselves.
+
+Windows of two widths share the first pass. Equal long windows begin with equal short ones, so they travel with
+those, and the merge reaches half its depth on the way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from beatledger.llm import bwt
 from beatledger.llm.corpus import bytes_of, unused_name
-from beatledger.llm.staging import broadcast_if_few, staging
+from beatledger.llm.staging import Store, broadcast_if_few, staging
 from beatledger.llm.tasks import Columns, add_columns, map_rows, offsets_of
 from beatledger.operators.joins import look_up
 from beatledger.operators.ranking import top_per_key
@@ -54,22 +57,27 @@ _STRETCH = ["doc", "tag", "start"]
 
 
 class _Segment(NamedTuple):
-    """The bytes of consecutive windows that go to one group; ``split`` if other groups have their anchors too."""
+    """The bytes of a group's windows from ``start`` up to ``stop``; ``split`` if others have their anchors too."""
 
     group: int
     doc: int
     tag: int
     start: int
+    stop: int
     data: bytes
     split: bool
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int, max_copies: int = MAX_COPIES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int, max_copies: int = MAX_COPIES, mark_shorter: bool = False
+) -> DataFrame:
     """Cut from each ``text`` every byte that lies in a string of ``min_bytes`` which also starts anywhere else.
 
     All occurrences go, whether they overlap, share a document or not; no string runs from one document into the
     next. Adds ``n_bytes``, ``removed`` (the maximal runs, each a ``start`` and an exclusive ``end``), ``kept``
     (the other bytes) and ``kept_text`` (the same, without the remains of characters that a cut went through).
+    ``mark_shorter`` also adds ``repeated``, the runs that half of ``min_bytes`` would remove. They contain the
+    removed ones, and show the shared passages that are too short to be cut.
 
     A null text is empty, a long one is searched whole, and an empty table stays empty. Every row is a document,
     whether its ``doc_id`` is null or repeated, so repeated rows remove each other. Other columns pass through,
@@ -79,39 +87,50 @@ def remove_repeats(documents: DataFrame, min_bytes: int, max_copies: int = MAX_C
         raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW_BYTES}")
     doc, tag = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64(bytes_of())
     texts = documents.select(doc, tag, F.lit(0), bytes_of()).toDF(*_STRETCH, "data")
-    spans = _repeated_spans(texts.where(F.length("data") >= min_bytes), min_bytes, max_copies)
+    widths = [max(1, min_bytes // 2), min_bytes] if mark_shorter else [min_bytes]
+    spans = _repeated_spans(texts.where(F.length("data") >= widths[0]), sorted(set(widths)), max_copies)
 
     names = [unused_name(documents, name) for name in ("doc", "tag", "spans")]
-    gathered = spans.groupBy("doc", "tag").agg(F.collect_list(F.array("start", "end"))).toDF(*names)
+    gathered = spans.groupBy("doc", "tag").agg(F.collect_list(F.array("start", "end", "width"))).toDF(*names)
     same_document = (doc == F.col(names[0])) & (tag == F.col(names[1]))
     marked = documents.join(broadcast_if_few(gathered, spans.count()), same_document, "left")
-    schema = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary, kept_text string"
-    return add_columns(marked, F.struct(bytes_of(), names[2]), lambda: _cut_out, schema).drop(*names)
-
-
-def _repeated_spans(stretches: DataFrame, width: int, max_copies: int) -> DataFrame:
-    """Spans ``doc``, ``tag``, ``start``, ``end`` that together cover just the repeated windows."""
-    spark = stretches.sparkSession
-    anchor_widths = (width - width // 2, width - width // 16, width, width, width)
-    spans = []
-    with staging(spark) as store:
-        for number, anchor_width in enumerate(anchor_widths, start=1):
-            runs = store(_anchor_runs(stretches, width, anchor_width))
-            # Each pass has divided the copies of a window by about max_copies, so the last need not split any.
-            routes = _route(runs, number, max_copies if number < len(anchor_widths) else None)
-            segments = _cut_segments(stretches, routes, width).repartition(full_parallelism(spark), "group")
-            found = store(
-                map_rows(
-                    segments.sortWithinPartitions("group", F.length("data"), *_STRETCH),
-                    partial(_search_groups, width=width),
-                    "doc long, tag long, start int, end int, data binary",
-                )
-            )
-            spans.append(found.where("data IS NULL").drop("data"))
-            stretches = found.where("data IS NOT NULL").drop("end")
-            if stretches.isEmpty():
-                break
-        return materialise(stack(spans))
+    runs = "array<struct<start: long, end: long>>"
+    schema = f"n_bytes long, removed {runs}, kept binary, kept_text string"
+    if mark_shorter:
+        schema += f", repeated {runs}"
+    cut_out = partial(_cut_out, widths=widths)
+    return add_columns(marked, F.struct(bytes_of(), names[2]), lambda: cut_out, schema).drop(*names)
+
+
+def _repeated_spans(texts: DataFrame, widths: list[int], max_copies: int) -> DataFrame:
+    """Spans ``doc``, ``tag``, ``start``, ``end`` that together cover just the repeated windows of each ``width``."""
+    with staging(texts.sparkSession) as store:
+        return materialise(stack(list(_passes(texts, widths, max_copies, store))))
+
+
+def _passes(
+    stretches: DataFrame, widths: list[int], max_copies: int, store: Store, number: int = 1
+) -> Iterator[DataFrame]:
+    """The spans of one pass for all the ascending widths, then those of the further passes that each one needs."""
+    spark, shortest = stretches.sparkSession, widths[0]
+    anchor_widths = (shortest - shortest // 2, shortest - shortest // 16, shortest, shortest, shortest)
+    runs = store(_anchor_runs(stretches, shortest, anchor_widths[number - 1]))
+    # Each pass has divided the copies of a window by about max_copies, so the last need not split any.
+    routes = _route(runs, number, max_copies if number < len(anchor_widths) else None)
+    # Storing the routes frees the shuffle files of the anchors before those of the texts are written.
+    segments = _cut_segments(stretches, store(routes), widths[-1]).repartition(full_parallelism(spark), "group")
+    found = store(
+        map_rows(
+            segments.sortWithinPartitions("group", F.length("data"), *_STRETCH),
+            partial(_search_groups, widths=widths),
+            "doc long, tag long, start int, end int, width int, data binary",
+        )
+    )
+    yield found.where("data IS NULL").drop("data")
+    for width in widths:
+        unsettled = found.where(f"data IS NOT NULL AND width = {width}").select(*_STRETCH, "data")
+        if not unsettled.isEmpty():
+            yield from _passes(unsettled, [width], max_copies, store, number + 1)
 
 
 def _anchor_runs(stretches: DataFrame, width: int, anchor_width: int) -> DataFrame:
@@ -193,14 +212,14 @@ def _cut_segments(stretches: DataFrame, routes: DataFrame, width: int) -> DataFr
                     joined.append(run)
             for run in joined:
                 windows = data[run["first"] - start : run["stop"] - start + width - 1]
-                yield _Segment(run["group"], doc, tag, run["first"], windows, run["split"])
+                yield _Segment(run["group"], doc, tag, run["first"], run["stop"], windows, run["split"])
 
     # Two copies of a row prove as much as all of them.
     routed = top_per_key(stretches, _STRETCH, ["start"], 2).join(routes, _STRETCH).select(*_STRETCH, "data", "routes")
-    return map_rows(routed, cut, "group long, doc long, tag long, start int, data binary, split boolean")
+    return map_rows(routed, cut, "group long, doc long, tag long, start int, stop int, data binary, split boolean")
 
 
-def _search_groups(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
+def _search_groups(rows: Iterator[tuple], widths: list[int]) -> Iterator[tuple]:
     """Search the groups of a partition, small ones several at a time."""
     waiting, size = [], 0
     for _, group in groupby(map(_Segment._make, rows), attrgetter("group")):
@@ -208,51 +227,67 @@ def _search_groups(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
             waiting.append(segment)
             size += len(segment.data)
         if size >= _MERGE_BYTES:
-            yield from _search(waiting, width)
+            yield from _search(waiting, widths)
             waiting, size = [], 0
     if waiting:
-        yield from _search(waiting, width)
+        yield from _search(waiting, widths)
 
 
-def _search(segments: list[_Segment], width: int) -> Iterator[tuple]:
+def _search(segments: list[_Segment], widths: list[int]) -> Iterator[tuple]:
     """The spans of the segments' repeated windows, and, with their bytes, the stretches for the next pass."""
     needed = sum(len(segment.data) + 1 for segment in segments) // _SHARD_BYTES + 1
     count = min(len(segments), max(_MIN_SHARDS, needed))
     dealt = [segments[first::count] for first in range(count)]
     shards = [bwt.build_shard([segment.data for segment in hand]) for hand in dealt]
-    merged = bwt.merge([shard.transform for shard in shards], width)
-    firsts, sizes = bwt.repeated_intervals(merged.common, width)
+    merged = bwt.merge([shard.transform for shard in shards], widths[-1])
 
     segments = [segment for hand in dealt for segment in hand]
     offsets = offsets_of([len(segment.data) + 1 for segment in segments])
     bases = offsets_of([len(shard.suffixes) for shard in shards])
     positions = np.concatenate([shard.suffixes + base for shard, base in zip(shards, bases)])[merged.interleave]
 
-    repeated, earliest, unsettled = np.zeros((3, len(positions)), bool)
-    repeated[positions] = np.repeat(sizes > 1, sizes)
-    earliest[np.minimum.reduceat(positions, firsts)] = True
-    for segment, offset in zip(segments, offsets):
-        unsettled[offset : offset + len(segment.data) - width + 1] = segment.split
-
-    for windows, with_bytes in ((repeated, False), (earliest & unsettled, True)):
-        first, stop = np.flatnonzero(np.diff(windows, prepend=False)).reshape(-1, 2).T
-        owners = np.searchsorted(offsets, first, "right") - 1
-        runs = np.stack([owners, first - offsets[owners], stop - offsets[owners] + width - 1], axis=1)
-        for owner, begin, end in runs.tolist():
-            _, doc, tag, start, data, _ = segments[owner]
-            yield doc, tag, start + begin, start + end, data[begin:end] if with_bytes else None
-
-
-def _cut_out(texts_and_spans: pa.StructArray) -> Columns:
+    for width in widths:
+        routed, repeated, earliest, unsettled = np.zeros((4, len(positions)), bool)
+        for segment, offset in zip(segments, offsets):
+            own = slice(offset, offset + max(0, min(segment.stop - segment.start, len(segment.data) - width + 1)))
+            routed[own], unsettled[own] = True, segment.split
+        # The short windows in the tail of a segment belong to others, where they would match themselves.
+        counted = np.flatnonzero(routed.take(positions))
+        if not len(counted):
+            continue
+        common = np.minimum.reduceat(merged.common[: counted[-1] + 1], np.append(0, counted[:-1] + 1))
+        firsts, sizes = bwt.repeated_intervals(common, width)
+        starts = positions.take(counted)
+        repeated[starts] = np.repeat(sizes > 1, sizes)
+        if unsettled.any():
+            earliest[np.minimum.reduceat(starts, firsts)] = True
+
+        for windows, with_bytes in ((repeated, False), (earliest & unsettled, True)):
+            first, stop = np.flatnonzero(np.diff(windows, prepend=False)).reshape(-1, 2).T
+            owners = np.searchsorted(offsets, first, "right") - 1
+            runs = np.stack([owners, first - offsets[owners], stop - offsets[owners] + width - 1], axis=1)
+            for owner, begin, end in runs.tolist():
+                _, doc, tag, start, _, data, _ = segments[owner]
+                yield doc, tag, start + begin, start + end, width, data[begin:end] if with_bytes else None
+
+
+def _cut_out(texts_and_spans: pa.StructArray, widths: list[int]) -> Columns:
     rows = []
     for data, spans in zip(*[field.to_pylist() for field in texts_and_spans.flatten()]):
-        borders = [0]
-        for start, end in sorted(spans or []):
-            if len(borders) > 1 and start <= borders[-1]:
-                borders[-1] = max(borders[-1], end)
-            else:
-                borders += [start, end]
-        kept = [data[start:end] for start, end in zip(borders[::2], [*borders[1::2], len(data)])]
+        *shorter, removed = [_maximal_runs(spans or [], width) for width in widths]
+        borders = [0, *chain.from_iterable(removed), len(data)]
+        kept = [data[start:end] for start, end in zip(borders[::2], borders[1::2])]
         text = "".join(part.decode(errors="ignore") for part in kept)
-        rows.append((len(data), list(zip(borders[1::2], borders[2::2])), b"".join(kept), text))
+        rows.append((len(data), removed, b"".join(kept), text, *shorter))
     return zip(*rows)
+
+
+def _maximal_runs(spans: list[list[int]], width: int) -> list[tuple[int, int]]:
+    """The spans of one width in order, with those that touch or overlap joined."""
+    runs = []
+    for start, end in sorted(span[:2] for span in spans if span[2] == width):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
+        else:
+            runs.append((start, end))
+    return runs

@@ -11,7 +11,7 @@ import pytest
 from beatledger.llm import bwt, queries
 from beatledger.llm.repeats import remove_repeats
 from tests.comparison import rows_of
-from tests.llm.corpora import documents, edited, prose, read_rows, with_clashes
+from tests.llm.corpora import documents, edited, prose, read_rows, with_clashes, write_corpus
 from tests.samples import rows_as
 
 
@@ -53,12 +53,35 @@ def test_merged_transforms_order_all_suffixes_and_tell_their_common_prefixes(dra
 def test_the_query_equals_counting_every_window(spark, corpus):
     ids, texts = zip(*rows) if (rows := read_rows(corpus, "documents", "doc_id", "text")) else ([], [])
     expected = []
-    for doc_id, (spans, kept) in zip(ids, brute_force(texts, 400)):
+    for doc_id, (spans, kept), (marked, _) in zip(ids, brute_force(texts, 400), brute_force(texts, 200)):
         removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()))
+        repeated = sum(end - start for start, end in marked)
+        expected.append((doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest(), repeated))
     assert rows_of(queries.repeated_passages(spark, str(corpus))) == sorted(expected)
 
 
+def test_a_shared_passage_that_is_too_short_to_cut_is_reported_and_kept(spark, draw, tmp_path):
+    passages = [prose(draw, 150)[:length] for length in (199, 200, 399, 400)]
+    texts = [f"{prose(draw, 40, own)}{passage}{prose(draw, 40, own)}" for passage in passages for own in ("QRS", "TUV")]
+    found = queries.repeated_passages(spark, str(write_corpus(tmp_path, documents=list(enumerate(texts)))))
+    expected = [(0, 0), (0, 200), (0, 399), (400, 400)]
+    assert rows_of(found, "doc_id", "n_removed", "n_repeated") == [(doc, *expected[doc // 2]) for doc in range(8)]
+
+
+@pytest.mark.parametrize("width, max_copies", [(1, 256), (33, 2), (64, 8), (400, 256)])
+def test_marking_shorter_repeats_is_exact_and_changes_no_cut(spark, draw, width, max_copies):
+    passages, original = [prose(draw, words) for words in (4, 9, 15, 55)], prose(draw, 1_500)
+    flanks = [prose(draw, 3, "ab") for _ in range(90)]
+    texts = [f"{draw.choice(flanks)}{draw.choice(passages)}{draw.choice(flanks)}" for _ in range(160)]
+    texts += [edited(draw, original, changes) for changes in (5, 30, 30, 100, 300, 300)]
+    texts += ["z" * 150_000, "y" * width, "x" * (width + 1), "w" * (width // 2), "v" * (width // 2 + 1), "", None]
+    found = remove_repeats(documents(spark, texts), width, max_copies, mark_shorter=True).orderBy("doc_id").collect()
+    marked = [spans for spans, _ in brute_force(texts, max(1, width // 2))]
+
+    assert [(list(map(tuple, row.removed)), row.kept) for row in found] == brute_force(texts, width)
+    assert [list(map(tuple, row.repeated)) for row in found] == marked
+
+
 @pytest.mark.parametrize("width, max_copies", [(1, 256), (33, 2), (64, 8)])
 def test_splitting_common_passages_over_groups_loses_no_repeat(spark, draw, width, max_copies):
     passage, original = prose(draw, 15), prose(draw, 1_500)
